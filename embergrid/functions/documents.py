@@ -3,15 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def is_json_object(text: Column) -> Column:
     """Whether the whole of `text` is one valid JSON object; never null.
 
-    Spark's parsers stop after the first value. Reading the text as the first of two array elements makes
-    whatever trails it an error too.
+    Spark's parser stops after the first value and reads past some errors in the fields it is asked for. So it
+    is asked for none, in a text that is the first of two array elements.
     """
-    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return (F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & (elements == 2)).eqNullSafe(True)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<struct<>>", _STRICT)
+    return elements.eqNullSafe(F.array(F.struct(), F.struct()))
 
 
 def value_at(text: Column, path: str, value_type: str) -> Column:
@@ -19,7 +21,7 @@ def value_at(text: Column, path: str, value_type: str) -> Column:
     keys = path.split(".")
     for key in reversed(keys):
         value_type = f"struct<{key}: {value_type}>"
-    value = F.from_json(text, value_type, {"allowSingleQuotes": "false"})
+    value = F.from_json(text, value_type, _STRICT)
     for key in keys:
         value = value[key]
     return value

@@ -1,15 +1,22 @@
 """Trimming, number parsing and CSV splitting for untrusted text."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = r"\p{IsWhite_Space}"
+_DIGITS_OF_LARGEST_DOUBLE = 309
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def strip(text: Column) -> Column:
     """`text` without the Unicode white space around it."""
     return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
@@ -31,16 +38,19 @@ def to_number(text: Column) -> Column:
     A bare cast would also take `1.5d`, `NaN` and hexadecimal floats. With `e0` appended it takes plain
     decimals only, so nearly all values are settled without the much dearer pattern match.
     """
-    plain = F.when(text.between("+", ":"), F.concat(text, F.lit("e0")).try_cast("double"))
-    other = F.when(text.rlike(rf"\A{SPACE}*+{_DECIMAL}{SPACE}*+\z"), strip(text).try_cast("double"))
-    return F.nullif(F.nullif(F.coalesce(plain, other), F.lit(math.inf)), F.lit(-math.inf))
+    may_be_plain = text.between("+", ":") & (F.octet_length(text) < _DIGITS_OF_LARGEST_DOUBLE)
+    plain = F.concat(text, F.lit("e0")).try_cast("double")
+    other = strip(text).try_cast("double")
+    # The remainder by infinity is NaN for a number that has overflowed, and any other number itself.
+    finite = F.nanvl(other % math.inf, F.lit(None))
+    return F.coalesce(F.when(may_be_plain, plain), F.when(text.rlike(rf"\A{SPACE}*+{_DECIMAL}{SPACE}*+\z"), finite))
 
 
 def to_whole_number(text: Column) -> Column:
     """A number without a fraction (`7`, `7.0`, `7e2`) as a bigint; anything else is null."""
     digits = text.rlike(rf"\A{SPACE}*+[+-]?+[0-9]++{SPACE}*+\z")
-    number = to_number(text)
-    return F.when(digits, strip(text).try_cast("bigint")).when(number % 1 == 0, number.try_cast("bigint"))
+    whole = let(to_number(text), lambda number: F.when(number % 1 == 0, number.try_cast("bigint")))
+    return F.when(digits, strip(text).try_cast("bigint")).otherwise(whole)
 
 
 def split_csv_line(line: Column) -> Column:
@@ -52,12 +62,3 @@ def split_csv_line(line: Column) -> Column:
 
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf",({_QUOTED}(?=,|\z)|[^,]*+)"))
     return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(F.split(line, ","))
-
-
-def parsed_once(**columns: Column) -> Column:
-    """Select `columns` such that later filters use their values instead of parsing again.
-
-    Spark pushes a filter below a projection by copying the projected expression into each of its
-    comparisons. It does not push one below a generator, so the columns come from a one-row generator.
-    """
-    return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))

@@ -27,16 +27,17 @@ def cell_regimes(daily: DataFrame, regimes: int = REGIMES) -> DataFrame:
         F.expr("sum(avg_frp * hotspot_count) / sum(hotspot_count) AS avg_frp"),
     )
     spreads = {name: F.expr(f"array(avg({value}), stddev_pop({value}))") for name, value in _PROFILE.items()}
-    cells, measured = materialize_measured(seasons, cells=F.count("*"), **spreads)
-    if not measured["cells"]:
+    cells, measured = materialize_measured(seasons, **spreads)
+    varying = [
+        f"({_PROFILE[name]} - {mean!r}D) / {deviation!r}D"
+        for name, (mean, deviation) in sorted(measured.items())
+        if (deviation or 0) > 1e-12
+    ]
+    if not varying:
         return cells.withColumn("regime", F.lit(0))
 
-    profiles = cells.withColumn("features", vector(_standardised(_PROFILE[name], *measured[name]) for name in _PROFILE))
+    profiles = cells.withColumn("features", vector(varying))
     model = KMeans(k=regimes, seed=1, maxIter=300, tol=1e-3).fit(profiles)
     centers = [tuple(center) for center in model.clusterCenters()]
     numbers = F.lit([sorted(centers).index(center) for center in centers])
     return model.transform(profiles).select(*cells.columns, F.get(numbers, "prediction").alias("regime"))
-
-
-def _standardised(value: str, mean: float, deviation: float) -> str:
-    return f"({value} - {mean!r}D) / {deviation!r}D" if deviation > 1e-12 else "0"

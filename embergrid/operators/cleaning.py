@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from embergrid.functions import clock
 from embergrid.functions.geo import NATIONAL_BOX, Box
-from embergrid.functions.text import has_content, parsed_once, strip, to_number
-from embergrid.runtime import require_columns
+from embergrid.functions.text import has_content, strip, to_number
+from embergrid.runtime import require_columns, with_parsed
 
 REQUIRED_FIELDS = ("latitude", "longitude", "acq_date", "acq_time")
 MEASUREMENTS = ("bright_ti4", "bright_ti5", "frp", "scan", "track")
@@ -51,7 +51,7 @@ def check_hotspots(raw: DataFrame, box: Box | None = NATIONAL_BOX) -> DataFrame:
         .when(F.isnull("_hhmm"), "bad_time")
         .when(~_passes(box), "outside_box")
     )
-    return _as_feed(raw).select("*", _place_and_time()).withColumn("reason", reason)
+    return with_parsed(_as_feed(raw), **_place_and_time()).withColumn("reason", reason)
 
 
 def latest_days(hotspots: DataFrame, days: int) -> DataFrame:
@@ -99,13 +99,13 @@ def _as_feed(raw: DataFrame) -> DataFrame:
 
 
 @cache
-def _place_and_time() -> Column:
-    return parsed_once(
-        _latitude=to_number(F.col("latitude")),
-        _longitude=to_number(F.col("longitude")),
-        _day=clock.parse_date(F.col("acq_date")),
-        _hhmm=clock.parse_hhmm(F.col("acq_time")),
-    )
+def _place_and_time() -> dict[str, Column]:
+    return {
+        "_latitude": to_number(F.col("latitude")),
+        "_longitude": to_number(F.col("longitude")),
+        "_day": clock.parse_date(F.col("acq_date")),
+        "_hhmm": clock.parse_hhmm(F.col("acq_time")),
+    }
 
 
 @cache

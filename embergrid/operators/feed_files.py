@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.functions.text import SPACE, has_content, split_csv_line, strip
+from embergrid.functions.text import SPACE, has_content, let, split_csv_line, strip
 from embergrid.operators.cleaning import FEED_FIELDS, REQUIRED_FIELDS, check_hotspots
 
 # Only files with these extensions, in this case, are part of the feed.
@@ -82,8 +82,7 @@ def _places(header: Column) -> Column:
     def look_up(known: Column) -> Column:
         return F.transform(F.lit(list(FEED_FIELDS)), lambda field: F.array_position(known, field).cast("int"))
 
-    # The one-element array lets the header be split once instead of once per field.
-    return F.transform(F.array(names), look_up)[0]
+    return let(names, look_up)
 
 
 def _with_fields(lines: DataFrame, *kept: str) -> DataFrame:

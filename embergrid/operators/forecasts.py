@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from embergrid.functions.clock import parse_instant, whole_periods_between
 from embergrid.functions.documents import is_json_object, objects_at, strictly, value_at
-from embergrid.functions.text import is_finite, parsed_once, to_number
+from embergrid.functions.text import is_finite, to_number
 from embergrid.functions.weather import wind_direction_degrees, wind_speed_mph
-from embergrid.runtime import named
+from embergrid.runtime import named, with_parsed
 
 HOURLY_FIGURES = ("temperature", "humidity", "wind_speed_mph", "wind_dir_deg")
 
@@ -38,10 +38,9 @@ def fetch_errors(lookups: DataFrame, responses: DataFrame) -> DataFrame:
         .when(F.col("http_status") != 200, "http_error")
         .when(~is_json_object(F.col("body")), "bad_json")
     )
-    of_lookups = _parse_lookups(lookups.where("http_status IS DISTINCT FROM 404")).select(
-        "*", parsed_once(error=error.when(~F.col("complete"), "missing_field"))
-    )
-    of_forecasts = responses.select("*", parsed_once(error=error))
+    covered = _parse_lookups(lookups.where("http_status IS DISTINCT FROM 404"))
+    of_lookups = with_parsed(covered, error=error.when(~F.col("complete"), "missing_field"))
+    of_forecasts = with_parsed(responses, error=error)
     return (
         of_lookups.selectExpr("'lookup' AS kind", "lookup_id AS request_id", "*")
         .unionByName(of_forecasts.selectExpr("'forecast' AS kind", "fetch_id AS request_id", "*"), True)
@@ -55,13 +54,13 @@ def forecast_hours(responses: DataFrame) -> DataFrame:
     body = F.col("body")
     periods = F.when(is_json_object(body), objects_at(body, "properties.periods", _PERIOD))
     fetch = ("fetch_id", "period_index", "url", "fetched_at")
-    return (
+    raw = (
         responses.where("http_status = 200")
         .select("fetch_id", "url", "fetched_at", F.posexplode(periods).alias("period_index", "period"))
         .selectExpr(*fetch, "period.*")
-        .select("*", parsed_once(start_utc=parse_instant(F.col("startTime"))))
-        .select(*fetch, F.col("startTime").alias("start_time"), "start_utc", *_hourly_figures())
     )
+    timed = with_parsed(raw, start_utc=parse_instant(F.col("startTime")))
+    return timed.select(*fetch, F.col("startTime").alias("start_time"), "start_utc", *_hourly_figures())
 
 
 def dated_hours(hours: DataFrame) -> DataFrame:
@@ -130,18 +129,15 @@ def revisions(hours: DataFrame) -> DataFrame:
 
 def _parse_lookups(lookups: DataFrame) -> DataFrame:
     """Add the four site fields, and whether the lookup is `complete` with them and a finite position."""
-    fields = parsed_once(
+    parsed = with_parsed(
+        lookups.withColumn("point", value_at(F.col("body"), "properties", _POINT)),
         forecast_hourly_url=strictly(F.col("point.forecastHourly"), "string"),
         grid_id=strictly(F.col("point.gridId"), "string"),
         grid_x=strictly(F.col("point.gridX"), "bigint"),
         grid_y=strictly(F.col("point.gridY"), "bigint"),
     )
     filled = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in (*_SITE_FIELDS, "latitude", "longitude")))
-    return (
-        lookups.withColumn("point", value_at(F.col("body"), "properties", _POINT))
-        .select(*lookups.columns, fields)
-        .withColumn("complete", filled & is_finite(F.col("latitude")) & is_finite(F.col("longitude")))
-    )
+    return parsed.withColumn("complete", filled & is_finite(F.col("latitude")) & is_finite(F.col("longitude")))
 
 
 @cache

@@ -12,7 +12,7 @@ from embergrid.operators.scoring import PREDICTION_COLUMNS
 from embergrid.plans import weather_job
 from embergrid.plans.season import HOTSPOT_COLUMNS, FireSeason, select_hotspots
 from embergrid.plans.settings import Outputs, Settings
-from embergrid.runtime import concurrently, require_columns, shuffle_partitions, store
+from embergrid.runtime import concurrently, require_columns, session_settings, store
 from embergrid.sources import feed_folder
 from embergrid.sources.tables import read_csv, write_csv
 
@@ -41,7 +41,7 @@ def run(
     run's grid, which spares the weather job its own passes over the hotspots. With `write_intermediates`
     the placed hotspots and the four grid tables are written too, and scoring reads them back.
     """
-    with shuffle_partitions(spark, partitions):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
         season = FireSeason.load(spark, data_dir, settings)
         if write_intermediates:
             season = season.staged(outputs)
@@ -60,7 +60,7 @@ def run_from_files(
     partitions: int | None = None,
 ) -> PredictionReport:
     """`run` on a folder of downloaded .txt and .csv files. Their text is parsed once and kept as Parquet."""
-    with shuffle_partitions(spark, partitions):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
         hotspots = store(select_hotspots(feed_folder.read_folder(spark, raw_dir), settings).select(*HOTSPOT_COLUMNS))
         try:
             season = FireSeason.of(hotspots, settings)

@@ -22,7 +22,7 @@ def daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily features on the national grid, after applying all pulls load by load."""
     table = DailyFeatureTable(spark, scratch_folder(spark, "daily_features"))
-    return table.apply_all(in_loads(spark, data_dir, "hotspots"))
+    return table.apply_all(in_loads(read_table(spark, data_dir, "hotspots"), "landed_at"))
 
 
 def target_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ def feed_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotspot_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of detections, each with its newest values, after merging all pulls load by load."""
-    return HotspotArchive(spark, scratch_folder(spark, "archive")).apply_all(in_loads(spark, data_dir, "hotspots"))
+    archive = HotspotArchive(spark, scratch_folder(spark, "archive"))
+    return archive.apply_all(in_loads(read_table(spark, data_dir, "hotspots"), "landed_at"))
 
 
 def cross_sensor_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ WITH documents AS (
 ), numbers AS (
     SELECT *,
         list_transform(
-            json_extract_string(p, [
+            json_extract_string(coalesce(p, '{}'), [
                 'cell_id', 'region_id', 'actual_fire_next_day', 'current_hotspot_count', 'burning_neighbors', 'avg_frp',
                 'max_frp', 'avg_brightness', 'high_conf_count', 'score', 'predicted_fire_next_day',
                 'min_lon', 'min_lat', 'max_lon', 'max_lat']),

@@ -1,7 +1,9 @@
 WITH sheets AS (
     SELECT * REPLACE (
-        nullif(severity_score, 'nan') AS severity_score, nullif(avg_temp, 'nan') AS avg_temp,
-        nullif(avg_wind_speed, 'nan') AS avg_wind_speed, nullif(avg_humidity, 'nan') AS avg_humidity),
+        IF(isnan(severity_score), NULL, severity_score) AS severity_score,
+        IF(isnan(avg_temp), NULL, avg_temp) AS avg_temp,
+        IF(isnan(avg_wind_speed), NULL, avg_wind_speed) AS avg_wind_speed,
+        IF(isnan(avg_humidity), NULL, avg_humidity) AS avg_humidity),
         list_position(['Low', 'Moderate', 'High', 'Critical'], severity_class) AS class_rank
     FROM state_severity
 )

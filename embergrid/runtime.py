@@ -69,14 +69,28 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 @contextmanager
-def shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Shuffle into so many partitions within the block; None keeps the session's setting."""
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", partitions or before)
+def session_settings(spark: SparkSession, settings: dict[str, Any]) -> Iterator[None]:
+    """Change settings for the block only. Those given as None stay as they are."""
+    before = {name: spark.conf.get(name) for name, value in settings.items() if value is not None}
     try:
+        for name in before:
+            spark.conf.set(name, settings[name])
         yield
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly `columns` such that later filters use their values instead of computing them again.
+
+    Spark pushes a filter below a projection by copying the projected expression into each of its comparisons.
+    It does not push one below a generator, so the values pass through a generator of one row. That also splits
+    the generated code, whose methods the JVM compiles only up to 8000 bytes.
+    """
+    computed = rows.select("*", *[column.alias(f"_parsed{name}") for name, column in columns.items()])
+    row = ", ".join(f"_parsed{name} AS {name}" for name in columns)
+    return computed.selectExpr("*", f"inline(array(struct({row})))").drop(*[f"_parsed{name}" for name in columns])
 
 
 def send_with_tasks(module_name: str) -> None:

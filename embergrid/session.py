@@ -8,6 +8,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One fire or one forecast site can dominate a join: split it even at the price of a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Feed files are small and dear to parse: pack more of them into a task, and split small tables finer.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Successive loads and batches generate the same code; keeping it spares compiling it again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

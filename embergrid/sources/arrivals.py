@@ -11,13 +11,9 @@ from embergrid.sources.tables import read_table, table_path
 
 LOADS = 3
 
-# The column by which each growing table's rows were stored.
-ARRIVAL_ORDER = {"hotspots": "landed_at", "forecast_responses": "fetch_id"}
 
-
-def in_loads(spark: SparkSession, data_dir: str, name: str, loads: int = LOADS) -> list[DataFrame]:
-    """The table's rows in order of arrival, cut into `loads` parts of similar size by filters on the scan."""
-    rows, order = read_table(spark, data_dir, name), ARRIVAL_ORDER[name]
+def in_loads(rows: DataFrame, order: str, loads: int = LOADS) -> list[DataFrame]:
+    """The rows by their `order` of arrival, cut into `loads` parts of similar size by filters on the scan."""
     if loads < 2:
         return [rows]
     shares = [number / loads for number in range(1, loads)]
@@ -41,12 +37,12 @@ def as_stream(spark: SparkSession, data_dir: str, name: str, batches: int = LOAD
     """The table as a stream of about `batches` batches.
 
     A stream takes whole files. A table with enough of them is read where it lies; one without is first
-    written to the shared folder load by load.
+    copied to the shared folder in files small enough to give every core a part of each batch.
     """
     table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
     if len(table.inputFiles()) < max(batches, 2):
         path = scratch_folder(spark, name)
-        for load in in_loads(spark, data_dir, name, batches):
-            load.write.parquet(path, mode="append")
+        per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
+        table.write.option("maxRecordsPerFile", per_file).parquet(path)
         table = spark.read.schema(table.schema).parquet(path)
     return watch_table(spark, path, table.schema, math.ceil(len(table.inputFiles()) / batches))

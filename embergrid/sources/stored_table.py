@@ -1,10 +1,11 @@
 """A Parquet table that is updated load by load and stays whole whenever a job stops.
 
 Overwriting partitions in place loses them if the job dies between removing the old files and moving in the
-new ones. So each load writes the partitions it touches to `version=<n>/` and then records, in one small
+new ones. So each load writes the partitions it touches to a new version and then records, in one small
 file, which versions hold each partition. Until that file exists, readers see the table as it was.
 """
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
@@ -48,7 +49,7 @@ class StoredTable:
 
     def last_written(self) -> list[str]:
         """The partitions that the latest load wrote."""
-        return [value for value, versions in self._versions.items() if self._journal.number in versions]
+        return [value for value, versions in self._versions.items() if self._journal.state["latest"] in versions]
 
     def is_applied(self, load: int | None) -> bool:
         """Whether the numbered load is already in the table."""
@@ -72,19 +73,19 @@ class StoredTable:
         """Give up the stored rows of the given partitions and add `rows`, in one step."""
         if self.is_applied(load):
             return
-        version, written = self._journal.number + 1, Observation()
+        # Each attempt has its own folder, so neither a dead nor an overtaken run can touch files in use.
+        version, written = f"{self._journal.number + 1}-{uuid.uuid4().hex[:12]}", Observation()
         # Rebalancing gives a small partition one file and shares a large one between tasks.
         balanced = self._empty.unionByName(rows.selectExpr(self._empty.columns)).hint("rebalance", self._split_by)
-        balanced.observe(written, self._partition_values()).write.save(
-            f"{self.path}/version={version}", "parquet", "overwrite", self._split_by, partitionOverwriteMode="static"
-        )
+        writer = balanced.observe(written, self._partition_values()).write.partitionBy(self._split_by)
+        writer.parquet(f"{self.path}/version={version}")
         versions = {value: self._versions[value] for value in self._versions.keys() - set(partitions)}
         for value in written.get["partitions"]:
             versions[value] = [*versions.get(value, []), version]
-        self._journal.record(versions=versions, loads=self._loads + (load is not None))
+        self._journal.record(versions=versions, latest=version, loads=self._loads + (load is not None))
 
     @property
-    def _versions(self) -> dict[str, list[int]]:
+    def _versions(self) -> dict[str, list[str]]:
         return self._journal.state.get("versions", {})
 
     @property

@@ -35,15 +35,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.load(table_path(data_dir, name), "parquet", SCHEMAS.get(name))
 
 
-def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`read_table` for a table of whole documents that are all about to be parsed.
+def read_documents(spark: SparkSession, data_dir: str, name: str, at_a_time: float = 1.0) -> DataFrame:
+    """`read_table` for a table of whole documents, of which the share `at_a_time` is parsed together.
 
-    Documents compress so well that one split can hold seconds of parsing. A table with fewer splits than
-    half the cores is therefore spread out by its id; a larger one is not shuffled.
+    Documents compress so well that one split can hold many seconds of parsing. If there are fewer splits than
+    half the cores they are therefore spread out by their id; a larger table is not shuffled.
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores, table.columns[0]) if 2 * table.rdd.getNumPartitions() < cores else table
+    keeps_cores_busy = table.rdd.getNumPartitions() * at_a_time >= cores / 2
+    return table if keeps_cores_busy else table.repartition(cores, table.columns[0])
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, **options: bool | str) -> DataFrame:

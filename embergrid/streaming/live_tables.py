@@ -133,7 +133,11 @@ class FlareAlerts(IncrementalTable):
     SCHEMA = "date string, cell_id bigint, region_id bigint, count_at_alert bigint"
 
     def apply(self, raw: DataFrame, load: int | None = None) -> None:
-        self.stored.add_new(raw, ["cell_id", "date"], load)
+        if self.stored.is_applied(load):
+            # Spark saves the running counts only as a batch is computed, so a replayed one must be too.
+            raw.count()
+        else:
+            self.stored.add_new(raw, ["cell_id", "date"], load)
 
     @staticmethod
     def flaring_cells(raw: DataFrame) -> DataFrame:

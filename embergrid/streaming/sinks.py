@@ -4,23 +4,28 @@ A stream's checkpoint lies inside its output folder, so that neither is ever res
 an `interval` such as "1 minute" a stream keeps running; without one it ends when it has caught up.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from embergrid.plans.incremental import IncrementalTable
+from embergrid.runtime import session_settings
 
 
 def keep_current(table: IncrementalTable, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Apply each batch to `table` as the load of the batch's number, which makes a replayed batch harmless."""
     writer = stream.writeStream.outputMode("update").foreachBatch(table.apply)
-    return _resumable(writer, table.stored.path, interval).start()
+    return _start(stream.sparkSession, writer, table.stored.path, interval)
 
 
 def append_to(path: str, stream: DataFrame, split_by: str | None = None, interval: str | None = None) -> StreamingQuery:
     """Append each batch to a Parquet table, whose log hides the files of unfinished batches from readers."""
-    return _resumable(stream.writeStream, path, interval).start(path, "parquet", partitionBy=split_by)
+    writer = stream.writeStream.format("parquet").option("path", path)
+    return _start(stream.sparkSession, writer.partitionBy(split_by) if split_by else writer, path, interval)
 
 
-def _resumable(writer: DataStreamWriter, path: str, interval: str | None) -> DataStreamWriter:
+def _start(spark: SparkSession, writer: DataStreamWriter, path: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger)
+    # A stream keeps the settings it starts with. By default it would list each file of a batch in its own task.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    with session_settings(spark, listing):
+        return writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger).start()

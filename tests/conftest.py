@@ -3,6 +3,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import awkward_tables
+from tests.support import land
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -36,3 +39,8 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return land(tmp_path_factory.mktemp("awkward"), **awkward_tables.tables())

@@ -1,7 +1,8 @@
 """Building small tables and comparing results."""
 
+import json
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from pathlib import Path
 
@@ -42,6 +43,42 @@ def hotspot(longitude=-120.0, latitude=40.0, acq_date="2024-10-01", acq_time="12
     return {name: str(value) if name in FEED_FIELDS and value is not None else value for name, value in row.items()}
 
 
+def lookup(lookup_id=1, longitude=-120.0, latitude=40.0, url="site-a", **fields) -> dict:
+    """A successful point lookup."""
+    body = json.dumps({"properties": {"forecastHourly": url, "gridId": "ABC", "gridX": 3, "gridY": 4}})
+    place = {"lookup_id": lookup_id, "longitude": longitude, "latitude": latitude}
+    return {**place, "fetched_at": datetime(2024, 9, 28), "http_status": 200, "body": body, **fields}
+
+
+def period(start="2024-10-02T12:00:00-06:00", temperature=70, wind="10 mph", direction="N", humidity=30) -> dict:
+    """One hour of a forecast."""
+    weather = {"temperature": temperature, "windSpeed": wind, "windDirection": direction}
+    return {"startTime": start, **weather, "relativeHumidity": {"value": humidity}}
+
+
+def response(fetch_id=1, periods=(), url="site-a", fetched_at=datetime(2024, 10, 1), **fields) -> dict:
+    """A successful forecast request."""
+    body = json.dumps({"properties": {"periods": list(periods)}})
+    return {"fetch_id": fetch_id, "url": url, "fetched_at": fetched_at, "http_status": 200, "body": body, **fields}
+
+
+def components_by_search(nodes: Iterable, neighbors: Callable) -> dict:
+    """Each node with the lowest one that a chain of `neighbors` reaches."""
+    nodes, lowest = set(nodes), {}
+    for start in sorted(nodes):
+        waiting = [start]
+        while waiting:
+            node = waiting.pop()
+            if node in nodes and node not in lowest:
+                lowest[node] = start
+                waiting.extend(neighbors(node))
+    return lowest
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def arrow_table(rows: Iterable, schema: str) -> pa.Table:
     """Rows given as dicts or tuples, with a schema in DDL or by the name of a landed table."""
     fields = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS.get(schema, schema)))
