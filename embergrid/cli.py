@@ -15,7 +15,7 @@ from embergrid.queries import catalog
 from embergrid.session import build_session
 from embergrid.sources.arrivals import watch_table
 from embergrid.sources.feed_folder import watch_folder
-from embergrid.sources.tables import read_table, table_path, write_parquet
+from embergrid.sources.tables import read_table, table_path
 from embergrid.streaming import jobs
 
 _LASTING_TABLES = {
@@ -75,7 +75,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sheets(spark: SparkSession, args: argparse.Namespace) -> None:
     """build the weekly state sheets"""
-    sheet_job.run(spark, args.input, args.output)
+    sheet_job.run(spark, args.input, Outputs(args.output)["state_sheets"])
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,8 +96,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """write the result of a ready-made query as Parquet"""
-    write_parquet(catalog()[args.name](spark, args.input), args.output).show()
+    """write the result of a ready-made query to a new Parquet folder"""
+    catalog()[args.name](spark, args.input).write.parquet(args.output)
 
 
 def _settings(args: argparse.Namespace) -> Settings:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.functions.geo import EARTH_RADIUS_KM, within_km
+from embergrid.operators.skew import salted_join
 from embergrid.runtime import materialize_measured, store
 
 DETECTION = ("source_api", "latitude", "longitude", "timestamp")
@@ -71,12 +72,14 @@ def confirmations(hotspots: DataFrame, close: Closeness = Closeness(), few: int
         undecided = verdicts.where("NOT confirmed").selectExpr(*_PROBE, "other", "explode(open_boxes) AS box")
         members = _as_witnesses(detections, level)
         if (still_open["fullest"] or 0) <= few or level == _LEVELS:
-            pairs = undecided.join(members, ["other", "box"])
+            pairs = salted_join(undecided, members, ["other", "box"])
             confirmed.append(pairs.where(close.holds_for_witness()).select("id", "other").distinct())
             break
-        inside = members.join(undecided, ["other", "box"], "left_semi").withColumnRenamed("box", "parent")
+        open_boxes = undecided.select("other", "box").distinct()
+        inside = members.join(open_boxes, ["other", "box"]).withColumnRenamed("box", "parent")
         boxes = _summarize(inside.withColumn("box", _box(level + 1)), close, "parent")
-        meetings = undecided.withColumnRenamed("box", "parent").join(boxes, ["other", "parent"])
+        children = salted_join(undecided.withColumnRenamed("box", "parent"), boxes, ["other", "parent"])
+        meetings = children.where(close.may_hold_in_box())
 
     counts = reduce(DataFrame.union, confirmed).groupBy("id").count()
     counted = detections.join(counts, "id", "left")
@@ -134,14 +137,14 @@ def _meet_top_boxes(detections: DataFrame, close: Closeness) -> DataFrame:
         detections = detections.selectExpr("*", f"floor({position} / {size}D) AS {name}")
         blocks = f"sequence(floor(({low}) / {size}D), floor(({high}) / {size}D))"
         boxes = boxes.selectExpr("*", f"explode({blocks}) AS {name}")
-    return detections.join(boxes.hint("merge"), list(axes)).where("source_api <> other")
+    # Comparing names costs more than comparing bounds, so it comes last.
+    return salted_join(detections, boxes, list(axes)).where(close.may_hold_in_box() & F.expr("source_api <> other"))
 
 
 def _weigh(meetings: DataFrame, close: Closeness) -> DataFrame:
     """Per detection and other source: whether a witness confirms it, and the few boxes that still might."""
     return (
-        meetings.where(close.may_hold_in_box())
-        .withColumn("confirms", close.holds_for_witness())
+        meetings.withColumn("confirms", close.holds_for_witness())
         .groupBy(*_PROBE, "other")
         .agg(
             F.expr("bool_or(confirms) AS confirmed"),

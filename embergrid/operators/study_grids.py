@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from embergrid.functions.geo import BOUNDS, clamp
 from embergrid.functions.text import is_finite
-from embergrid.runtime import literal_rows, materialize, require_columns
+from embergrid.runtime import literal_rows, require_columns, store
 
 THREAT_STEPS = 5
 
@@ -100,23 +100,25 @@ def touching_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-def threat_rings(burning: DataFrame, edges: DataFrame, steps: int = THREAT_STEPS) -> DataFrame:
-    """Per study and date, the cells within `steps` of a `burning` one along `edges`, which lead around holes.
+def threat_rings(burning: DataFrame, cells: DataFrame, steps: int = THREAT_STEPS) -> DataFrame:
+    """Per study and date, the `cells` within `steps` of a `burning` one, stepping between touching cells only.
 
     `hops` is the least number of steps, and `source_cell_id` the lowest burning cell at that distance.
     """
     keys = ["cell_id", "study_id"]
-    neighbors = materialize(edges.groupBy(keys).agg(F.collect_list("neighbor_cell_id").alias("neighbors")))
+    stays = cells.selectExpr(*keys, "cell_id AS neighbor_cell_id")
+    moves = store(touching_cells(cells).select(stays.columns).union(stays))
     reached = burning.selectExpr(*keys, "date", "0 AS hops", "cell_id AS source_cell_id")
     for step in range(1, steps + 1):
-        # Position 0 keeps a cell's own row. Only the newest ring also sends one to each of its neighbours.
-        onward = f"array_prepend(IF(hops = {step - 1}, coalesce(neighbors, array()), array()), cell_id)"
-        offers = reached.join(neighbors, keys, "left").selectExpr(
-            "study_id", "date", "hops", "source_cell_id", f"posexplode({onward}) AS (position, cell_id)"
-        )
-        reached = offers.groupBy(*keys, "date").agg(
-            F.expr(f"min(IF(position = 0, hops, {step})) AS hops"),
-            F.expr("coalesce(min(IF(position = 0, source_cell_id, NULL)), min(source_cell_id)) AS source_cell_id"),
+        # Every reached cell keeps its own row, and those of the newest ring also offer one to each neighbour.
+        offers = reached.join(moves, keys).withColumn("stays", F.expr("cell_id = neighbor_cell_id"))
+        reached = (
+            offers.where(f"stays OR hops = {step - 1}")
+            .groupBy(F.col("neighbor_cell_id").alias("cell_id"), "study_id", "date")
+            .agg(
+                F.expr(f"min(IF(stays, hops, {step})) AS hops"),
+                F.expr("coalesce(min(IF(stays, source_cell_id, NULL)), min(source_cell_id)) AS source_cell_id"),
+            )
         )
     return reached.select("study_id", "date", "cell_id", "hops", "source_cell_id")
 

@@ -5,6 +5,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from embergrid.operators.cleaning import REQUIRED_FIELDS
 from embergrid.operators.grid import NoHotspotsError
@@ -59,9 +60,14 @@ def run_from_files(
     write_intermediates: bool = False,
     partitions: int | None = None,
 ) -> PredictionReport:
-    """`run` on a folder of downloaded .txt and .csv files. Their text is parsed once and kept as Parquet."""
+    """`run` on a folder of downloaded .txt and .csv files, which all count as being of the chosen source.
+
+    Their text is parsed once and kept as Parquet for the passes that follow.
+    """
     with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
-        hotspots = store(select_hotspots(feed_folder.read_folder(spark, raw_dir), settings).select(*HOTSPOT_COLUMNS))
+        with feed_folder.many_small_files(spark):
+            raw = feed_folder.read_folder(spark, raw_dir).withColumn("source_api", F.lit(settings.source))
+            hotspots = store(select_hotspots(raw, settings).select(*HOTSPOT_COLUMNS))
         try:
             season = FireSeason.of(hotspots, settings)
         except NoHotspotsError:

@@ -76,7 +76,7 @@ def study_grid_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 def threat_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the regular supplied grids up to five steps from each day's fires, going around water."""
     burning = _assign_to_study_grids(spark, data_dir, "date").where("clamped_count < hotspot_count")
-    return study_grids.threat_rings(burning, study_grid_neighbors(spark, data_dir))
+    return study_grids.threat_rings(burning, read_table(spark, data_dir, "study_grids"))
 
 
 def _assign_to_study_grids(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:

@@ -17,7 +17,8 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     downloads, path = scratch_folder(spark, "downloads"), scratch_folder(spark, "ingested")
     files = feed_folder.restore_folder(read_table(spark, data_dir, "hotspot_files"), downloads)
     lines = feed_folder.watch_folder(spark, downloads, max(1, math.ceil(files / LOADS)))
-    jobs.ingest_files(feed_folder.with_archived_names(lines), path).awaitTermination()
+    with feed_folder.many_small_files(spark):
+        jobs.ingest_files(feed_folder.with_archived_names(lines), path).awaitTermination()
     return spark.read.schema(jobs.INGESTED_SCHEMA).parquet(path)
 
 

@@ -1,6 +1,8 @@
 """The folder of downloaded hotspot files: reading it, watching it, and restoring it from its archive table."""
 
+import uuid
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from functools import partial
 from urllib.parse import quote
 
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embergrid.operators.feed_files import EXTENSIONS, named_fields, parse_files, parse_lines
-from embergrid.runtime import send_with_tasks
+from embergrid.runtime import send_with_tasks, session_settings
 from embergrid.sources import storage
 
 send_with_tasks(__name__)
@@ -22,6 +24,12 @@ _PATTERN = f"*.{{{','.join(EXTENSIONS)}}}"
 _FILE = ("_metadata.file_name AS file_name", "value AS content")
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager:
+    """Settings under which to run jobs on the folder. By default each few files would cost a task of their own."""
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    return session_settings(spark, {**listing, "spark.sql.files.openCostInBytes": "256k"})
+
+
 def read_folder(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """`file_name` and the raw feed fields of each data line. Fails if the folder has no feed file."""
     if storage.last_match(spark, f"{folder}/{_PATTERN}") is None:
@@ -49,7 +57,7 @@ def restore_folder(archive: DataFrame, folder: str) -> int:
 
     Archived names need be neither unique nor safe, so a file is named `<file_id>-<escaped name>`.
     """
-    target = quote(storage.qualified(archive.sparkSession, folder), safe="/:@")
+    target = quote(storage.qualified(archive.sparkSession, folder), safe="/:@").replace("s3a://", "s3://", 1)
     files = archive.selectExpr(
         "concat(file_id, '-', url_encode(file_name)) AS name", "binary(coalesce(content, '')) AS content"
     )
@@ -79,6 +87,9 @@ def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator
     system.create_dir(folder)
     for batch in batches:
         for name, content in zip(batch["name"], batch["content"]):
-            with system.open_output_stream(f"{folder}/{name}", compression=None) as file:
+            # A task may die or run twice, so a file gets its name only when it is whole.
+            draft = f"{folder}/.{uuid.uuid4().hex}"
+            with system.open_output_stream(draft) as file:
                 file.write(content.as_buffer())
+            system.move(draft, f"{folder}/{name}")
         yield pa.record_batch({"files": [batch.num_rows]})

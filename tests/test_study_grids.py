@@ -27,5 +27,5 @@ def test_rings_go_around_water_and_end_after_five_steps(spark):
     shore = [(0, 0), (0, 1), (0, 2), (1, 3), (2, 2), (2, 1), (2, 0)]
     cells = frame(spark, [(1, cell, x, y, x + 1, y + 1) for cell, (x, y) in enumerate(shore)], "study_grids")
     burning = frame(spark, [(1, "2024-10-01", 0)], "study_id bigint, date string, cell_id bigint")
-    rings = study_grids.threat_rings(burning, study_grids.touching_cells(cells))
+    rings = study_grids.threat_rings(burning, cells)
     assert_same_rows(rings.select("cell_id", "hops"), [(cell, cell) for cell in range(6)])
