@@ -1,4 +1,4 @@
-"""The command line: `python -m embergrid <job> ...`, or this file under `spark-submit`."""
+"""The command line: `python -m embergrid <job> ...`, or `__main__.py` under `spark-submit`."""
 
 import argparse
 import logging
@@ -143,7 +143,3 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help='such as "1 minute"; without it the stream ends when it has caught up')
     command(_query, name=catalog())
     return parser
-
-
-if __name__ == "__main__":
-    main()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from embergrid.models.examples import RIDGE, estimate_amount, is_held_out, vector
+from embergrid.models.logistic import fit_logistic
 from embergrid.operators.history import with_recent_history
 from embergrid.operators.scoring import IGNITION_THRESHOLD, WEIGHTS
 from embergrid.runtime import materialize, materialize_measured
@@ -40,15 +41,14 @@ def fit_score_weights(outcomes: DataFrame) -> DataFrame:
     """
     spark = outcomes.sparkSession
     examples, seen = materialize_measured(
-        outcomes.select(vector(WEIGHTS).alias("features"), F.col("actual_fire_next_day").alias("label")),
+        outcomes.selectExpr(*WEIGHTS, "actual_fire_next_day AS label"),
         examples=F.count("*"),
         fires=F.count_if(F.col("label") == 1),
     )
     if seen["fires"] in (0, seen["examples"]):
         return empty(spark, _WEIGHT_SCHEMA)
-    model = LogisticRegression(maxIter=500, tol=1e-7).fit(examples)
     current = {**WEIGHTS, "intercept": -IGNITION_THRESHOLD}
-    fitted = [*model.coefficients.toArray().tolist(), model.intercept]
+    fitted = fit_logistic(examples, list(WEIGHTS), "label")
     weights = F.inline(F.arrays_zip(F.lit(list(current)), F.lit(list(current.values())), F.lit(fitted)))
     return spark.range(0, 1, 1, 1).select(
         weights.alias("term", "current_weight", "fitted_weight"),

@@ -1,14 +1,12 @@
 """From raw feed text to typed, timed hotspots, with an account of what is dropped on the way."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.functions import clock
 from embergrid.functions.geo import NATIONAL_BOX, Box
 from embergrid.functions.text import has_content, strip, to_number
-from embergrid.runtime import require_columns, with_parsed
+from embergrid.runtime import built_once, require_columns, with_parsed
 
 REQUIRED_FIELDS = ("latitude", "longitude", "acq_date", "acq_time")
 MEASUREMENTS = ("bright_ti4", "bright_ti5", "frp", "scan", "track")
@@ -98,7 +96,7 @@ def _as_feed(raw: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _place_and_time() -> dict[str, Column]:
     return {
         "_latitude": to_number(F.col("latitude")),
@@ -108,13 +106,13 @@ def _place_and_time() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _passes(box: Box | None) -> Column:
     valid = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in _PARSED))
     return valid if box is None else valid & box.contains(F.col("_longitude"), F.col("_latitude"))
 
 
-@cache
+@built_once
 def _typed_fields() -> dict[str, Column]:
     """These stay plain projections, so that a job parses and reads only the measurements it uses."""
     confidence = F.col("confidence")

@@ -5,7 +5,6 @@ however many hotspots lie in it. What remains is the much smaller graph of label
 which is contracted in a number of passes that grows with the logarithm of its size, not with a fire's length.
 """
 
-from functools import partial
 from itertools import product
 from typing import NamedTuple
 
@@ -44,9 +43,8 @@ def label_cells(cells: DataFrame, linkage: Linkage, label: str, edges_per_task:
     """Add `label` to rows with a unique `day`, `x` and `y`: the lowest node id that a chain of links reaches."""
     node = f"(bigint(day) * {_AXIS} + x + {_AXIS // 2}) * {_AXIS} + y + {_AXIS // 2} AS _node"
     tiled = _copy_into_tiles(cells.selectExpr("*", node), linkage)
-    in_tile = partial(_label_tile, linkage.id_steps())
-    schema = tiled.withColumn("_local", F.col("_node")).schema
-    labelled = materialize(tiled.groupBy("_day", "_x", "_y").applyInArrow(lambda tile: in_tile(tile), schema))
+    steps, schema = linkage.id_steps(), tiled.withColumn("_local", F.col("_node")).schema
+    labelled = materialize(tiled.groupBy("_day", "_x", "_y").applyInArrow(lambda tile: _label_tile(tile, steps), schema))
 
     seams = (
         labelled.where("_on_seam")
@@ -103,7 +101,7 @@ def _copy_into_tiles(nodes: DataFrame, linkage: Linkage) -> DataFrame:
     return nodes.selectExpr("*", f"{' AND '.join(at_home)} AS _is_home", f"{' OR '.join(on_seam)} AS _on_seam")
 
 
-def _label_tile(id_steps: list[int], tile: pa.Table) -> pa.Table:
+def _label_tile(tile: pa.Table, id_steps: list[int]) -> pa.Table:
     tile = tile.sort_by("_node")
     nodes = tile["_node"].to_numpy()
     wanted = np.add.outer(id_steps, nodes)

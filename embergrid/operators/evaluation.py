@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.operators import forecasts
-from embergrid.operators.features import daily_features
+from embergrid.operators.features import combine_daily_features, daily_features, target_dates
 from embergrid.operators.grid import Grid
-from embergrid.operators.neighborhood import exposed_cells
+from embergrid.operators.neighborhood import exposed_cells, with_burning_neighbors
 from embergrid.operators.running import with_total_before
 from embergrid.operators.scoring import comparable, score_cells
 from embergrid.operators.weather import region_daily_weather
@@ -101,6 +101,11 @@ def score_auc(outcomes: DataFrame, score: str = "score") -> DataFrame:
     )
 
 
+def daily_by_arrival(placed: DataFrame) -> DataFrame:
+    """Daily features apart for the hotspots that had landed by their date's cutoff (`is_known`) and the rest."""
+    return daily_features(placed, by=[(F.col("landed_at") <= _cutoff()).alias("is_known")])
+
+
 def weather_as_known(sites: DataFrame, responses: DataFrame, targets: DataFrame) -> DataFrame:
     """Each region's weather for each target date, from the forecasts fetched by the cutoff of its date."""
     # Whichever local date an hour's newest fetch gives it, it is within a day of the hour's date in UTC.
@@ -114,13 +119,17 @@ def weather_as_known(sites: DataFrame, responses: DataFrame, targets: DataFrame)
     return region_daily_weather(sites, forecasts.newest_per_hour(known, "target_date").where("date = target_date"))
 
 
-def replay_as_known(
-    predictions: DataFrame, placed: DataFrame, grid: Grid, targets: DataFrame, known_weather: DataFrame
-) -> DataFrame:
-    """Each prediction beside the one that the hotspots landed by its cutoff would have given."""
-    known_daily = daily_features(placed.where(F.col("landed_at") <= _cutoff()))
-    known = score_cells(exposed_cells(known_daily, grid), targets, known_weather).drop("target_date")
-    final = predictions.selectExpr("date", "cell_id", "target_date", "score AS final_score")
+def replay_as_known(by_arrival: DataFrame, grid: Grid, sites: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each prediction's final score beside the one that the data of its cutoff would have given.
+
+    `by_arrival` is a stored `daily_by_arrival`; `sites` and `responses` are those of the regions.
+    """
+    targets = target_dates(by_arrival)
+    known_cells = exposed_cells(by_arrival.where("is_known"), grid)
+    known = score_cells(known_cells, targets, weather_as_known(sites, responses, targets)).drop("target_date")
+    final_cells = with_burning_neighbors(combine_daily_features(by_arrival), grid)
+    final = score_cells(final_cells, targets, region_daily_weather(sites, forecasts.latest_hours(responses)))
+    final = final.selectExpr("date", "cell_id", "target_date", "score AS final_score")
     return final.join(known, ["date", "cell_id"], "left").selectExpr(
         "date",
         "cell_id",

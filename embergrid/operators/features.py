@@ -4,6 +4,8 @@ This is where hotspots stop mattering for scale: whatever their number or skew,
 at most one row per day and cell.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +14,10 @@ from embergrid.operators.cleaning import HIGH_CONFIDENCE, NOMINAL_CONFIDENCE
 CELL_DAY = ("date", "cell_id", "region_id")
 
 
-def daily_features(placed: DataFrame, *more: Column) -> DataFrame:
-    """Count, power, brightness and confidence per date and active cell, and any `more` aggregates."""
+def daily_features(placed: DataFrame, *more: Column, by: Sequence[Column] = ()) -> DataFrame:
+    """Count, power, brightness, confidence and any `more` aggregates per date, active cell and further keys `by`."""
     confidence = F.col("confidence")
-    return placed.groupBy(*CELL_DAY).agg(
+    return placed.groupBy(*CELL_DAY, *by).agg(
         F.expr("count(*) AS hotspot_count"),
         F.expr("avg(frp) AS avg_frp"),
         F.expr("max(frp) AS max_frp"),

@@ -4,8 +4,6 @@ Spark's CSV reader applies one header to a whole folder by position, which silen
 order their columns differently. Here each file's header says where its fields are.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,13 +84,9 @@ def _places(header: Column) -> Column:
 
 
 def _with_fields(lines: DataFrame, *kept: str) -> DataFrame:
-    return lines.withColumn("values", _split(F.col("line"))).select(*kept, *_fields())
+    fields = [f"nullif(get(values, places[{at}] - 1), '') AS {name}" for at, name in enumerate(FEED_FIELDS)]
+    return lines.withColumn("values", _split(F.col("line"))).selectExpr(*kept, *fields)
 
 
 def _split(line: Column) -> Column:
     return split_csv_line(F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
-
-
-@cache
-def _fields() -> list[Column]:
-    return [F.expr(f"nullif(get(values, places[{at}] - 1), '') AS {name}") for at, name in enumerate(FEED_FIELDS)]

@@ -1,7 +1,5 @@
 """From stored responses of the weather service to forecast sites, hours and days."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from embergrid.functions.clock import parse_instant, whole_periods_between
 from embergrid.functions.documents import is_json_object, objects_at, strictly, value_at
 from embergrid.functions.text import is_finite, to_number
 from embergrid.functions.weather import wind_direction_degrees, wind_speed_mph
-from embergrid.runtime import named, with_parsed
+from embergrid.runtime import built_once, named, with_parsed
 
 HOURLY_FIGURES = ("temperature", "humidity", "wind_speed_mph", "wind_dir_deg")
 
@@ -140,7 +138,7 @@ def _parse_lookups(lookups: DataFrame) -> DataFrame:
     return parsed.withColumn("complete", filled & is_finite(F.col("latitude")) & is_finite(F.col("longitude")))
 
 
-@cache
+@built_once
 def _hourly_figures() -> list[Column]:
     return named(
         {

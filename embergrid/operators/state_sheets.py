@@ -36,14 +36,14 @@ def weekly_hotspots(hotspots: DataFrame, states: StateLocator) -> DataFrame:
 def weekly_weather(sites: DataFrame, latest: DataFrame, states: StateLocator) -> DataFrame:
     """Mean temperature, wind and humidity per week over the distinct forecast addresses of each state's sites."""
     located = states.locate(sites.selectExpr("longitude", "latitude", "forecast_hourly_url AS url"))
+    means = {"avg_temp": "temperature", "avg_wind_speed": "wind_speed_mph", "avg_humidity": "humidity"}
+    sums = [f"{total}({figure}) AS {figure}_{total}" for figure in means.values() for total in ("sum", "count")]
     return (
-        latest.join(located.select("url", "state").distinct(), "url")
-        .groupBy(week_start("date").alias("week_start"), "state")
-        .agg(
-            F.expr("avg(temperature) AS avg_temp"),
-            F.expr("avg(wind_speed_mph) AS avg_wind_speed"),
-            F.expr("avg(humidity) AS avg_humidity"),
-        )
+        latest.groupBy("url", week_start("date").alias("week_start"))
+        .agg(*map(F.expr, sums))
+        .join(located.select("url", "state").distinct(), "url")
+        .groupBy("week_start", "state")
+        .agg(*[F.expr(f"try_divide(sum({figure}_sum), sum({figure}_count)) AS {name}") for name, figure in means.items()])
     )
 
 

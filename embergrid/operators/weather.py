@@ -8,6 +8,7 @@ from embergrid.operators import forecasts
 from embergrid.operators.grid import Grid
 from embergrid.operators.nearest import nearest_sites
 from embergrid.operators.scoring import WEATHER_FIGURES, points_for
+from embergrid.runtime import BROADCAST_ROWS
 
 REGION_WEATHER_SCHEMA = "region_id int, date string, " + ", ".join(f"{name} double" for name in WEATHER_FIGURES)
 
@@ -34,11 +35,16 @@ def cell_sites(cells: DataFrame, grid: Grid, lookups: DataFrame) -> DataFrame:
 
 
 def responses_of(sites: DataFrame, responses: DataFrame) -> DataFrame:
-    """The forecast responses for the addresses of `sites`."""
+    """The forecast responses that `sites`, a stored table, may need.
+
+    Whole documents are never shuffled for this: with more sites than can be broadcast, all responses are kept.
+    """
     first_sites = sites.select("url").take(PUSHED_DOWN_SITES + 1)
     if len(first_sites) <= PUSHED_DOWN_SITES:
         return responses.where(F.col("url").isin(sorted({site.url for site in first_sites})))
-    return responses.join(sites.select("url").distinct(), "url", "left_semi")
+    if sites.count() <= BROADCAST_ROWS:
+        return responses.join(F.broadcast(sites.select("url")), "url", "left_semi")
+    return responses
 
 
 def region_daily_weather(sites: DataFrame, latest: DataFrame) -> DataFrame:

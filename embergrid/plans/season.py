@@ -10,7 +10,7 @@ from embergrid.operators.grid import Grid, fit_grid
 from embergrid.operators.regions import Topology, burning_neighbors_by_region
 from embergrid.plans.settings import Outputs, Settings
 from embergrid.runtime import concurrently, materialize
-from embergrid.sources.tables import read_table, write_parquet
+from embergrid.sources.tables import read_documents, read_table, write_parquet
 
 HOTSPOT_COLUMNS = ("latitude", "longitude", "timestamp", "date", "frp", "bright_ti4", "confidence")
 
@@ -108,14 +108,16 @@ class SiteForecasts:
     @classmethod
     def for_regions(cls, active: DataFrame, grid: Grid, data_dir: str) -> "SiteForecasts":
         """One site for each region in which a cell is `active`."""
-        table = partial(read_table, active.sparkSession, data_dir)
-        return cls(weather.region_sites(active, grid, table("point_lookups")), table("forecast_responses"))
+        spark = active.sparkSession
+        sites = weather.region_sites(active, grid, read_table(spark, data_dir, "point_lookups"))
+        return cls(sites, read_table(spark, data_dir, "forecast_responses"))
 
     @classmethod
     def for_cells(cls, cells: DataFrame, grid: Grid, data_dir: str) -> "SiteForecasts":
         """The nearest site of each of `cells`."""
-        table = partial(read_table, cells.sparkSession, data_dir)
-        return cls(weather.cell_sites(cells, grid, table("point_lookups")), table("forecast_responses"))
+        spark = cells.sparkSession
+        sites = weather.cell_sites(cells, grid, read_table(spark, data_dir, "point_lookups"))
+        return cls(sites, read_documents(spark, data_dir, "forecast_responses"))
 
     @cached_property
     def latest(self) -> DataFrame:

@@ -27,7 +27,7 @@ def daily_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date with hotspots and the next such date, which its predictions are for."""
-    return features.target_dates(_hotspots(spark, data_dir))
+    return features.target_dates(_hotspots(spark, data_dir).select("date").distinct())
 
 
 def halo_exchange(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from embergrid.operators import evaluation, weather
+from embergrid.operators import evaluation
 from embergrid.plans.season import FireSeason, SiteForecasts, regional_weather
+from embergrid.runtime import materialize
 
 
 def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,6 @@ def score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prediction replayed with only the hotspots and forecasts that had arrived by the next morning."""
     season = FireSeason.load(spark, data_dir)
-    regional = SiteForecasts.for_regions(season.daily, season.grid, data_dir)
-    final = season.scored(weather.region_daily_weather(regional.sites, regional.latest))
-    known_weather = evaluation.weather_as_known(regional.sites, regional.responses, season.targets)
-    return evaluation.replay_as_known(final, season.placed, season.grid, season.targets, known_weather)
+    by_arrival = materialize(evaluation.daily_by_arrival(season.placed))
+    regional = SiteForecasts.for_regions(by_arrival, season.grid, data_dir)
+    return evaluation.replay_as_known(by_arrival, season.grid, regional.sites, regional.responses)

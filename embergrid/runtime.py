@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache, wraps
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -98,6 +99,12 @@ def send_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def built_once(build: Callable[..., Any]) -> Callable[..., Any]:
+    """Reuse the columns that `build` returns while the Spark context lasts. Each node costs calls into the JVM."""
+    for_context = lru_cache(maxsize=8)(lambda context, *args: build(*args))
+    return wraps(build)(lambda *args: for_context(SparkSession.active().sparkContext, *args))
+
+
 def named(columns: dict[str, Column]) -> list[Column]:
     """The columns, each under its key."""
     return [column.alias(name) for name, column in columns.items()]

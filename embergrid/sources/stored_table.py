@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from embergrid.sources.storage import Journal
 from embergrid.sources.tables import empty
 
+# A partition that appends have scattered over so many versions is gathered into one again.
+MOST_VERSIONS = 32
+
 
 class StoredTable:
     """The table at `path`, split by a column of dates or whole numbers. It has one writer at a time.
@@ -64,10 +67,12 @@ class StoredTable:
                 self.replace(touched, combine(self.read(touched).unionByName(incoming, True)), load)
 
     def add_new(self, rows: DataFrame, key: list[str], load: int | None = None) -> None:
-        """Append those of `rows` whose `key` their partition doesn't hold yet. Nothing is rewritten."""
+        """Append those of `rows` whose `key` their partition doesn't hold yet."""
         if not self.is_applied(load):
             with self._touched_by(rows) as (incoming, touched):
-                self.replace([], incoming.join(self.read(touched), key, "left_anti"), load)
+                new = incoming.join(self.read(touched), key, "left_anti")
+                scattered = [value for value in touched if len(self._versions.get(value, [])) >= MOST_VERSIONS]
+                self.replace(scattered, self.read(scattered).unionByName(new), load)
 
     def replace(self, partitions: Iterable[str], rows: DataFrame, load: int | None = None) -> None:
         """Give up the stored rows of the given partitions and add `rows`, in one step."""

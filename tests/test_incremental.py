@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from embergrid.plans.incremental import DailyFeatureTable, ForecastTable, HotspotArchive
+from embergrid.sources import stored_table
 from embergrid.sources.arrivals import in_loads
 from embergrid.sources.storage import Journal
 from embergrid.sources.tables import read_table
@@ -57,6 +58,15 @@ def test_a_writer_that_has_been_overtaken_harms_nothing(spark, tmp_path):
     assert counts(spark, tmp_path) == {1: 1}
 
 
+def test_a_partition_scattered_by_appends_is_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MOST_VERSIONS", 2)
+    table = stored_table.StoredTable(spark, str(tmp_path), "id bigint, part int", "part")
+    for end in (2, 4, 6):
+        table.add_new(spark.range(end).withColumn("part", F.lit(0)), ["id"])
+    assert len(table.folders()) == 1
+    assert_same_rows(table.read(), [(number, 0) for number in range(6)])
+
+
 def test_loads_hold_every_row_once_in_order_of_arrival(spark, small_dir):
     raw = read_table(spark, small_dir, "hotspots")
     loads = [[row.landed_at for row in part.collect()] for part in in_loads(raw, "landed_at", 3)]

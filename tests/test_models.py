@@ -7,10 +7,11 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
+from embergrid.models.logistic import fit_logistic
 from embergrid.operators.scoring import WEIGHTS
 from embergrid.queries import learning
 from tests import awkward_tables
-from tests.support import assert_same_rows, expected, hotspot, land
+from tests.support import assert_same_rows, expected, frame, hotspot, land
 
 KEY = ["date", "cell_id"]
 
@@ -58,6 +59,22 @@ def test_fitted_weights_reach_the_least_log_loss(spark, request, tables):
     assert log_loss(inputs, labels, fitted.fitted_weight.to_numpy()) < least_log_loss(inputs, labels) + 0.001
 
 
+def test_a_cell_with_a_billion_hotspots_does_not_stall_the_fit(spark):
+    chance = np.random.default_rng(0)
+    counts = chance.geometric(0.3, 2000).astype(float)
+    labels = (chance.random(2000) < 1 / (1 + np.exp(2 - 0.6 * counts))).astype(int)
+    rows = [(count, count, 0.0, label) for count, label in zip([*counts, 1e9], [*labels, 1])]
+    examples = frame(spark, rows, "count double, twin double, constant double, label int")
+    count, twin, _, intercept = fit_logistic(examples, ["count", "twin", "constant"], "label")
+    inputs = np.stack([counts, np.ones(2000)], axis=1)
+    assert log_loss(inputs, labels, np.array([count + twin, intercept])) < least_log_loss(inputs, labels) + 1e-6
+
+
+def test_separable_examples_get_finite_weights(spark):
+    weights = np.array(fit_logistic(frame(spark, [(1, 0), (2, 0), (3, 1)], "x double, label int"), ["x"], "label"))
+    assert log_loss(np.array([[1, 1], [2, 1], [3, 1]]), np.array([0, 0, 1]), weights) < 1e-6
+
+
 def test_the_classifier_beats_the_base_rate_and_the_score(spark, data_dir, tmp_path):
     tested = learning.fire_next_day_classifier(spark, data_dir, str(tmp_path / "model")).toPandas()
     outcomes = table(data_dir, "prediction_outcomes")
