@@ -44,7 +44,8 @@ def label_cells(cells: DataFrame, linkage: Linkage, label: str, edges_per_task:
     node = f"(bigint(day) * {_AXIS} + x + {_AXIS // 2}) * {_AXIS} + y + {_AXIS // 2} AS _node"
     tiled = _copy_into_tiles(cells.selectExpr("*", node), linkage)
     steps, schema = linkage.id_steps(), tiled.withColumn("_local", F.col("_node")).schema
-    labelled = materialize(tiled.groupBy("_day", "_x", "_y").applyInArrow(lambda tile: _label_tile(tile, steps), schema))
+    tiles = tiled.groupBy("_day", "_x", "_y")
+    labelled = materialize(tiles.applyInArrow(lambda tile: _label_tile(tile, steps), schema))
 
     seams = (
         labelled.where("_on_seam")

@@ -30,7 +30,8 @@ def salted_join(rows: DataFrame, partners: DataFrame, keys: list[str], rows_per_
 
     salts = F.coalesce("_salts", F.lit(1))
     left = rows.join(F.broadcast(hot), keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    right = partners.join(F.broadcast(hot), keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    right = partners.join(F.broadcast(hot), keys, "left").withColumn("_salt", every_salt)
     # A fixed number of partitions keeps the salted shares from being coalesced into one task again.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = left.drop("_salts").repartition(tasks, *keys, "_salt")

@@ -43,7 +43,7 @@ def weekly_weather(sites: DataFrame, latest: DataFrame, states: StateLocator) ->
         .agg(*map(F.expr, sums))
         .join(located.select("url", "state").distinct(), "url")
         .groupBy("week_start", "state")
-        .agg(*[F.expr(f"try_divide(sum({figure}_sum), sum({figure}_count)) AS {name}") for name, figure in means.items()])
+        .agg(*[F.try_divide(F.sum(f"{of}_sum"), F.sum(f"{of}_count")).alias(name) for name, of in means.items()])
     )
 
 

@@ -13,7 +13,7 @@ from embergrid.sources.tables import read_csv, write_csv
 
 log = logging.getLogger(__name__)
 
-_TYPES = PREDICTION_COLUMNS | dict.fromkeys([*BOUNDS, "weather_risk"], "double") | {"two_hop_burning_neighbors": "bigint"}
+_TYPES = PREDICTION_COLUMNS | dict.fromkeys(BOUNDS, "double")
 
 
 def run(

@@ -16,7 +16,8 @@ def run(spark: SparkSession, data_dir: str, sheets_path: str) -> int:
     fire = materialize(state_sheets.weekly_hotspots(clean_hotspots(read_table(spark, data_dir, "hotspots")), states))
     sites = forecasts.point_metadata(read_table(spark, data_dir, "point_lookups"))
     latest = forecasts.latest_hours(read_documents(spark, data_dir, "forecast_responses"))
-    return write(state_sheets.build_sheets(shapes, fire, state_sheets.weekly_weather(sites, latest, states)), sheets_path)
+    weather = state_sheets.weekly_weather(sites, latest, states)
+    return write(state_sheets.build_sheets(shapes, fire, weather), sheets_path)
 
 
 def write(sheets: DataFrame, sheets_path: str) -> int:

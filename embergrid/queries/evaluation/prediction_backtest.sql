@@ -1,6 +1,7 @@
 -- uses: prediction_outcomes
 WITH cases AS (
-    SELECT date, region_id, predicted_fire_next_day AS predicted, actual_fire_next_day AS actual FROM prediction_outcomes
+    SELECT date, region_id, predicted_fire_next_day AS predicted, actual_fire_next_day AS actual
+    FROM prediction_outcomes
     UNION ALL
     SELECT t.date, region_id, NULL, 1
     FROM target_dates t JOIN daily_features later ON later.date = target_date

@@ -10,5 +10,6 @@ WITH RECURSIVE links AS (
 )
 SELECT date, cell_id, cluster_id, count(*) OVER complex AS cluster_cells,
     (sum(hotspot_count) OVER complex)::bigint AS cluster_hotspots
-FROM (SELECT date, cell_id, min(origin) AS cluster_id FROM reached GROUP BY ALL) JOIN daily_features USING (date, cell_id)
+FROM (SELECT date, cell_id, min(origin) AS cluster_id FROM reached GROUP BY ALL)
+JOIN daily_features USING (date, cell_id)
 WINDOW complex AS (PARTITION BY date, cluster_id)

@@ -1,7 +1,8 @@
 WITH documents AS (
     SELECT map_id, try_cast(content AS json) -> '$.features[*]' AS features FROM map_files
 ), features AS (
-    SELECT map_id, unnest(range(len(features)))::int AS feature_index, unnest(features) -> 'properties' AS p FROM documents
+    SELECT map_id, unnest(range(len(features)))::int AS feature_index, unnest(features) -> 'properties' AS p
+    FROM documents
 ), numbers AS (
     SELECT *,
         list_transform(

@@ -11,7 +11,8 @@ WITH drift AS (
         (4, 'S', 0, -1), (5, 'SW', -1, -1), (6, 'W', -1, 0), (7, 'NW', -1, 1)
 ), pushed AS (
     SELECT date, cell_id, target_date, drift_mph, heading,
-        CASE WHEN cell_id // n_rows + east BETWEEN 0 AND n_cols - 1 AND cell_id % n_rows + north BETWEEN 0 AND n_rows - 1
+        CASE WHEN cell_id // n_rows + east BETWEEN 0 AND n_cols - 1
+            AND cell_id % n_rows + north BETWEEN 0 AND n_rows - 1
             THEN cell_id + east * n_rows + north END AS downwind_cell_id
     FROM daily_features
     JOIN target_dates USING (date)

@@ -21,5 +21,6 @@ SELECT fetch_id, period_index, url, fetched_at, start_time,
     numbers[1] AS temperature, numbers[2] AS humidity,
     list_avg(regexp_extract_all(p ->> 'windSpeed', '\d+(\.\d+)?')::double[]) AS wind_speed_mph,
     22.5::double * (list_position(
-        string_split('N NNE NE ENE E ESE SE SSE S SSW SW WSW W WNW NW NNW', ' '), upper(trimmed[3])) - 1) AS wind_dir_deg
+        string_split('N NNE NE ENE E ESE SE SSE S SSW SW WSW W WNW NW NNW', ' '),
+        upper(trimmed[3])) - 1) AS wind_dir_deg
 FROM fields

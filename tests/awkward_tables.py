@@ -9,7 +9,7 @@ from itertools import product
 from tests.support import hotspot, lookup, period, response
 
 NUMBERS = [None, "", " ", "n/a", "NaN", "inf", "1.5d", "12,5", "0x1p3", "1e999", "-3.5", "+.5", "7.", "2E1", "\xa04\t"]
-TIMES = [None, "", "5", "830", "830.0", "08h30", "8:30", "7:", ":", "7:5:30", " 23:59 ", "2400", "0860", "25:10", "12345"]
+TIMES = [None, "", " 23:59 ", *"5 830 830.0 08h30 8:30 7: : 7:5:30 2400 0860 25:10 12345".split()]
 DATES = [None, "", "2024-10-5", " 2024-11-03 ", "2024-09-31", "2024/10/02", "2024-10-02T00:00", "2024-10"]
 HEADER = "latitude,longitude,acq_date,acq_time,frp,confidence"
 
@@ -55,7 +55,7 @@ def _hotspots(chance: random.Random) -> list[dict]:
 def _files() -> list[tuple]:
     contents = [
         ("plain.csv", f"{HEADER}\n40,-120,2024-10-01,830,5,h\n40.3,-120,2024-10-02,830,,\n"),
-        ("plain.csv", f"﻿\r\n \n{HEADER}\r\n\r\n40,-120,2024-10-01,830,5,n\r\n{HEADER}\r\n41\r\n,,,"),
+        ("plain.csv", f"\ufeff\r\n \n{HEADER}\r\n\r\n40,-120,2024-10-01,830,5,n\r\n{HEADER}\r\n41\r\n,,,"),
         ("_odd name+%20/é.txt", ' ACQ_TIME ,Longitude,latitude,"acq_date",latitude\n9:5,-119,"41",2024-10-3,1,2,3'),
         (".quoted.csv", f'{HEADER}\n"40"," -120 ",2024-10-02,"1,2","a""b",""\n4"0,"-120,2024-10-02,1'),
         ("no_time.csv", "latitude,longitude,acq_date\n40,-120,2024-10-01"),
@@ -72,10 +72,11 @@ def _files() -> list[tuple]:
 def _lookups(chance: random.Random) -> list[dict]:
     good = lookup()["body"]
     broken = [None, "", good[:-3], good + " x", f"[{good}]", good.replace('"', "'"), '{"properties": 5}']
-    mistyped = [good.replace("3", '"3"'), good.replace("3", "3.5"), good.replace('"ABC"', "7"), good.replace("gridX", "gridx")]
+    mistyped = [good.replace(*change) for change in [("3", '"3"'), ("3", "3.5"), ('"ABC"', "7"), ("gridX", "gridx")]]
     rows = [lookup(body=body) for body in broken + mistyped]
     rows += [lookup(http_status=status) for status in (None, 404, 500)]
-    rows += [lookup(latitude=math.nan), lookup(longitude=-math.inf), lookup(latitude=1e6), lookup(url="site-b"), lookup()]
+    rows += [lookup(latitude=math.nan), lookup(longitude=-math.inf), lookup(latitude=1e6)]
+    rows += [lookup(url="site-b"), lookup()]
     for _ in range(150):
         place = (-120 + chance.randint(-12, 12) / 8, 40 + chance.randint(-12, 12) / 8)
         rows.append(lookup(0, *place, url=chance.choice(["site-a", "site-b", "site-c", "site-c", "never-fetched"])))
@@ -96,11 +97,13 @@ def _responses(chance: random.Random) -> list[dict]:
     good = response(periods=[period()])["body"]
     rows = [response(body=body) for body in [None, good[:-2], good + "}", "{}", "[]", '{"properties": {"periods": 3}}']]
     rows += [response(periods=[period()], http_status=status) for status in (None, 404, 503)]
-    starts = [None, "soon", "2024-02-30T00:00:00Z", "2024-10-02T24:00:00Z", "2024-10-02T01:00:00", "2024-11-03T01:30:00-06:00"]
-    rows.append(response(periods=[None, 5, period(), [1], {}, {**period(), "relativeHumidity": 9}, *map(period, starts)]))
+    starts = [None, "soon", "2024-02-30T00:00:00Z", "2024-10-02T24:00:00Z", "2024-10-02T01:00:00"]
+    misshapen = [None, 5, period(), [1], {}, {**period(), "relativeHumidity": 9}]
+    rows.append(response(periods=[*misshapen, *map(period, starts), period("2024-11-03T01:30:00-06:00")]))
     for _ in range(45):
         fetched_at = datetime(2024, 10, chance.randint(1, 9), chance.choice([6, 7]))
-        rows.append(response(0, [any_period() for _ in range(25)], chance.choice(["site-a", "site-b", "site-c"]), fetched_at))
+        periods = [any_period() for _ in range(25)]
+        rows.append(response(0, periods, chance.choice(["site-a", "site-b", "site-c"]), fetched_at))
     return [{**row, "fetch_id": number} for number, row in enumerate(rows)]
 
 
@@ -148,7 +151,8 @@ def _shapes() -> list[tuple]:
 def _study_grids() -> list[tuple]:
     def lattice(width: float, height: float, without=()) -> list[tuple]:
         places = [place for place in product(range(9), repeat=2) if place not in without]
-        return [(-120.5 + x * width, 39.5 + y * height, -120.5 + (x + 1) * width, 39.5 + (y + 1) * height) for x, y in places]
+        lons, lats = [-120.5 + x * width for x in range(10)], [39.5 + y * height for y in range(10)]
+        return [(lons[x], lats[y], lons[x + 1], lats[y + 1]) for x, y in places]
 
     shapes = [(0, 0, 8, 8), (8, 0, 8.01, 0.01), (8, 8, 9, 9), (4, 4, 12, 6), (2, 2, 2, 3), (8, 7, 8, 7), (9, 0, 8, 8)]
     studies = [

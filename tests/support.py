@@ -82,7 +82,8 @@ def physical_plan(rows: DataFrame) -> str:
 def arrow_table(rows: Iterable, schema: str) -> pa.Table:
     """Rows given as dicts or tuples, with a schema in DDL or by the name of a landed table."""
     fields = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark: SparkSession, rows: Iterable, schema: str) -> DataFrame:

@@ -11,7 +11,8 @@ from tests.support import frame, hotspot
 def test_names_match_loosely_and_optional_columns_get_defaults(spark):
     raw = frame(spark, [(40.5, -120, "2024-10-1", 830, "x")], "a double, b int, c string, d int, e string")
     [row] = cleaning.clean_hotspots(raw.toDF(" Latitude", "LONGITUDE ", "Acq_Date", "acq_time", "latitude")).collect()
-    assert (row.latitude, row.longitude, row.timestamp, row.date) == (40.5, -120, datetime(2024, 10, 1, 8, 30), "2024-10-01")
+    assert (row.latitude, row.longitude) == (40.5, -120)
+    assert (row.timestamp, row.date) == (datetime(2024, 10, 1, 8, 30), "2024-10-01")
     assert (row.frp, row.bright_ti4, row.scan, row.confidence) == (0, 0, None, "unknown")
 
 
@@ -43,4 +44,5 @@ def test_every_row_is_either_clean_or_rejected(spark, awkward_dir):
 
 def test_the_day_range_counts_calendar_days(spark):
     raw = frame(spark, [hotspot(acq_date=f"2024-10-{day}") for day in (1, 2, 3, 5)], "hotspots")
-    assert {row.date for row in cleaning.latest_days(cleaning.clean_hotspots(raw), 3).collect()} == {"2024-10-03", "2024-10-05"}
+    recent = cleaning.latest_days(cleaning.clean_hotspots(raw), 3)
+    assert {row.date for row in recent.collect()} == {"2024-10-03", "2024-10-05"}

@@ -3,7 +3,7 @@ import pytest
 from embergrid import cli
 from embergrid.plans import prediction_job, sheet_job
 from embergrid.plans.incremental import DailyFeatureTable, HotspotArchive
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows, expected
 
 
 @pytest.fixture
@@ -23,10 +23,12 @@ def test_weather_prediction_and_export_one_after_another(spark, run, small_dir,
 
 def test_sheets_merges_and_queries(spark, run, small_dir, tmp_path):
     run("sheets", small_dir, tmp_path / "sheets")
-    assert_matches_sql(spark, small_dir, "state_severity_build", sheet_job.read(spark, str(tmp_path / "sheets")).select(
-        "week_start", "state", "hotspot_count", "avg_temp", "avg_wind_speed", "avg_humidity", "severity_score", "severity_class"))
+    wanted = expected(small_dir, "state_severity_build")
+    sheets = sheet_job.read(spark, str(tmp_path / "sheets" / "state_sheets"))
+    assert_same_rows(sheets.select(*wanted[0]), [row.values() for row in wanted])
     run("merge", "archive", f"{small_dir}/hotspots.parquet", tmp_path / "archive")
-    assert_matches_sql(spark, small_dir, "hotspot_archive_upsert", HotspotArchive(spark, str(tmp_path / "archive")).read())
+    archive = HotspotArchive(spark, str(tmp_path / "archive"))
+    assert_matches_sql(spark, small_dir, "hotspot_archive_upsert", archive.read())
     run("query", "state_top10", small_dir, tmp_path / "top")
     assert_matches_sql(spark, small_dir, "state_top10", spark.read.parquet(str(tmp_path / "top")))
 
@@ -34,4 +36,5 @@ def test_sheets_merges_and_queries(spark, run, small_dir, tmp_path):
 def test_a_stream_follows_a_folder_of_landed_rows(spark, run, small_dir, tmp_path):
     spark.read.parquet(f"{small_dir}/hotspots.parquet").write.parquet(str(tmp_path / "hotspots.parquet"))
     run("stream", "features", tmp_path, tmp_path / "out")
-    assert_matches_sql(spark, small_dir, "stream_daily_features", DailyFeatureTable(spark, str(tmp_path / "out")).read())
+    features = DailyFeatureTable(spark, str(tmp_path / "out"))
+    assert_matches_sql(spark, small_dir, "stream_daily_features", features.read())

@@ -24,7 +24,12 @@ def test_a_long_chain_a_hub_and_small_groups(spark, edges_per_task):
 
 @pytest.mark.parametrize(
     "linkage, share",
-    [(Linkage(True, 0, 4, 2), 0.35), (Linkage(False, 0, 5, 1), 0.55), (Linkage(True, 3, 4, 2), 0.035), (Linkage(True, 3), 0.04)],
+    [
+        (Linkage(corners=True, days=0, tile_cells=4, tile_days=2), 0.35),
+        (Linkage(corners=False, days=0, tile_cells=5, tile_days=1), 0.55),
+        (Linkage(corners=True, days=3, tile_cells=4, tile_days=2), 0.035),
+        (Linkage(corners=True, days=3), 0.04),
+    ],
 )
 def test_labels_do_not_depend_on_tile_seams(spark, linkage, share):
     chance = random.Random(3)

@@ -35,6 +35,7 @@ def test_scattered_detections_and_two_dense_fires_a_kilometre_apart(spark, close
 
 
 def test_sixty_minutes_confirm_and_sixty_one_do_not(spark):
-    rows = [(source, 40.0, -120.0, MIDNIGHT + timedelta(minutes=at)) for source, at in (("a", -30), ("b", 30), ("c", 91))]
+    minutes = {"a": -30, "b": 30, "c": 91}
+    rows = [(source, 40.0, -120.0, MIDNIGHT + timedelta(minutes=at)) for source, at in minutes.items()]
     found = confirmations(frame(spark, rows, SCHEMA)).select("source_api", "confirming_sources")
     assert_same_rows(found, [("a", 1), ("b", 1), ("c", 0)])

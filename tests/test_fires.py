@@ -77,7 +77,7 @@ def test_outlines_cover_exactly_their_cells(spark):
     outlines = cluster_outlines(daily, Grid(0, 0, 20, 20, 1)).collect()
     assert sum(row.cells for row in outlines) == daily.count()
     for row in outlines:
-        clusters = components_by_search(days[row.date], lambda c: product(range(c[0] - 1, c[0] + 2), range(c[1] - 1, c[1] + 2)))
+        clusters = components_by_search(days[row.date], lambda c: product(*(range(at - 1, at + 2) for at in c)))
         cells = {cell for cell, lowest in clusters.items() if lowest == divmod(row.cluster_id, 20)}
         pieces = components_by_search(cells, lambda c: [(c[0] + x, c[1] + y) for x, y in SIDES])
         geometry = json.loads(row.geometry)
@@ -92,7 +92,8 @@ def test_outlines_cover_exactly_their_cells(spark):
 
 def test_perimeters_are_those_of_the_clusters_and_are_written(spark, data_dir, tmp_path):
     rows = fires.fire_perimeters(spark, data_dir, str(tmp_path / "map")).collect()
-    clusters = {(row["date"], row["cluster_id"], row["cluster_cells"]) for row in expected(data_dir, "fire_clusters_daily")}
+    cells = expected(data_dir, "fire_clusters_daily")
+    clusters = {(row["date"], row["cluster_id"], row["cluster_cells"]) for row in cells}
     assert_same_rows([row[:3] for row in rows], clusters)
     features = [one for file in (tmp_path / "map").glob("*.json") for one in json.loads(file.read_text())["features"]]
     written = {(one["properties"]["date"], one["properties"]["cluster_id"]): one["geometry"] for one in features}

@@ -34,7 +34,7 @@ def test_numbers_are_finite_ascii_decimals(spark):
         if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", value, re.ASCII) and math.isfinite(float(value)):
             return float(value)
 
-    odd = ["NaN", "-Infinity", "+inf", "0x1p3", "0x1p", "1e999", "1e308", "9" * 400, "0" * 400 + "1", "−1", "１", "1\0", "\x011"]
+    odd = "NaN -Infinity +inf 0x1p3 0x1p 1e999 1e308 −1 １".split() + ["9" * 400, "0" * 400 + "1", "1\0", "\x011"]
     assert_maps(spark, text.to_number, {value: number(value) for value in all_texts("19.-+ed \xa0", 4) + odd})
 
 
@@ -93,13 +93,15 @@ def test_only_whole_json_objects_are_valid(spark):
             return False
 
     whole = '\n{"a": [1, {"b": "c"}], "a": null} '
-    damaged = [whole[:at] + put + whole[at + cut :] for at in range(len(whole) + 1) for put in ",}]x'" for cut in (0, 1)]
+    edits = product(range(len(whole) + 1), ",}]x'", (0, 1))
+    damaged = [whole[:at] + put + whole[at + cut :] for at, put, cut in edits]
     values = [*damaged, *(whole[:at] for at in range(len(whole) + 1)), whole * 2, f"{whole},{whole}", f"[{whole}]"]
     assert_maps(spark, documents.is_json_object, {None: False} | {value: is_object(value) for value in values})
 
 
 def test_wind_texts(spark):
-    speeds = {"5 mph": 5, "5 to 10 mph": 7.5, "5-10": 7.5, "2.5 mph": 2.5, "1 to 2, gusts 6": 3, "calm": None, None: None}
+    speeds = {"5 mph": 5, "5 to 10 mph": 7.5, "5-10": 7.5, "2.5 mph": 2.5, "1 to 2, gusts 6": 3}
+    speeds |= dict.fromkeys(["calm", None])
     assert_maps(spark, weather.wind_speed_mph, speeds)
     assert_maps(spark, weather.wind_direction_degrees, {"N": 0, " nw\xa0": 315, "NNW": 337.5, "VRB": None, None: None})
 

@@ -32,7 +32,7 @@ def test_edges_belong_to_the_east_and_north_and_outsiders_to_the_rim(spark):
 
 @pytest.mark.parametrize("count", [1, 4, 7])
 def test_regions_are_contiguous_and_of_nearly_equal_size(spark, count):
-    owners = [row.region_id for row in regions.owner_map(spark, Grid(0, 0, 6, 5, 1, count)).orderBy("cell_id").collect()]
+    owners = [row.region_id for row in sorted(regions.owner_map(spark, Grid(0, 0, 6, 5, 1, count)).collect())]
     sizes = Counter(owners)
     assert owners == sorted(owners) and set(sizes) == set(range(1, count + 1))
     assert max(sizes.values()) - min(sizes.values()) <= 1

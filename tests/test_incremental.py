@@ -19,7 +19,10 @@ def counts(spark, path) -> dict[int, int]:
 
 @pytest.mark.parametrize(
     "kind, table, name",
-    [(HotspotArchive, "hotspots", "hotspot_archive_upsert"), (ForecastTable, "forecast_responses", "forecast_latest_upsert")],
+    [
+        (HotspotArchive, "hotspots", "hotspot_archive_upsert"),
+        (ForecastTable, "forecast_responses", "forecast_latest_upsert"),
+    ],
 )
 def test_upserts_do_not_depend_on_order_grouping_or_repeats(spark, awkward_dir, tmp_path, kind, table, name):
     raw = read_table(spark, awkward_dir, table)

@@ -44,12 +44,13 @@ def test_a_prediction_worked_out_by_hand(spark, tiny_dir, tmp_path):
 
 
 def test_intermediates_and_parallelism_change_no_row(spark, awkward_dir, tmp_path):
-    plain, staged = Outputs(str(tmp_path / "plain"), predictions=str(tmp_path / "elsewhere")), Outputs(str(tmp_path / "staged"))
+    plain = Outputs(str(tmp_path / "plain"), predictions=str(tmp_path / "elsewhere"))
+    staged = Outputs(str(tmp_path / "staged"))
     prediction_job.run(spark, awkward_dir, plain, Settings(regions=7), partitions=3)
     prediction_job.run(spark, awkward_dir, staged, Settings(regions=7), write_intermediates=True)
     assert_same_rows(*[prediction_job.read(spark, outputs["predictions"]) for outputs in (plain, staged)])
-    assert {path.name for path in (tmp_path / "plain").iterdir()} == {"daily_features"}
-    assert {path.name for path in (tmp_path / "staged").iterdir()} == {"daily_features", "predictions", *PARQUET_OUTPUTS}
+    assert {path.name for path in tmp_path.glob("plain/*")} == {"daily_features"}
+    assert {path.name for path in tmp_path.glob("staged/*")} == {"daily_features", "predictions", *PARQUET_OUTPUTS}
     assert Path(staged["hotspots_partitioned"], "region_id=7").is_dir()
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
@@ -72,7 +73,10 @@ def test_jobs_fail_if_nothing_survives_cleaning(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "content, message",
-    [("latitude,longitude,acq_date\n40,-120,2024-10-01", ": acq_time$"), ("latitude,longitude,acq_date,acq_time\n", "No hotspot")],
+    [
+        ("latitude,longitude,acq_date\n40,-120,2024-10-01", ": acq_time$"),
+        ("latitude,longitude,acq_date,acq_time\n", "No hotspot"),
+    ],
 )
 def test_unusable_files_are_explained(spark, tmp_path, content, message):
     (tmp_path / "feed.csv").write_text(content)
@@ -104,11 +108,12 @@ def test_the_export_reads_every_file_drops_the_outcome_and_feeds_the_dashboard(s
     (tmp_path / "in").mkdir()
     for part in range(2):
         lines = [f"{cell},1,7.5,0,0,1,1" for cell in range(part * 6000, (part + 1) * 6000)]
-        (tmp_path / "in" / f"{part}.csv").write_text("\n".join(["cell_id,actual_fire_next_day,score," + ",".join(BOUNDS), *lines]))
+        header = ",".join(["cell_id", "actual_fire_next_day", "score", *BOUNDS])
+        (tmp_path / "in" / f"{part}.csv").write_text("\n".join([header, *lines]))
     assert export_job.run(spark, *(str(tmp_path / name) for name in ("in", "map", "copy"))) == 12000
     maps = [file.read_text() for file in (tmp_path / "map").glob("*.json")]
-    assert len(maps) == 3 and all(json.loads(one)["type"] == "FeatureCollection" and "actual" not in one for one in maps)
-    copied = [row for file in (tmp_path / "copy").glob("*.csv") for row in csv.DictReader(file.read_text().splitlines())]
+    assert [json.loads(one)["type"] for one in maps] == ["FeatureCollection"] * 3 and "actual" not in "".join(maps)
+    copied = [row for file in tmp_path.glob("copy/*.csv") for row in csv.DictReader(file.read_text().splitlines())]
     assert len(copied) == 12000 and list(copied[0]) == ["cell_id", "score", *BOUNDS]
     loaded = load_features(read_maps(spark, str(tmp_path / "map"))).select("cell_id", "score")
     assert_same_rows(loaded, [(cell, 7.5) for cell in range(12000)])

@@ -98,9 +98,11 @@ def test_the_count_forecast_beats_persistence_and_any_constant(spark, data_dir):
 
 def test_estimated_fire_power_beats_the_best_constant_by_a_quarter(spark, data_dir):
     estimated = learning.frp_imputation(spark, data_dir).toPandas()
-    feed = pd.DataFrame({**row["typed"], "lacks": row["lacks_frp"]} for row in expected(data_dir, "parsed_feed") if not row["reason"])
+    clean = [row for row in expected(data_dir, "parsed_feed") if row["reason"] is None]
+    feed = pd.DataFrame({**row["typed"], "lacks": row["lacks_frp"]} for row in clean)
     held_out = estimated.dropna(subset="measured_frp")
-    assert (len(estimated), len(held_out)) == ((feed.lacks | in_last_week(feed)).sum(), (~feed.lacks & in_last_week(feed)).sum())
+    assert len(estimated) == (feed.lacks | in_last_week(feed)).sum()
+    assert len(held_out) == (~feed.lacks & in_last_week(feed)).sum()
     truth = np.log1p(held_out.measured_frp.clip(lower=0))
     assert (estimated.estimated_frp >= 0).all()
     assert (np.log1p(held_out.estimated_frp) - truth).abs().mean() < 0.75 * (truth - truth.median()).abs().mean()
@@ -108,7 +110,8 @@ def test_estimated_fire_power_beats_the_best_constant_by_a_quarter(spark, data_d
 
 def test_regimes_are_a_converged_clustering(spark, data_dir):
     cells = learning.cell_regime_clusters(spark, data_dir).toPandas()
-    seasons = table(data_dir, "hotspot_cells").groupby("cell_id").agg(days=("date", "nunique"), n=("frp", "size"), frp=("frp", "mean"))
+    hotspots = table(data_dir, "hotspot_cells").groupby("cell_id")
+    seasons = hotspots.agg(days=("date", "nunique"), count=("frp", "size"), frp=("frp", "mean"))
     wanted = [(cell, days, count / days, frp) for cell, days, count, frp in seasons.itertuples()]
     assert_same_rows(cells.drop(columns="regime").itertuples(index=False), wanted)
     profiles = np.log(np.stack([cells.active_days, cells.hotspots_per_day, 1 + cells.avg_frp.clip(lower=0)], axis=1))
@@ -123,13 +126,15 @@ def test_regimes_are_a_converged_clustering(spark, data_dir):
 def test_held_out_fire_power_is_not_learned_from(spark, awkward_dir, tmp_path):
     rows = awkward_tables.tables()["hotspots"]
     changed = [{**row, "frp": "999"} if row["acq_date"] == "2024-10-20" else row for row in rows]
-    before, after = (learning.frp_imputation(spark, folder) for folder in (awkward_dir, land(tmp_path, hotspots=changed)))
+    before = learning.frp_imputation(spark, awkward_dir)
+    after = learning.frp_imputation(spark, land(tmp_path, hotspots=changed))
     assert_same_rows(after.drop("measured_frp"), before.drop("measured_frp"))
 
 
 def test_later_hotspots_do_not_change_a_count_forecast(spark, awkward_dir, tmp_path):
     more = awkward_tables.tables()["hotspots"] + [hotspot(acq_date="2024-10-20")] * 500
-    forecasts = [learning.next_day_count_forecast(spark, folder) for folder in (awkward_dir, land(tmp_path, hotspots=more))]
+    folders = (awkward_dir, land(tmp_path, hotspots=more))
+    forecasts = [learning.next_day_count_forecast(spark, folder) for folder in folders]
     assert_same_rows(*[rows.where("date < '2024-10-20'").drop("next_hotspot_count") for rows in forecasts])
 
 

@@ -16,7 +16,8 @@ from tests.support import frame, physical_plan
 
 @pytest.fixture(autouse=True)
 def whole_plans(spark):
-    with runtime.session_settings(spark, {"spark.sql.maxMetadataStringLength": 10_000, "spark.sql.adaptive.enabled": False}):
+    settings = {"spark.sql.maxMetadataStringLength": 10_000, "spark.sql.adaptive.enabled": False}
+    with runtime.session_settings(spark, settings):
         yield
 
 
@@ -39,10 +40,13 @@ def test_grid_tables_need_no_join(spark):
 
 def test_a_few_forecast_addresses_reach_the_scan(spark, small_dir):
     sites = frame(spark, [("a",), ("b",)], "url string")
-    assert "In(url, [a,b])" in physical_plan(weather.responses_of(sites, read_table(spark, small_dir, "forecast_responses")))
+    responses = weather.responses_of(sites, read_table(spark, small_dir, "forecast_responses"))
+    assert "In(url, [a,b])" in physical_plan(responses)
 
 
-@pytest.mark.parametrize("name", ["hotspots_clean", "feed_quality_daily", "hotspot_files_audit", "forecast_hourly", "map_features_load"])
+@pytest.mark.parametrize(
+    "name", ["hotspots_clean", "feed_quality_daily", "hotspot_files_audit", "forecast_hourly", "map_features_load"]
+)
 def test_generated_parsers_are_small_enough_for_the_jvm_to_compile(spark, small_dir, capsys, name):
     catalog()[name](spark, small_dir).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000

@@ -1,18 +1,27 @@
 """Every query that has a DuckDB statement returns its rows, on the sample tables and on awkward ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from embergrid.queries import catalog, has_sql
 from tests.support import assert_matches_sql
 
-WITH_SQL = [name for name in catalog() if has_sql(name)]
-
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, data_dir, name):
-    assert_matches_sql(spark, data_dir, name)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, awkward_dir):
+    """The selected comparisons, under way a few at a time: one small query alone leaves most cores idle."""
+    folders = {"sample": data_dir, "awkward": awkward_dir}
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["tables"], case["name"]): pool.submit(assert_matches_sql, spark, folders[case["tables"]], case["name"])
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(spark, awkward_dir, name)
+@pytest.mark.parametrize("name", [name for name in catalog() if has_sql(name)])
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_query_matches_sql(comparisons, tables, name):
+    comparisons[tables, name].result()

@@ -16,7 +16,16 @@ from embergrid.sources.arrivals import as_stream, watch_table
 from embergrid.sources.feed_folder import watch_folder
 from embergrid.streaming import jobs, live_tables
 from tests import awkward_tables
-from tests.support import TABLE_SCHEMAS, arrow_table, assert_matches_sql, assert_same_rows, expected, hotspot, period, response
+from tests.support import (
+    TABLE_SCHEMAS,
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    expected,
+    hotspot,
+    period,
+    response,
+)
 
 
 def forget_last_commit(output: Path) -> None:
@@ -33,7 +42,8 @@ def deliver(spark, folder: Path, table: str, job, arrivals: list[list]) -> str:
         if number:
             forget_last_commit(folder / "out")
         pq.write_table(arrow_table(rows, table), folder / "in" / f"{number}.parquet")
-        job(watch_table(spark, str(folder / "in"), TABLE_SCHEMAS[table], 1), path=str(folder / "out")).awaitTermination()
+        stream = watch_table(spark, str(folder / "in"), TABLE_SCHEMAS[table], 1)
+        job(stream, path=str(folder / "out")).awaitTermination()
     return str(folder / "out")
 
 
@@ -54,7 +64,8 @@ def test_tables_resume_without_losing_or_doubling(spark, awkward_dir, tmp_path,
 
 def test_tagging_resumes_without_losing_or_doubling(spark, awkward_dir, tmp_path):
     rows = awkward_tables.tables()["hotspots"]
-    path = deliver(spark, tmp_path, "hotspots", partial(jobs.tag_with_weather, data_dir=awkward_dir), [rows[1::2], rows[::2]])
+    job = partial(jobs.tag_with_weather, data_dir=awkward_dir)
+    path = deliver(spark, tmp_path, "hotspots", job, [rows[1::2], rows[::2]])
     assert_matches_sql(spark, awkward_dir, "stream_hotspot_weather", spark.read.parquet(path))
 
 
@@ -80,7 +91,8 @@ def test_a_repeat_is_held_back_however_late_and_however_spelled(spark, tmp_path)
         [hotspot(pull_id=1), hotspot(acq_date="2025-06-01", pull_id=1)],
         [hotspot("-1.2e2", " 40 ", "2024-10-1", "12:00", pull_id=2), hotspot(acq_date="2023-01-01", pull_id=2)],
     ]
-    passed = live_tables.UniqueDetections(spark, deliver(spark, tmp_path, "hotspots", jobs.deduplicate, arrivals)).read()
+    path = deliver(spark, tmp_path, "hotspots", jobs.deduplicate, arrivals)
+    passed = live_tables.UniqueDetections(spark, path).read()
     assert_same_rows(passed.select("date", "pull_id"), [("2024-10-01", 1), ("2025-06-01", 1), ("2023-01-01", 2)])
 
 
@@ -105,7 +117,8 @@ def test_a_day_vanishes_when_its_only_hour_moves_to_another(spark, tmp_path):
 
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_landed_table_is_streamed_in_several_batches(spark, small_dir, tmp_path, files):
-    spark.read.parquet(f"{small_dir}/hotspots.parquet").repartition(files).write.parquet(str(tmp_path / "hotspots.parquet"))
+    hotspots = spark.read.parquet(f"{small_dir}/hotspots.parquet")
+    hotspots.repartition(files).write.parquet(str(tmp_path / "hotspots.parquet"))
     query = jobs.track_sessions(as_stream(spark, str(tmp_path), "hotspots", 3), str(tmp_path / "out"))
     query.awaitTermination()
     assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 3
@@ -115,7 +128,8 @@ def test_a_landed_table_is_streamed_in_several_batches(spark, small_dir, tmp_pat
 def test_every_detection_is_passed_on_with_the_values_of_one_of_its_rows(spark, request, tables):
     folder, deliveries = request.getfixturevalue(tables), defaultdict(set)
     for row in expected(folder, "hotspots_clean"):
-        deliveries[tuple(row[name] for name in DETECTION)].add((row["date"], row["pull_id"], row["frp"], row["confidence"]))
+        values = (row["date"], row["pull_id"], row["frp"], row["confidence"])
+        deliveries[tuple(row[name] for name in DETECTION)].add(values)
     passed = live.stream_hotspot_dedup(spark, folder).collect()
     assert sorted(row[:4] for row in passed) == sorted(deliveries)
     assert all(row[4:] in deliveries[row[:4]] for row in passed)
