@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -14,7 +15,7 @@ from embergrid.plans.settings import Outputs, Settings
 from embergrid.queries import catalog
 from embergrid.session import build_session
 from embergrid.sources.arrivals import watch_table
-from embergrid.sources.feed_folder import watch_folder
+from embergrid.sources.feed_folder import many_small_files, watch_folder
 from embergrid.sources.tables import read_table, table_path
 from embergrid.streaming import jobs
 
@@ -38,8 +39,11 @@ _STREAMS = {
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("embergrid").setLevel(logging.INFO)
+    log = logging.getLogger("embergrid")
+    log.setLevel(logging.INFO)
+    started = time.monotonic()
     args.run(build_session(f"embergrid {args.job}", args.partitions), args)
+    log.info("Finished %s in %.1f seconds", args.job, time.monotonic() - started)
 
 
 def _weather(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -78,9 +82,10 @@ def _sheets(spark: SparkSession, args: argparse.Namespace) -> None:
     sheet_job.run(spark, args.input, Outputs(args.output)["state_sheets"])
 
 
-def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """merge one load of raw Parquet rows into a lasting table"""
-    _LASTING_TABLES[args.table](spark, args.output).apply(spark.read.parquet(args.input), args.load)
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """merge what has landed since the last update into a lasting table"""
+    landed = read_table(spark, args.input, "forecast_responses" if args.table == "forecasts" else "hotspots")
+    _LASTING_TABLES[args.table](spark, args.output).catch_up(landed, args.loads)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,7 +97,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         schema = read_table(spark, args.input, name).schema
         stream = watch_table(spark, table_path(args.input, name), schema, args.files_per_batch)
     options = {"data_dir": args.input} if args.kind == "tags" else {}
-    _STREAMS[args.kind](stream, path=args.output, interval=args.interval, **options).awaitTermination()
+    with many_small_files(spark):
+        _STREAMS[args.kind](stream, path=args.output, interval=args.interval, **options).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_export).add_argument("--owner-map", help="the Parquet table that has the cells' bounds")
     command(_refresh, scope)
     command(_sheets)
-    command(_merge, table=_LASTING_TABLES).add_argument("--load", type=int, help="the load's number, from 0")
+    command(_update, table=_LASTING_TABLES).add_argument("--loads", type=int, default=1, help="in so many steps")
     stream = command(_stream, kind=_STREAMS)
     stream.add_argument("--files-per-batch", type=int, default=1000)
     stream.add_argument("--interval", help='such as "1 minute"; without it the stream ends when it has caught up')

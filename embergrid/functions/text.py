@@ -32,6 +32,11 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < math.inf
 
 
+def finite_or_null(number: Column) -> Column:
+    """`number`, computed once, if it is finite: only then is its remainder by infinity not NaN, but itself."""
+    return F.nanvl(number % math.inf, F.lit(None))
+
+
 def to_number(text: Column) -> Column:
     """A finite ASCII decimal with optional sign, point, exponent and padding; anything else is null.
 
@@ -40,10 +45,8 @@ def to_number(text: Column) -> Column:
     """
     may_be_plain = text.between("+", ":") & (F.octet_length(text) < _DIGITS_OF_LARGEST_DOUBLE)
     plain = F.concat(text, F.lit("e0")).try_cast("double")
-    other = strip(text).try_cast("double")
-    # The remainder by infinity is NaN for a number that has overflowed, and any other number itself.
-    finite = F.nanvl(other % math.inf, F.lit(None))
-    return F.coalesce(F.when(may_be_plain, plain), F.when(text.rlike(rf"\A{SPACE}*+{_DECIMAL}{SPACE}*+\z"), finite))
+    other = finite_or_null(strip(text).try_cast("double"))
+    return F.coalesce(F.when(may_be_plain, plain), F.when(text.rlike(rf"\A{SPACE}*+{_DECIMAL}{SPACE}*+\z"), other))
 
 
 def to_whole_number(text: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from embergrid.functions.geo import clamp
-from embergrid.functions.text import strip
+from embergrid.functions.text import finite_or_null, strip
 
 # The sixteen compass points, clockwise from north, 22.5 degrees apart.
 COMPASS_POINTS = "N NNE NE ENE E ESE SE SSE S SSW SW WSW W WNW NW NNW".split()
@@ -14,7 +14,7 @@ def wind_speed_mph(text: Column) -> Column:
     """The mean of the numbers in a text such as `5 to 10 mph`; null if it has none."""
     numbers = F.regexp_extract_all(text, F.lit(r"[0-9]++(?:\.[0-9]++)?"), 0)
     total = F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number.cast("double"))
-    return F.try_divide(total, F.size(numbers))
+    return finite_or_null(F.try_divide(total, F.size(numbers)))
 
 
 def wind_direction_degrees(text: Column) -> Column:

@@ -12,12 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.runtime import send_with_tasks
+from embergrid.functions.geo import clamp
+from embergrid.runtime import named, send_with_tasks
 
 send_with_tasks(__name__)
 
 _MOST_STEPS = 100
 _LEAST_GAIN = 1e-10
+# Beyond this, squares of inputs would overflow.
+_LARGEST_INPUT = 1e100
 _STEP_LENGTHS = np.array([0.0, *(2.0**power for power in range(-30, 41))])
 
 
@@ -27,7 +30,9 @@ def fit_logistic(examples: DataFrame, inputs: list[str], label: str) -> list[flo
     Each step takes two passes over `examples`, which should be stored.
     """
     # With the label's sign on every input, an example's loss is ln(1 + exp(-row . weights)).
-    signed = examples.selectExpr(*[f"double({name}) * (2 * {label} - 1)" for name in [*inputs, "1"]])
+    sign = F.col(label) * 2.0 - 1
+    figures = {name: clamp(F.col(name), -_LARGEST_INPUT, _LARGEST_INPUT) * sign for name in inputs}
+    signed = examples.select(*named(figures), sign.alias("intercept"))
     weights, idle_steps = np.zeros(len(inputs) + 1), 0
     for _ in range(_MOST_STEPS):
         candidates = weights + np.outer(_STEP_LENGTHS, _newton_step(signed, weights))

@@ -12,6 +12,9 @@ REQUIRED_FIELDS = ("latitude", "longitude", "acq_date", "acq_time")
 MEASUREMENTS = ("bright_ti4", "bright_ti5", "frp", "scan", "track")
 FEED_FIELDS = (*REQUIRED_FIELDS, *MEASUREMENTS, "confidence")
 
+# Detections have no id; these clean columns tell them apart.
+DETECTION = ("latitude", "longitude", "timestamp", "source_api")
+
 # How the feed spells its confidence classes.
 LOW_CONFIDENCE = ("l", "low")
 NOMINAL_CONFIDENCE = ("n", "nominal")

@@ -14,11 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.functions.geo import EARTH_RADIUS_KM, within_km
+from embergrid.operators.cleaning import DETECTION
 from embergrid.operators.skew import salted_join
 from embergrid.runtime import materialize_measured, store
 
-DETECTION = ("source_api", "latitude", "longitude", "timestamp")
-
 # A box with at most this many members is searched member by member.
 FEW = 256
 
@@ -82,8 +81,8 @@ def confirmations(hotspots: DataFrame, close: Closeness = Closeness(), few: int
         meetings = children.where(close.may_hold_in_box())
 
     counts = reduce(DataFrame.union, confirmed).groupBy("id").count()
-    counted = detections.join(counts, "id", "left")
-    return counted.selectExpr(*DETECTION, "int(coalesce(count, 0)) AS confirming_sources")
+    sources = "int(coalesce(count, 0)) AS confirming_sources"
+    return detections.join(counts, "id", "left").selectExpr("source_api", "latitude", "longitude", "timestamp", sources)
 
 
 def _as_witnesses(detections: DataFrame, level: int) -> DataFrame:

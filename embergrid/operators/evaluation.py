@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from embergrid.functions.geo import clamp
 from embergrid.operators import forecasts
 from embergrid.operators.features import combine_daily_features, daily_features, target_dates
 from embergrid.operators.grid import Grid
@@ -58,7 +59,7 @@ def threshold_sweep(outcomes: DataFrame, highest: int = 100) -> DataFrame:
 
     The rows are first counted by the highest threshold they reach, so the sweep runs over that histogram.
     """
-    reached = F.greatest(F.least(F.floor(comparable("score")), F.lit(highest)), F.lit(-1))
+    reached = F.floor(clamp(comparable("score"), -1, highest))
     histogram = outcomes.groupBy(reached.alias("reached")).agg(*_label_counts())
     no_rows = outcomes.sparkSession.sql("SELECT -1 AS reached, 0 AS positives, 0 AS negatives")
     return (
@@ -88,7 +89,7 @@ def score_auc(outcomes: DataFrame, score: str = "score") -> DataFrame:
     scopes = outcomes.withColumn("region_id", F.expr(f"explode(array(region_id, {ALL_REGIONS}))"))
     scores = materialize(scopes.groupBy("region_id", comparable(score).alias("score")).agg(*_label_counts()))
     # Runs widen with the score, so its long tail needs few of them.
-    run = F.expr("floor(asinh(score) * 256)")
+    run = F.expr("floor(least(signum(score) * log1p(abs(score)), 1000) * 256)")
     ranked = with_total_before(scores, "beaten", "negatives", "score", run, within=["region_id"])
     return (
         ranked.groupBy("region_id")

@@ -9,8 +9,6 @@ from embergrid.functions.text import is_finite, to_number
 from embergrid.functions.weather import wind_direction_degrees, wind_speed_mph
 from embergrid.runtime import built_once, named, with_parsed
 
-HOURLY_FIGURES = ("temperature", "humidity", "wind_speed_mph", "wind_dir_deg")
-
 _POINT = "struct<forecastHourly: variant, gridId: variant, gridX: variant, gridY: variant>"
 _PERIOD = (
     "struct<startTime: string, temperature: string, windSpeed: string, windDirection: string, "
@@ -73,7 +71,7 @@ def newest_per_hour(dated: DataFrame, *within: str) -> DataFrame:
     Ties go to the highest `fetch_id`, then to the later period. Applying this to its own results, in any
     grouping and order, gives the same rows.
     """
-    keys = ["start_utc", "url", *within]
+    keys = ["url", "start_utc", *within]
     precedence = ["fetched_at", "fetch_id", "period_index"]
     values = [name for name in dated.columns if name not in keys + precedence]
     newest = dated.groupBy(keys).agg(F.max(F.struct(*precedence, *values)).alias("newest"))
@@ -112,7 +110,7 @@ def revisions(hours: DataFrame) -> DataFrame:
     )
     lead_days = whole_periods_between(F.col("fetched_at"), F.col("start_utc"), 24 * 60).cast("int")
     return (
-        hours.join(final.hint("merge"), ["start_utc", "url"])
+        hours.join(final.hint("merge"), ["url", "start_utc"])
         .where("final_at > fetched_at")
         .groupBy(lead_days.alias("lead_days"))
         .agg(

@@ -5,16 +5,17 @@ only state, so a row may be arbitrarily late and nothing accumulates in memory.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embergrid.operators import forecasts
-from embergrid.operators.cleaning import clean_hotspots
-from embergrid.operators.confirmation import DETECTION
+from embergrid.operators.cleaning import DETECTION, clean_hotspots
 from embergrid.operators.features import combine_daily_features, daily_features
 from embergrid.operators.grid import NATIONAL_GRID
+from embergrid.sources.arrivals import LOADS, arrived, load_ends
+from embergrid.sources.storage import Journal
 from embergrid.sources.stored_table import StoredTable
 
 
@@ -23,6 +24,7 @@ class IncrementalTable(ABC):
 
     SCHEMA: str
     SPLIT_BY = "date"
+    ARRIVAL = "landed_at"
 
     def __init__(self, spark: SparkSession, path: str):
         self.stored = StoredTable(spark, path, self.SCHEMA, self.SPLIT_BY)
@@ -31,10 +33,20 @@ class IncrementalTable(ABC):
     def apply(self, raw: DataFrame, load: int | None = None) -> None:
         """Take in one load. If loads are numbered from 0, replaying one changes nothing."""
 
-    def apply_all(self, loads: Iterable[DataFrame]) -> DataFrame:
-        """Take in the table's loads from the first one on, skipping those it has, and return its rows."""
-        for number, raw in enumerate(loads):
-            self.apply(raw, number)
+    def catch_up(self, landed: DataFrame, loads: int = LOADS) -> DataFrame:
+        """Take in, in `loads` parts, the rows that have landed since the last call, and return the table's rows.
+
+        Where each load ends is recorded before any is applied, so a restart repeats exactly the same loads even
+        if more has landed since. Rows must land in their `ARRIVAL` order.
+        """
+        plan = Journal(landed.sparkSession, f"{self.stored.path}/_loads")
+        ends = plan.state.get("ends", [None])
+        if new_ends := load_ends(arrived(landed, self.ARRIVAL, ends[-1]), self.ARRIVAL, loads):
+            ends = ends + new_ends
+            plan.record(ends=ends)
+        for number, (after, until) in enumerate(pairwise(ends)):
+            if not self.stored.is_applied(number):
+                self.apply(arrived(landed, self.ARRIVAL, after, until), number)
         return self.read()
 
     def read(self) -> DataFrame:
@@ -60,7 +72,7 @@ class HotspotArchive(IncrementalTable):
 
     @staticmethod
     def _newest(sightings: DataFrame) -> DataFrame:
-        detections = sightings.groupBy(*reversed(DETECTION), "date").agg(
+        detections = sightings.groupBy(*DETECTION, "date").agg(
             F.expr("max(struct(last_landed_at, frp, bright_ti4, confidence)) AS newest"),
             F.expr("min(first_landed_at) AS first_landed_at"),
         )
@@ -95,6 +107,7 @@ class ForecastTable(IncrementalTable):
         "period_index int, utc_day date"
     )
     SPLIT_BY = "utc_day"
+    ARRIVAL = "fetch_id"
 
     def apply(self, raw: DataFrame, load: int | None = None) -> None:
         hours = forecasts.dated_hours(forecasts.forecast_hours(raw)).withColumn("utc_day", F.to_date("start_utc"))

@@ -8,7 +8,6 @@ from embergrid.operators.cleaning import clean_hotspots
 from embergrid.plans.incremental import DailyFeatureTable
 from embergrid.plans.season import FireSeason
 from embergrid.runtime import materialize, scratch_folder
-from embergrid.sources.arrivals import in_loads
 from embergrid.sources.tables import read_csv, read_table, write_csv
 
 
@@ -22,7 +21,7 @@ def daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily features on the national grid, after applying all pulls load by load."""
     table = DailyFeatureTable(spark, scratch_folder(spark, "daily_features"))
-    return table.apply_all(in_loads(read_table(spark, data_dir, "hotspots"), "landed_at"))
+    return table.catch_up(read_table(spark, data_dir, "hotspots"))
 
 
 def target_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from embergrid.functions.geo import NATIONAL_BOX, Box
 from embergrid.operators import cleaning, confirmation, feed_files
 from embergrid.plans.incremental import HotspotArchive
 from embergrid.runtime import scratch_folder
 from embergrid.sources import feed_folder
-from embergrid.sources.arrivals import in_loads
 from embergrid.sources.tables import read_documents, read_table, write_parquet
 
 
-def hotspots_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's rows as typed, timed hotspots inside the national box."""
-    hotspots = cleaning.clean_hotspots(read_table(spark, data_dir, "hotspots"))
+def hotspots_clean(spark: SparkSession, data_dir: str, box: Box | None = NATIONAL_BOX) -> DataFrame:
+    """The feed's rows as typed, timed hotspots inside a box, by default the national one."""
+    hotspots = cleaning.clean_hotspots(read_table(spark, data_dir, "hotspots"), box)
     delivery = ("pull_id", "landed_at", "source_api")
     readings = ("frp", "bright_ti4", "bright_ti5", "scan", "track", "confidence")
     return hotspots.select(*delivery, "latitude", "longitude", "timestamp", "date", *readings)
@@ -44,8 +44,7 @@ def feed_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotspot_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of detections, each with its newest values, after merging all pulls load by load."""
-    archive = HotspotArchive(spark, scratch_folder(spark, "archive"))
-    return archive.apply_all(in_loads(read_table(spark, data_dir, "hotspots"), "landed_at"))
+    return HotspotArchive(spark, scratch_folder(spark, "archive")).catch_up(read_table(spark, data_dir, "hotspots"))
 
 
 def cross_sensor_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from embergrid.operators import regions, study_grids
 from embergrid.operators.cleaning import clean_hotspots
 from embergrid.plans.season import FireSeason
+from embergrid.plans.settings import Settings
 from embergrid.runtime import materialize, scratch_folder
 from embergrid.sources.tables import read_table
 
@@ -19,9 +20,9 @@ def grid_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     return FireSeason.load(spark, data_dir).grid.describe(spark)
 
 
-def grid_owner_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def grid_owner_map(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Every cell with its bounds, midpoint and region."""
-    return regions.owner_map(spark, FireSeason.load(spark, data_dir).grid)
+    return regions.owner_map(spark, FireSeason.load(spark, data_dir, settings).grid)
 
 
 def cell_centroids(spark: SparkSession, data_dir: str) -> DataFrame:

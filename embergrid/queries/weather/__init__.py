@@ -7,7 +7,7 @@ from embergrid.plans import weather_job
 from embergrid.plans.incremental import ForecastTable
 from embergrid.plans.season import FireSeason
 from embergrid.runtime import scratch_folder, store
-from embergrid.sources.arrivals import LOADS, in_loads
+from embergrid.sources.arrivals import LOADS
 from embergrid.sources.tables import read_documents, read_table
 
 
@@ -30,7 +30,7 @@ def weather_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored newest forecast for each site and hour, after merging all responses load by load."""
     responses = read_documents(spark, data_dir, "forecast_responses", at_a_time=1 / LOADS)
-    return ForecastTable(spark, scratch_folder(spark, "forecasts")).apply_all(in_loads(responses, "fetch_id"))
+    return ForecastTable(spark, scratch_folder(spark, "forecasts")).catch_up(responses)
 
 
 def weather_site_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,18 +12,20 @@ from embergrid.sources.tables import read_table, table_path
 LOADS = 3
 
 
-def in_loads(rows: DataFrame, order: str, loads: int = LOADS) -> list[DataFrame]:
-    """The rows by their `order` of arrival, cut into `loads` parts of similar size by filters on the scan."""
-    if loads < 2:
-        return [rows]
-    shares = [number / loads for number in range(1, loads)]
-    [(cuts,)] = rows.agg(F.percentile_approx(order, shares, 100).cast("array<string>")).collect()
-    parts = []
-    for cut in cuts or []:
-        is_later = F.col(order) > F.lit(cut).cast(rows.schema[order].dataType)
-        parts.append(rows.where(~is_later | F.isnull(order)))
-        rows = rows.where(is_later)
-    return [*parts, rows]
+def load_ends(rows: DataFrame, order: str, loads: int) -> list[str]:
+    """Where, by their `order` of arrival, up to `loads` parts of similar size end. The last ends with the rows."""
+    shares = [number / loads for number in range(1, loads + 1)]
+    inner_ends = F.slice(F.percentile_approx(order, shares, 100), 1, loads - 1)
+    [(ends,)] = rows.agg(F.array_distinct(F.array_append(inner_ends, F.max(order))).cast("array<string>")).collect()
+    return ends or []
+
+
+def arrived(rows: DataFrame, order: str, after: str | None, until: str | None = None) -> DataFrame:
+    """The rows between two of `load_ends`, by a filter that reaches the scan. None leaves that side open."""
+    kind = rows.schema[order].dataType
+    if after is not None:
+        rows = rows.where(F.col(order) > F.lit(after).cast(kind))
+    return rows if until is None else rows.where(F.col(order) <= F.lit(until).cast(kind))
 
 
 def watch_table(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int) -> DataFrame:

@@ -1,15 +1,14 @@
 """Tables that follow a stream. Each is its own state; see `plans.incremental`."""
 
 import math
-from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from embergrid.functions.clock import add_days
 from embergrid.operators import forecasts, scoring
-from embergrid.operators.cleaning import clean_hotspots
-from embergrid.operators.confirmation import DETECTION
+from embergrid.operators.cleaning import DETECTION, clean_hotspots
 from embergrid.operators.features import CELL_DAY, combine_daily_features
 from embergrid.operators.grid import NATIONAL_GRID
 from embergrid.operators.neighborhood import with_burning_neighbors
@@ -28,9 +27,9 @@ class UniqueDetections(IncrementalTable):
     )
 
     def apply(self, raw: DataFrame, load: int | None = None) -> None:
-        key = list(reversed(DETECTION))
-        first = clean_hotspots(raw).groupBy(*key, "date").agg(F.expr("min(struct(pull_id, frp, confidence)) AS first"))
-        self.stored.add_new(first.select(*key, "date", "first.*"), key, load)
+        deliveries = clean_hotspots(raw).groupBy(*DETECTION, "date")
+        first = deliveries.agg(F.expr("min(struct(pull_id, frp, confidence)) AS first"))
+        self.stored.add_new(first.select(*DETECTION, "date", "first.*"), list(DETECTION), load)
 
 
 class LivePredictions(DailyFeatureTable):
@@ -147,4 +146,4 @@ class FlareAlerts(IncrementalTable):
 
 
 def _with_adjacent_days(days: list[str]) -> list[str]:
-    return sorted({str(date.fromisoformat(day) + timedelta(shift)) for day in days for shift in (-1, 0, 1)})
+    return sorted({str(np.datetime64(day) + shift) for day in days for shift in (-1, 0, 1)})

@@ -21,12 +21,12 @@ def test_weather_prediction_and_export_one_after_another(spark, run, small_dir,
     assert len(list(tmp_path.glob("predictions_map/*.json"))) == 1
 
 
-def test_sheets_merges_and_queries(spark, run, small_dir, tmp_path):
+def test_sheets_updates_and_queries(spark, run, small_dir, tmp_path):
     run("sheets", small_dir, tmp_path / "sheets")
     wanted = expected(small_dir, "state_severity_build")
     sheets = sheet_job.read(spark, str(tmp_path / "sheets" / "state_sheets"))
     assert_same_rows(sheets.select(*wanted[0]), [row.values() for row in wanted])
-    run("merge", "archive", f"{small_dir}/hotspots.parquet", tmp_path / "archive")
+    run("update", "archive", small_dir, tmp_path / "archive")
     archive = HotspotArchive(spark, str(tmp_path / "archive"))
     assert_matches_sql(spark, small_dir, "hotspot_archive_upsert", archive.read())
     run("query", "state_top10", small_dir, tmp_path / "top")

@@ -3,7 +3,6 @@ from pyspark.sql import functions as F
 
 from embergrid.plans.incremental import DailyFeatureTable, ForecastTable, HotspotArchive
 from embergrid.sources import stored_table
-from embergrid.sources.arrivals import in_loads
 from embergrid.sources.storage import Journal
 from embergrid.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, frame, hotspot
@@ -70,8 +69,17 @@ def test_a_partition_scattered_by_appends_is_gathered(spark, tmp_path, monkeypat
     assert_same_rows(table.read(), [(number, 0) for number in range(6)])
 
 
-def test_loads_hold_every_row_once_in_order_of_arrival(spark, small_dir):
-    raw = read_table(spark, small_dir, "hotspots")
-    loads = [[row.landed_at for row in part.collect()] for part in in_loads(raw, "landed_at", 3)]
-    assert sum(map(len, loads)) == raw.count()
-    assert max(loads[0]) < min(loads[1]) and max(loads[1]) < min(loads[2])
+def test_catching_up_after_a_stop_and_further_pulls_counts_every_row_once(spark, small_dir, tmp_path):
+    class Stopping(DailyFeatureTable):
+        def apply(self, raw, load=None):
+            if load == 2:
+                raise InterruptedError
+            super().apply(raw, load)
+
+    landed = read_table(spark, small_dir, "hotspots")
+    with pytest.raises(InterruptedError):
+        Stopping(spark, str(tmp_path)).catch_up(landed.where("landed_at < '2024-10-25'"), loads=3)
+    for _ in range(2):
+        rows = DailyFeatureTable(spark, str(tmp_path)).catch_up(landed, loads=1)
+        assert_matches_sql(spark, small_dir, "daily_features_incremental", rows)
+    assert len(list(tmp_path.glob("version=*"))) == 4

@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from embergrid.operators.confirmation import DETECTION
+from embergrid.operators.cleaning import DETECTION
 from embergrid.plans.incremental import DailyFeatureTable
 from embergrid.queries import live
 from embergrid.sources.arrivals import as_stream, watch_table
