@@ -136,8 +136,9 @@ def _meet_top_boxes(detections: DataFrame, close: Closeness) -> DataFrame:
         detections = detections.selectExpr("*", f"floor({position} / {size}D) AS {name}")
         blocks = f"sequence(floor(({low}) / {size}D), floor(({high}) / {size}D))"
         boxes = boxes.selectExpr("*", f"explode({blocks}) AS {name}")
+    detections, boxes = (rows.withColumn("block", F.xxhash64(*axes)).drop(*axes) for rows in (detections, boxes))
     # Comparing names costs more than comparing bounds, so it comes last.
-    return salted_join(detections, boxes, list(axes)).where(close.may_hold_in_box() & F.expr("source_api <> other"))
+    return salted_join(detections, boxes, ["block"]).where(close.may_hold_in_box() & F.expr("source_api <> other"))
 
 
 def _weigh(meetings: DataFrame, close: Closeness) -> DataFrame:

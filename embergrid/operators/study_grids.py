@@ -73,30 +73,18 @@ def assign_hotspots(
 def touching_cells(cells: DataFrame) -> DataFrame:
     """Each ordered pair of a study's cells whose boxes meet without overlapping, by `side` or `corner`.
 
-    A box belongs to the level whose tiles, a power of two wide, are just as large as it is, so it lies in at
-    most four of them. It is compared only with the boxes that share one of these or a tile of a coarser level.
+    Each distinct box is compared once, however many cells have it.
     """
     require_columns(cells.columns, ("study_id", "cell_id", *BOUNDS), "the study grids")
     finite = is_finite(F.greatest(*[F.abs(name) for name in BOUNDS]))
-    level = "ceil(log2(greatest(max_lon - min_lon, max_lat - min_lat, 1e-9))) AS own_level"
-    boxes = cells.where(finite).where("min_lon <= max_lon AND min_lat <= max_lat").selectExpr("*", level)
-    levels = boxes.groupBy("study_id").agg(F.collect_set("own_level").alias("levels"))
-    visitors = boxes.join(levels, "study_id").withColumn("level", F.explode("levels")).where("level >= own_level")
-    residents = boxes.withColumn("level", F.col("own_level"))
-
-    meetings = _in_tiles(visitors, "a").join(_in_tiles(residents, "b"), ["study_id", "level", "tile_x", "tile_y"])
-    overlaps = meetings.where("(a.own_level, a.cell_id) < (b.own_level, b.cell_id)").selectExpr(
-        "study_id",
-        "a.cell_id AS a",
-        "b.cell_id AS b",
-        "least(a.max_lon, b.max_lon) - greatest(a.min_lon, b.min_lon) AS lon_overlap",
-        "least(a.max_lat, b.max_lat) - greatest(a.min_lat, b.min_lat) AS lat_overlap",
-    )
+    usable = cells.where(finite).where("min_lon <= max_lon AND min_lat <= max_lat")
+    boxed = usable.select("study_id", "cell_id", F.struct(*BOUNDS).alias("box"))
     return (
-        overlaps.where("least(lon_overlap, lat_overlap) = 0")
-        .selectExpr("study_id", "a", "b", "IF(lon_overlap = lat_overlap, 'corner', 'side') AS contact")
-        .distinct()
-        .selectExpr("study_id", "stack(2, a, b, b, a) AS (cell_id, neighbor_cell_id)", "contact")
+        _touching_boxes(boxed.drop("cell_id").distinct())
+        .join(boxed.toDF("study_id", "cell_a", "a"), ["study_id", "a"])
+        .join(boxed.toDF("study_id", "cell_b", "b"), ["study_id", "b"])
+        .where("a <> b OR cell_a < cell_b")
+        .selectExpr("study_id", "stack(2, cell_a, cell_b, cell_b, cell_a) AS (cell_id, neighbor_cell_id)", "contact")
     )
 
 
@@ -135,9 +123,32 @@ def _count_by_position(hotspots: DataFrame, frames: Column, by: tuple[str, ...])
     )
 
 
+def _touching_boxes(boxes: DataFrame) -> DataFrame:
+    """Each pair `a`, `b` of touching boxes in one of its two orders. A box without area touches itself.
+
+    A box belongs to the level whose tiles, a power of two wide, are just as large as it is, so it lies in at
+    most four of them. It is compared only with the boxes that share one of these or a tile of a coarser level.
+    """
+    size = "greatest(box.max_lon - box.min_lon, box.max_lat - box.min_lat, 1e-9)"
+    boxes = boxes.selectExpr("*", f"ceil(log2({size})) AS own_level")
+    levels = boxes.groupBy("study_id").agg(F.collect_set("own_level").alias("levels"))
+    visitors = boxes.join(levels, "study_id").withColumn("level", F.explode("levels")).where("level >= own_level")
+    residents = boxes.withColumn("level", F.col("own_level"))
+    return (
+        _in_tiles(visitors, "a")
+        .join(_in_tiles(residents, "b"), ["study_id", "level", "tile_x", "tile_y"])
+        .where("a_level < b_level OR a <= b")
+        .withColumn("lon_overlap", F.expr("least(a.max_lon, b.max_lon) - greatest(a.min_lon, b.min_lon)"))
+        .withColumn("lat_overlap", F.expr("least(a.max_lat, b.max_lat) - greatest(a.min_lat, b.min_lat)"))
+        .where("least(lon_overlap, lat_overlap) = 0")
+        .selectExpr("study_id", "a", "b", "IF(lon_overlap = lat_overlap, 'corner', 'side') AS contact")
+        .distinct()
+    )
+
+
 def _in_tiles(boxes: DataFrame, name: str) -> DataFrame:
-    """Each box, as a struct called `name`, in every tile of its row's `level` that it reaches."""
+    """Each box, under `name`, in every tile of its row's `level` that it reaches."""
     for tile, axis in (("tile_x", "lon"), ("tile_y", "lat")):
-        first, last = (f"floor({end}_{axis} / pow(2, level))" for end in ("min", "max"))
+        first, last = (f"floor(box.{end}_{axis} / pow(2, level))" for end in ("min", "max"))
         boxes = boxes.selectExpr("*", f"explode(sequence({first}, {last})) AS {tile}")
-    return boxes.select("study_id", "level", "tile_x", "tile_y", F.struct("cell_id", "own_level", *BOUNDS).alias(name))
+    return boxes.selectExpr("study_id", "level", "tile_x", "tile_y", f"box AS {name}", f"own_level AS {name}_level")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from embergrid.functions.geo import BOUNDS
 from embergrid.operators.maps import cell_feature, for_publication
 from embergrid.operators.scoring import PREDICTION_COLUMNS
-from embergrid.sources.geojson import write_maps
+from embergrid.sources.geojson import write_map
 from embergrid.sources.tables import read_csv, write_csv
 
 log = logging.getLogger(__name__)
@@ -26,7 +26,7 @@ def run(
     owner_map = spark.read.parquet(owner_map_path) if owner_map_path else None
     rows = for_publication(read(spark, predictions_path), owner_map)
     count = write_csv(rows, csv_path)
-    write_maps(rows, cell_feature(rows.columns), rows.columns, count, map_path)
+    write_map(rows, cell_feature(rows.columns), rows.columns, count, map_path)
     log.info("Export: %d rows", count)
     return count
 

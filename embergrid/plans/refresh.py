@@ -14,7 +14,7 @@ from embergrid.plans import export_job, prediction_job, weather_job
 from embergrid.plans.season import FireSeason
 from embergrid.plans.settings import Outputs, Settings
 from embergrid.sources import storage
-from embergrid.sources.geojson import read_maps
+from embergrid.sources.geojson import read_map
 from embergrid.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ class Refresh:
         tables = {name: spark.read.schema("cell_id bigint").parquet(outputs[name]) for name in PARQUET_OUTPUTS}
         tables |= {name: spark.read.csv(outputs[name], "date string", header=True) for name in CSV_OUTPUTS}
         tables["weather_region_daily"] = self._written_weather()
-        tables["predictions_map"] = load_features(read_maps(spark, outputs["predictions_map"]))
+        tables["predictions_map"] = load_features(read_map(spark, outputs["predictions_map"]))
         records = spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(tables))).alias("output"), F.lit(0).alias("n"))
         for name, table in tables.items():
             records = records.union(table.select(F.lit(name), F.lit(1)))

@@ -101,23 +101,22 @@ class StagedSeason(FireSeason):
 class SiteForecasts:
     """The forecast `sites` of some regions or cells, their `responses` and the `latest` values of each hour."""
 
-    def __init__(self, sites: DataFrame, all_responses: DataFrame):
+    def __init__(self, sites: DataFrame, data_dir: str):
         self.sites = materialize(sites)
+        all_responses = read_documents(sites.sparkSession, data_dir, "forecast_responses")
         self.responses = weather.responses_of(self.sites, all_responses)
 
     @classmethod
     def for_regions(cls, active: DataFrame, grid: Grid, data_dir: str) -> "SiteForecasts":
         """One site for each region in which a cell is `active`."""
-        spark = active.sparkSession
-        sites = weather.region_sites(active, grid, read_table(spark, data_dir, "point_lookups"))
-        return cls(sites, read_table(spark, data_dir, "forecast_responses"))
+        lookups = read_table(active.sparkSession, data_dir, "point_lookups")
+        return cls(weather.region_sites(active, grid, lookups), data_dir)
 
     @classmethod
     def for_cells(cls, cells: DataFrame, grid: Grid, data_dir: str) -> "SiteForecasts":
         """The nearest site of each of `cells`."""
-        spark = cells.sparkSession
-        sites = weather.cell_sites(cells, grid, read_table(spark, data_dir, "point_lookups"))
-        return cls(sites, read_documents(spark, data_dir, "forecast_responses"))
+        lookups = read_table(cells.sparkSession, data_dir, "point_lookups")
+        return cls(weather.cell_sites(cells, grid, lookups), data_dir)
 
     @cached_property
     def latest(self) -> DataFrame:

@@ -7,10 +7,7 @@ a query lies, where SQL can state its result, a DuckDB statement of the same nam
 import importlib
 import inspect
 import pkgutil
-import re
 from collections.abc import Callable
-from functools import cache
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,43 +16,10 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def catalog() -> dict[str, Query]:
     """Every query by name."""
-    areas = [importlib.import_module(f"{__name__}.{area.name}") for area in pkgutil.iter_modules(__path__)]
+    packages = [module.name for module in pkgutil.iter_modules(__path__, f"{__name__}.") if module.ispkg]
     return {
         name: query
-        for area in areas
+        for area in map(importlib.import_module, packages)
         for name, query in inspect.getmembers(area, inspect.isfunction)
         if query.__module__ == area.__name__ and not name.startswith("_")
     }
-
-
-def has_sql(name: str) -> bool:
-    return name in _statements()
-
-
-def expected_sql(name: str) -> str:
-    """The DuckDB statement `name`, preceded by those that its `-- uses:` line builds on.
-
-    An entry `step=other` on that line has the statement `other` stand in for `step` throughout.
-    """
-    stand_ins = dict(entry.split("=") for entry in _uses(name) if "=" in entry)
-    steps: dict[str, str] = {}
-
-    def add(step: str) -> None:
-        if step not in steps:
-            source = stand_ins.get(step, step)
-            for used in _uses(source):
-                add(used.partition("=")[0])
-            steps[step] = f"{step} AS MATERIALIZED (\n{_statements()[source]})"
-
-    add(name)
-    return "WITH " + ",\n".join(steps.values()) + f"\nSELECT * FROM {name}"
-
-
-def _uses(name: str) -> list[str]:
-    line = re.search(r"^-- uses: (.*)$", _statements()[name], re.MULTILINE)
-    return line[1].split(", ") if line else []
-
-
-@cache
-def _statements() -> dict[str, str]:
-    return {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.glob("*/*.sql")}

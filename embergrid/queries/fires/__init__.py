@@ -7,7 +7,7 @@ from embergrid.operators import features, fires, maps, outlines
 from embergrid.operators.cleaning import clean_hotspots
 from embergrid.plans.season import FireSeason
 from embergrid.runtime import materialize_measured, scratch_folder
-from embergrid.sources.geojson import write_maps
+from embergrid.sources.geojson import write_map
 from embergrid.sources.tables import read_table
 
 
@@ -24,7 +24,7 @@ def fire_perimeters(spark: SparkSession, data_dir: str, map_path: str | None = N
     perimeters, measured = materialize_measured(dissolved, outlines=F.count("*"))
     feature = maps.feature(F.parse_json("geometry"), perimeters.drop("geometry").columns)
     path = map_path or scratch_folder(spark, "perimeters")
-    write_maps(perimeters, feature, ["date", "cluster_id"], measured["outlines"], path)
+    write_map(perimeters, feature, ["date", "cluster_id"], measured["outlines"], path)
     return perimeters
 
 

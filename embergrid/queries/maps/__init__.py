@@ -10,25 +10,24 @@ from embergrid.plans import export_job
 from embergrid.plans.season import FireSeason, regional_weather
 from embergrid.plans.settings import Outputs
 from embergrid.runtime import concurrently, scratch_folder
+from embergrid.sources.geojson import read_map
 from embergrid.sources.tables import read_documents, write_csv, write_parquet
 
 
 def export_prediction_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export job's rows: each prediction with its cell's bounds, ring and GeoJSON feature."""
-    season, outputs = FireSeason.load(spark, data_dir), Outputs(scratch_folder(spark, "export"))
-    concurrently(
-        spark,
-        lambda: write_csv(season.predictions(regional_weather(season, data_dir)), outputs["predictions"]),
-        lambda: write_parquet(regions.owner_map(spark, season.grid), outputs["owner_map"]),
-    )
-    copy = outputs["predictions_csv"]
-    export_job.run(spark, outputs["predictions"], outputs["predictions_map"], copy, outputs["owner_map"])
-    exported = export_job.read(spark, copy)
+    exported = export_job.read(spark, _predict_and_export(spark, data_dir)["predictions_csv"])
     prediction = ("date", "cell_id", "target_date", "region_id", "score", "predicted_fire_next_day")
     feature = F.to_json(maps.cell_feature(exported.columns))
     return exported.select(*prediction, *BOUNDS, box_ring().alias("ring"), feature.alias("feature"))
 
 
+def exported_map_summary(spark: SparkSession, data_dir: str, min_score: float = IGNITION_THRESHOLD) -> DataFrame:
+    """The dashboard's key figures of a fresh export, loaded from its GeoJSON files."""
+    exported = read_map(spark, _predict_and_export(spark, data_dir)["predictions_map"])
+    return map_reports.summary(map_reports.load_features(exported), min_score)
+
+
 def map_zoom_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions summed up in blocks of 2 to 16 cells a side, so that a national map need not load every cell."""
     season = FireSeason.load(spark, data_dir)
@@ -53,3 +52,15 @@ def map_top_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against actual fire cells in the maps that carry the outcome."""
     return map_reports.actual_vs_predicted(map_features_load(spark, data_dir))
+
+
+def _predict_and_export(spark: SparkSession, data_dir: str) -> Outputs:
+    season, outputs = FireSeason.load(spark, data_dir), Outputs(scratch_folder(spark, "export"))
+    predictions, owner_map = outputs["predictions"], outputs["owner_map"]
+    concurrently(
+        spark,
+        lambda: write_csv(season.predictions(regional_weather(season, data_dir)), predictions),
+        lambda: write_parquet(regions.owner_map(spark, season.grid), owner_map),
+    )
+    export_job.run(spark, predictions, outputs["predictions_map"], outputs["predictions_csv"], owner_map)
+    return outputs

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 FEATURES_PER_FILE = 5000
 
 
-def write_maps(
+def write_map(
     rows: DataFrame, feature: Column, key: list[str], count: int, path: str, per_file: int = FEATURES_PER_FILE
 ) -> None:
     """Overwrite `path` with the `feature` of each of the `count` rows, which a `key` tells apart.
@@ -26,7 +26,6 @@ def write_maps(
     writer.json(path, mode="overwrite", ignoreNullFields=False)
 
 
-def read_maps(spark: SparkSession, path: str) -> DataFrame:
-    """The GeoJSON files at `path` as rows like those of `map_files`; a hash of its path is a file's `map_id`."""
-    files = spark.read.text(path, wholetext=True)
-    return files.selectExpr("xxhash64(_metadata.file_path) AS map_id", "value AS content")
+def read_map(spark: SparkSession, path: str, map_id: int = 0) -> DataFrame:
+    """The GeoJSON file, or all files of the folder, at `path` as `map_files` rows of one map."""
+    return spark.read.text(path, wholetext=True).selectExpr(f"bigint({map_id:d}) AS map_id", "value AS content")

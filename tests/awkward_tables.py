@@ -159,7 +159,7 @@ def _study_grids() -> list[tuple]:
         lattice(0.5, 0.5, without=[(4, y) for y in range(8)])[::-1],
         lattice(0.1, 0.25),
         lattice(0.125, 0.125) + lattice(0.125, 0.125)[:45],
-        [*shapes, (-1, 0, 0, math.inf), (math.nan, 0, 0, 1), (-300, -1, 300, 0)],
+        [*shapes, *shapes, (-2, -0.0, -0.0, 2), (-1, 0, 0, math.inf), (math.nan, 0, 0, 1), (-300, -1, 300, 0)],
         [(-120, 40, -120, 40)],
     ]
     return [(study, cell * 7, *box) for study, boxes in enumerate(studies) for cell, box in enumerate(boxes)]

@@ -14,7 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from embergrid.operators.cleaning import FEED_FIELDS
-from embergrid.queries import catalog, expected_sql
+from embergrid.queries import catalog
+from embergrid.queries.statements import expected_sql
 from embergrid.sources.tables import SCHEMAS
 
 TABLE_SCHEMAS = {

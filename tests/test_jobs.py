@@ -14,7 +14,7 @@ from embergrid.plans import export_job, prediction_job, weather_job
 from embergrid.plans.refresh import PARQUET_OUTPUTS
 from embergrid.plans.settings import Outputs, Settings
 from embergrid.queries.maps import export_prediction_map
-from embergrid.sources.geojson import read_maps
+from embergrid.sources.geojson import read_map
 from tests.support import assert_matches_sql, assert_same_rows, expected, hotspot, land, lookup, period, response
 
 
@@ -115,7 +115,7 @@ def test_the_export_reads_every_file_drops_the_outcome_and_feeds_the_dashboard(s
     assert [json.loads(one)["type"] for one in maps] == ["FeatureCollection"] * 3 and "actual" not in "".join(maps)
     copied = [row for file in tmp_path.glob("copy/*.csv") for row in csv.DictReader(file.read_text().splitlines())]
     assert len(copied) == 12000 and list(copied[0]) == ["cell_id", "score", *BOUNDS]
-    loaded = load_features(read_maps(spark, str(tmp_path / "map"))).select("cell_id", "score")
+    loaded = load_features(read_map(spark, str(tmp_path / "map"))).select("cell_id", "score")
     assert_same_rows(loaded, [(cell, 7.5) for cell in range(12000)])
 
 

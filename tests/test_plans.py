@@ -44,6 +44,14 @@ def test_a_few_forecast_addresses_reach_the_scan(spark, small_dir):
     assert "In(url, [a,b])" in physical_plan(responses)
 
 
+@pytest.mark.parametrize("limit, is_broadcast", [(100, True), (99, False)])
+def test_documents_are_not_shuffled_to_pick_many_sites(spark, small_dir, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(weather, "BROADCAST_ROWS", limit)
+    sites = spark.range(100).selectExpr("string(id) AS url")
+    plan = physical_plan(weather.responses_of(sites, read_table(spark, small_dir, "forecast_responses")))
+    assert ("Broadcast" in plan) == is_broadcast and "hashpartitioning" not in plan
+
+
 @pytest.mark.parametrize(
     "name", ["hotspots_clean", "feed_quality_daily", "hotspot_files_audit", "forecast_hourly", "map_features_load"]
 )

@@ -4,7 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from embergrid.queries import catalog, has_sql
+from embergrid.queries import catalog
+from embergrid.queries.statements import has_sql
 from tests.support import assert_matches_sql
 
 
