@@ -13,10 +13,15 @@ _DIGIT_TIME = rf"\A(?:(?:{_HOUR})?[0-5])?[0-9]\z"
 _COLON_TIME = rf"\A{SPACE}*+({_HOUR}|):([0-5]?[0-9]|)(?::|{SPACE}*+\z)"
 _INSTANT = rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}}T{_HOUR_MINUTE}:[0-5][0-9](?:Z|[+-]{_HOUR_MINUTE})\z"
 
+# Spellings that are certainly valid. Most values match them and need no further look.
+_USUAL_DATE = r"\A[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])\z"
+_USUAL_TIME = rf"\A(?:{_HOUR}):?[0-5][0-9]\z"
 
-def parse_date(text: Column) -> Column:
-    """A real `yyyy-MM-dd` date whose month and day may have one digit; anything else is null."""
-    return F.nullif(F.regexp_extract(text, _DATE, 1), F.lit("")).try_cast("date")
+
+def parse_day(text: Column) -> Column:
+    """A real date, whose month and day may have one digit, as `yyyy-MM-dd`; anything else is null."""
+    other = F.regexp_extract(text, _DATE, 1).try_cast("date").cast("string")
+    return F.when(text.rlike(_USUAL_DATE), text).when(text.rlike(_DATE), other)
 
 
 def parse_hhmm(text: Column) -> Column:
@@ -31,7 +36,7 @@ def parse_hhmm(text: Column) -> Column:
 
     digits = F.regexp_replace(F.substring_index(text, ".", 1), "[^0-9]", "")
     return (
-        F.when(text.rlike(_DIGIT_TIME), text.try_cast("int"))
+        F.when(text.rlike(_USUAL_TIME), F.replace(text, F.lit(":")).try_cast("int"))
         .when(text.rlike(_COLON_TIME), piece(1) * 100 + piece(2))
         .when(~text.contains(":") & digits.rlike(_DIGIT_TIME), digits.try_cast("int"))
     )
@@ -39,7 +44,7 @@ def parse_hhmm(text: Column) -> Column:
 
 def at_time(day: Column, hhmm: Column) -> Column:
     """The instant `hhmm` on `day`."""
-    return F.timestamp_add("MINUTE", F.floor(hhmm / 100) * 60 + hhmm % 100, day.cast("timestamp_ntz"))
+    return F.timestamp_add("MINUTE", F.floor(hhmm / 100) * 60 + hhmm % 100, F.to_date(day).cast("timestamp_ntz"))
 
 
 def parse_instant(text: Column) -> Column:

@@ -59,7 +59,7 @@ def latest_days(hotspots: DataFrame, days: int) -> DataFrame:
     """The clean hotspots of the newest date and of the calendar days before it, `days` in all."""
     if days < 1:
         raise ValueError(f"The day range must be at least 1, not {days}")
-    first_day = hotspots.agg(clock.add_days(F.max("timestamp"), 1 - days)).first()[0]
+    first_day = hotspots.agg(clock.add_days(F.max(F.to_date("date")), 1 - days)).first()[0]
     return hotspots.where(F.col("date") >= first_day)
 
 
@@ -104,7 +104,7 @@ def _place_and_time() -> dict[str, Column]:
     return {
         "_latitude": to_number(F.col("latitude")),
         "_longitude": to_number(F.col("longitude")),
-        "_day": clock.parse_date(F.col("acq_date")),
+        "_day": clock.parse_day(F.col("acq_date")),
         "_hhmm": clock.parse_hhmm(F.col("acq_time")),
     }
 
@@ -123,7 +123,7 @@ def _typed_fields() -> dict[str, Column]:
         "latitude": F.col("_latitude"),
         "longitude": F.col("_longitude"),
         "timestamp": clock.at_time(F.col("_day"), F.col("_hhmm")),
-        "date": F.col("_day").cast("string"),
+        "date": F.col("_day"),
         **{name: to_number(F.col(name)) for name in MEASUREMENTS},
         "confidence": (
             F.when(confidence.isin(*NOMINAL_CONFIDENCE, *LOW_CONFIDENCE, *HIGH_CONFIDENCE), confidence)

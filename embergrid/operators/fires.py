@@ -37,7 +37,7 @@ def event_pixels(hotspots: DataFrame, linkage: Linkage = EVENT_LINKS) -> DataFra
     directly or through a chain of any length.
     """
     pixel_days = hotspots.groupBy(
-        day_number("timestamp").alias("day"),
+        day_number("date").alias("day"),
         pixel("longitude", EVENT_PIXELS_PER_DEGREE).alias("x"),
         pixel("latitude", EVENT_PIXELS_PER_DEGREE).alias("y"),
     ).agg(

@@ -18,7 +18,7 @@ DISTINCT_PRECISION = 15
 
 def persistent_heat_sources(hotspots: DataFrame, min_days: int = 10, weak_frp: float = 5.0) -> DataFrame:
     """Pixels seen on at least `min_days` days and mostly below `weak_frp`: furnaces and flares, not fires."""
-    days = hotspots.groupBy(*_pixel(SENSOR_PIXELS_PER_DEGREE), F.to_date("timestamp").alias("day")).agg(
+    days = hotspots.groupBy(*_pixel(SENSOR_PIXELS_PER_DEGREE), F.to_date("date").alias("day")).agg(
         F.count("*").alias("hotspots"), F.count_if(F.col("frp") < weak_frp).alias("weak"), F.sum("frp").alias("frp")
     )
     pixels = days.groupBy("pixel_x", "pixel_y").agg(
@@ -68,7 +68,7 @@ def burned_pixels(placed: DataFrame) -> DataFrame:
     sketch = F.hll_sketch_agg(F.xxhash64(*_pixel(SENSOR_PIXELS_PER_DEGREE)), DISTINCT_PRECISION)
     season = F.hll_union_agg("sketch").over(Window.partitionBy("region_id").orderBy("week_start"))
     return (
-        placed.groupBy("region_id", week_start("timestamp").alias("week_start"))
+        placed.groupBy("region_id", week_start("date").alias("week_start"))
         .agg(F.count("*").alias("hotspot_count"), sketch.alias("sketch"))
         .withColumn("week_pixels", F.hll_sketch_estimate("sketch"))
         .withColumn("season_pixels", F.hll_sketch_estimate(season))

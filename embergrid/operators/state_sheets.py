@@ -20,7 +20,7 @@ SATURATING_FIRE_WEATHER = 50
 
 def weekly_hotspots(hotspots: DataFrame, states: StateLocator) -> DataFrame:
     """Fire activity per week and state; hotspots outside every outline count under `(none)`."""
-    located = states.locate(hotspots.selectExpr("longitude", "latitude", "frp", "to_date(timestamp) AS day"))
+    located = states.locate(hotspots.selectExpr("longitude", "latitude", "frp", "to_date(date) AS day"))
     days = located.groupBy("day", "state").agg(
         F.count("*").alias("hotspots"), F.sum("frp").alias("total_frp"), F.max("frp").alias("max_frp")
     )

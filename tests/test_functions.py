@@ -59,9 +59,14 @@ def test_times_of_day(spark):
 
 
 def test_dates_must_be_real(spark):
-    good = {"2024-10-05": date(2024, 10, 5), " 2024-1-5 ": date(2024, 1, 5), "2024-02-29": date(2024, 2, 29)}
-    bad = ["2023-02-29", "2024-13-01", "2024-10", "2024-10-5T", "24-10-05", "+2024-10-05", "0000-01-01", "", None]
-    assert_maps(spark, clock.parse_date, good | dict.fromkeys(bad))
+    cases = dict.fromkeys(["2024-10", "2024-10-5T", "24-10-05", "+2024-10-05", "0000-01-01", "", None])
+    for year, month, day in product([999, 2023, 2024], range(14), range(33)):
+        try:
+            real = date(year, month, day).isoformat()
+        except ValueError:
+            real = None
+        cases |= dict.fromkeys([f"{year:04}-{month:02}-{day:02}", f" {year:04}-{month}-{day}\xa0"], real)
+    assert_maps(spark, clock.parse_day, cases)
 
 
 def test_instants_are_moved_to_utc(spark):
