@@ -20,8 +20,9 @@ send_with_tasks(__name__)
 # A graph is finished in one task once it has been counted to have no more edges than this.
 EDGES_PER_TASK = 1_000_000
 
-# A node id holds day, x and y, in this order of significance. x and y must lie within +-2**19.
+# A node id holds day, x and y, in this order of significance, which limits x and y in both directions.
 _AXIS = 2**20
+LARGEST_COORDINATE = _AXIS // 2 - 2
 
 
 class Linkage(NamedTuple):

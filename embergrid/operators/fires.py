@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from embergrid.functions.clock import day_number, day_text
 from embergrid.functions.geo import pixel
-from embergrid.operators.components import Linkage, label_cells, node_position
+from embergrid.operators.components import LARGEST_COORDINATE, Linkage, label_cells, node_position
 from embergrid.operators.grid import Grid
 
 EVENT_PIXELS_PER_DEGREE = 64
@@ -15,6 +15,8 @@ EVENT_LINKS = Linkage(corners=True, days=3)
 
 def clustered_cells(daily: DataFrame, grid: Grid, linkage: Linkage = TOUCHING_CELLS) -> DataFrame:
     """Add `day`, `x`, `y` and `cluster_id`, the lowest cell that a chain of that day's burning cells reaches."""
+    if max(grid.n_cols, grid.n_rows) > LARGEST_COORDINATE:
+        raise ValueError(f"Clusters need a grid of at most {LARGEST_COORDINATE} columns and rows")
     cells = daily.withColumns({"day": day_number("date"), "x": grid.column_of(), "y": grid.row_of()})
     _, column, row = node_position("cluster_id")
     return label_cells(cells, linkage, "cluster_id").withColumn("cluster_id", column * grid.n_rows + row)

@@ -1,7 +1,7 @@
 """Lasting tables that are kept current load by load, from batches or from a stream.
 
-Each load is first reduced on its own and then merged into just the dates it touches. The stored table is the
-only state, so a row may be arbitrarily late and nothing accumulates in memory.
+Each load is merged into just the dates it touches. The stored table is the only state, so a row may be
+arbitrarily late and nothing accumulates in memory.
 """
 
 from abc import ABC, abstractmethod
@@ -65,7 +65,7 @@ class HotspotArchive(IncrementalTable):
     def apply(self, raw: DataFrame, load: int | None = None) -> None:
         landed = F.col("landed_at")
         sightings = clean_hotspots(raw).withColumns({"first_landed_at": landed, "last_landed_at": landed})
-        self.stored.merge(sightings.select(self.stored.read([]).columns), self._newest, load)
+        self.stored.merge(sightings.select(self.stored.columns), self._newest, load)
 
     def read(self) -> DataFrame:
         return super().read().drop("date")

@@ -30,6 +30,7 @@ class StoredTable:
         self.path = path.rstrip("/")
         self._spark = spark
         self._empty = empty(spark, schema)
+        self.columns = self._empty.columns
         self._split_by = split_by
         self._journal = Journal(spark, f"{self.path}/_versions")
 
@@ -39,7 +40,7 @@ class StoredTable:
         if not folders:
             return self._empty
         reader = self._spark.read.schema(self._empty.schema).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(self._empty.columns)
+        return reader.parquet(*folders).selectExpr(self.columns)
 
     def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
         """The partition folders that make up the table. All others are superseded and may be expired."""
@@ -81,7 +82,7 @@ class StoredTable:
         # Each attempt has its own folder, so neither a dead nor an overtaken run can touch files in use.
         version, written = f"{self._journal.number + 1}-{uuid.uuid4().hex[:12]}", Observation()
         # Rebalancing gives a small partition one file and shares a large one between tasks.
-        balanced = self._empty.unionByName(rows.selectExpr(self._empty.columns)).hint("rebalance", self._split_by)
+        balanced = self._empty.unionByName(rows.selectExpr(self.columns)).hint("rebalance", self._split_by)
         writer = balanced.observe(written, self._partition_values()).write.partitionBy(self._split_by)
         writer.parquet(f"{self.path}/version={version}")
         versions = {value: self._versions[value] for value in self._versions.keys() - set(partitions)}

@@ -14,8 +14,8 @@ DATES = [None, "", "2024-10-5", " 2024-11-03 ", "2024-09-31", "2024/10/02", "202
 HEADER = "latitude,longitude,acq_date,acq_time,frp,confidence"
 
 
-def tables() -> dict[str, list]:
-    chance = random.Random(5)
+def tables(seed: int = 5) -> dict[str, list]:
+    chance = random.Random(seed)
     return {
         "hotspots": _hotspots(chance),
         "hotspot_files": _files(),
