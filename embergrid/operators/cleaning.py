@@ -55,12 +55,15 @@ def check_hotspots(raw: DataFrame, box: Box | None = NATIONAL_BOX) -> DataFrame:
     return with_parsed(_as_feed(raw), **_place_and_time()).withColumn("reason", reason)
 
 
-def latest_days(hotspots: DataFrame, days: int) -> DataFrame:
-    """The clean hotspots of the newest date and of the calendar days before it, `days` in all."""
+def recent_hotspots(raw: DataFrame, days: int, box: Box | None = NATIONAL_BOX) -> DataFrame:
+    """The `clean_hotspots` of the newest date and of the calendar days before it, `days` in all."""
     if days < 1:
         raise ValueError(f"The day range must be at least 1, not {days}")
-    first_day = hotspots.agg(clock.add_days(F.max(F.to_date("date")), 1 - days)).first()[0]
-    return hotspots.where(F.col("date") >= first_day)
+    [(first_day,)] = clean_hotspots(raw, box).agg(clock.add_days(F.max(F.to_date("date")), 1 - days)).collect()
+    # No spelling of a date sorts before its usual one, unless ASCII padding puts it before all digits. So the
+    # scan can drop the older history by its text, without parsing it.
+    candidates = _as_feed(raw).where((F.col("acq_date") >= first_day) | (F.col("acq_date") < "0"))
+    return clean_hotspots(candidates, box).where(F.col("date") >= first_day)
 
 
 def feed_quality(raw: DataFrame, box: Box | None = NATIONAL_BOX) -> DataFrame:

@@ -17,10 +17,11 @@ HOTSPOT_COLUMNS = ("latitude", "longitude", "timestamp", "date", "frp", "bright_
 
 def select_hotspots(raw: DataFrame, settings: Settings) -> DataFrame:
     """The clean hotspots that a run with these settings is about."""
-    hotspots = cleaning.clean_hotspots(raw, settings.box)
     if settings.source is not None:
-        hotspots = hotspots.where(F.col("source_api") == settings.source)
-    return hotspots if settings.day_range is None else cleaning.latest_days(hotspots, settings.day_range)
+        raw = raw.where(F.col("source_api") == settings.source)
+    if settings.day_range is not None:
+        return cleaning.recent_hotspots(raw, settings.day_range, settings.box)
+    return cleaning.clean_hotspots(raw, settings.box)
 
 
 class FireSeason:

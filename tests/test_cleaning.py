@@ -42,7 +42,8 @@ def test_every_row_is_either_clean_or_rejected(spark, awkward_dir):
     assert cleaning.clean_hotspots(raw).count() + cleaning.rejected_hotspots(raw).count() == raw.count()
 
 
-def test_the_day_range_counts_calendar_days(spark):
-    raw = frame(spark, [hotspot(acq_date=f"2024-10-{day}") for day in (1, 2, 3, 5)], "hotspots")
-    recent = cleaning.latest_days(cleaning.clean_hotspots(raw), 3)
-    assert {row.date for row in recent.collect()} == {"2024-10-03", "2024-10-05"}
+def test_the_day_range_counts_calendar_days_in_any_spelling(spark):
+    spellings = ["2024-09-0{}", "2024-9-{}", "\t2024-09-0{}", "\xa02024-09-{} "]
+    rows = [hotspot(acq_date=spelling.format(day)) for day in (1, 2, 3, 5) for spelling in spellings]
+    recent = cleaning.recent_hotspots(frame(spark, [*rows, hotspot("x", acq_date="2024-09-09")], "hotspots"), 3)
+    assert sorted(row.date for row in recent.collect()) == ["2024-09-03"] * 4 + ["2024-09-05"] * 4

@@ -8,8 +8,10 @@ import pytest
 from embergrid import runtime
 from embergrid.operators import features, regions, weather
 from embergrid.operators.grid import NATIONAL_GRID
+from embergrid.plans.season import select_hotspots
 from embergrid.queries import catalog
 from embergrid.queries.feed import hotspots_clean
+from embergrid.queries.prediction import ROUTINE_RUN
 from embergrid.sources.tables import read_table
 from tests.support import frame, physical_plan
 
@@ -34,6 +36,11 @@ def test_only_needed_fields_are_read_and_each_is_parsed_once(spark, small_dir):
     assert "EqualTo(source_api,x)" in plan and plan.count("concat(latitude") == 1
 
 
+def test_the_source_and_day_range_reach_the_scan(spark, small_dir):
+    plan = physical_plan(select_hotspots(read_table(spark, small_dir, "hotspots"), ROUTINE_RUN))
+    assert "EqualTo(source_api," in plan and "GreaterThanOrEqual(acq_date," in plan
+
+
 def test_grid_tables_need_no_join(spark):
     assert not any("Join" in physical_plan(table) for table in regions.Topology.of(spark, NATIONAL_GRID))
 
