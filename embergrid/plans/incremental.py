@@ -14,7 +14,7 @@ from embergrid.operators import forecasts
 from embergrid.operators.cleaning import DETECTION, clean_hotspots
 from embergrid.operators.features import combine_daily_features, daily_features
 from embergrid.operators.grid import NATIONAL_GRID
-from embergrid.sources.arrivals import LOADS, arrived, load_ends
+from embergrid.sources.arrivals import LOADS, arrived, load_ends, within_own_range
 from embergrid.sources.storage import Journal
 from embergrid.sources.stored_table import StoredTable
 
@@ -46,7 +46,8 @@ class IncrementalTable(ABC):
             plan.record(ends=ends)
         for number, (after, until) in enumerate(pairwise(ends)):
             if not self.stored.is_applied(number):
-                self.apply(arrived(landed, self.ARRIVAL, after, until), number)
+                rows = arrived(landed, self.ARRIVAL, after, until)
+                self.apply(within_own_range(rows, "pull_id") if "pull_id" in rows.columns else rows, number)
         return self.read()
 
     def read(self) -> DataFrame:

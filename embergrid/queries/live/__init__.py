@@ -54,7 +54,7 @@ def stream_hotspot_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hotspot with the temperature and wind forecast for its place and hour."""
     path = scratch_folder(spark, "tagged_hotspots")
     jobs.tag_with_weather(as_stream(spark, data_dir, "hotspots"), data_dir, path).awaitTermination()
-    return spark.read.schema(jobs.TAGGED_SCHEMA).parquet(path)
+    return live_tables.TaggedHotspots(spark, path).read()
 
 
 def stream_cell_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,11 +69,16 @@ class StoredTable:
 
     def add_new(self, rows: DataFrame, key: list[str], load: int | None = None) -> None:
         """Append those of `rows` whose `key` their partition doesn't hold yet."""
+        self.append(rows, lambda incoming, touched: incoming.join(self.read(touched), key, "left_anti"), load)
+
+    def append(
+        self, rows: DataFrame, prepare: Callable[[DataFrame, list[str]], DataFrame], load: int | None = None
+    ) -> None:
+        """Append what `prepare` makes of `rows`, given the partitions they belong to."""
         if not self.is_applied(load):
             with self._touched_by(rows) as (incoming, touched):
-                new = incoming.join(self.read(touched), key, "left_anti")
                 scattered = [value for value in touched if len(self._versions.get(value, [])) >= MOST_VERSIONS]
-                self.replace(scattered, self.read(scattered).unionByName(new), load)
+                self.replace(scattered, self.read(scattered).unionByName(prepare(incoming, touched), True), load)
 
     def replace(self, partitions: Iterable[str], rows: DataFrame, load: int | None = None) -> None:
         """Give up the stored rows of the given partitions and add `rows`, in one step."""

@@ -1,14 +1,12 @@
 """The streaming jobs. Each takes a stream of raw rows and its output folder, and returns the started query."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from embergrid.operators.cleaning import clean_hotspots
 from embergrid.operators.grid import NATIONAL_GRID
 from embergrid.plans.incremental import DailyFeatureTable
-from embergrid.plans.season import HOTSPOT_COLUMNS, SiteForecasts
-from embergrid.runtime import broadcast_if_small, store
+from embergrid.plans.season import HOTSPOT_COLUMNS
 from embergrid.streaming import live_tables
 from embergrid.streaming.sinks import append_to, keep_current
 
@@ -16,10 +14,6 @@ INGESTED_SCHEMA = (
     "file_name string, latitude double, longitude double, timestamp timestamp_ntz, date string, frp double, "
     "bright_ti4 double, confidence string, cell_id bigint, region_id bigint"
 )
-TAGGED_SCHEMA = (
-    "latitude double, longitude double, timestamp timestamp_ntz, frp double, cell_id bigint, lookup_id bigint, "
-    "temperature double, wind_speed_mph double, wind_dir_deg double"
-)
 
 
 def ingest_files(lines: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
@@ -60,18 +54,5 @@ def raise_alerts(hotspots: DataFrame, path: str, interval: str | None = None) ->
 
 
 def tag_with_weather(hotspots: DataFrame, data_dir: str, path: str, interval: str | None = None) -> StreamingQuery:
-    """Append each clean hotspot with the forecast of its cell's nearest site for its hour.
-
-    The forecasts are those landed in `data_dir` when the stream starts. They are parsed once, not per batch.
-    """
-    local = SiteForecasts.for_cells(NATIONAL_GRID.cells(hotspots.sparkSession), NATIONAL_GRID, data_dir)
-    figures = ("temperature", "wind_speed_mph", "wind_dir_deg")
-    hours = store(local.latest.select("url", "start_utc", *figures))
-    tagged = (
-        NATIONAL_GRID.place(clean_hotspots(hotspots))
-        .withColumn("start_utc", F.expr("timestampadd(MINUTE, -minute(timestamp), timestamp)"))
-        .join(broadcast_if_small(local.sites, NATIONAL_GRID.n_cells), "cell_id", "left")
-        .join(broadcast_if_small(hours, hours.count()), ["start_utc", "url"], "left")
-        .select("latitude", "longitude", "timestamp", "frp", "cell_id", "lookup_id", *figures)
-    )
-    return append_to(path, tagged, interval=interval)
+    """Append each clean hotspot with its place's and hour's forecast, of those in `data_dir` at the start."""
+    return keep_current(live_tables.TaggedHotspots(hotspots.sparkSession, path, data_dir), hotspots, interval)

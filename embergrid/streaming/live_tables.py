@@ -13,6 +13,8 @@ from embergrid.operators.features import CELL_DAY, combine_daily_features
 from embergrid.operators.grid import NATIONAL_GRID
 from embergrid.operators.neighborhood import with_burning_neighbors
 from embergrid.plans.incremental import DailyFeatureTable, ForecastTable, IncrementalTable
+from embergrid.plans.season import SiteForecasts
+from embergrid.runtime import broadcast_if_small, materialize_measured, scratch_folder
 
 # So many hotspots reach the ignition threshold by their number alone.
 FLARE_HOTSPOTS = math.ceil(scoring.IGNITION_THRESHOLD / scoring.WEIGHTS["hotspot_count"])
@@ -123,6 +125,43 @@ class SiteWeather(IncrementalTable):
         self.stored.replace(dates, forecasts.daily_weather(hours), load)
 
 
+class TaggedHotspots(IncrementalTable):
+    """Each clean hotspot with the forecast of its cell's nearest site for its hour.
+
+    To be written to, it needs the `data_dir` of the landed forecasts. They are parsed once and kept by day, so
+    a batch reads only its own days, and joins its hotspots with just the hours they ask for.
+    """
+
+    SCHEMA = (
+        "latitude double, longitude double, timestamp timestamp_ntz, frp double, cell_id bigint, lookup_id bigint, "
+        "temperature double, wind_speed_mph double, wind_dir_deg double, date string"
+    )
+
+    def __init__(self, spark: SparkSession, path: str, data_dir: str | None = None):
+        super().__init__(spark, path)
+        if data_dir is not None:
+            local = SiteForecasts.for_cells(NATIONAL_GRID.cells(spark), NATIONAL_GRID, data_dir)
+            self._sites = broadcast_if_small(local.sites, NATIONAL_GRID.n_cells)
+            self._hours = ForecastTable(spark, scratch_folder(spark, "forecasts")).stored
+            self._hours.replace([], local.latest.withColumn("utc_day", F.to_date("start_utc")))
+
+    def apply(self, raw: DataFrame, load: int | None = None) -> None:
+        hotspots = clean_hotspots(raw).select("latitude", "longitude", "timestamp", "frp", "date")
+        self.stored.append(hotspots, self._tag, load)
+
+    def read(self) -> DataFrame:
+        return super().read().drop("date")
+
+    def _tag(self, hotspots: DataFrame, days: list[str]) -> DataFrame:
+        hour = ["url", "start_utc"]
+        sited = NATIONAL_GRID.place(hotspots).join(self._sites, "cell_id", "left")
+        sited = sited.withColumn("start_utc", F.expr("timestampadd(MINUTE, -minute(timestamp), timestamp)"))
+        asked, measured = materialize_measured(sited.select(hour).distinct(), hours=F.count("*"))
+        offered = self._hours.read(days).select(*hour, "temperature", "wind_speed_mph", "wind_dir_deg")
+        found = offered.join(broadcast_if_small(asked, measured["hours"]), hour, "left_semi")
+        return sited.join(broadcast_if_small(found, measured["hours"]), hour, "left")
+
+
 class FlareAlerts(IncrementalTable):
     """One alert per date and cell, appended in the batch in which its count reaches `FLARE_HOTSPOTS`.
 

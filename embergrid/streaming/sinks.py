@@ -16,7 +16,7 @@ def keep_current(table: IncrementalTable, stream: DataFrame, interval: str | Non
     return _resumable(writer, table.stored.path, interval).start()
 
 
-def append_to(path: str, stream: DataFrame, split_by: str | None = None, interval: str | None = None) -> StreamingQuery:
+def append_to(path: str, stream: DataFrame, split_by: str, interval: str | None = None) -> StreamingQuery:
     """Append each batch to a Parquet table, whose log hides the files of unfinished batches from readers."""
     return _resumable(stream.writeStream, path, interval).start(path, "parquet", partitionBy=split_by)
 

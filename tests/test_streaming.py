@@ -66,7 +66,7 @@ def test_tagging_resumes_without_losing_or_doubling(spark, awkward_dir, tmp_path
     rows = awkward_tables.tables()["hotspots"]
     job = partial(jobs.tag_with_weather, data_dir=awkward_dir)
     path = deliver(spark, tmp_path, "hotspots", job, [rows[1::2], rows[::2]])
-    assert_matches_sql(spark, awkward_dir, "stream_hotspot_weather", spark.read.parquet(path))
+    assert_matches_sql(spark, awkward_dir, "stream_hotspot_weather", live_tables.TaggedHotspots(spark, path).read())
 
 
 def test_each_file_is_taken_once_even_if_bad_or_old(spark, tmp_path):
