@@ -9,7 +9,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from embergrid.operators.cleaning import DETECTION
 from embergrid.plans.incremental import DailyFeatureTable
 from embergrid.queries import live
 from embergrid.sources.arrivals import as_stream, watch_table
@@ -129,7 +128,7 @@ def test_every_detection_is_passed_on_with_the_values_of_one_of_its_rows(spark,
     folder, deliveries = request.getfixturevalue(tables), defaultdict(set)
     for row in expected(folder, "hotspots_clean"):
         values = (row["date"], row["pull_id"], row["frp"], row["confidence"])
-        deliveries[tuple(row[name] for name in DETECTION)].add(values)
+        deliveries[row["source_api"], row["latitude"], row["longitude"], row["timestamp"]].add(values)
     passed = live.stream_hotspot_dedup(spark, folder).collect()
     assert sorted(row[:4] for row in passed) == sorted(deliveries)
     assert all(row[4:] in deliveries[row[:4]] for row in passed)
