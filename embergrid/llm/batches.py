@@ -59,8 +59,8 @@ def annotate(
     return annotated.select("*", f"{held}.*").drop(held)
 
 
-def count_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """Each 64-bit `key` that `keys_of` finds in the slices of `rows`, and the number `n` of times it does."""
+def tally_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """Each task's counts `n`, still to be summed, of every 64-bit `key` that `keys_of` finds in its slices."""
 
     def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         keys, counts = map(np.concatenate, zip(*parts))
@@ -79,7 +79,7 @@ def count_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray])
         if held:
             yield pa.record_batch(list(merged(held)), ["key", "n"])
 
-    return rows.mapInArrow(tally, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    return rows.mapInArrow(tally, "key bigint, n bigint")
 
 
 def running(values: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.llm.batches import annotate, count_keys, places, python_values, running, whole_text
+from embergrid.llm.batches import annotate, places, python_values, running, tally_keys, whole_text
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 4096
@@ -101,7 +101,9 @@ def train_languages(documents: DataFrame, order: int = 3, max_nodes: int = 2_000
     suffixes = [F.col("key") % 256**length + 256**length for length in range(1, order + 2)]
     per_document = F.col("n") / F.lit(list(sizes.values()))[F.col("language").cast("int")]
     nodes = (
-        count_keys(labelled, labelled_grams)
+        tally_keys(labelled, labelled_grams)
+        .groupBy("key")
+        .agg(F.sum("n").alias("n"))
         .select(F.shiftright("key", _GRAM_BITS).alias("language"), F.explode(F.array(suffixes)).alias("node"), "n")
         .groupBy("language", "node")
         .agg(F.sum("n").alias("n"))

@@ -5,8 +5,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embergrid.llm import byte_bpe, html_text, language, packing, pieces, quality
-from embergrid.sources.tables import read_documents
+from embergrid.llm import (
+    byte_bpe,
+    cross_entropy,
+    html_text,
+    language,
+    line_dedup,
+    near_duplicates,
+    packing,
+    pieces,
+    quality,
+    vector_search,
+)
+from embergrid.runtime import broadcast_if_small
+from embergrid.sources.tables import read_documents, read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -56,3 +68,27 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality.judge_quality(read_documents(spark, data_dir, "documents"), report=report)
     failed = F.expr(f"n_words < {quality.MIN_WORDS} OR 100 * n_repeat_words > {quality.MAX_REPEAT_PERCENT} * n_words")
     return judged.select("doc_id", *report, failed.alias("base_failed"), "kept")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the lowest id in its group of near copies, which is the one that is kept."""
+    return near_duplicates.find_near_duplicates(read_documents(spark, data_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that came before, exactly or nearly, anywhere in the corpus."""
+    return line_dedup.remove_repeated_lines(read_documents(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's cross-entropy difference, with those labelled as good and not toxic as the target."""
+    documents = read_documents(spark, data_dir, "documents")
+    approved = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
+    target = documents.join(broadcast_if_small(approved, approved.count()), "doc_id", "left_semi")
+    return cross_entropy.score_against_target(documents, target)
+
+
+def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest of all embeddings to each one whose id is divisible by twenty."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return vector_search.nearest_neighbors(vector_search.build_index(embeddings), embeddings.where("vec_id % 20 = 0"))
