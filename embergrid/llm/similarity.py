@@ -110,7 +110,8 @@ def _components(comparisons: DataFrame, scheme: Scheme) -> DataFrame:
     if not counted["unlinked"]:
         return stars
     merged = union_find(_links_across(_with_component(members, stars, 2 * counted["rows"]), scheme))
-    return _with_component(stars.toDF("vertex", "item"), merged, 2 * counted["rows"]).drop("item")
+    relabelled = _with_component(stars.toDF("vertex", "item"), merged, 2 * counted["rows"])
+    return relabelled.select(merged.columns).union(merged).distinct()
 
 
 def _links_across(members: DataFrame, scheme: Scheme) -> DataFrame:
