@@ -36,6 +36,7 @@ _SURROUNDING_NAMES = frozenset(
 _DESCRIPTION = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _CUT_OFF_MARKUP = re.compile(r"<[A-Za-z/!?]")
 
 
@@ -73,8 +74,8 @@ class _Open(NamedTuple):
 def read_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with character references decoded and white space made single spaces."""
     reader = _Reader()
-    # Browsers read a marked section as a comment, which the standard parser may refuse to do.
-    reader.feed(html.replace("<![", "<! ["))
+    # The standard parser refuses two things that browsers read as a comment and as a replacement character.
+    reader.feed(_LONG_NUMBER.sub(r"&#\1", html.replace("<![", "<! [")))
     if not _CUT_OFF_MARKUP.match(reader.rawdata):
         reader.close()
     reader.end_block()
@@ -94,7 +95,7 @@ class _Reader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._open[-1].hidden:
             self.end_block()
-            if (block := self._open[-1].block) == "p" or block == tag and tag in _ENDED_BY_SIBLING:
+            while (block := self._open[-1].block) == "p" or block == tag and tag in _ENDED_BY_SIBLING:
                 self.handle_endtag(block)
         elif tag == "br" and not self._open[-1].hidden:
             if self._after_break:
@@ -157,7 +158,7 @@ def _place_parts(parts: list[_Part]) -> None:
         if part.names & _SURROUNDING_NAMES or is_header:
             wraps_the_page = part.has_headline and 2 * part.prose > page.prose and not is_header
             part.place = UNKNOWN if wraps_the_page else SURROUNDINGS
-        elif not (named_article and part.has_headline):
+        elif not (named_article and part.has_headline and 4 * part.prose > page.prose):
             part.place = part.parent.place
 
     _add_up(parts)
