@@ -153,6 +153,12 @@ class Words(NamedTuple):
         encoded = python_values(self.vocabulary.cast(pa.large_binary()))
         return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
 
+    def last_bytes(self) -> np.ndarray:
+        """The byte that each word of the vocabulary ends in."""
+        _, offsets, data = self.vocabulary.cast(pa.large_binary()).buffers()
+        ends = np.frombuffer(offsets, np.int64)[1 : len(self.vocabulary) + 1]
+        return np.insert(np.frombuffer(data, np.uint8), 0, 0)[ends]
+
     def windows(self, size: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A hash and the first word's position for every run of `size` words, given the vocabulary's `hashes`.
 

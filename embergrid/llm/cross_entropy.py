@@ -22,6 +22,8 @@ from embergrid.runtime import broadcast_if_small
 # Losses are whole numbers of these units per bit, so that their sums do not depend on the order of adding.
 _PER_BIT = 2**24
 _MODELS = ("target", "background")
+# Beside the words of the vocabulary there is a token for each last byte of other words, and the end mark.
+_FURTHER_TOKENS = 257
 
 
 class MatchedModels(NamedTuple):
@@ -42,8 +44,9 @@ def score_against_target(
 
     The score is the first loss minus the second: the lower, the more the whole `text` is like those of `target`,
     compared with all of `documents`. Tokens are its lower-case words and an end mark. Words that occur once in the
-    target or make up less than `min_word_share` of it are all one token. A bigram's chance leans towards that of
-    its second token as if `smoothing` more cases had been seen.
+    target or make up less than `min_word_share` of it are known by their last byte only. One occurrence of each
+    bigram, and `smoothing` further cases, are shared out by the frequencies of single tokens, so that a model gains
+    little from having seen the very document it scores.
 
     A null or empty text has no tokens and null figures. Under an empty target every score is 0. Repeated rows count
     each time and get the same figures, ids are passed on as they are, and other columns are not read.
@@ -75,7 +78,7 @@ def score_against_target(
 
 def _train(background: DataFrame, target: DataFrame, min_word_share: float, smoothing: float) -> MatchedModels:
     vocabulary = _vocabulary(target, min_word_share)
-    tokens = len(vocabulary) + 2
+    tokens = len(vocabulary) + _FURTHER_TOKENS
 
     def tallies(texts: DataFrame) -> DataFrame:
         return tally_keys(texts.select(whole_text()), lambda batch: _bigrams(batch["text"], vocabulary)[0])
@@ -88,14 +91,16 @@ def _train(background: DataFrame, target: DataFrame, min_word_share: float, smoo
     counts = counts.selectExpr("*", f"bigram DIV {tokens} AS previous_token", f"bigram % {tokens} AS next_token")
 
     # The end mark also starts a text, so every token precedes as often as it follows.
-    unigrams, _ = settle(counts.groupBy("next_token").agg(F.struct(*added).alias("counts")))
+    followers = [F.count_if(F.col(model) > 0).alias(f"{model}_followers") for model in _MODELS]
+    unigrams, _ = settle(counts.groupBy("previous_token").agg(F.struct(*added, *followers).alias("counts")))
     for role in ("previous", "next"):
         counts = counts.join(broadcast_if_small(unigrams.toDF(f"{role}_token", role), tokens), f"{role}_token")
 
     def loss(model: str) -> Column:
         scale = sizes["target"] / max(sizes[model], 1)
         alone = (scale * F.col(f"next.{model}") + 1) / (sizes["target"] + tokens)
-        chance = (scale * F.col(model) + smoothing * alone) / (scale * F.col(f"previous.{model}") + smoothing)
+        own, shared = scale * F.expr(f"greatest({model} - 1, 0)"), scale * F.col(f"previous.{model}_followers")
+        chance = (own + (shared + smoothing) * alone) / (scale * F.col(f"previous.{model}") + smoothing)
         return F.rint(-F.log2(chance) * _PER_BIT).cast("bigint").alias(model)
 
     return MatchedModels(vocabulary, counts.select("bigram", F.col("background").alias("count"), *map(loss, _MODELS)))
@@ -128,7 +133,8 @@ def _most_frequent(bigrams: DataFrame, limit: int) -> list[np.ndarray]:
 def _bigrams(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each token with the one before it as one number, and the bounds between texts."""
     words = Words.of(pc.utf8_lower(texts))
-    end_mark, filled = len(vocabulary) + 1, words.counts() > 0
-    tokens = places(vocabulary, words.vocabulary_hashes().view(np.int64))[words.ids]
-    tokens = np.insert(tokens, words.bounds[1:][filled], end_mark)
+    end_mark, filled = len(vocabulary) + _FURTHER_TOKENS - 1, words.counts() > 0
+    tokens = places(vocabulary, words.vocabulary_hashes().view(np.int64))
+    tokens += (tokens == len(vocabulary)) * words.last_bytes()
+    tokens = np.insert(tokens[words.ids], words.bounds[1:][filled], end_mark)
     return np.roll(tokens, 1) * (end_mark + 1) + tokens, running(words.counts() + filled)
