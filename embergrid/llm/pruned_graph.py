@@ -1,7 +1,8 @@
 """The search graph of one shard of vectors (after Subramanya et al. 2019), built and searched in batches.
 
-Vectors get one more component that puts them all on the unit sphere, where the nearest point to a query is the
-one with the largest inner product. Distances are squared. The number of points stands for "no point".
+Edges are chosen by the distances between the vectors inverted in the unit sphere, which leaves unit vectors as they
+are and otherwise draws edges towards the long vectors that have large inner products (Zhou et al. 2019). A query
+then follows the edges by inner product. Distances are squared, and the number of points stands for "no point".
 """
 
 from collections.abc import Iterator
@@ -9,11 +10,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-# A search starts from the first points, which are a random choice and have the longest edges.
+# A search starts from the first points: half are the longest vectors, and half a random choice.
 _ENTRY_POINTS = 64
 # Batches hold about so many vector components, which bounds the working arrays whatever the dimension.
 _BATCH_COMPONENTS = 2**14
 _PRUNED_CANDIDATES = 128
+# While the graph is walked in single precision, lengths count as within this factor of the median.
+_LENGTH_RANGE = 1e8
 
 
 class GraphSettings(NamedTuple):
@@ -25,40 +28,45 @@ class GraphSettings(NamedTuple):
     search_beam: int = 128
 
 
-def lift(vectors: np.ndarray) -> np.ndarray:
-    """The points for `vectors`, and a last row of zeros for "no point"."""
-    scaled = vectors / np.abs(vectors).max()
-    scaled /= np.linalg.norm(scaled, axis=1).max()
-    height = np.sqrt(np.maximum(1 - np.square(scaled).sum(axis=1), 0))
-    return np.pad(np.column_stack([scaled, height]), ((0, 1), (0, 0))).astype(np.float32)
+def insertion_order(vectors: np.ndarray) -> np.ndarray:
+    """A random order of the vectors that begins with the longest ones."""
+    by_length = np.argsort(-np.linalg.norm(_rescaled(vectors), axis=1), kind="stable")
+    np.random.default_rng(0).shuffle(by_length[_ENTRY_POINTS // 2 :])
+    return by_length
 
 
-def build_edges(points: np.ndarray, settings: GraphSettings) -> np.ndarray:
-    """Insert the points in order: search for each, prune what is found to its edges, and offer it to those."""
-    size = len(points) - 1
+def invert(vectors: np.ndarray) -> np.ndarray:
+    """The inverted vectors, each followed by its squared length and a 1, and a last row for "no point"."""
+    scaled = _rescaled(vectors)
+    squares = np.square(scaled).sum(axis=1, keepdims=True)
+    return _with_blank_row(np.hstack([scaled / squares, 1 / squares, np.ones_like(squares)]))
+
+
+def build_edges(vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
+    """Insert the vectors in order: search for each, prune what is found to its edges, and offer it to those."""
+    points, size = invert(vectors), len(vectors)
     edges = np.full((size + 1, settings.degree * 3 // 2), size, np.int32)
     done = 1
     while done < size:
         # Points of one batch cannot find each other, so a batch stays small against the graph.
         new = np.arange(done, min(size, done + min(1 + done // 8, _batch_size(points))))
-        proposed = _beam_search(points, edges, points[new], settings.build_beam, min(done, _ENTRY_POINTS))
+        proposed = _beam_search(points, edges, _probes(points[new]), settings.build_beam, min(done, _ENTRY_POINTS))
         edges[new, : settings.degree] = robust_prune(points, new, proposed, settings)
         _link_back(points, edges, new, settings)
         done += len(new)
     return edges[:-1]
 
 
-def search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int) -> Iterator[tuple[slice, np.ndarray]]:
-    """For batch after batch of `queries`, the `width` nearest points that are found."""
-    size = len(edges)
+def search(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int) -> Iterator[tuple]:
+    """For one slice of `queries` after another, the `width` points with the largest inner products that are found."""
+    points, size = _with_blank_row(_rescaled(vectors)), len(vectors)
     # An edge from each point to the next makes all of them reachable, whatever was pruned.
     edges = _without_repeats(np.column_stack([edges, np.arange(1, size + 1)]), size)
     edges = np.pad(edges, ((0, 1), (0, 0)), constant_values=size)
-    scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-    targets = np.pad(scaled / np.linalg.norm(scaled, axis=1, keepdims=True), ((0, 0), (0, 1))).astype(np.float32)
+    probes = (-queries / np.abs(queries).max(axis=1, keepdims=True)).astype(np.float32)
     for start in range(0, len(queries), _batch_size(points)):
         batch = slice(start, start + _batch_size(points))
-        yield batch, _beam_search(points, edges, targets[batch], width, min(size, _ENTRY_POINTS))
+        yield batch, _beam_search(points, edges, probes[batch], width, min(size, _ENTRY_POINTS))
 
 
 def robust_prune(points: np.ndarray, owners: np.ndarray, candidates: np.ndarray, settings: GraphSettings) -> np.ndarray:
@@ -68,11 +76,11 @@ def robust_prune(points: np.ndarray, owners: np.ndarray, candidates: np.ndarray,
     first; the remaining edges go to those that are hidden by less than the factor `relaxation`.
     """
     none, rows = len(points) - 1, np.arange(len(owners))
-    distances = np.where(candidates == none, np.inf, _distances(points[candidates], points[owners]))
+    distances = np.where(candidates == none, np.inf, _costs(points, candidates, _probes(points[owners])))
     nearest = np.argsort(distances, axis=1, kind="stable")[:, :_PRUNED_CANDIDATES]
     candidates, distances = np.take_along_axis(candidates, nearest, 1), np.take_along_axis(distances, nearest, 1)
     located = points[candidates]
-    between = np.maximum(2 - 2 * located @ located.transpose(0, 2, 1), 1e-12)
+    between = np.maximum(located @ _probes(located).transpose(0, 2, 1), 1e-20)
     hidden = np.where(candidates == none, np.float32(np.inf), np.float32(0))
     chosen = np.empty((len(owners), settings.degree), np.int32)
     for edge in range(settings.degree):
@@ -84,22 +92,23 @@ def robust_prune(points: np.ndarray, owners: np.ndarray, candidates: np.ndarray,
     return chosen
 
 
-def _beam_search(points: np.ndarray, edges: np.ndarray, targets: np.ndarray, width: int, entries: int) -> np.ndarray:
-    """Follow the edges of the nearest unvisited point in each target's beam until there is none.
+def _beam_search(points: np.ndarray, edges: np.ndarray, probes: np.ndarray, width: int, entries: int) -> np.ndarray:
+    """Follow the edges of the cheapest unvisited point in each probe's beam until there is none.
 
-    A place in a beam is one sortable integer: the bits of the distance, the point, and whether it was visited.
+    A place in a beam is one sortable integer: the bits of the cost, the point, and whether it was visited.
     """
-    none, rows = len(points) - 1, np.arange(len(targets))
+    none, rows = len(points) - 1, np.arange(len(probes))
     vacant = 0x7FFFFFFF << 32 | none << 1 | 1
-    beam = np.full((len(targets), width), vacant)
-    seen = np.zeros((len(targets), none + 1), bool)
+    beam = np.full((len(probes), width), vacant)
+    seen = np.zeros((len(probes), none + 1), bool)
     seen[:, none] = True
-    offered = np.tile(np.arange(entries), (len(targets), 1))
+    offered = np.tile(np.arange(entries), (len(probes), 1))
     while True:
         fresh = ~seen[rows[:, None], offered]
         seen[rows[:, None], offered] = True
-        distances = _distances(points.take(offered, axis=0), targets).view(np.int32).astype(np.int64)
-        beam = np.sort(np.hstack([beam, np.where(fresh, distances << 32 | offered << 1, vacant)]))[:, :width]
+        bits = _costs(points, offered, probes).view(np.int32)
+        sortable = np.where(bits < 0, bits ^ 0x7FFFFFFF, bits).astype(np.int64)
+        beam = np.sort(np.hstack([beam, np.where(fresh, sortable << 32 | offered << 1, vacant)]))[:, :width]
         place = (beam & 1).argmin(axis=1)
         current = np.where(beam[rows, place] & 1, vacant, beam[rows, place])
         if (current == vacant).all():
@@ -126,8 +135,23 @@ def _link_back(points: np.ndarray, edges: np.ndarray, new: np.ndarray, settings:
         edges[owners[batch], : settings.degree] = robust_prune(points, owners[batch], merged[batch], settings)
 
 
-def _distances(located: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    return np.maximum(2 - 2 * (located @ targets[:, :, None])[:, :, 0], 0)
+def _costs(points: np.ndarray, chosen: np.ndarray, probes: np.ndarray) -> np.ndarray:
+    """The inner products of each probe with its row of `chosen` points."""
+    return (points.take(chosen, axis=0) @ probes[:, :, None])[:, :, 0]
+
+
+def _probes(points: np.ndarray) -> np.ndarray:
+    """For each inverted point, the vector whose inner product with another is their squared distance."""
+    return np.concatenate([-2 * points[..., :-2], points[..., :-3:-1]], axis=-1)
+
+
+def _rescaled(vectors: np.ndarray) -> np.ndarray:
+    sizes = np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / sizes * np.clip(sizes / np.median(sizes), 1 / _LENGTH_RANGE, _LENGTH_RANGE)
+
+
+def _with_blank_row(points: np.ndarray) -> np.ndarray:
+    return np.pad(points, ((0, 1), (0, 0))).astype(np.float32)
 
 
 def _without_repeats(edges: np.ndarray, none: int) -> np.ndarray:

@@ -47,8 +47,8 @@ def build_index(vectors: DataFrame, shard_size: int = 10_000, settings: GraphSet
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("vec_id")
         distinct, kind = np.unique(_matrix(shard["embedding"]), axis=0, return_inverse=True)
-        shuffled = np.random.default_rng(0).permutation(len(distinct))
-        distinct, node = distinct[shuffled], np.argsort(shuffled)[kind.ravel()]
+        order = pruned_graph.insertion_order(distinct)
+        distinct, node = distinct[order], np.argsort(order)[kind.ravel()]
         ids = shard["vec_id"].to_numpy()[np.argsort(node, kind="stable")]
         columns = {
             "dimension": shard["dimension"][: len(distinct)],
@@ -56,7 +56,7 @@ def build_index(vectors: DataFrame, shard_size: int = 10_000, settings: GraphSet
             "node": np.arange(len(distinct), dtype=np.int32),
             "vec_ids": pa.ListArray.from_arrays(running(np.bincount(node)), ids),
             "embedding": _lists(distinct),
-            "edges": _lists(pruned_graph.build_edges(pruned_graph.lift(distinct), settings)),
+            "edges": _lists(pruned_graph.build_edges(distinct, settings)),
         }
         return pa.table(columns)
 
@@ -82,7 +82,7 @@ def nearest_neighbors(index: VectorIndex, queries: DataFrame, k: int = 20, block
         shard = shard.sort_by("node")
         vectors, members = _matrix(shard["embedding"]), shard["vec_ids"].combine_chunks()
         wanted, query_ids, answers = _matrix(block["embedding"]), block["vec_id"].to_numpy(), []
-        for batch, found in pruned_graph.search(pruned_graph.lift(vectors), _matrix(shard["edges"]), wanted, width):
+        for batch, found in pruned_graph.search(vectors, _matrix(shard["edges"]), wanted, width):
             found = found[:, : len(vectors)]
             scores = (vectors[found] * wanted[batch, None, :]).sum(axis=2)
             answers.append(pa.table(_best_ids(query_ids[batch], found, scores, members, k), schema=schema))
