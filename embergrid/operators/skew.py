@@ -35,4 +35,5 @@ def salted_join(rows: DataFrame, partners: DataFrame, keys: list[str], rows_per_
     # A fixed number of partitions keeps the salted shares from being coalesced into one task again.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = left.drop("_salts").repartition(tasks, *keys, "_salt")
-    return spread.join(right.drop("_salts"), [*keys, "_salt"]).drop("_salt")
+    # Broadcasting either side would undo the split.
+    return spread.join(right.drop("_salts").hint("merge"), [*keys, "_salt"]).drop("_salt")
