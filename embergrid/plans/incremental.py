@@ -4,6 +4,7 @@ Each load is merged into just the dates it touches. The stored table is the only
 arbitrarily late and nothing accumulates in memory.
 """
 
+import math
 from abc import ABC, abstractmethod
 from itertools import pairwise
 
@@ -14,8 +15,9 @@ from embergrid.operators import forecasts
 from embergrid.operators.cleaning import DETECTION, clean_hotspots
 from embergrid.operators.features import combine_daily_features, daily_features
 from embergrid.operators.grid import NATIONAL_GRID
-from embergrid.sources.arrivals import LOADS, arrived, load_ends, within_own_range
-from embergrid.sources.storage import Journal
+from embergrid.runtime import materialize_measured
+from embergrid.sources.arrivals import LOADS, arrived, load_ends
+from embergrid.sources.ledger import Ledger
 from embergrid.sources.stored_table import StoredTable
 
 
@@ -24,30 +26,34 @@ class IncrementalTable(ABC):
 
     SCHEMA: str
     SPLIT_BY = "date"
-    ARRIVAL = "landed_at"
+
+    # How raw rows are delivered: the number of a delivery, and its place in the order of landing.
+    SERIAL = "pull_id"
+    ARRIVAL = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', landed_at)"
+    # Whether a row that is applied twice changes the table twice.
+    COUNTS_REPEATS = True
+    LOAD_ROWS = 2_000_000_000
 
     def __init__(self, spark: SparkSession, path: str):
         self.stored = StoredTable(spark, path, self.SCHEMA, self.SPLIT_BY)
+        self._ledger = Ledger(spark, f"{self.stored.path}/_ledger", self.SERIAL, self.ARRIVAL, self.COUNTS_REPEATS)
 
     @abstractmethod
     def apply(self, raw: DataFrame, load: int | None = None) -> None:
         """Take in one load. If loads are numbered from 0, replaying one changes nothing."""
 
     def catch_up(self, landed: DataFrame, loads: int = LOADS) -> DataFrame:
-        """Take in, in `loads` parts, the rows that have landed since the last call, and return the table's rows.
+        """Take in, in the order of landing, all rows of `landed` that no load took yet, and return the table's rows.
 
-        Where each load ends is recorded before any is applied, so a restart repeats exactly the same loads even
-        if more has landed since. Rows must land in their `ARRIVAL` order.
+        They are applied in `loads` parts, or in as many more as keeps each to about `LOAD_ROWS`. A row may land at
+        any time with any stamp and number, and a call after a stop continues where that left off.
         """
-        plan = Journal(landed.sparkSession, f"{self.stored.path}/_loads")
-        ends = plan.state.get("ends", [None])
-        if new_ends := load_ends(arrived(landed, self.ARRIVAL, ends[-1]), self.ARRIVAL, loads):
-            ends = ends + new_ends
-            plan.record(ends=ends)
-        for number, (after, until) in enumerate(pairwise(ends)):
-            if not self.stored.is_applied(number):
-                rows = arrived(landed, self.ARRIVAL, after, until)
-                self.apply(within_own_range(rows, "pull_id") if "pull_id" in rows.columns else rows, number)
+        pending = self._ledger.pending(landed, self.stored.loads)
+        pending, measured = materialize_measured(pending, rows=F.sum("row_count"))
+        loads = max(loads, math.ceil((measured["rows"] or 0) / self.LOAD_ROWS))
+        for after, until in pairwise([None, *load_ends(pending, "arrival", loads)]):
+            number = self.stored.loads
+            self.apply(self._ledger.take(landed, arrived(pending, "arrival", after, until), number), number)
         return self.read()
 
     def read(self) -> DataFrame:
@@ -55,21 +61,33 @@ class IncrementalTable(ABC):
 
 
 class HotspotArchive(IncrementalTable):
-    """Each detection once, with the values that landed last. Pulls may be merged in any order, and twice."""
+    """Each detection once, with the values that landed last. Pulls may be merged in any order, and twice.
+
+    A load writes only its own detections, as a further version of their dates. Reading settles what those versions
+    say about the same detection, and a date that has gathered many is rewritten as one.
+    """
 
     SCHEMA = (
         "source_api string, latitude double, longitude double, timestamp timestamp_ntz, frp double, "
         "bright_ti4 double, confidence string, first_landed_at timestamp_ntz, last_landed_at timestamp_ntz, "
         "date string"
     )
+    COUNTS_REPEATS = False
 
     def apply(self, raw: DataFrame, load: int | None = None) -> None:
         landed = F.col("landed_at")
         sightings = clean_hotspots(raw).withColumns({"first_landed_at": landed, "last_landed_at": landed})
-        self.stored.merge(sightings.select(self.stored.columns), self._newest, load)
+        self.stored.replace([], self._newest(sightings), load)
+        self.stored.gather(self._newest)
+
+    def compact(self) -> None:
+        """Rewrite every date that has several versions, so that reading needs no shuffle."""
+        self.stored.gather(self._newest, 2)
 
     def read(self) -> DataFrame:
-        return super().read().drop("date")
+        unsettled = self.stored.partitions(2)
+        settled = self.stored.read(set(self.stored.partitions()).difference(unsettled))
+        return settled.unionByName(self._newest(self.stored.read(unsettled))).drop("date")
 
     @staticmethod
     def _newest(sightings: DataFrame) -> DataFrame:
@@ -77,7 +95,7 @@ class HotspotArchive(IncrementalTable):
             F.expr("max(struct(last_landed_at, frp, bright_ti4, confidence)) AS newest"),
             F.expr("min(first_landed_at) AS first_landed_at"),
         )
-        return detections.select("*", "newest.*")
+        return detections.select("*", "newest.*").drop("newest")
 
 
 class DailyFeatureTable(IncrementalTable):
@@ -108,7 +126,9 @@ class ForecastTable(IncrementalTable):
         "period_index int, utc_day date"
     )
     SPLIT_BY = "utc_day"
-    ARRIVAL = "fetch_id"
+    SERIAL = ARRIVAL = "fetch_id"
+    COUNTS_REPEATS = False
+    LOAD_ROWS = 10_000_000
 
     def apply(self, raw: DataFrame, load: int | None = None) -> None:
         hours = forecasts.dated_hours(forecasts.forecast_hours(raw)).withColumn("utc_day", F.to_date("start_utc"))

@@ -15,9 +15,13 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from embergrid.sources.storage import passing_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 1_000_000
 
+_scratch_scopes: list[str] = []
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
@@ -34,7 +38,19 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that no other run uses."""
-    return f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    root = _scratch_scopes[-1] if _scratch_scopes else shared_root(spark)
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this process makes within the block, once it ends without an error."""
+    with passing_folder(spark, shared_root(spark)) as folder:
+        _scratch_scopes.append(folder)
+        try:
+            yield
+        finally:
+            _scratch_scopes.remove(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -28,15 +28,6 @@ def arrived(rows: DataFrame, order: str, after: str | None, until: str | None =
     return rows if until is None else rows.where(F.col(order) <= F.lit(until).cast(kind))
 
 
-def within_own_range(rows: DataFrame, serial: str) -> DataFrame:
-    """The same rows, filtered by the range of a whole-number column that they turn out to have.
-
-    Spark skips no Parquet row groups by a filter on a zoneless timestamp, but it does by this one.
-    """
-    [(lowest, highest)] = rows.agg(F.min(serial), F.max(serial)).collect()
-    return rows.where(F.col(serial).between(lowest, highest))
-
-
 def watch_table(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
     """The Parquet files in a folder as a stream: those already there, then those that arrive."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -28,11 +30,46 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def completed_at(spark: SparkSession, folder: str) -> int | None:
+    """When, in milliseconds, the last Spark write into `folder` ran to its end, if it did."""
+    system, marker = _locate(spark, f"{folder}/_SUCCESS")
+    return system.getFileStatus(marker).getModificationTime() if system.exists(marker) else None
+
+
+def overlap(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths are the same or one lies within the other."""
+    outer, inner = sorted(f"{qualified(spark, path)}/" for path in (one, other))
+    return inner.startswith(outer)
+
+
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths matching a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return [match.getPath().toString() for match in system.globStatus(location) or []]
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file. An existing file of the new name is an error."""
+    (system, old), (_, new) = _locate(spark, path), _locate(spark, new_path)
+    if system.exists(new) or not system.rename(old, new):
+        raise FileExistsError(f"{new_path} was written by another run")
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under `parent`, which is removed with its content if the block ends without an error."""
+    path = f"{parent.rstrip('/')}/{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    yield path
+    system.delete(location, True)
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """Of the paths matching a glob pattern, the one that sorts last."""
     system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    found = system.globStatus(location)
+    return found[len(found) - 1].getPath().toString() if found else None
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -53,8 +90,7 @@ def create_json(spark: SparkSession, path: str, value: Any) -> None:
         stream.write(json.dumps(value).encode())
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(draft, target):
-        raise FileExistsError(f"{path} was written by another run")
+    rename(spark, draft.toString(), path)
 
 
 class Journal:

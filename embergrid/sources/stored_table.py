@@ -12,7 +12,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from embergrid.sources.storage import Journal
+from embergrid.runtime import BROADCAST_ROWS
+from embergrid.sources import storage
 from embergrid.sources.tables import empty
 
 # A partition that appends have scattered over so many versions is gathered into one again.
@@ -23,16 +24,27 @@ class StoredTable:
     """The table at `path`, split by a column of dates or whole numbers. It has one writer at a time.
 
     Loads may be numbered from 0. A numbered load is applied exactly once however often it is replayed, and
-    one that would skip a number is refused.
+    one that would skip a number is refused. With `rebalance`, a shuffle before each write gives a small partition
+    one file and shares a large one between tasks.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, split_by: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, split_by: str, rebalance: bool = True):
         self.path = path.rstrip("/")
         self._spark = spark
         self._empty = empty(spark, schema)
         self.columns = self._empty.columns
         self._split_by = split_by
-        self._journal = Journal(spark, f"{self.path}/_versions")
+        self._rebalance = rebalance
+        self._journal = storage.Journal(spark, f"{self.path}/_versions")
+
+    @property
+    def loads(self) -> int:
+        """How many numbered loads the table holds, which is the number of the next."""
+        return self._journal.state.get("loads", 0)
+
+    def partitions(self, least_versions: int = 1) -> list[str]:
+        """The partitions whose rows lie in at least so many versions."""
+        return sorted(value for value, versions in self._versions.items() if len(versions) >= least_versions)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The stored rows, or those of the given partitions."""
@@ -43,7 +55,7 @@ class StoredTable:
         return reader.parquet(*folders).selectExpr(self.columns)
 
     def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
-        """The partition folders that make up the table. All others are superseded and may be expired."""
+        """The partition folders that make up the table."""
         wanted = self._versions.keys() if partitions is None else self._versions.keys() & set(partitions)
         return [
             f"{self.path}/version={version}/{self._split_by}={value}"
@@ -51,15 +63,25 @@ class StoredTable:
             for version in self._versions[value]
         ]
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier and abandoned versions, which may be expired once older readers have finished."""
+
+        def is_past(folder: str) -> bool:
+            return int(folder.rpartition("/version=")[2].partition("-")[0]) <= self._journal.number
+
+        in_use = {storage.qualified(self._spark, folder) for folder in self.folders()}
+        written = storage.matches(self._spark, f"{self.path}/version=*/{self._split_by}=*")
+        return [folder for folder in written if folder not in in_use and is_past(folder)]
+
     def last_written(self) -> list[str]:
         """The partitions that the latest load wrote."""
         return [value for value, versions in self._versions.items() if self._journal.state["latest"] in versions]
 
     def is_applied(self, load: int | None) -> bool:
         """Whether the numbered load is already in the table."""
-        if load is not None and load > self._loads:
-            raise ValueError(f"{self.path} expects load {self._loads} next, not load {load}")
-        return load is not None and load < self._loads
+        if load is not None and load > self.loads:
+            raise ValueError(f"{self.path} expects load {self.loads} next, not load {load}")
+        return load is not None and load < self.loads
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], load: int | None = None) -> None:
         """Rewrite the partitions that `changes` touch as `combine` of their stored rows and the changes."""
@@ -69,7 +91,15 @@ class StoredTable:
 
     def add_new(self, rows: DataFrame, key: list[str], load: int | None = None) -> None:
         """Append those of `rows` whose `key` their partition doesn't hold yet."""
-        self.append(rows, lambda incoming, touched: incoming.join(self.read(touched), key, "left_anti"), load)
+
+        def unknown(incoming: DataFrame, touched: list[str]) -> DataFrame:
+            known = self.read(touched).select(key)
+            if incoming.count() <= BROADCAST_ROWS:
+                # Stored keys are unique, so no more of them can match than came in, and neither side is shuffled.
+                known = F.broadcast(known.join(F.broadcast(incoming.select(key)), key, "left_semi"))
+            return incoming.join(known, key, "left_anti")
+
+        self.append(rows, unknown, load)
 
     def append(
         self, rows: DataFrame, prepare: Callable[[DataFrame, list[str]], DataFrame], load: int | None = None
@@ -77,32 +107,33 @@ class StoredTable:
         """Append what `prepare` makes of `rows`, given the partitions they belong to."""
         if not self.is_applied(load):
             with self._touched_by(rows) as (incoming, touched):
-                scattered = [value for value in touched if len(self._versions.get(value, [])) >= MOST_VERSIONS]
+                scattered = self.partitions(MOST_VERSIONS)
                 self.replace(scattered, self.read(scattered).unionByName(prepare(incoming, touched), True), load)
 
+    def gather(self, combine: Callable[[DataFrame], DataFrame], least_versions: int | None = None) -> None:
+        """Rewrite the partitions that have so many versions, by default `MOST_VERSIONS`, as `combine` of their rows."""
+        if scattered := self.partitions(least_versions or MOST_VERSIONS):
+            self.replace(scattered, combine(self.read(scattered)))
+
     def replace(self, partitions: Iterable[str], rows: DataFrame, load: int | None = None) -> None:
         """Give up the stored rows of the given partitions and add `rows`, in one step."""
         if self.is_applied(load):
             return
         # Each attempt has its own folder, so neither a dead nor an overtaken run can touch files in use.
         version, written = f"{self._journal.number + 1}-{uuid.uuid4().hex[:12]}", Observation()
-        # Rebalancing gives a small partition one file and shares a large one between tasks.
-        balanced = self._empty.unionByName(rows.selectExpr(self.columns)).hint("rebalance", self._split_by)
+        typed = self._empty.unionByName(rows.selectExpr(self.columns))
+        balanced = typed.hint("rebalance", self._split_by) if self._rebalance else typed
         writer = balanced.observe(written, self._partition_values()).write.partitionBy(self._split_by)
         writer.parquet(f"{self.path}/version={version}")
         versions = {value: self._versions[value] for value in self._versions.keys() - set(partitions)}
         for value in written.get["partitions"]:
             versions[value] = [*versions.get(value, []), version]
-        self._journal.record(versions=versions, latest=version, loads=self._loads + (load is not None))
+        self._journal.record(versions=versions, latest=version, loads=self.loads + (load is not None))
 
     @property
     def _versions(self) -> dict[str, list[str]]:
         return self._journal.state.get("versions", {})
 
-    @property
-    def _loads(self) -> int:
-        return self._journal.state.get("loads", 0)
-
     @contextmanager
     def _touched_by(self, rows: DataFrame) -> Iterator[tuple[DataFrame, list[str]]]:
         """`rows`, cached for the block, and the partitions they belong to."""

@@ -19,6 +19,8 @@ from embergrid.runtime import broadcast_if_small, materialize_measured, scratch_
 # So many hotspots reach the ignition threshold by their number alone.
 FLARE_HOTSPOTS = math.ceil(scoring.IGNITION_THRESHOLD / scoring.WEIGHTS["hotspot_count"])
 
+_SESSION_GAP = "INTERVAL 24 HOURS"
+
 
 class UniqueDetections(IncrementalTable):
     """Each detection once, appended when it first arrives. A batch is checked against its own dates only."""
@@ -64,41 +66,57 @@ class CellSessions(IncrementalTable):
     """Each cell's sessions of burning, which end when no hotspot follows for more than 24 hours.
 
     The hotspots of one date are all within 24 hours of each other, so a batch shrinks to one stretch of
-    time per cell and date before anything is sorted.
+    time per cell and date before anything is sorted. Sessions are stored by the `date` on which they end, and a
+    batch rewrites only its own dates and those of the sessions that it extends.
     """
 
     SCHEMA = (
         "cell_id bigint, first_seen timestamp_ntz, last_seen timestamp_ntz, hotspot_count bigint, "
-        "max_frp double, region_id bigint"
+        "max_frp double, date string"
     )
-    SPLIT_BY = "region_id"
 
     def apply(self, raw: DataFrame, load: int | None = None) -> None:
-        days = NATIONAL_GRID.place(clean_hotspots(raw)).groupBy(*CELL_DAY)
+        if self.stored.is_applied(load):
+            return
+        days = NATIONAL_GRID.place(clean_hotspots(raw)).groupBy("date", "cell_id")
         stretches = days.agg(
             F.expr("min(timestamp) AS first_seen"),
             F.expr("max(timestamp) AS last_seen"),
             F.expr("count(*) AS hotspot_count"),
             F.expr("max(frp) AS max_frp"),
         )
-        self.stored.merge(stretches.drop("date"), self._join_stretches, load)
+        stretches, batch = materialize_measured(stretches, dates=F.collect_set("date"), rows=F.count("*"))
+        touched = {*batch["dates"], *self._dates_extended(stretches, list(batch["dates"]), batch["rows"])}
+        self.stored.replace(touched, self._join_stretches(self.stored.read(touched).unionByName(stretches)), load)
 
     def read(self) -> DataFrame:
-        return super().read().drop("region_id")
+        return super().read().drop("date")
+
+    def _dates_extended(self, stretches: DataFrame, dates: list[str], count: int) -> list[str]:
+        """The dates of the stored sessions within 24 hours of a stretch. Earlier history is not read."""
+        earliest = min(_with_adjacent_days(dates), default=None)
+        recent = self.stored.read([date for date in self.stored.partitions() if earliest and date >= earliest])
+        is_near = F.expr(
+            f"old.cell_id = new.cell_id AND old.first_seen <= new.last_seen + {_SESSION_GAP} "
+            f"AND new.first_seen <= old.last_seen + {_SESSION_GAP}"
+        )
+        near = recent.alias("old").join(broadcast_if_small(stretches, count).alias("new"), is_near, "left_semi")
+        return near.agg(F.collect_set("date")).collect()[0][0]
 
     @staticmethod
     def _join_stretches(stretches: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("cell_id").orderBy("first_seen")
         last_before = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (
-            stretches.withColumn("after_pause", F.col("first_seen") > last_before + F.expr("INTERVAL 24 HOURS"))
+            stretches.withColumn("after_pause", F.col("first_seen") > last_before + F.expr(_SESSION_GAP))
             .withColumn("session", F.count_if("after_pause").over(in_order))
-            .groupBy("cell_id", "region_id", "session")
+            .groupBy("cell_id", "session")
             .agg(
                 F.expr("min(first_seen) AS first_seen"),
                 F.expr("max(last_seen) AS last_seen"),
                 F.expr("sum(hotspot_count) AS hotspot_count"),
                 F.expr("max(max_frp) AS max_frp"),
+                F.expr("max(date) AS date"),
             )
         )
 

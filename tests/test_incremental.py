@@ -1,11 +1,15 @@
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from embergrid.plans.incremental import DailyFeatureTable, ForecastTable, HotspotArchive
+from embergrid.runtime import session_settings
 from embergrid.sources import stored_table
 from embergrid.sources.storage import Journal
 from embergrid.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows, frame, hotspot
+from embergrid.streaming.live_tables import CellSessions, UniqueDetections
+from tests.support import assert_matches_sql, assert_same_rows, frame, hotspot, period, physical_plan, response
 
 
 def load(spark, *days: int):
@@ -82,4 +86,83 @@ def test_catching_up_after_a_stop_and_further_pulls_counts_every_row_once(spark,
     for _ in range(2):
         rows = DailyFeatureTable(spark, str(tmp_path)).catch_up(landed, loads=1)
         assert_matches_sql(spark, small_dir, "daily_features_incremental", rows)
-    assert len(list(tmp_path.glob("version=*"))) == 4
+    assert len(list(tmp_path.glob("version=*"))) == 3
+
+
+LATE_ROWS = {
+    "hotspots": [
+        [hotspot(pull_id=5), hotspot(pull_id=5, frp=None, bright_ti4=10)],
+        [hotspot(-119, pull_id=6), hotspot(-118, pull_id=2, landed_at=datetime(2024, 10, 1, 13))],
+        [hotspot(pull_id=5), hotspot(pull_id=5, frp=10, bright_ti4=None), hotspot(-117, pull_id=5)],
+    ],
+    "forecast_responses": [
+        [response(5, [period()])],
+        [response(2, [period()], url="site-b")],
+        [response(3, [period(temperature=1)], fetched_at=datetime(2024, 10, 2))],
+    ],
+}
+
+
+@pytest.mark.parametrize(
+    "kind, table", [(DailyFeatureTable, "hotspots"), (HotspotArchive, "hotspots"), (ForecastTable, "forecast_responses")]
+)
+def test_rows_that_land_with_an_equal_or_older_stamp_or_number_are_caught_up(spark, tmp_path, kind, table):
+    class Stopping(kind):
+        def apply(self, raw, load=None):
+            raise InterruptedError
+
+    first, second, third = LATE_ROWS[table]
+    path = str(tmp_path / "table")
+    kind(spark, path).catch_up(frame(spark, first, table))
+    with pytest.raises(InterruptedError):
+        Stopping(spark, path).catch_up(frame(spark, first + second + third, table))
+    kind(spark, path).catch_up(frame(spark, first + second, table))
+    from_scratch = kind(spark, str(tmp_path / "scratch"))
+    from_scratch.apply(everything := frame(spark, first + second + third, table))
+    for _ in range(2):
+        assert_same_rows(kind(spark, path).catch_up(everything), from_scratch.read())
+
+
+def test_loads_are_bounded_by_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(HotspotArchive, "LOAD_ROWS", 4)
+    pulls = [hotspot(pull_id=day, landed_at=datetime(2024, 10, day)) for day in range(1, 9)]
+    archive = HotspotArchive(spark, str(tmp_path))
+    assert archive.catch_up(frame(spark, pulls, "hotspots"), loads=1).count() == 1 and archive.stored.loads == 2
+
+
+@pytest.mark.parametrize("kind, read, written", [(HotspotArchive, 0, 3), (UniqueDetections, 2, 2), (CellSessions, 2, 21)])
+def test_three_rows_touch_little_of_a_long_history(spark, tmp_path, monkeypatch, kind, read, written):
+    history = [hotspot(-120 + cell, acq_date=f"2024-10-{day}") for cell in range(20) for day in range(1, 31, 2)]
+    batch = [hotspot(acq_date="2024-10-27"), hotspot(-119, acq_date="2024-10-27", acq_time=1300), hotspot(-90, 30, "2024-10-28")]
+    table, whole = (kind(spark, str(tmp_path / name)) for name in ("table", "whole"))
+    table.apply(frame(spark, history, "hotspots"))
+    whole.apply(frame(spark, history + batch, "hotspots"))
+    folders, opened = table.stored.folders, set()
+    with monkeypatch.context() as patch:
+        patch.setattr(table.stored, "folders", lambda wanted: opened.update(folders(wanted)) or folders(wanted))
+        table.apply(frame(spark, batch, "hotspots"))
+    [version] = tmp_path.glob("table/version=2-*")
+    assert len(opened) <= read and spark.read.parquet(str(version)).count() == written
+    assert_same_rows(table.read(), whole.read())
+
+
+def test_stored_keys_are_not_shuffled_for_a_small_batch(spark, tmp_path, monkeypatch):
+    table, plans = stored_table.StoredTable(spark, str(tmp_path), "id bigint, part int", "part"), []
+    table.add_new(spark.range(1000).withColumn("part", F.lit(0)), ["id"])
+    monkeypatch.setattr(table, "replace", lambda partitions, rows, load: plans.append(physical_plan(rows)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        table.add_new(spark.range(998, 1001).withColumn("part", F.lit(0)), ["id"])
+    assert "BroadcastHashJoin" in plans[0] and "hashpartitioning" not in plans[0]
+
+
+def test_compacting_and_expiring_change_no_row(spark, tmp_path):
+    archive = HotspotArchive(spark, str(tmp_path))
+    for days in [(1, 2), (2, 3)]:
+        archive.apply(load(spark, *days))
+    before = archive.read().collect()
+    archive.compact()
+    superseded = archive.stored.superseded()
+    assert [folder.rpartition("=")[2] for folder in superseded] == ["2024-10-02"] * 2
+    assert not any(folder.partition("version")[2] in file for folder in superseded for file in archive.read().inputFiles())
+    assert len(before) == 3 and "Exchange" not in physical_plan(archive.read())
+    assert_same_rows(archive.read(), before)
