@@ -3,7 +3,7 @@
 import argparse
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -13,9 +13,10 @@ from embergrid.plans import export_job, incremental, prediction_job, sheet_job,
 from embergrid.plans.refresh import Refresh
 from embergrid.plans.settings import Outputs, Settings
 from embergrid.queries import catalog
+from embergrid.runtime import scratch_scope
 from embergrid.session import build_session
 from embergrid.sources.arrivals import watch_table
-from embergrid.sources.feed_folder import many_small_files, watch_folder
+from embergrid.sources.feed_folder import FeedFolder
 from embergrid.sources.tables import read_table, table_path
 from embergrid.streaming import jobs
 
@@ -25,7 +26,6 @@ _LASTING_TABLES = {
     "forecasts": incremental.ForecastTable,
 }
 _STREAMS = {
-    "files": jobs.ingest_files,
     "detections": jobs.deduplicate,
     "features": jobs.track_features,
     "predictions": jobs.track_predictions,
@@ -42,13 +42,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     log = logging.getLogger("embergrid")
     log.setLevel(logging.INFO)
     started = time.monotonic()
-    args.run(build_session(f"embergrid {args.job}", args.partitions), args)
+    spark = build_session(f"embergrid {args.job}", args.partitions)
+    with scratch_scope(spark):
+        args.run(spark, args)
     log.info("Finished %s in %.1f seconds", args.job, time.monotonic() - started)
 
 
 def _weather(spark: SparkSession, args: argparse.Namespace) -> None:
-    """write each region's daily weather"""
-    weather_job.run(spark, args.input, Outputs(args.output)["weather_region_daily"], _settings(args))
+    """write each region's daily weather and the failed requests that affect it"""
+    outputs = Outputs(args.output)
+    weather_job.run(spark, args.input, outputs["weather_region_daily"], _settings(args), outputs["weather_errors"])
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -65,11 +68,16 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """turn a folder of predictions into GeoJSON and a CSV copy"""
+    """turn a folder of predictions into one GeoJSON map per date and a CSV copy"""
     outputs = Outputs(args.output)
     export_job.run(spark, args.input, outputs["predictions_map"], outputs["predictions_csv"], args.owner_map)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """write one GeoJSON map per date, and the clean CSV over the predictions"""
+    export_job.publish(spark, args.input, args.output, args.owner_map)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """run weather, prediction and export, or what is left of them"""
     refresh = Refresh(spark, args.input, args.output, _settings(args))
@@ -91,14 +99,14 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """follow arriving files"""
     if args.kind == "files":
-        stream = watch_folder(spark, args.input, args.files_per_batch)
+        query = jobs.ingest_files(FeedFolder(spark, args.input), args.output, args.files_per_batch, args.interval)
     else:
         name = "forecast_responses" if args.kind == "weather" else "hotspots"
         schema = read_table(spark, args.input, name).schema
         stream = watch_table(spark, table_path(args.input, name), schema, args.files_per_batch)
-    options = {"data_dir": args.input} if args.kind == "tags" else {}
-    with many_small_files(spark):
-        _STREAMS[args.kind](stream, path=args.output, interval=args.interval, **options).awaitTermination()
+        options = {"data_dir": args.input} if args.kind == "tags" else {}
+        query = _STREAMS[args.kind](stream, path=args.output, interval=args.interval, **options)
+    query.awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -114,7 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="embergrid", description="Next-day wildfire risk on Spark.")
     commands = parser.add_subparsers(dest="job", required=True)
 
-    def command(run, *parents: argparse.ArgumentParser, **choices: dict) -> argparse.ArgumentParser:
+    def command(run, *parents: argparse.ArgumentParser, **choices: Iterable) -> argparse.ArgumentParser:
         job = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, parents=parents)
         job.set_defaults(run=run)
         for name, options in choices.items():
@@ -140,11 +148,12 @@ def _parser() -> argparse.ArgumentParser:
     predict.add_argument("--write-intermediates", action="store_true", help="keep the five Parquet tables")
     for name in ("predictions", "daily-features", "weather"):
         predict.add_argument(f"--{name}-path", help="instead of its folder under the output")
-    command(_export).add_argument("--owner-map", help="the Parquet table that has the cells' bounds")
+    for export in (_export, _publish):
+        command(export).add_argument("--owner-map", help="the Parquet table that has the cells' bounds")
     command(_refresh, scope)
     command(_sheets)
     command(_update, table=_LASTING_TABLES).add_argument("--loads", type=int, default=1, help="in so many steps")
-    stream = command(_stream, kind=_STREAMS)
+    stream = command(_stream, kind=["files", *_STREAMS])
     stream.add_argument("--files-per-batch", type=int, default=1000)
     stream.add_argument("--interval", help='such as "1 minute"; without it the stream ends when it has caught up')
     command(_query, name=catalog())

@@ -22,15 +22,9 @@ def parse_files(files: DataFrame) -> DataFrame:
     return _with_fields(lines.where("number > 0").where(has_content(F.col("line"))), "file_name")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """`parse_files` for files too large for one task, given as `file_name`, `line` and its `position`."""
-    headed = lines.where(has_content(F.col("line"))).join(_headers(lines), "file_name")
-    return _with_fields(headed.where("position > header_position"), "file_name")
-
-
-def named_fields(lines: DataFrame) -> list[str]:
+def named_fields(files: DataFrame) -> list[str]:
     """The feed fields that the header of at least one file names."""
-    [found] = _headers(lines).agg(*[F.max(F.col("places")[at]) for at in range(len(FEED_FIELDS))]).collect()
+    [found] = _with_header(files).agg(*[F.max(F.col("places")[at]) for at in range(len(FEED_FIELDS))]).collect()
     return [name for name, place in zip(FEED_FIELDS, found) if place]
 
 
@@ -66,13 +60,6 @@ def _with_header(files: DataFrame) -> DataFrame:
     return files.withColumn("lines", lines).withColumn("places", F.when(has_content(header), _places(header)))
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    filled = lines.where(has_content(F.col("line")))
-    first = filled.groupBy("file_name").agg(F.min(F.struct("position", "line")).alias("header"))
-    position = F.col("header.position").alias("header_position")
-    return first.select("file_name", position, _places(F.col("header.line")).alias("places"))
-
-
 def _places(header: Column) -> Column:
     """For each feed field the first place in the header that names it, counted from 1; 0 if none does."""
     names = F.transform(_split(header), lambda name: F.lower(strip(name)))

@@ -41,7 +41,7 @@ def fetch_errors(lookups: DataFrame, responses: DataFrame) -> DataFrame:
         of_lookups.selectExpr("'lookup' AS kind", "lookup_id AS request_id", "*")
         .unionByName(of_forecasts.selectExpr("'forecast' AS kind", "fetch_id AS request_id", "*"), True)
         .where("error IS NOT NULL")
-        .select("kind", "request_id", "http_status", "latitude", "longitude", "url", "error")
+        .select("kind", "request_id", "http_status", "latitude", "longitude", "url", "error", "fetched_at")
     )
 
 

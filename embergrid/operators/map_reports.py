@@ -78,3 +78,18 @@ def actual_vs_predicted(features: DataFrame) -> DataFrame:
         F.expr("count_if(predicted_fire_next_day = 1 AND actual_fire_next_day = 1) AS both_cells"),
     )
     return maps.where("actual_cells IS NOT NULL")
+
+
+def published(maps: DataFrame, records: DataFrame) -> DataFrame:
+    """Each date's map as a `document`, with the key figures of its features and the date's number of CSV `records`.
+
+    The calendar bounds both tables of figures, so they are broadcast and no document is shuffled.
+    """
+    figures = load_features(maps).groupBy("date", "target_date").agg(
+        F.expr("count(*) AS features"),
+        F.expr("count_if(predicted_fire_next_day = 1) AS predicted_cells"),
+        F.expr("max(score) AS max_score"),
+    )
+    counted = figures.join(records.groupBy("date").agg(F.count("*").alias("csv_rows")), "date", "left")
+    documents = maps.selectExpr("date", "content AS document")
+    return documents.join(F.broadcast(counted.fillna(0, "csv_rows")), "date").select(*counted.columns, "document")

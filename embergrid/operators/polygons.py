@@ -22,7 +22,7 @@ class StateLocator:
 
     def __init__(self, shapes: DataFrame, broadcast_sides: int = BROADCAST_ROWS):
         tiles, measured = materialize_measured(
-            _tiles(_sides(shapes)), sides=F.expr("sum(size(flatten(candidates.sides)))")
+            _tiles(outline_sides(shapes)), sides=F.expr("sum(size(flatten(candidates.sides)))")
         )
         self._tiles = broadcast_if_small(tiles, measured["sides"] or 0, broadcast_sides)
 
@@ -36,7 +36,7 @@ class StateLocator:
         return tiled.join(self._tiles, ["tile_x", "tile_y"], "left").selectExpr(*points.columns, state)
 
 
-def _sides(shapes: DataFrame) -> DataFrame:
+def outline_sides(shapes: DataFrame) -> DataFrame:
     """One row per side. Unusable vertices are skipped, and the last vertex joins the first."""
     usable = F.filter("outline", lambda vertex: is_finite(vertex.lon) & is_finite(vertex.lat))
     sides = """zip_with(ring, concat(slice(ring, 2, size(ring)), slice(ring, 1, 1)),

@@ -1,6 +1,7 @@
 """The export job: written predictions as GeoJSON cell polygons and as a clean CSV copy for the dashboard."""
 
 import logging
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,10 @@ from pyspark.sql import functions as F
 from embergrid.functions.geo import BOUNDS
 from embergrid.operators.maps import cell_feature, for_publication
 from embergrid.operators.scoring import PREDICTION_COLUMNS
-from embergrid.sources.geojson import write_map
+from embergrid.runtime import concurrently, store
+from embergrid.sources import storage
+from embergrid.sources.geojson import write_empty_map, write_maps
+from embergrid.sources.rewrite import Rewrite
 from embergrid.sources.tables import read_csv, write_csv
 
 log = logging.getLogger(__name__)
@@ -19,19 +23,42 @@ _TYPES = PREDICTION_COLUMNS | dict.fromkeys(BOUNDS, "double")
 def run(
     spark: SparkSession, predictions_path: str, map_path: str, csv_path: str, owner_map_path: str | None = None
 ) -> int:
-    """Export every file of the predictions folder and return the number of rows.
+    """Export every file of the predictions folder as one map per date and as CSV, and return the number of rows.
 
-    Predictions without cell bounds get them from the owner map that was written with them.
+    Predictions without cell bounds get them from the owner map that was written with them; nothing is overwritten
+    unless all have bounds. `csv_path` may be the predictions folder itself. Without predictions there is one map
+    without features.
     """
-    owner_map = spark.read.parquet(owner_map_path) if owner_map_path else None
-    rows = for_publication(read(spark, predictions_path), owner_map)
-    count = write_csv(rows, csv_path)
-    write_map(rows, cell_feature(rows.columns), rows.columns, count, map_path)
-    log.info("Export: %d rows", count)
+    count = _export(spark, predictions_path, map_path, csv_path, owner_map_path)
+    if not count:
+        write_empty_map(spark, map_path)
     return count
 
 
+def publish(spark: SparkSession, predictions_path: str, map_path: str, owner_map_path: str | None = None) -> int:
+    """`run` with the CSV written over the predictions, and with no map at all if there are none."""
+    return _export(spark, predictions_path, map_path, predictions_path, owner_map_path)
+
+
 def read(spark: SparkSession, path: str) -> DataFrame:
     """A CSV folder of predictions by its header, with the known columns typed and any others as text."""
     rows = read_csv(spark, path)
     return rows.withColumns({name: F.col(name).cast(_TYPES[name]) for name in rows.columns if name in _TYPES})
+
+
+def _export(spark: SparkSession, source: str, map_path: str, csv_path: str, owner_map_path: str | None) -> int:
+    in_place = storage.qualified(spark, source) == storage.qualified(spark, csv_path)
+    for one, other in combinations(filter(None, [source, map_path, not in_place and csv_path, owner_map_path]), 2):
+        if storage.overlap(spark, one, other):
+            raise ValueError(f"The folders {one} and {other} overlap")
+
+    rewrite = Rewrite(spark, source)
+    owner_map = spark.read.parquet(owner_map_path) if owner_map_path else None
+    rows = store(for_publication(read(spark, rewrite.source()), owner_map))
+    _, count = concurrently(
+        spark,
+        lambda: write_maps(rows, cell_feature(rows.columns), map_path),
+        lambda: rewrite.write(rows) if in_place else write_csv(rows, csv_path),
+    )
+    log.info("Export: %d rows", count)
+    return count

@@ -11,10 +11,10 @@ from embergrid.operators.cleaning import REQUIRED_FIELDS
 from embergrid.operators.grid import NoHotspotsError
 from embergrid.operators.scoring import PREDICTION_COLUMNS
 from embergrid.plans import weather_job
-from embergrid.plans.season import HOTSPOT_COLUMNS, FireSeason, select_hotspots
+from embergrid.plans.season import HOTSPOT_COLUMNS, FireSeason, SiteForecasts, select_hotspots
 from embergrid.plans.settings import Outputs, Settings
 from embergrid.runtime import concurrently, require_columns, session_settings, store
-from embergrid.sources import feed_folder
+from embergrid.sources.feed_folder import FeedFolder
 from embergrid.sources.tables import read_csv, write_csv
 
 log = logging.getLogger(__name__)
@@ -46,9 +46,12 @@ def run(
         season = FireSeason.load(spark, data_dir, settings)
         if write_intermediates:
             season = season.staged(outputs)
+        weather_path = outputs["weather_region_daily"]
         if refresh_weather:
-            weather_job.publish(season.daily, season.grid, data_dir, outputs["weather_region_daily"])
-        return publish(season, weather_job.read(spark, outputs["weather_region_daily"]), outputs)
+            regional = SiteForecasts.for_regions(season.daily, season.grid, data_dir)
+            # Without rows the folder is left as it is, and what it holds belongs to an older grid.
+            weather_path = weather_path if weather_job.publish(regional, weather_path) else None
+        return publish(season, weather_job.read(spark, weather_path), outputs)
 
 
 def run_from_files(
@@ -65,13 +68,13 @@ def run_from_files(
     Their text is parsed once and kept as Parquet for the passes that follow.
     """
     with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
-        with feed_folder.many_small_files(spark):
-            raw = feed_folder.read_folder(spark, raw_dir).withColumn("source_api", F.lit(settings.source))
-            hotspots = store(select_hotspots(raw, settings).select(*HOTSPOT_COLUMNS))
+        folder = FeedFolder(spark, raw_dir)
+        raw = folder.read().withColumn("source_api", F.lit(settings.source))
+        hotspots = store(select_hotspots(raw, settings).select(*HOTSPOT_COLUMNS))
         try:
             season = FireSeason.of(hotspots, settings)
         except NoHotspotsError:
-            require_columns(feed_folder.fields_in_folder(spark, raw_dir), REQUIRED_FIELDS, f"all files in {raw_dir}")
+            require_columns(folder.fields(), REQUIRED_FIELDS, f"all files in {raw_dir}")
             raise
         if write_intermediates:
             season = season.staged(outputs)

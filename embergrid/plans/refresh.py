@@ -3,6 +3,7 @@
 import json
 import logging
 from dataclasses import asdict
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from embergrid.plans import export_job, prediction_job, weather_job
 from embergrid.plans.season import FireSeason
 from embergrid.plans.settings import Outputs, Settings
 from embergrid.sources import storage
-from embergrid.sources.geojson import read_map
+from embergrid.sources.geojson import read_maps
 from embergrid.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -40,6 +41,7 @@ class Refresh:
 
     def run(self) -> list[str]:
         """Run the unfinished jobs and return their names."""
+        vars(self).pop("_season", None)
         inputs = self._describe_inputs()
         if self._journal.state.get("inputs") != inputs:
             grid = FireSeason.load(self._spark, self._data_dir, self._settings).grid
@@ -62,20 +64,19 @@ class Refresh:
         tables = {name: spark.read.schema("cell_id bigint").parquet(outputs[name]) for name in PARQUET_OUTPUTS}
         tables |= {name: spark.read.csv(outputs[name], "date string", header=True) for name in CSV_OUTPUTS}
         tables["weather_region_daily"] = self._written_weather()
-        tables["predictions_map"] = load_features(read_map(spark, outputs["predictions_map"]))
+        tables["predictions_map"] = load_features(read_maps(spark, outputs["predictions_map"]))
         records = spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(tables))).alias("output"), F.lit(0).alias("n"))
         for name, table in tables.items():
             records = records.union(table.select(F.lit(name), F.lit(1)))
         return records.groupBy("output").agg(F.sum("n").alias("row_count"))
 
     def _weather(self) -> list[str]:
-        path = self._outputs["weather_region_daily"]
-        report = weather_job.run(self._spark, self._data_dir, path, self._settings, self._grid())
+        paths = self._outputs["weather_region_daily"], self._outputs["weather_errors"]
+        report = weather_job.run_for(self._season.placed, self._grid(), self._data_dir, *paths)
         return ["weather_region_daily"] if report.rows else []
 
     def _prediction(self) -> list[str]:
-        season = FireSeason.load(self._spark, self._data_dir, self._settings, self._grid())
-        prediction_job.publish(season.staged(self._outputs), self._written_weather(), self._outputs)
+        prediction_job.publish(self._season, self._written_weather(), self._outputs)
         return [*PARQUET_OUTPUTS, *CSV_OUTPUTS]
 
     def _export(self) -> list[str]:
@@ -84,6 +85,11 @@ class Refresh:
         export_job.run(self._spark, *paths)
         return written
 
+    @cached_property
+    def _season(self) -> FireSeason:
+        """The placed hotspots and grid tables, written by the first job that needs them."""
+        return FireSeason.load(self._spark, self._data_dir, self._settings, self._grid()).staged(self._outputs)
+
     def _written_weather(self) -> DataFrame:
         """What this refresh's weather job wrote. A folder that it left alone belongs to an older grid."""
         was_written = self._journal.state["finished"]["weather"]

@@ -1,6 +1,7 @@
 """The weather job: from one forecast site per region to the daily weather that the prediction reads."""
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,47 +9,65 @@ from pyspark.sql import functions as F
 
 from embergrid.operators.forecasts import fetch_errors
 from embergrid.operators.grid import Grid
-from embergrid.operators.weather import REGION_WEATHER_SCHEMA, region_daily_weather
+from embergrid.operators.weather import REGION_WEATHER_SCHEMA, region_daily_weather, weather_points
+from embergrid.operators.weather_failures import charge_errors
 from embergrid.plans.season import FireSeason, SiteForecasts
 from embergrid.plans.settings import Settings
-from embergrid.runtime import concurrently, materialize_measured
-from embergrid.sources.tables import read_csv_if_present, read_table, write_csv
+from embergrid.runtime import concurrently, materialize, materialize_measured
+from embergrid.sources.tables import read_csv_if_present, read_documents, read_table, write_csv, write_parquet
 
 log = logging.getLogger(__name__)
 
 
 class WeatherReport(NamedTuple):
-    """The daily rows written, and the failures among all lookups and the chosen sites' forecast requests."""
+    """The daily rows written, and the failures among all lookups and forecast requests."""
 
     rows: int
     errors: int
 
 
 def run(
-    spark: SparkSession, data_dir: str, weather_path: str, settings: Settings = Settings(), grid: Grid | None = None
+    spark: SparkSession,
+    data_dir: str,
+    weather_path: str,
+    settings: Settings = Settings(),
+    errors_path: str | None = None,
 ) -> WeatherReport:
-    """Write the regions' daily weather. The prediction that reads it must have the same settings or `grid`."""
-    season = FireSeason.load(spark, data_dir, settings, grid)
-    return publish(season.placed, season.grid, data_dir, weather_path)
+    """Write the regions' daily weather. The prediction that reads it must have the same settings.
 
+    At `errors_path` goes a Parquet table of the failed requests that affect each region.
+    """
+    season = FireSeason.load(spark, data_dir, settings)
+    return run_for(season.placed, season.grid, data_dir, weather_path, errors_path)
 
-def publish(active: DataFrame, grid: Grid, data_dir: str, weather_path: str) -> WeatherReport:
-    """Overwrite `weather_path` with the weather of the `active` regions as CSV; without rows it is left as it is."""
-    spark = active.sparkSession
-    regional = SiteForecasts.for_regions(active, grid, data_dir)
-
-    def write() -> int:
-        daily, measured = materialize_measured(region_daily_weather(regional.sites, regional.latest), rows=F.count("*"))
-        return write_csv(daily, weather_path) if measured["rows"] else 0
 
-    def count_errors() -> int:
-        return fetch_errors(read_table(spark, data_dir, "point_lookups"), regional.responses).count()
-
-    report = WeatherReport(*concurrently(spark, write, count_errors))
+def run_for(
+    active: DataFrame, grid: Grid, data_dir: str, weather_path: str, errors_path: str | None = None
+) -> WeatherReport:
+    """`run` for the regions of `grid` in which a cell is `active`."""
+    spark = active.sparkSession
+    points = materialize(weather_points(active, grid))
+    regional = SiteForecasts.for_regions(points, grid, data_dir)
+
+    def report_errors() -> int:
+        lookups = read_table(spark, data_dir, "point_lookups")
+        failed = fetch_errors(lookups, read_documents(spark, data_dir, "forecast_responses"))
+        errors, measured = materialize_measured(failed, errors=F.count("*"))
+        if errors_path:
+            write_parquet(charge_errors(errors, points, regional.sites, lookups), errors_path)
+        return measured["errors"]
+
+    report = WeatherReport(*concurrently(spark, partial(publish, regional, weather_path), report_errors))
     log.info("Weather: %d daily rows, %d failed requests", *report)
     return report
 
 
+def publish(regional: SiteForecasts, weather_path: str) -> int:
+    """Overwrite `weather_path` with the regions' weather as CSV and return its rows; without any it is left alone."""
+    daily, measured = materialize_measured(region_daily_weather(regional.sites, regional.latest), rows=F.count("*"))
+    return write_csv(daily, weather_path) if measured["rows"] else 0
+
+
 def read(spark: SparkSession, weather_path: str | None) -> DataFrame:
     """The written weather. An absent folder means that there is none."""
     return read_csv_if_present(spark, weather_path, REGION_WEATHER_SCHEMA)

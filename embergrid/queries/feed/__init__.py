@@ -6,7 +6,7 @@ from embergrid.functions.geo import NATIONAL_BOX, Box
 from embergrid.operators import cleaning, confirmation, feed_files
 from embergrid.plans.incremental import HotspotArchive
 from embergrid.runtime import scratch_folder
-from embergrid.sources import feed_folder
+from embergrid.sources.feed_folder import FeedFolder
 from embergrid.sources.tables import read_documents, read_table, write_parquet
 
 
@@ -27,9 +27,7 @@ def hotspots_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotspot_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data lines of the download folder, restored from its archive, with columns matched by name."""
-    folder = scratch_folder(spark, "downloads")
-    feed_folder.restore_folder(read_table(spark, data_dir, "hotspot_files"), folder)
-    return feed_folder.with_archived_names(feed_folder.read_folder(spark, folder))
+    return FeedFolder.restore(read_table(spark, data_dir, "hotspot_files"), scratch_folder(spark, "downloads")).read()
 
 
 def hotspot_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from embergrid.operators import features, fires, maps, outlines
 from embergrid.operators.cleaning import clean_hotspots
 from embergrid.plans.season import FireSeason
-from embergrid.runtime import materialize_measured, scratch_folder
-from embergrid.sources.geojson import write_map
+from embergrid.runtime import materialize, scratch_folder
+from embergrid.sources.geojson import write_maps
 from embergrid.sources.tables import read_table
 
 
@@ -20,11 +20,9 @@ def fire_clusters_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def fire_perimeters(spark: SparkSession, data_dir: str, map_path: str | None = None) -> DataFrame:
     """One outline per date and fire complex, which is also written to `map_path` as GeoJSON."""
     season = FireSeason.load(spark, data_dir)
-    dissolved = outlines.cluster_outlines(features.daily_features(season.placed), season.grid)
-    perimeters, measured = materialize_measured(dissolved, outlines=F.count("*"))
+    perimeters = materialize(outlines.cluster_outlines(features.daily_features(season.placed), season.grid))
     feature = maps.feature(F.parse_json("geometry"), perimeters.drop("geometry").columns)
-    path = map_path or scratch_folder(spark, "perimeters")
-    write_map(perimeters, feature, ["date", "cluster_id"], measured["outlines"], path)
+    write_maps(perimeters, feature, map_path or scratch_folder(spark, "perimeters"))
     return perimeters
 
 

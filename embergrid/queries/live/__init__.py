@@ -6,19 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from embergrid.plans.incremental import DailyFeatureTable
 from embergrid.runtime import scratch_folder
-from embergrid.sources import feed_folder
 from embergrid.sources.arrivals import LOADS, as_stream
+from embergrid.sources.feed_folder import FeedFolder
 from embergrid.sources.tables import read_table
 from embergrid.streaming import jobs, live_tables
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean, placed hotspots of the download folder, each file taken exactly once."""
-    downloads, path = scratch_folder(spark, "downloads"), scratch_folder(spark, "ingested")
-    files = feed_folder.restore_folder(read_table(spark, data_dir, "hotspot_files"), downloads)
-    lines = feed_folder.watch_folder(spark, downloads, max(1, math.ceil(files / LOADS)))
-    with feed_folder.many_small_files(spark):
-        jobs.ingest_files(feed_folder.with_archived_names(lines), path).awaitTermination()
+    downloads = FeedFolder.restore(read_table(spark, data_dir, "hotspot_files"), scratch_folder(spark, "downloads"))
+    path = scratch_folder(spark, "ingested")
+    jobs.ingest_files(downloads, path, max(1, math.ceil(len(downloads.names()) / LOADS))).awaitTermination()
     return spark.read.schema(jobs.INGESTED_SCHEMA).parquet(path)
 
 

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embergrid.functions.geo import BOUNDS, box_ring
-from embergrid.operators import map_reports, maps, regions
+from embergrid.operators import map_reports, maps, overlay, regions
+from embergrid.operators.evaluation import with_outcome
+from embergrid.operators.grid import NATIONAL_GRID
 from embergrid.operators.scoring import IGNITION_THRESHOLD
 from embergrid.plans import export_job
 from embergrid.plans.season import FireSeason, regional_weather
 from embergrid.plans.settings import Outputs
 from embergrid.runtime import concurrently, scratch_folder
-from embergrid.sources.geojson import read_map
+from embergrid.sources.geojson import read_maps
 from embergrid.sources.tables import read_documents, write_csv, write_parquet
 
 
@@ -23,11 +25,22 @@ def export_prediction_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exported_map_summary(spark: SparkSession, data_dir: str, min_score: float = IGNITION_THRESHOLD) -> DataFrame:
-    """The dashboard's key figures of a fresh export, loaded from its GeoJSON files."""
-    exported = read_map(spark, _predict_and_export(spark, data_dir)["predictions_map"])
+    """The dashboard's key figures of each date's map in a fresh export, loaded from its GeoJSON file."""
+    exported = read_maps(spark, _predict_and_export(spark, data_dir)["predictions_map"])
     return map_reports.summary(map_reports.load_features(exported), min_score)
 
 
+def publish_daily_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's published map as one document, its key figures, and its rows in the rewritten predictions."""
+    season = FireSeason.load(spark, data_dir)
+    predictions = season.predictions(regional_weather(season, data_dir))
+    judged = with_outcome(predictions, season.daily).select(*predictions.columns, "actual_fire_next_day")
+    outputs = _write_with_owner_map(judged, season)
+    export_job.publish(spark, outputs["predictions"], outputs["predictions_map"], outputs["owner_map"])
+    records = export_job.read(spark, outputs["predictions"])
+    return map_reports.published(read_maps(spark, outputs["predictions_map"]), records)
+
+
 def map_zoom_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions summed up in blocks of 2 to 16 cells a side, so that a national map need not load every cell."""
     season = FireSeason.load(spark, data_dir)
@@ -54,13 +67,24 @@ def map_actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_reports.actual_vs_predicted(map_features_load(spark, data_dir))
 
 
+def map_archive_atlas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All published maps on the national grid, month by month, to show where risk keeps returning."""
+    return overlay.monthly_atlas(map_features_load(spark, data_dir), NATIONAL_GRID)
+
+
 def _predict_and_export(spark: SparkSession, data_dir: str) -> Outputs:
-    season, outputs = FireSeason.load(spark, data_dir), Outputs(scratch_folder(spark, "export"))
-    predictions, owner_map = outputs["predictions"], outputs["owner_map"]
+    season = FireSeason.load(spark, data_dir)
+    outputs = _write_with_owner_map(season.predictions(regional_weather(season, data_dir)), season)
+    export_job.run(spark, *(outputs[name] for name in ("predictions", "predictions_map", "predictions_csv", "owner_map")))
+    return outputs
+
+
+def _write_with_owner_map(predictions: DataFrame, season: FireSeason) -> Outputs:
+    spark = predictions.sparkSession
+    outputs = Outputs(scratch_folder(spark, "export"))
     concurrently(
         spark,
-        lambda: write_csv(season.predictions(regional_weather(season, data_dir)), predictions),
-        lambda: write_parquet(regions.owner_map(spark, season.grid), owner_map),
+        lambda: write_csv(predictions, outputs["predictions"]),
+        lambda: write_parquet(regions.owner_map(spark, season.grid), outputs["owner_map"]),
     )
-    export_job.run(spark, predictions, outputs["predictions_map"], outputs["predictions_csv"], owner_map)
     return outputs

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from embergrid.functions.geo import GLOBE
-from embergrid.operators import features, forecasts, scoring, spread, weather
+from embergrid.operators import features, forecasts, neighborhood, scoring, spread, weather
 from embergrid.plans import prediction_job
 from embergrid.plans.refresh import Refresh
 from embergrid.plans.season import FireSeason, SiteForecasts, regional_weather
 from embergrid.plans.settings import Outputs, Settings
 from embergrid.runtime import materialize, scratch_folder
-from embergrid.sources.feed_folder import restore_folder
+from embergrid.sources.feed_folder import FeedFolder
 from embergrid.sources.tables import read_table
 
 ROUTINE_RUN = Settings(source="THERM_K1_NRT", day_range=3)
@@ -32,9 +32,9 @@ def predict_recent_days(spark: SparkSession, data_dir: str, settings: Settings =
 
 def predict_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions without weather from the download folder, restored from its archive."""
-    downloads, outputs = scratch_folder(spark, "downloads"), Outputs(scratch_folder(spark, "prediction"))
-    restore_folder(read_table(spark, data_dir, "hotspot_files"), downloads)
-    prediction_job.run_from_files(spark, downloads, outputs)
+    downloads = FeedFolder.restore(read_table(spark, data_dir, "hotspot_files"), scratch_folder(spark, "downloads"))
+    outputs = Outputs(scratch_folder(spark, "prediction"))
+    prediction_job.run_from_files(spark, downloads.path, outputs)
     return prediction_job.read(spark, outputs["predictions"])
 
 
@@ -48,7 +48,10 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_tomorrow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions from the newest date, which the main job leaves out, for the calendar day after it."""
     season = FireSeason.load(spark, data_dir)
-    scored = scoring.score_cells(season.cells(), features.tomorrow(season.daily), regional_weather(season, data_dir))
+    [(newest,)] = season.daily.selectExpr("max(date)").collect()
+    today = season.daily.where(season.daily.date == newest)
+    cells = neighborhood.with_burning_neighbors(today, season.grid)
+    scored = scoring.score_cells(cells, features.tomorrow(today), regional_weather(season, data_dir))
     return scoring.as_predictions(scored)
 
 

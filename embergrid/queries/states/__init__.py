@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from embergrid.operators import state_reports, state_sheets
+from embergrid.operators import overlay, state_reports, state_sheets
 from embergrid.operators.cleaning import clean_hotspots
 from embergrid.operators.polygons import StateLocator
 from embergrid.operators.state_reports import FACTORS, SEVERITY_CLASSES
 from embergrid.plans import sheet_job
+from embergrid.plans.season import FireSeason, regional_weather
 from embergrid.runtime import scratch_folder
 from embergrid.sources.tables import read_table
 
@@ -51,6 +52,13 @@ def state_week_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_sheets.weekly_hotspots(clean_hotspots(read_table(spark, data_dir, "hotspots")), states)
 
 
+def state_fire_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each date, how much of each state lies in cells that are predicted to burn."""
+    season = FireSeason.load(spark, data_dir)
+    predictions = season.predictions(regional_weather(season, data_dir))
+    return overlay.state_outlook(predictions, read_table(spark, data_dir, "state_shapes"), season.grid)
+
+
 def state_severity_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """New weekly sheets from hotspots and forecasts, read back from their CSV folder."""
     path = scratch_folder(spark, "state_sheets")

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from embergrid.operators import forecasts, weather
+from embergrid.operators import forecasts, scoring, weather, weather_failures
 from embergrid.plans import weather_job
 from embergrid.plans.incremental import ForecastTable
 from embergrid.plans.season import FireSeason
+from embergrid.plans.settings import Outputs
 from embergrid.runtime import scratch_folder, store
 from embergrid.sources.arrivals import LOADS
 from embergrid.sources.tables import read_documents, read_table
@@ -24,7 +25,7 @@ def forecast_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failed lookups and forecast requests."""
     lookups = read_table(spark, data_dir, "point_lookups")
-    return forecasts.fetch_errors(lookups, read_table(spark, data_dir, "forecast_responses"))
+    return forecasts.fetch_errors(lookups, read_table(spark, data_dir, "forecast_responses")).drop("fetched_at")
 
 
 def forecast_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +56,17 @@ def weather_region_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_folder(spark, "weather_region_daily")
     weather_job.run(spark, data_dir, path)
     return weather_job.read(spark, path)
+
+
+def region_weather_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failed requests that affect each region, and the dates for which it was scored with zero weather."""
+    season, outputs = FireSeason.load(spark, data_dir), Outputs(scratch_folder(spark, "weather"))
+    weather_path, errors_path = outputs["weather_region_daily"], outputs["weather_errors"]
+    weather_job.run_for(season.daily, season.grid, data_dir, weather_path, errors_path)
+    return weather_failures.failures_by_region(
+        weather.weather_points(season.daily, season.grid),
+        weather.region_sites(season.daily, season.grid, read_table(spark, data_dir, "point_lookups")),
+        spark.read.parquet(errors_path),
+        weather_job.read(spark, weather_path),
+        scoring.with_targets(season.daily, season.targets),
+    )

@@ -1,95 +1,216 @@
-"""The folder of downloaded hotspot files: reading it, watching it, and restoring it from its archive table."""
-
+"""The folder of downloaded hotspot files: listing it, watching it, reading it, and restoring it from its archive.
+
+Spark's file sources pass over names that start with `_` or `.` and fail on some that hold a colon, and a download
+may have any name. So files are listed and opened through Arrow's file systems. Only their names pass through the
+listing; the executors read them, large ones in several splits, and the text is parsed in the JVM.
+"""
+
+import io
+import json
+import logging
+import math
+import re
 import uuid
 from collections.abc import Iterator
-from contextlib import AbstractContextManager
 from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 
-from embergrid.operators.feed_files import EXTENSIONS, named_fields, parse_files, parse_lines
-from embergrid.runtime import send_with_tasks, session_settings
+from embergrid.operators.feed_files import EXTENSIONS, named_fields, parse_files
+from embergrid.runtime import broadcast_if_small, send_with_tasks
 from embergrid.sources import storage
 
 send_with_tasks(__name__)
 
-# A larger file is split between tasks and read line by line.
-WHOLE_FILE_BYTES = 32 * 2**20
-
-_PATTERN = f"*.{{{','.join(EXTENSIONS)}}}"
-_FILE = ("_metadata.file_name AS file_name", "value AS content")
-
-
-def many_small_files(spark: SparkSession) -> AbstractContextManager:
-    """Settings under which to run jobs on the folder. By default each few files would cost a task of their own."""
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    return session_settings(spark, {**listing, "spark.sql.files.openCostInBytes": "256k"})
-
-
-def read_folder(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """`file_name` and the raw feed fields of each data line. Fails if the folder has no feed file."""
-    if storage.last_match(spark, f"{folder}/{_PATTERN}") is None:
-        raise FileNotFoundError(f"No .txt or .csv file in {folder}")
-    small = spark.read.text(folder, wholetext=True, pathGlobFilter=_PATTERN)
-    small = small.where(f"_metadata.file_size <= {whole_file_bytes}").selectExpr(*_FILE)
-    return parse_files(_unescaped(small)).union(parse_lines(_lines(spark, folder, whole_file_bytes)))
-
-
-def fields_in_folder(spark: SparkSession, folder: str) -> list[str]:
-    """The feed fields that at least one file of the folder has a column for."""
-    return named_fields(_lines(spark, folder, 0))
-
-
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """`read_folder` as a stream that takes each file once, whole, when it arrives."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    # By default a file is skipped if it keeps a modification time more than a week older than the newest.
-    files = reader.option("maxFileAge", "36500d").text(folder, wholetext=True, pathGlobFilter=_PATTERN)
-    return parse_files(_unescaped(files.selectExpr(*_FILE)))
-
-
-def restore_folder(archive: DataFrame, folder: str) -> int:
-    """Have the executors write each row of `hotspot_files` into `folder`, and return the number of files.
-
-    Archived names need be neither unique nor safe, so a file is named `<file_id>-<escaped name>`.
-    """
-    target = quote(storage.qualified(archive.sparkSession, folder), safe="/:@").replace("s3a://", "s3://", 1)
-    files = archive.selectExpr(
-        "concat(file_id, '-', url_encode(file_name)) AS name", "binary(coalesce(content, '')) AS content"
-    )
-    written = files.mapInArrow(partial(_write_files, target), "files bigint")
-    return written.agg(F.sum("files")).collect()[0][0] or 0
-
-
-def with_archived_names(rows: DataFrame) -> DataFrame:
-    """Give rows read from a restored folder the `file_name` that their file has in the archive."""
-    return rows.withColumn("file_name", F.expr("url_decode(substr(file_name, locate('-', file_name, 2) + 1))"))
-
-
-def _lines(spark: SparkSession, folder: str, above_bytes: int) -> DataFrame:
-    """The lines of the files above a size, each with a `position` that orders them within their file."""
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=_PATTERN).where(f"_metadata.file_size > {above_bytes}")
-    position = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS position"
-    return _unescaped(lines.selectExpr("_metadata.file_name AS file_name", position, "value AS line"))
-
-
-def _unescaped(rows: DataFrame) -> DataFrame:
-    """Spark reports file names as they stand in a URI."""
-    return rows.withColumn("file_name", F.expr("url_decode(replace(file_name, '+', '%2B'))"))
+log = logging.getLogger(__name__)
+
+SPLIT_BYTES = 4 * 2**20
+
+# What one task of a batch run reads; opening a file counts as so many bytes.
+_TASK_BYTES = 64 * 2**20
+_OPEN_BYTES = 64 * 2**10
+
+_LISTING = "stored_name string, size bigint"
+# Unicode white space, which unlike Python's leaves out four ASCII separators.
+_BLANK = re.compile(r"[^\S\x1c-\x1f]*")
+_SUFFIXES = tuple(f".{extension}" for extension in EXTENSIONS)
+
+
+class FeedFolder:
+    """The .txt and .csv files directly in `path`. If it was restored from an `archive`, they go by their names there."""
+
+    def __init__(self, spark: SparkSession, path: str, archive: DataFrame | None = None, split_bytes: int = SPLIT_BYTES):
+        self.path = path
+        self._spark, self._archive, self._split_bytes = spark, archive, split_bytes
+        self._uri = _arrow_uri(spark, path)
+
+    @classmethod
+    def restore(cls, archive: DataFrame, path: str) -> "FeedFolder":
+        """Have the executors write each row of `hotspot_files` into `path`.
+
+        Archived names need be neither unique nor legal, so a file is stored under its id and its feed extension.
+        """
+        folder = cls(archive.sparkSession, path, archive)
+        suffix = F.regexp_extract("file_name", rf"\.(?:{'|'.join(EXTENSIONS)})\z", 0)
+        files = archive.select(F.concat("file_id", suffix).alias("name"), F.expr("binary(coalesce(content, ''))"))
+        files.mapInArrow(partial(_write_files, folder._uri), "files bigint").agg(F.sum("files")).collect()
+        return folder
+
+    def names(self) -> list[str]:
+        """The names that the files are stored under."""
+        return list(_feed_files(self._uri))
+
+    def read(self) -> DataFrame:
+        """`file_name` and the raw feed fields of each data line. Fails if the folder has no feed file."""
+        return parse_files(self._contents())
+
+    def fields(self) -> list[str]:
+        """The feed fields that at least one file has a column for."""
+        return named_fields(self._contents())
+
+    def watch(self, log_path: str, files_per_batch: int) -> DataFrame:
+        """`read` as a stream that takes each file once, as it is when it is first seen, and notes that in `log_path`.
+
+        A file that has vanished or may not be read is reported in the executor's log and passed over.
+        """
+        self._spark.dataSource.register(_ArrivingFiles)
+        options = {"folder": self._uri, "log": _arrow_uri(self._spark, log_path), "limit": files_per_batch}
+        listing = self._spark.readStream.load(format=_ArrivingFiles.name(), schema=_LISTING, **options)
+        return parse_files(self._open(listing, self._spark.sparkContext.defaultParallelism, lenient=True))
+
+    def _contents(self) -> DataFrame:
+        sizes = _feed_files(self._uri)
+        if not sizes:
+            raise FileNotFoundError(f"No .txt or .csv file in {self.path}")
+        listing = self._spark.createDataFrame(pa.table([list(sizes), list(sizes.values())], ["stored_name", "size"]))
+        tasks = math.ceil((sum(sizes.values()) + len(sizes) * _OPEN_BYTES) / _TASK_BYTES)
+        return self._open(listing, max(tasks, self._spark.sparkContext.defaultParallelism), lenient=False)
+
+    def _open(self, listing: DataFrame, tasks: int, lenient: bool) -> DataFrame:
+        """The `file_name` and `content` of each split, which begins with its file's header."""
+        if self._archive is None:
+            named = listing.withColumn("file_name", F.col("stored_name"))
+        else:
+            names = broadcast_if_small(self._archive.select("file_id", "file_name"), self._archive.count())
+            named = listing.selectExpr("*", "bigint(substring_index(stored_name, '.', 1)) AS file_id").join(names, "file_id")
+        starts = f"explode(sequence(0L, greatest(size - 1, 0), {self._split_bytes}L)) AS start"
+        splits = named.selectExpr("file_name", "stored_name", "size", starts).repartition(tasks, "stored_name", "start")
+        reading = partial(_read_splits, self._uri, self._split_bytes, lenient)
+        contents = splits.mapInArrow(reading, "file_name string, content binary")
+        return contents.selectExpr("file_name", "string(content) AS content")
+
+
+class _ArrivingFiles(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "arriving_feed_files"
+
+    def simpleStreamReader(self, schema) -> SimpleDataSourceStreamReader:
+        return _ArrivalLog(self.options["folder"], self.options["log"], int(self.options["limit"]))
+
+
+class _ArrivalLog(SimpleDataSourceStreamReader):
+    """Numbered entries of newly seen files. An offset is a number of entries, and an entry never changes."""
+
+    def __init__(self, folder_uri: str, log_uri: str, files_per_entry: int):
+        self._folder_uri, self._files_per_entry = folder_uri, files_per_entry
+        self._system, self._log = FileSystem.from_uri(log_uri)
+        self._seen: set[str] = set()
+        self._entries_seen = 0
+
+    def initialOffset(self) -> dict:
+        return {"entries": 0}
+
+    def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
+        number = start["entries"]
+        if not self._system.get_file_info(self._path(number)).is_file:
+            self._seen.update(name for name, _ in self.readBetweenOffsets({"entries": self._entries_seen}, start))
+            self._entries_seen = number
+            new = [file for file in _feed_files(self._folder_uri).items() if file[0] not in self._seen]
+            if not new:
+                return iter([]), start
+            self._system.create_dir(self._log)
+            _write_whole(self._system, self._path(number), json.dumps(new[: self._files_per_entry]).encode())
+        end = {"entries": number + 1}
+        return iter(list(self.readBetweenOffsets(start, end))), end
+
+    def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
+        for number in range(start["entries"], end["entries"]):
+            with self._system.open_input_file(self._path(number)) as entry:
+                yield from map(tuple, json.loads(entry.read()))
+
+    def _path(self, number: int) -> str:
+        return f"{self._log}/{number:010d}.json"
+
+
+def _arrow_uri(spark: SparkSession, path: str) -> str:
+    return quote(storage.qualified(spark, path), safe="/:@").replace("s3a://", "s3://", 1)
+
+
+def _feed_files(folder_uri: str) -> dict[str, int]:
+    """The size of each feed file by its name, oldest first."""
+    system, folder = FileSystem.from_uri(folder_uri)
+    sizes = {}
+    for file in sorted(system.get_file_info(FileSelector(folder, True)), key=lambda file: file.mtime_ns or 0):
+        try:
+            if file.is_file and file.base_name.endswith(_SUFFIXES):
+                sizes[file.base_name] = file.size
+        except UnicodeDecodeError as error:
+            log.warning("The file %r in %s is passed over: its name is not text", error.object, folder)
+    return sizes
+
+
+def _read_splits(
+    folder_uri: str, split_bytes: int, lenient: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    system, folder = FileSystem.from_uri(folder_uri)
+    read, held_bytes = [], 0
+    for split in (split for batch in batches for split in batch.to_pylist()):
+        try:
+            with io.BufferedReader(system.open_input_file(f"{folder}/{split['stored_name']}")) as file:
+                content = _headed_lines(file, split["start"], min(split["start"] + split_bytes, split["size"]))
+        except (FileNotFoundError, PermissionError) as error:
+            if not lenient:
+                raise
+            log.warning("The file %s is passed over: %s", split["file_name"], error)
+            continue
+        read.append({"file_name": split["file_name"], "content": content})
+        if (held_bytes := held_bytes + len(content)) >= SPLIT_BYTES:
+            yield pa.RecordBatch.from_pylist(read)
+            read, held_bytes = [], 0
+    if read:
+        yield pa.RecordBatch.from_pylist(read)
+
+
+def _headed_lines(file: io.BufferedReader, start: int, end: int) -> bytes:
+    """The file's first line that is not blank, and the later lines that begin from `start` up to before `end`."""
+    header = file.readline()
+    while header and _BLANK.fullmatch(header.decode("utf-8-sig", "replace")):
+        header = file.readline()
+    if start > file.tell():
+        file.seek(start - 1)
+        file.readline()
+    lines = file.read(max(end - file.tell(), 0))
+    return header + lines + (file.readline() if lines and not lines.endswith(b"\n") else b"")
 
 
 def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, folder = FileSystem.from_uri(folder_uri)
     system.create_dir(folder)
     for batch in batches:
-        for name, content in zip(batch["name"], batch["content"]):
-            # A task may die or run twice, so a file gets its name only when it is whole.
-            draft = f"{folder}/.{uuid.uuid4().hex}"
-            with system.open_output_stream(draft) as file:
-                file.write(content.as_buffer())
-            system.move(draft, f"{folder}/{name}")
+        for name, content in zip(*batch.columns):
+            _write_whole(system, f"{folder}/{name}", content.as_buffer())
         yield pa.record_batch({"files": [batch.num_rows]})
+
+
+def _write_whole(system: FileSystem, path: str, content: bytes | pa.Buffer) -> None:
+    """A writer may die or run twice, so a file gets its name only when it is whole."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    with system.open_output_stream(draft) as file:
+        file.write(content)
+    system.move(draft, path)

@@ -1,31 +1,44 @@
-"""Maps on disk: folders of GeoJSON files in longitude and latitude."""
+"""Maps on disk: one GeoJSON FeatureCollection in longitude and latitude per date, at `date=<date>/map.geojson`."""
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-FEATURES_PER_FILE = 5000
+from embergrid.sources import storage
+from embergrid.sources.tables import empty
+
+MAP_FILE = "map.geojson"
+UNDATED = "undated"
+
+_COLLECTION_START = '{"type":"FeatureCollection","features":['
 
 
-def write_map(
-    rows: DataFrame, feature: Column, key: list[str], count: int, path: str, per_file: int = FEATURES_PER_FILE
-) -> None:
-    """Overwrite `path` with the `feature` of each of the `count` rows, which a `key` tells apart.
+def write_maps(rows: DataFrame, feature: Column, path: str) -> None:
+    """Overwrite `path` with the `feature` of each row, in the map of its `date`. No rows give no map.
 
-    One FeatureCollection for everything would have to pass through one task. Instead every file is a
-    collection of its own with about `per_file` features, so a small map is still a single file.
+    Dates are written side by side, and each as a stream of lines, so a map of any size is never held in memory.
     """
-    file_number = F.pmod(F.xxhash64(*key), max(1, math.ceil(count / per_file)))
-    collections = (
-        rows.select(file_number.alias("file_number"), feature.alias("feature"))
-        .groupBy("file_number")
-        .agg(F.lit("FeatureCollection").alias("type"), F.collect_list("feature").alias("features"))
-    )
-    writer = collections.drop("file_number").write.option("maxRecordsPerFile", 1)
-    writer.json(path, mode="overwrite", ignoreNullFields=False)
-
-
-def read_map(spark: SparkSession, path: str, map_id: int = 0) -> DataFrame:
-    """The GeoJSON file, or all files of the folder, at `path` as `map_files` rows of one map."""
-    return spark.read.text(path, wholetext=True).selectExpr(f"bigint({map_id:d}) AS map_id", "value AS content")
+    date = F.coalesce("date", F.lit(UNDATED)) if "date" in rows.columns else F.lit(UNDATED)
+    features = rows.select(date.alias("date"), F.to_json(feature, {"ignoreNullFields": False}).alias("feature"))
+    in_map = Window.partitionBy("date").orderBy("feature")
+    placed = features.withColumns({"place": F.row_number().over(in_map), "next": F.lead("date").over(in_map)})
+    opening = F.when(F.col("place") == 1, _COLLECTION_START).otherwise(",")
+    line = F.concat(opening, "feature", F.when(F.isnull("next"), "]}").otherwise(""))
+    lines = placed.select("date", "place", line.alias("line")).sortWithinPartitions("date", "place").drop("place")
+    options = {"partitionOverwriteMode": "static", "maxRecordsPerFile": 0, "compression": "none"}
+    lines.write.save(path, "text", "overwrite", "date", **options)
+    for written in storage.matches(rows.sparkSession, f"{path}/date=*/part-*"):
+        storage.rename(rows.sparkSession, written, f"{written.rpartition('/')[0]}/{MAP_FILE}")
+
+
+def write_empty_map(spark: SparkSession, path: str) -> None:
+    """Add an undated map without features, for readers that must find a document."""
+    storage.create_json(spark, f"{path}/date={UNDATED}/{MAP_FILE}", {"type": "FeatureCollection", "features": []})
+
+
+def read_maps(spark: SparkSession, path: str) -> DataFrame:
+    """The `date` and `content` of each written map. Its `map_id` is its date as the number yyyyMMdd, or else a hash."""
+    if storage.last_match(spark, f"{path}/date=*/{MAP_FILE}") is None:
+        return empty(spark, "map_id bigint, date string, content string")
+    maps = spark.read.schema("value string, date string").text(path, wholetext=True, pathGlobFilter=MAP_FILE)
+    map_id = "coalesce(try_cast(replace(date, '-') AS bigint), xxhash64(date)) AS map_id"
+    return maps.selectExpr(map_id, "date", "value AS content")

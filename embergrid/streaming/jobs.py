@@ -1,4 +1,4 @@
-"""The streaming jobs. Each takes a stream of raw rows and its output folder, and returns the started query."""
+"""The streaming jobs. Each takes its source of raw rows and its output folder, and returns the started query."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -7,6 +7,7 @@ from embergrid.operators.cleaning import clean_hotspots
 from embergrid.operators.grid import NATIONAL_GRID
 from embergrid.plans.incremental import DailyFeatureTable
 from embergrid.plans.season import HOTSPOT_COLUMNS
+from embergrid.sources.feed_folder import FeedFolder
 from embergrid.streaming import live_tables
 from embergrid.streaming.sinks import append_to, keep_current
 
@@ -16,8 +17,9 @@ INGESTED_SCHEMA = (
 )
 
 
-def ingest_files(lines: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
-    """Append the clean, placed hotspots of `feed_folder.watch_folder` to a table split by region."""
+def ingest_files(folder: FeedFolder, path: str, files_per_batch: int, interval: str | None = None) -> StreamingQuery:
+    """Append the clean, placed hotspots of each file that arrives in `folder` to a table split by region."""
+    lines = folder.watch(f"{path}/_files", files_per_batch)
     placed = NATIONAL_GRID.place(clean_hotspots(lines).select("file_name", *HOTSPOT_COLUMNS))
     return append_to(path, placed, "region_id", interval)
 

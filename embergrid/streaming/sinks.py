@@ -12,15 +12,22 @@ from embergrid.plans.incremental import IncrementalTable
 
 def keep_current(table: IncrementalTable, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Apply each batch to `table` as the load of the batch's number, which makes a replayed batch harmless."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(table.apply)
-    return _resumable(writer, table.stored.path, interval).start()
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return _resumable(stream, table.stored.path).outputMode("update").foreachBatch(table.apply).trigger(**trigger).start()
 
 
 def append_to(path: str, stream: DataFrame, split_by: str, interval: str | None = None) -> StreamingQuery:
     """Append each batch to a Parquet table, whose log hides the files of unfinished batches from readers."""
-    return _resumable(stream.writeStream, path, interval).start(path, "parquet", partitionBy=split_by)
-
-
-def _resumable(writer: DataStreamWriter, path: str, interval: str | None) -> DataStreamWriter:
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger)
+    writer = _resumable(stream, path).trigger(processingTime=interval or "0 seconds")
+    query = writer.start(path, "parquet", partitionBy=split_by)
+    if interval is None:
+        # With a source written in Python, the trigger that ends by itself would run a single batch only.
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    return query
+
+
+def _resumable(stream: DataFrame, path: str) -> DataStreamWriter:
+    return stream.writeStream.option("checkpointLocation", f"{path}/_checkpoint")

@@ -18,7 +18,9 @@ def test_weather_prediction_and_export_one_after_another(spark, run, small_dir,
     run("predict", small_dir, tmp_path, *scope, "--write-intermediates", "--predictions-path", tmp_path / "scores")
     run("export", tmp_path / "scores", tmp_path, "--owner-map", tmp_path / "owner_map")
     assert_matches_sql(spark, small_dir, "predict_recent_days", prediction_job.read(spark, str(tmp_path / "scores")))
-    assert len(list(tmp_path.glob("predictions_map/*.json"))) == 1
+    assert len(list(tmp_path.glob("predictions_map/*/map.geojson"))) == 2
+    run("publish", tmp_path / "scores", tmp_path / "maps", "--owner-map", tmp_path / "owner_map")
+    assert len(list(tmp_path.glob("maps/*/map.geojson"))) == 2
 
 
 def test_sheets_updates_and_queries(spark, run, small_dir, tmp_path):

@@ -1,16 +1,28 @@
+from datetime import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
-from embergrid.runtime import session_settings
-from embergrid.sources import feed_folder
+from embergrid.plans import prediction_job
+from embergrid.plans.settings import Outputs
+from embergrid.queries import feed, live, prediction
+from embergrid.sources.feed_folder import FeedFolder
 from embergrid.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows
+from embergrid.streaming import jobs
+from tests.support import assert_matches_sql, assert_same_rows, land
+
+AWKWARD_NAMES = ["a.csv", "_b.csv", ".c.txt", "pull_2024-10-01T08:30.csv", "火" * 80 + ".csv", "[x]{y}*?.csv"]
+
+
+def feed_file(*days: int) -> str:
+    return "latitude,longitude,acq_date,acq_time\n" + "".join(f"40,-120,2024-10-{day},830\n" for day in days)
 
 
 def test_columns_are_matched_by_name_in_each_file(spark, tmp_path):
     (tmp_path / "a b+c%41.csv").write_text("latitude,longitude\n40,-120\n")
     (tmp_path / "d.txt").write_text("FRP, Longitude ,latitude\n5,-100,30\n")
     (tmp_path / "e.bak").write_text("latitude,longitude\n1,2\n")
-    rows = feed_folder.read_folder(spark, str(tmp_path)).select("file_name", "latitude", "longitude", "frp")
+    rows = FeedFolder(spark, str(tmp_path)).read().select("file_name", "latitude", "longitude", "frp")
     assert_same_rows(rows, [("a b+c%41.csv", "40", "-120", None), ("d.txt", "30", "-100", "5")])
 
 
@@ -18,13 +30,44 @@ def test_a_folder_without_feed_files_is_an_error(spark, tmp_path):
     (tmp_path / "a.CSV").write_text("latitude\n1\n")
     for folder in (tmp_path, tmp_path / "absent"):
         with pytest.raises(FileNotFoundError, match="No .txt or .csv file"):
-            feed_folder.read_folder(spark, str(folder))
+            FeedFolder(spark, str(folder)).read()
+
+
+@pytest.mark.parametrize("split_bytes", [1, 40])
+def test_files_split_between_tasks_give_the_same_rows(spark, awkward_dir, tmp_path, split_bytes):
+    archive = read_table(spark, awkward_dir, "hotspot_files")
+    path = FeedFolder.restore(archive, str(tmp_path / "with space")).path
+    assert_matches_sql(spark, awkward_dir, "hotspot_files_read", FeedFolder(spark, path, archive, split_bytes).read())
+
+
+def test_files_of_any_name_are_read_predicted_from_and_streamed(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name in AWKWARD_NAMES:
+        (tmp_path / "in" / name).write_text(feed_file(1, 2))
+    folder, outputs = FeedFolder(spark, str(tmp_path / "in")), Outputs(str(tmp_path))
+    prediction_job.run_from_files(spark, folder.path, outputs)
+    jobs.ingest_files(folder, outputs["ingested"], 4).awaitTermination()
+    assert prediction_job.read(spark, outputs["predictions"]).first().current_hotspot_count == len(AWKWARD_NAMES)
+    for rows in (folder.read(), spark.read.parquet(outputs["ingested"])):
+        assert sorted(row.file_name for row in rows.collect()) == sorted(AWKWARD_NAMES * 2)
+
+
+def test_archived_files_keep_names_that_no_folder_could_hold(spark, tmp_path):
+    names = [*AWKWARD_NAMES, "a.csv", "../up/" + "x" * 300 + ".txt"]
+    files = [(at - 2, name, datetime(2024, 10, 3), feed_file(1, 2)) for at, name in enumerate([*names, "d.csv.tmp"])]
+    folder = land(tmp_path, hotspot_files=files)
+    assert prediction.predict_from_files(spark, folder).first().current_hotspot_count == len(names)
+    for query in (feed.hotspot_files_read, live.stream_file_ingest):
+        assert sorted(row.file_name for row in query(spark, folder).collect()) == sorted(names * 2)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 100])
-def test_files_split_between_tasks_give_the_same_rows(spark, awkward_dir, tmp_path, whole_file_bytes):
-    folder = str(tmp_path / "with space")
-    feed_folder.restore_folder(read_table(spark, awkward_dir, "hotspot_files"), folder)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 40}):
-        rows = feed_folder.with_archived_names(feed_folder.read_folder(spark, folder, whole_file_bytes))
-        assert_matches_sql(spark, awkward_dir, "hotspot_files_read", rows)
+def test_a_large_streamed_file_is_shared_between_tasks_and_a_vanished_one_is_passed_over(spark, tmp_path):
+    (tmp_path / "out" / "_files").mkdir(parents=True)
+    (tmp_path / "out" / "_files" / f"{0:010d}.json").write_text('[["vanished.csv", 100]]')
+    (tmp_path / "large.csv").write_text(feed_file(*[1] * 2000))
+    query = jobs.ingest_files(FeedFolder(spark, str(tmp_path), split_bytes=500), str(tmp_path / "out"), 1)
+    query.awaitTermination()
+    written = spark.read.parquet(str(tmp_path / "out")).select(F.input_file_name().alias("file"))
+    by_task = [count for _, count in written.groupBy("file").count().collect()]
+    assert sum(by_task) == 2000 > max(by_task)
+    assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 2

@@ -95,6 +95,6 @@ def test_perimeters_are_those_of_the_clusters_and_are_written(spark, data_dir, t
     cells = expected(data_dir, "fire_clusters_daily")
     clusters = {(row["date"], row["cluster_id"], row["cluster_cells"]) for row in cells}
     assert_same_rows([row[:3] for row in rows], clusters)
-    features = [one for file in (tmp_path / "map").glob("*.json") for one in json.loads(file.read_text())["features"]]
+    features = [one for file in tmp_path.glob("map/*/*.geojson") for one in json.loads(file.read_text())["features"]]
     written = {(one["properties"]["date"], one["properties"]["cluster_id"]): one["geometry"] for one in features}
     assert len(features) == len(rows) and written == {row[:2]: json.loads(row.geometry) for row in rows}

@@ -1,21 +1,14 @@
-import csv
-import json
 from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 
-from embergrid.functions.geo import BOUNDS
 from embergrid.operators.grid import NoHotspotsError
-from embergrid.operators.map_reports import load_features
-from embergrid.operators.scoring import PREDICTION_COLUMNS
-from embergrid.plans import export_job, prediction_job, weather_job
+from embergrid.plans import prediction_job, weather_job
 from embergrid.plans.refresh import PARQUET_OUTPUTS
 from embergrid.plans.settings import Outputs, Settings
-from embergrid.queries.maps import export_prediction_map
-from embergrid.sources.geojson import read_map
-from tests.support import assert_matches_sql, assert_same_rows, expected, hotspot, land, lookup, period, response
+from embergrid.queries.weather import region_weather_failures
+from tests.support import assert_same_rows, hotspot, land, lookup, period, response
 
 
 @pytest.fixture
@@ -91,39 +84,32 @@ def test_without_rows_the_old_weather_stays(spark, tiny_dir, tmp_path):
     assert weather_job.read(spark, path).count() == rows > 0
 
 
-def test_exported_features_hold_their_prediction_and_ring(spark, small_dir):
-    exported = export_prediction_map(spark, small_dir)
-    assert_matches_sql(spark, small_dir, "prediction_rings", exported.drop("feature"))
-    properties = []
-    for row in exported.collect():
-        feature = json.loads(row.feature)
-        assert (feature["type"], feature["geometry"]) == ("Feature", {"type": "Polygon", "coordinates": [row.ring]})
-        assert [feature["properties"].pop(name) for name in BOUNDS] == [row[name] for name in BOUNDS]
-        assert list(feature["properties"]) == list(PREDICTION_COLUMNS)
-        properties.append(feature["properties"].values())
-    assert_same_rows(properties, [row.values() for row in expected(small_dir, "predict_next_day")])
-
-
-def test_the_export_reads_every_file_drops_the_outcome_and_feeds_the_dashboard(spark, tmp_path):
-    (tmp_path / "in").mkdir()
-    for part in range(2):
-        lines = [f"{cell},1,7.5,0,0,1,1" for cell in range(part * 6000, (part + 1) * 6000)]
-        header = ",".join(["cell_id", "actual_fire_next_day", "score", *BOUNDS])
-        (tmp_path / "in" / f"{part}.csv").write_text("\n".join([header, *lines]))
-    assert export_job.run(spark, *(str(tmp_path / name) for name in ("in", "map", "copy"))) == 12000
-    maps = [file.read_text() for file in (tmp_path / "map").glob("*.json")]
-    assert [json.loads(one)["type"] for one in maps] == ["FeatureCollection"] * 3 and "actual" not in "".join(maps)
-    copied = [row for file in tmp_path.glob("copy/*.csv") for row in csv.DictReader(file.read_text().splitlines())]
-    assert len(copied) == 12000 and list(copied[0]) == ["cell_id", "score", *BOUNDS]
-    loaded = load_features(read_map(spark, str(tmp_path / "map"))).select("cell_id", "score")
-    assert_same_rows(loaded, [(cell, 7.5) for cell in range(12000)])
-
-
-def test_the_export_names_absent_bounds_and_unknown_cells(spark, tmp_path):
-    (tmp_path / "in.csv").write_text("cell_id,min_lon,min_lat\n5,0,0")
-    paths = [str(tmp_path / name) for name in ("in.csv", "map", "copy", "owners")]
-    with pytest.raises(ValueError, match="max_lon, max_lat$"):
-        export_job.run(spark, *paths[:3])
-    spark.range(2).selectExpr("id AS cell_id", "1D AS max_lon", "1D AS max_lat").write.parquet(paths[3])
-    with pytest.raises(PySparkException, match="Cell 5 is not in the owner map"):
-        export_job.run(spark, *paths)
+def test_all_failures_are_counted_and_each_region_is_charged_with_its_own(spark, tmp_path):
+    lookups = [lookup(1, -121), lookup(2, -100, url="site-b"), lookup(3, -70, url="unused")]
+    lookups += [lookup(4, -120.5, http_status=500), lookup(5, -110, http_status=None)]
+    responses = [response(1, [period(temperature=0)]), response(2, url="unused", body="{")]
+    responses += [response(4, url="site-b", http_status=503), response(3, url="site-b", body="[")]
+    hotspots = [hotspot(lon, acq_date=f"2024-10-0{day}") for lon in (-120, -100) for day in (1, 2, 3)]
+    folder = land(tmp_path / "in", hotspots=hotspots, point_lookups=lookups, forecast_responses=responses)
+    assert weather_job.run(spark, folder, str(tmp_path / "weather"), errors_path=str(tmp_path / "errors")) == (1, 5)
+    charged = spark.read.parquet(str(tmp_path / "errors")).select("region_id", "center_lon", "kind", "request_id")
+    assert_same_rows(charged, [(1, -119.875, "lookup", 4), (3, -99.875, "forecast", 3), (3, -99.875, "forecast", 4)])
+    wanted = [
+        (1, 1, "site-a", 0, None, 1, 1, 2, 1, ["2024-10-03"]),
+        (3, 2, "site-b", 2, "http_error", 0, 0, 2, 2, ["2024-10-02", "2024-10-03"]),
+    ]
+    assert_same_rows(region_weather_failures(spark, folder).drop("center_lat", "center_lon"), wanted)
+
+
+def test_without_any_site_every_failed_lookup_is_charged(spark, tmp_path):
+    lookups = [lookup(1, 1e200, http_status=500), lookup(2, float("nan"), http_status=500)]
+    failures = region_weather_failures(spark, land(tmp_path, hotspots=[hotspot()], point_lookups=lookups))
+    assert_same_rows(failures.drop("center_lat", "center_lon"), [(3, None, None, 0, None, 1, 0, 0, 0, [])])
+
+
+def test_a_refresh_without_rows_does_not_score_with_an_older_grids_weather(spark, tiny_dir, tmp_path):
+    outputs, settings = Outputs(str(tmp_path / "out")), Settings(regions=1)
+    elsewhere = land(tmp_path / "east", hotspots=[hotspot(-70), hotspot(-70, acq_date="2024-10-04")])
+    for folder, temperature in ((tiny_dir, 80), (elsewhere, 0)):
+        prediction_job.run(spark, folder, outputs, settings, refresh_weather=True)
+        assert prediction_job.read(spark, outputs["predictions"]).first().temp_max == temperature

@@ -12,7 +12,7 @@ import pytest
 from embergrid.plans.incremental import DailyFeatureTable
 from embergrid.queries import live
 from embergrid.sources.arrivals import as_stream, watch_table
-from embergrid.sources.feed_folder import watch_folder
+from embergrid.sources.feed_folder import FeedFolder
 from embergrid.streaming import jobs, live_tables
 from tests import awkward_tables
 from tests.support import (
@@ -72,7 +72,7 @@ def test_each_file_is_taken_once_even_if_bad_or_old(spark, tmp_path):
     def ingest(name: str, content: bytes, modified: int) -> None:
         (tmp_path / "in" / name).write_bytes(content)
         os.utime(tmp_path / "in" / name, (modified, modified))
-        jobs.ingest_files(watch_folder(spark, str(tmp_path / "in"), 1), str(tmp_path / "out")).awaitTermination()
+        jobs.ingest_files(FeedFolder(spark, str(tmp_path / "in")), str(tmp_path / "out"), 1).awaitTermination()
 
     good = b"latitude,longitude,acq_date,acq_time\n40,-120,2024-10-01,830"
     (tmp_path / "in").mkdir()
