@@ -16,6 +16,10 @@ RIDGE = 1e-4
 _LARGEST_LOG = 50.0
 
 
+class NotConvergedError(RuntimeError):
+    """A model was still changing when it ran out of steps."""
+
+
 def vector(inputs: Iterable[str]) -> Column:
     """The SQL expressions `inputs` as one feature vector."""
     return array_to_vector(F.expr(f"array({', '.join(f'double({value})' for value in inputs)})"))

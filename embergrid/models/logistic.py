@@ -1,70 +1,56 @@
 """Unregularised logistic regression on figures of wildly different sizes.
 
-Spark ML scales each input by its standard deviation. When one cell has millions of hotspots, that squeezes all
-others together and its optimiser stops well short of the best weights. Newton's method doesn't depend on scale,
-and trying many step lengths at once carries it past such outliers in about a dozen steps.
+Spark ML's `LogisticRegression` scales each input by its standard deviation. When one cell has millions of hotspots,
+that squeezes all others together and it stops well short of the best weights. The binomial generalised linear
+model takes Newton steps, which don't depend on scale.
 """
 
-from collections.abc import Callable, Iterator
+from itertools import combinations
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.functions.geo import clamp
-from embergrid.runtime import named, send_with_tasks
+from embergrid.models.examples import NotConvergedError, vector
 
-send_with_tasks(__name__)
+MOST_STEPS = 60
 
-_MOST_STEPS = 100
-_LEAST_GAIN = 1e-10
-# Beyond this, squares of inputs would overflow.
-_LARGEST_INPUT = 1e100
-_STEP_LENGTHS = np.array([0.0, *(2.0**power for power in range(-30, 41))])
+# Next to a huge input a step is tiny long before the fit is done.
+_LEAST_STEP = 1e-12
+# A fit is done when its errors, weighted by any one input, cancel to within this share.
+_IMBALANCE = 1e-3
 
 
-def fit_logistic(examples: DataFrame, inputs: list[str], label: str) -> list[float]:
+def fit_logistic(examples: DataFrame, inputs: list[str], label: str, most_steps: int = MOST_STEPS) -> list[float]:
     """The weights of `inputs`, then the intercept, with the least log loss on the 0/1 `label`.
 
-    Each step takes two passes over `examples`, which should be stored.
+    An input that is constant or repeats an earlier one gets the weight 0. Each step takes one pass over `examples`,
+    which should be stored. Raises `NotConvergedError` rather than return weights that could still be bettered.
     """
-    # With the label's sign on every input, an example's loss is ln(1 + exp(-row . weights)).
-    sign = F.col(label) * 2.0 - 1
-    figures = {name: clamp(F.col(name), -_LARGEST_INPUT, _LARGEST_INPUT) * sign for name in inputs}
-    signed = examples.select(*named(figures), sign.alias("intercept"))
-    weights, idle_steps = np.zeros(len(inputs) + 1), 0
-    for _ in range(_MOST_STEPS):
-        candidates = weights + np.outer(_STEP_LENGTHS, _newton_step(signed, weights))
-        losses = _losses(signed, candidates)
-        weights = candidates[losses.argmin()]
-        idle_steps = idle_steps + 1 if losses.min() >= losses[0] * (1 - _LEAST_GAIN) else 0
-        if idle_steps == 2:
-            break
-    return weights.tolist()
-
-
-def _newton_step(signed: DataFrame, weights: np.ndarray) -> np.ndarray:
-    def derivatives(rows: np.ndarray) -> np.ndarray:
-        miss = np.exp(-np.logaddexp(0, rows @ weights))
-        return np.vstack([miss @ rows, rows.T * (miss * (1 - miss)) @ rows])
-
-    totals = _total(signed, derivatives).reshape(-1, len(weights))
-    slope, curvature = totals[0], totals[1:]
-    scale = np.sqrt(np.where(curvature.diagonal() > 0, curvature.diagonal(), 1))
-    return np.linalg.pinv(curvature / np.outer(scale, scale)) @ (slope / scale) / scale
-
-
-def _losses(signed: DataFrame, candidates: np.ndarray) -> np.ndarray:
-    return _total(signed, lambda rows: np.logaddexp(0, -rows @ candidates.T).sum(axis=0))
-
-
-def _total(table: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The flattened sum of `measure` over all batches of rows."""
-
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.ravel(sum((measure(batch.to_tensor().to_numpy()) for batch in batches), 0.0))
-        yield pa.record_batch({"place": np.arange(len(total)), "value": total})
-
-    totals = table.mapInArrow(per_task, "place bigint, value double").groupBy("place").agg(F.sum("value"))
-    return np.array([value for _, value in sorted(totals.collect())])
+    used = _informative(examples, inputs)
+    rows = examples.select(*used, vector(used or ["1"]).alias("features"), F.col(label).alias("label"))
+    settings = {"family": "binomial", "fitIntercept": bool(used), "maxIter": most_steps, "tol": _LEAST_STEP}
+    model = GeneralizedLinearRegression(**settings).fit(rows)
+    _require_balanced(model.transform(rows).withColumn("error", F.col("label") - F.col("prediction")), used)
+    weights = dict(zip(used or [None], model.coefficients.tolist()))
+    return [*(weights.get(name, 0.0) for name in inputs), weights.get(None, model.intercept)]
+
+
+def _informative(examples: DataFrame, inputs: list[str]) -> list[str]:
+    tests = [(name, f"min({name}) = max({name})") for name in inputs]
+    tests += [(later, f"bool_and({earlier} = {later})") for earlier, later in combinations(inputs, 2)]
+    [verdicts] = examples.selectExpr(*(test for _, test in tests)).collect()
+    redundant = {name for (name, _), holds in zip(tests, verdicts) if holds}
+    return [name for name in inputs if name not in redundant]
+
+
+def _require_balanced(errors: DataFrame, inputs: list[str]) -> None:
+    """At the least loss its slope along every input is zero, or next to no error is left along that input."""
+    slopes = [
+        f"abs(sum(error * {name})) <= {_IMBALANCE} * sum(abs(error * {name})) "
+        f"OR avg(abs(error * sign({name}))) <= {_IMBALANCE**2}"
+        for name in [*inputs, "1"]
+    ]
+    [balanced] = errors.selectExpr(*slopes).collect()
+    if unsettled := [name for name, holds in zip([*inputs, "the intercept"], balanced) if not holds]:
+        raise NotConvergedError(f"The fit has not converged for {', '.join(unsettled)}")

@@ -59,12 +59,12 @@ def fit_score_weights(outcomes: DataFrame) -> DataFrame:
 def classify_held_out(outcomes: DataFrame, model_path: str) -> DataFrame:
     """Train on all but the last week, save the model, and give that week's cells their `probability` from it.
 
-    `model_path` must not exist yet. Without earlier dates there is no model, and the probability is one half.
+    It replaces any at `model_path`. Without earlier dates there is no model, and the probability is one half.
     """
     training, held_out = _split(outcomes)
     if training.isEmpty():
         return held_out.withColumn("probability", F.lit(0.5))
-    train_classifier(training).save(model_path)
+    train_classifier(training).write().overwrite().save(model_path)
     return classify(held_out, model_path)
 
 

@@ -4,10 +4,11 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.models.examples import vector
+from embergrid.models.examples import NotConvergedError, vector
 from embergrid.runtime import materialize_measured
 
 REGIMES = 5
+MOST_STEPS = 300
 
 _PROFILE = {
     "frequency": "ln(active_days)",
@@ -16,7 +17,7 @@ _PROFILE = {
 }
 
 
-def cell_regimes(daily: DataFrame, regimes: int = REGIMES) -> DataFrame:
+def cell_regimes(daily: DataFrame, regimes: int = REGIMES, most_steps: int = MOST_STEPS) -> DataFrame:
     """Each active cell's season in three figures, and its `regime` by k-means on their standardised logarithms.
 
     Regimes are numbered from the one that burns on the fewest days.
@@ -37,7 +38,9 @@ def cell_regimes(daily: DataFrame, regimes: int = REGIMES) -> DataFrame:
         return cells.withColumn("regime", F.lit(0))
 
     profiles = cells.withColumn("features", vector(varying))
-    model = KMeans(k=regimes, seed=1, maxIter=300, tol=1e-3).fit(profiles)
+    model = KMeans(k=regimes, seed=1, maxIter=most_steps + 1, tol=1e-3).fit(profiles)
+    if model.summary.numIter > most_steps:
+        raise NotConvergedError(f"The regimes have not settled after {most_steps} steps")
     centers = [tuple(center) for center in model.clusterCenters()]
     numbers = F.lit([sorted(centers).index(center) for center in centers])
     return model.transform(profiles).select(*cells.columns, F.get(numbers, "prediction").alias("regime"))

@@ -7,8 +7,11 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
+from embergrid.models.examples import NotConvergedError
 from embergrid.models.logistic import fit_logistic
+from embergrid.models.regimes import cell_regimes
 from embergrid.operators.scoring import WEIGHTS
+from embergrid.plans.season import FireSeason
 from embergrid.queries import learning
 from tests import awkward_tables
 from tests.support import assert_same_rows, expected, frame, hotspot, land
@@ -75,6 +78,21 @@ def test_separable_examples_get_finite_weights(spark):
     assert log_loss(np.array([[1, 1], [2, 1], [3, 1]]), np.array([0, 0, 1]), weights) < 1e-6
 
 
+def test_fits_that_run_out_of_steps_fail(spark, small_dir):
+    with pytest.raises(NotConvergedError, match="for x"):
+        fit_logistic(frame(spark, [(1, 0), (2, 0), (3, 1)], "x double, label int"), ["x"], "label", most_steps=1)
+    with pytest.raises(NotConvergedError):
+        cell_regimes(FireSeason.load(spark, small_dir).daily, most_steps=1)
+
+
+def test_the_classifier_can_be_retrained_to_the_same_path(spark, small_dir, awkward_dir, tmp_path):
+    intercepts = set()
+    for folder in (small_dir, awkward_dir):
+        assert not learning.fire_next_day_classifier(spark, folder, str(tmp_path / "model")).isEmpty()
+        intercepts.add(LogisticRegressionModel.load(str(tmp_path / "model")).intercept)
+    assert len(intercepts) == 2
+
+
 def test_the_classifier_beats_the_base_rate_and_the_score(spark, data_dir, tmp_path):
     tested = learning.fire_next_day_classifier(spark, data_dir, str(tmp_path / "model")).toPandas()
     outcomes = table(data_dir, "prediction_outcomes")
