@@ -59,11 +59,16 @@ def recent_hotspots(raw: DataFrame, days: int, box: Box | None = NATIONAL_BOX) -
     """The `clean_hotspots` of the newest date and of the calendar days before it, `days` in all."""
     if days < 1:
         raise ValueError(f"The day range must be at least 1, not {days}")
-    [(first_day,)] = clean_hotspots(raw, box).agg(clock.add_days(F.max(F.to_date("date")), 1 - days)).collect()
-    # No spelling of a date sorts before its usual one, unless ASCII padding puts it before all digits. So the
-    # scan can drop the older history by its text, without parsing it.
-    candidates = _as_feed(raw).where((F.col("acq_date") >= first_day) | (F.col("acq_date") < "0"))
-    return clean_hotspots(candidates, box).where(F.col("date") >= first_day)
+    feed = _as_feed(raw)
+    spelled = feed.select("acq_date").distinct().select(clock.parse_day(F.col("acq_date")).alias("day"))
+    [(candidates,)] = spelled.agg(F.sort_array(F.collect_set("day"), asc=False)).collect()
+    # The newest dates may have no clean row, so ever more of them are tried.
+    first_day, tried = None, 0
+    while first_day is None and tried < len(candidates):
+        tried = min(4 * tried + 2, len(candidates))
+        newest = _clean_since(feed, candidates[tried - 1], box).agg(clock.add_days(F.max("date"), 1 - days))
+        [(first_day,)] = newest.collect()
+    return _clean_since(feed, first_day, box)
 
 
 def feed_quality(raw: DataFrame, box: Box | None = NATIONAL_BOX) -> DataFrame:
@@ -86,6 +91,13 @@ def feed_quality(raw: DataFrame, box: Box | None = NATIONAL_BOX) -> DataFrame:
     )
 
 
+def _clean_since(feed: DataFrame, day: str | None, box: Box | None) -> DataFrame:
+    # No spelling of a date sorts before its usual one, unless ASCII padding puts it before all digits. So the
+    # scan can drop the older history by its text, without parsing it.
+    candidates = feed.where((F.col("acq_date") >= day) | (F.col("acq_date") < "0"))
+    return clean_hotspots(candidates, box).where(F.col("date") >= day)
+
+
 def _as_feed(raw: DataFrame) -> DataFrame:
     """`raw` with tidy column names and every feed field as text. Of equal names the first counts."""
     tidy = [name.strip().lower() for name in raw.columns]

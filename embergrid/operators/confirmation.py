@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from embergrid.functions.geo import EARTH_RADIUS_KM, within_km
 from embergrid.operators.cleaning import DETECTION
 from embergrid.operators.skew import salted_join
-from embergrid.runtime import materialize_measured, store
+from embergrid.runtime import broadcast_if_small, materialize, materialize_measured, store
 
 # A box with at most this many members is searched member by member.
 FEW = 256
@@ -62,7 +62,7 @@ def confirmations(hotspots: DataFrame, close: Closeness = Closeness(), few: int
     detections = store(distinct.selectExpr("*", "monotonically_increasing_id() AS id", minute))
 
     confirmed = []
-    meetings = _meet_top_boxes(detections, close)
+    meetings = _meet_top_boxes(detections, close, few)
     for level in range(_LEVELS + 1):
         verdicts, still_open = materialize_measured(
             _weigh(meetings, close), fullest=F.expr("max(IF(confirmed, 0, fullest))")
@@ -118,27 +118,46 @@ def _summarize(witnesses: DataFrame, close: Closeness, *keep: Column | str) -> D
     return boxes.withColumn("lon_reach", F.when(sine < 1, F.degrees(F.asin(sine))).otherwise(180.0))
 
 
-def _meet_top_boxes(detections: DataFrame, close: Closeness) -> DataFrame:
-    """Join detections to the boxes of other sources through blocks; a box visits each block it can reach."""
-    degrees = 4 * max(close.degrees, 1 / _BOXES_PER_DEGREE)
+def _meet_top_boxes(detections: DataFrame, close: Closeness, few: int) -> DataFrame:
+    """Join detections to the boxes of other sources through blocks; a box visits each block it can reach.
+
+    A block with more than `few` detections is cut in four along each axis and by source, so that in a dense fire a
+    detection meets only the other sources' boxes right around it.
+    """
+    degrees = max(close.degrees, 1 / _BOXES_PER_DEGREE)
+    minutes = 2.0 * max(close.minutes, _BOX_MINUTES)
     axes = {
-        "block_x": ("longitude", "west - lon_reach", "east + lon_reach", 1.5 * degrees),
-        "block_y": ("latitude", f"south - {close.degrees}D", f"north + {close.degrees}D", degrees),
-        "block_t": (
-            "minute",
-            f"first_minute - {close.minutes}",
-            f"last_minute + {close.minutes}",
-            8.0 * max(close.minutes, _BOX_MINUTES),
-        ),
+        "x": ("longitude", "west - lon_reach", "east + lon_reach", 1.5 * degrees),
+        "y": ("latitude", f"south - {close.degrees}D", f"north + {close.degrees}D", degrees),
+        "t": ("minute", f"first_minute - {close.minutes}", f"last_minute + {close.minutes}", minutes),
     }
     boxes = _summarize(_as_witnesses(detections, 0), close)
-    for name, (position, low, high, size) in axes.items():
-        detections = detections.selectExpr("*", f"floor({position} / {size}D) AS {name}")
-        blocks = f"sequence(floor(({low}) / {size}D), floor(({high}) / {size}D))"
-        boxes = boxes.selectExpr("*", f"explode({blocks}) AS {name}")
-    detections, boxes = (rows.withColumn("block", F.xxhash64(*axes)).drop(*axes) for rows in (detections, boxes))
+    for axis, (position, low, high, size) in axes.items():
+        own, first, last = (f"floor(({value}) / {size}D)" for value in (position, low, high))
+        detections = detections.selectExpr("*", f"{own} AS part_{axis}", f"{own} >> 2 AS block_{axis}")
+        boxes = boxes.selectExpr("*", f"{first} AS first_{axis}", f"{last} AS last_{axis}")
+        boxes = boxes.selectExpr("*", f"explode(sequence(first_{axis} >> 2, last_{axis} >> 2)) AS block_{axis}")
+
+    block, part = ([f"{kind}_{axis}" for axis in axes] for kind in ("block", "part"))
+    sizes = detections.groupBy(block).count()
+    crowded, measured = materialize_measured(sizes.where(f"count > {few}").select(block), blocks=F.count("*"))
+    inside = detections.join(broadcast_if_small(crowded, measured["blocks"]), block).select(*block, "source_api")
+    sources = materialize(inside.distinct().groupBy(block).agg(F.collect_list("source_api").alias("sources")))
+    sources = broadcast_if_small(sources, measured["blocks"])
+    detections, boxes = (rows.join(sources, block, "left") for rows in (detections, boxes))
+
+    boxes = boxes.selectExpr("*", "explode(coalesce(array_remove(sources, other), array(NULL))) AS asking")
+    for axis in axes:
+        parts = f"sequence(greatest(first_{axis}, 4 * block_{axis}), least(last_{axis}, 4 * block_{axis} + 3))"
+        boxes = boxes.selectExpr("*", f"explode_outer(IF(sources IS NULL, NULL, {parts})) AS part_{axis}")
+
+    def keyed(rows: DataFrame, source: str) -> DataFrame:
+        key = F.when(F.isnull("sources"), F.xxhash64(*block)).otherwise(F.xxhash64(*part, source))
+        return rows.withColumn("key", key).drop(*block, *part, "sources")
+
+    meetings = salted_join(keyed(detections, "source_api"), keyed(boxes, "asking"), ["key"])
     # Comparing names costs more than comparing bounds, so it comes last.
-    return salted_join(detections, boxes, ["block"]).where(close.may_hold_in_box() & F.expr("source_api <> other"))
+    return meetings.where(close.may_hold_in_box() & F.expr("source_api <> other"))
 
 
 def _weigh(meetings: DataFrame, close: Closeness) -> DataFrame:

@@ -1,19 +1,21 @@
 """Statistics of fire power and of sensor-sized pixels, exact where that is cheap and sketched elsewhere."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from embergrid.functions.clock import week_start
 from embergrid.functions.geo import pixel
-from embergrid.runtime import materialize_measured
+from embergrid.runtime import materialize, materialize_measured, session_settings
 
 SENSOR_PIXELS_PER_DEGREE = 256
 HEAVY_PIXELS_PER_DEGREE = 64
 
-# A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the rows.
-QUANTILE_ACCURACY = 2000
+# A sketch of this size, about 100 kB, puts a quantile's rank within 0.07% of the rows 99 times in a hundred.
+QUANTILE_ACCURACY = 4096
 # 2**15 registers, 32 kB a sketch, give distinct counts a standard error of 0.6%.
 DISTINCT_PRECISION = 15
+# Beyond so many sketches a task sorts its rows instead of holding more. Spark's own limit is 128.
+_SKETCHES_PER_TASK = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 2048}
 
 
 def persistent_heat_sources(hotspots: DataFrame, min_days: int = 10, weak_frp: float = 5.0) -> DataFrame:
@@ -47,34 +49,37 @@ def heavy_pixels(hotspots: DataFrame, one_in: int = 1000) -> DataFrame:
 
 
 def frp_quantiles(placed: DataFrame) -> DataFrame:
-    """The median, 90th and 99th percentile of fire power per region and date, and over `all` dates."""
-    quantiles = F.percentile_approx("frp", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    return (
-        placed.groupingSets([["region_id", "date"], ["region_id"]], "region_id", "date")
-        .agg(F.count("*").alias("hotspot_count"), quantiles.alias("frp"))
-        .selectExpr(
-            "region_id",
-            "coalesce(date, 'all') AS date",
-            "hotspot_count",
-            "frp[0] AS frp_p50",
-            "frp[1] AS frp_p90",
-            "frp[2] AS frp_p99",
-        )
+    """The median, 90th and 99th percentile of fire power per region and date, and over `all` dates.
+
+    Each hotspot enters one sketch, that of its region and date, and a region's season is merged from its days.
+    """
+    days = _sketches(placed.groupBy("region_id", "date"), F.kll_sketch_agg_double("frp", QUANTILE_ACCURACY))
+    seasons = days.groupBy("region_id", F.lit("all").alias("date")).agg(
+        F.sum("hotspot_count").alias("hotspot_count"), F.kll_merge_agg_double("sketch", QUANTILE_ACCURACY)
     )
+    quantiles = [F.expr(f"kll_sketch_get_quantile_double(sketch, {p / 100}D) AS frp_p{p}") for p in (50, 90, 99)]
+    return days.union(seasons).select("region_id", "date", "hotspot_count", *quantiles)
 
 
 def burned_pixels(placed: DataFrame) -> DataFrame:
-    """Distinct burned pixels per region and week, and for the season so far, from one sketch per week."""
+    """Distinct burned pixels per region and week, and for the season so far, merged from one sketch per day."""
     sketch = F.hll_sketch_agg(F.xxhash64(*_pixel(SENSOR_PIXELS_PER_DEGREE)), DISTINCT_PRECISION)
     season = F.hll_union_agg("sketch").over(Window.partitionBy("region_id").orderBy("week_start"))
     return (
-        placed.groupBy("region_id", week_start("date").alias("week_start"))
-        .agg(F.count("*").alias("hotspot_count"), sketch.alias("sketch"))
+        _sketches(placed.groupBy("region_id", "date"), sketch)
+        .groupBy("region_id", week_start("date").alias("week_start"))
+        .agg(F.sum("hotspot_count").alias("hotspot_count"), F.hll_union_agg("sketch").alias("sketch"))
         .withColumn("week_pixels", F.hll_sketch_estimate("sketch"))
         .withColumn("season_pixels", F.hll_sketch_estimate(season))
         .drop("sketch")
     )
 
 
+def _sketches(groups: GroupedData, sketch: Column) -> DataFrame:
+    sketches = groups.agg(F.count("*").alias("hotspot_count"), sketch.alias("sketch"))
+    with session_settings(sketches.sparkSession, _SKETCHES_PER_TASK):
+        return materialize(sketches)
+
+
 def _pixel(per_degree: int) -> list[Column]:
     return [pixel("longitude", per_degree).alias("pixel_x"), pixel("latitude", per_degree).alias("pixel_y")]

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from embergrid.functions.geo import BOUNDS, clamp
 from embergrid.functions.text import is_finite
-from embergrid.runtime import literal_rows, require_columns, store
+from embergrid.runtime import (
+    broadcast_if_small,
+    literal_rows,
+    materialize,
+    materialize_measured,
+    require_columns,
+    store,
+)
 
 THREAT_STEPS = 5
 
@@ -50,24 +57,34 @@ def check_grids(cells: DataFrame) -> DataFrame:
 
 
 def assign_hotspots(
-    hotspots: DataFrame, cells: DataFrame, checked: DataFrame, *by: str, grids_per_pass: int = GRIDS_PER_PASS
+    hotspots: DataFrame, cells: DataFrame, checked: DataFrame, grids_per_pass: int = GRIDS_PER_PASS
 ) -> DataFrame:
-    """Count the hotspots per cell, and `by` further columns, on every grid that `checked` calls regular.
+    """Count the hotspots per cell on every grid that `checked` calls regular.
 
     A hotspot outside a grid is pulled to its rim and counted as clamped; one that falls in a hole is dropped.
     """
-    frames = checked.where("is_regular AND n_cols > 0 AND n_rows > 0").select(*_FRAME)
+    frames = _frames(checked)
     remaining = frames.toLocalIterator()
     shares = list(iter(lambda: list(islice(remaining, grids_per_pass)), [])) or [[]]
-    counts = [_count_by_position(hotspots, literal_rows(share, frames.schema), by) for share in shares]
-    positions = cells.join(frames, "study_id").selectExpr(
-        "study_id",
-        "cell_id",
-        "try_cast(rint((min_lon - origin_lon) / cell_width) AS bigint) AS column",
-        "try_cast(rint((min_lat - origin_lat) / cell_height) AS bigint) AS row",
-    )
-    placed = reduce(DataFrame.union, counts).join(positions, ["study_id", "column", "row"])
-    return placed.select("study_id", *by, "cell_id", "hotspot_count", "clamped_count")
+    passes = [hotspots.select("*", F.inline(literal_rows(share, frames.schema))) for share in shares]
+    counts = reduce(DataFrame.union, [_count_by_position(framed) for framed in passes])
+    return _in_cells(counts, cells, frames).select("study_id", "cell_id", "hotspot_count", "clamped_count")
+
+
+def burning_cells(hotspots: DataFrame, cells: DataFrame, checked: DataFrame) -> DataFrame:
+    """Each study, date and cell of the regular grids with a hotspot inside.
+
+    A hotspot meets only the grids whose extent reaches its square degree.
+    """
+    tiles = frames = _frames(checked)
+    for axis, span in (("lon", "n_cols * cell_width + 1e-6"), ("lat", "n_rows * cell_height + 1e-6")):
+        ends = (F.floor(clamp(F.expr(f"origin_{axis} + {length}"), -180, 180)) for length in (0, span))
+        tiles = tiles.withColumn(f"tile_{axis}", F.explode(F.sequence(*ends)))
+    tiles, measured = materialize_measured(tiles, tiles=F.count("*"))
+    tiled = hotspots.selectExpr("*", "floor(longitude) AS tile_lon", "floor(latitude) AS tile_lat")
+    framed = tiled.join(broadcast_if_small(tiles, measured["tiles"]), ["tile_lon", "tile_lat"])
+    inside = _count_by_position(framed, "date").where("clamped_count < hotspot_count")
+    return _in_cells(inside, cells, frames).select("study_id", "date", "cell_id")
 
 
 def touching_cells(cells: DataFrame) -> DataFrame:
@@ -93,26 +110,34 @@ def threat_rings(burning: DataFrame, cells: DataFrame, steps: int = THREAT_STEPS
 
     `hops` is the least number of steps, and `source_cell_id` the lowest burning cell at that distance.
     """
-    keys = ["cell_id", "study_id"]
-    stays = cells.selectExpr(*keys, "cell_id AS neighbor_cell_id")
-    moves = store(touching_cells(cells).select(stays.columns).union(stays))
-    reached = burning.selectExpr(*keys, "date", "0 AS hops", "cell_id AS source_cell_id")
+    place = ["study_id", "date", "cell_id"]
+    moves = store(touching_cells(cells).drop("contact"))
+    rings = [materialize(burning.selectExpr(*place, "0 AS hops", "cell_id AS source_cell_id"))]
     for step in range(1, steps + 1):
-        # Every reached cell keeps its own row, and those of the newest ring also offer one to each neighbour.
-        offers = reached.join(moves, keys).withColumn("stays", F.expr("cell_id = neighbor_cell_id"))
-        reached = (
-            offers.where(f"stays OR hops = {step - 1}")
-            .groupBy(F.col("neighbor_cell_id").alias("cell_id"), "study_id", "date")
-            .agg(
-                F.expr(f"min(IF(stays, hops, {step})) AS hops"),
-                F.expr("coalesce(min(IF(stays, source_cell_id, NULL)), min(source_cell_id)) AS source_cell_id"),
-            )
-        )
-    return reached.select("study_id", "date", "cell_id", "hops", "source_cell_id")
-
-
-def _count_by_position(hotspots: DataFrame, frames: Column, by: tuple[str, ...]) -> DataFrame:
-    located = hotspots.select(*by, "longitude", "latitude", F.inline(frames)).selectExpr(
+        offers = rings[-1].join(moves, ["study_id", "cell_id"]).withColumn("cell_id", F.col("neighbor_cell_id"))
+        ring = offers.groupBy(place).agg(F.lit(step).alias("hops"), F.min("source_cell_id").alias("source_cell_id"))
+        # Steps go both ways, so a step from one ring can lead back only into it or the one before.
+        rings.append(materialize(ring.join(reduce(DataFrame.union, rings[-2:]), place, "left_anti")))
+    return reduce(DataFrame.union, rings)
+
+
+def _frames(checked: DataFrame) -> DataFrame:
+    return checked.where("is_regular AND n_cols > 0 AND n_rows > 0").select(*_FRAME)
+
+
+def _in_cells(counts: DataFrame, cells: DataFrame, frames: DataFrame) -> DataFrame:
+    """Add the `cell_id` at each `column` and `row`, dropping those in holes."""
+    positions = cells.join(frames, "study_id").selectExpr(
+        "study_id",
+        "cell_id",
+        "try_cast(rint((min_lon - origin_lon) / cell_width) AS bigint) AS column",
+        "try_cast(rint((min_lat - origin_lat) / cell_height) AS bigint) AS row",
+    )
+    return counts.join(positions, ["study_id", "column", "row"])
+
+
+def _count_by_position(framed: DataFrame, *by: str) -> DataFrame:
+    located = framed.selectExpr(
         "*", "floor((longitude - origin_lon) / cell_width) AS x", "floor((latitude - origin_lat) / cell_height) AS y"
     )
     column, row = clamp(F.col("x"), 0, F.col("n_cols") - 1), clamp(F.col("y"), 0, F.col("n_rows") - 1)

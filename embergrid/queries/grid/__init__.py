@@ -66,7 +66,8 @@ def study_grid_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def study_grid_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hotspots in each cell of the regular supplied grids. Irregular grids are refused, with a warning."""
-    return _assign_to_study_grids(spark, data_dir)
+    hotspots = clean_hotspots(read_table(spark, data_dir, "hotspots"))
+    return study_grids.assign_hotspots(hotspots, *_regular_grids(spark, data_dir))
 
 
 def study_grid_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,13 +77,15 @@ def study_grid_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threat_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the regular supplied grids up to five steps from each day's fires, going around water."""
-    burning = _assign_to_study_grids(spark, data_dir, "date").where("clamped_count < hotspot_count")
-    return study_grids.threat_rings(burning, read_table(spark, data_dir, "study_grids"))
+    cells, checked = _regular_grids(spark, data_dir)
+    burning = study_grids.burning_cells(clean_hotspots(read_table(spark, data_dir, "hotspots")), cells, checked)
+    return study_grids.threat_rings(burning, cells)
 
 
-def _assign_to_study_grids(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
+def _regular_grids(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The cells of the regular supplied grids, and the check of all grids."""
     cells = read_table(spark, data_dir, "study_grids")
     checked = materialize(study_grids.check_grids(cells))
     for refused in checked.where(~F.col("is_regular")).toLocalIterator():
         log.warning("Study grid %d is refused: its cells have no single positive size", refused.study_id)
-    return study_grids.assign_hotspots(clean_hotspots(read_table(spark, data_dir, "hotspots")), cells, checked, *by)
+    return cells.join(checked.where("is_regular"), "study_id", "left_semi"), checked

@@ -47,3 +47,9 @@ def test_the_day_range_counts_calendar_days_in_any_spelling(spark):
     rows = [hotspot(acq_date=spelling.format(day)) for day in (1, 2, 3, 5) for spelling in spellings]
     recent = cleaning.recent_hotspots(frame(spark, [*rows, hotspot("x", acq_date="2024-09-09")], "hotspots"), 3)
     assert sorted(row.date for row in recent.collect()) == ["2024-09-03"] * 4 + ["2024-09-05"] * 4
+
+
+def test_the_day_range_starts_from_the_newest_date_with_a_clean_row(spark):
+    rows = [hotspot(-120 if day < 4 else 0, acq_date=f"2024-10-{day}") for day in range(1, 20)]
+    recent = cleaning.recent_hotspots(frame(spark, rows, "hotspots"), 2)
+    assert sorted(row.date for row in recent.collect()) == ["2024-10-02", "2024-10-03"]

@@ -6,12 +6,14 @@ from types import SimpleNamespace
 import pytest
 
 from embergrid import runtime
-from embergrid.operators import features, regions, weather
+from embergrid.operators import features, pixels, regions, weather
 from embergrid.operators.grid import NATIONAL_GRID
+from embergrid.operators.skew import salted_join
 from embergrid.plans.season import select_hotspots
 from embergrid.queries import catalog
 from embergrid.queries.feed import hotspots_clean
 from embergrid.queries.prediction import ROUTINE_RUN
+from embergrid.sources import storage
 from embergrid.sources.tables import read_table
 from tests.support import frame, physical_plan
 
@@ -67,6 +69,34 @@ def test_generated_parsers_are_small_enough_for_the_jvm_to_compile(spark, small_
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
+def test_the_salted_side_of_a_join_is_never_broadcast(spark):
+    rows, partners = spark.range(300).selectExpr("id", "0L AS key"), spark.range(3).toDF("key")
+    plan = physical_plan(salted_join(rows, partners, ["key"], rows_per_salt=50))
+    assert re.findall(r"(\w+Join) .*_salt#", plan) == ["SortMergeJoin"]
+
+
+def test_only_the_newest_date_is_spread_to_neighbours_for_tomorrow(spark, small_dir):
+    plan = physical_plan(catalog()["predict_tomorrow"](spark, small_dir))
+    assert re.search(r"Generate inline\(\[.*\n(?:.*Project.*\n)?.*Filter .*date#\d+ = 2024-", plan)
+
+
+@pytest.mark.parametrize("statistic, merge", [(pixels.frp_quantiles, "kll_merge"), (pixels.burned_pixels, "hll_union")])
+def test_each_hotspot_enters_one_daily_sketch_and_days_are_merged(spark, small_dir, monkeypatch, statistic, merge):
+    plans = []
+    monkeypatch.setattr(pixels, "materialize", lambda rows: plans.append(physical_plan(rows)) or runtime.store(rows))
+    plans.append(physical_plan(statistic(NATIONAL_GRID.place(hotspots_clean(spark, small_dir)))))
+    daily, merging = plans
+    assert "Expand" not in daily and re.findall(r"hashpartitioning\(region_id#\w+, (\w+)", daily) == ["date"]
+    assert f"partial_{merge}" in merging and "hotspots.parquet" not in merging
+
+
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    earlier = runtime.store(spark.range(3))
+    with runtime.scratch_scope(spark):
+        files = runtime.store(spark.range(3)).inputFiles()
+    assert earlier.count() == 3 and files and not any(storage.exists(spark, file) for file in files)
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     root = runtime.shared_root(spark)
     assert root == spark.conf.get(runtime.CHECKPOINT_SETTING, root)
