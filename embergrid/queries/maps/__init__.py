@@ -75,7 +75,8 @@ def map_archive_atlas(spark: SparkSession, data_dir: str) -> DataFrame:
 def _predict_and_export(spark: SparkSession, data_dir: str) -> Outputs:
     season = FireSeason.load(spark, data_dir)
     outputs = _write_with_owner_map(season.predictions(regional_weather(season, data_dir)), season)
-    export_job.run(spark, *(outputs[name] for name in ("predictions", "predictions_map", "predictions_csv", "owner_map")))
+    paths = [outputs[name] for name in ("predictions", "predictions_map", "predictions_csv", "owner_map")]
+    export_job.run(spark, *paths)
     return outputs
 
 

@@ -42,9 +42,11 @@ _SUFFIXES = tuple(f".{extension}" for extension in EXTENSIONS)
 
 
 class FeedFolder:
-    """The .txt and .csv files directly in `path`. If it was restored from an `archive`, they go by their names there."""
+    """The .txt and .csv files directly in `path`. Those restored from an `archive` go by their names there."""
 
-    def __init__(self, spark: SparkSession, path: str, archive: DataFrame | None = None, split_bytes: int = SPLIT_BYTES):
+    def __init__(
+        self, spark: SparkSession, path: str, archive: DataFrame | None = None, split_bytes: int = SPLIT_BYTES
+    ):
         self.path = path
         self._spark, self._archive, self._split_bytes = spark, archive, split_bytes
         self._uri = _arrow_uri(spark, path)
@@ -97,7 +99,8 @@ class FeedFolder:
             named = listing.withColumn("file_name", F.col("stored_name"))
         else:
             names = broadcast_if_small(self._archive.select("file_id", "file_name"), self._archive.count())
-            named = listing.selectExpr("*", "bigint(substring_index(stored_name, '.', 1)) AS file_id").join(names, "file_id")
+            file_id = F.substring_index("stored_name", ".", 1).cast("bigint")
+            named = listing.withColumn("file_id", file_id).join(names, "file_id")
         starts = f"explode(sequence(0L, greatest(size - 1, 0), {self._split_bytes}L)) AS start"
         splits = named.selectExpr("file_name", "stored_name", "size", starts).repartition(tasks, "stored_name", "start")
         reading = partial(_read_splits, self._uri, self._split_bytes, lenient)

@@ -42,7 +42,8 @@ class Ledger:
             "count(*)", "min(serial)", "max(serial)", "count_if(has_grown)"
         ).collect()
         # The range lets the scan skip the row groups of earlier deliveries.
-        keyed = landed.where(F.col(self._serial).between(first, last)).select(*self._delivery(), F.struct("*").alias("row"))
+        in_range = landed.where(F.col(self._serial).between(first, last))
+        keyed = in_range.select(*self._delivery(), F.struct("*").alias("row"))
         rows = keyed.join(broadcast_if_small(deliveries, count), _DELIVERY)
         if self._rows:
             rows = rows.withColumn("row_hash", F.xxhash64("row", *map(F.isnull, _fields(landed))))

@@ -13,7 +13,8 @@ from embergrid.plans.incremental import IncrementalTable
 def keep_current(table: IncrementalTable, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Apply each batch to `table` as the load of the batch's number, which makes a replayed batch harmless."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return _resumable(stream, table.stored.path).outputMode("update").foreachBatch(table.apply).trigger(**trigger).start()
+    writer = _resumable(stream, table.stored.path).trigger(**trigger)
+    return writer.outputMode("update").foreachBatch(table.apply).start()
 
 
 def append_to(path: str, stream: DataFrame, split_by: str, interval: str | None = None) -> StreamingQuery:

@@ -63,7 +63,8 @@ def test_zoomed_blocks_average_their_cells(spark, outcomes_dir):
 
 def test_what_lands_at_six_sharp_is_known(spark, tmp_path):
     six, later = datetime(2024, 10, 2, 6), datetime(2024, 10, 2, 6, 0, 1)
-    hotspots = [hotspot(landed_at=six), hotspot(landed_at=later), hotspot(-119.75, landed_at=later), hotspot(acq_date=SECOND)]
+    hotspots = [hotspot(landed_at=six), hotspot(landed_at=later), hotspot(-119.75, landed_at=later)]
+    hotspots.append(hotspot(acq_date=SECOND))
     responses = [response(1, [period(temperature=50)], fetched_at=six), response(2, [period()], fetched_at=later)]
     folder = land(tmp_path, hotspots=hotspots, point_lookups=[lookup()], forecast_responses=responses)
     wanted = [(FIRST, 3, SECOND, 1, 0, 8.7, 0, 12.5), (FIRST, 5, SECOND, 0, 1, None, 0, 11.0)]

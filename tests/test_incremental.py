@@ -104,7 +104,8 @@ LATE_ROWS = {
 
 
 @pytest.mark.parametrize(
-    "kind, table", [(DailyFeatureTable, "hotspots"), (HotspotArchive, "hotspots"), (ForecastTable, "forecast_responses")]
+    "kind, table",
+    [(DailyFeatureTable, "hotspots"), (HotspotArchive, "hotspots"), (ForecastTable, "forecast_responses")],
 )
 def test_rows_that_land_with_an_equal_or_older_stamp_or_number_are_caught_up(spark, tmp_path, kind, table):
     class Stopping(kind):
@@ -130,10 +131,12 @@ def test_loads_are_bounded_by_size(spark, tmp_path, monkeypatch):
     assert archive.catch_up(frame(spark, pulls, "hotspots"), loads=1).count() == 1 and archive.stored.loads == 2
 
 
-@pytest.mark.parametrize("kind, read, written", [(HotspotArchive, 0, 3), (UniqueDetections, 2, 2), (CellSessions, 2, 21)])
+@pytest.mark.parametrize(
+    "kind, read, written", [(HotspotArchive, 0, 3), (UniqueDetections, 2, 2), (CellSessions, 2, 21)]
+)
 def test_three_rows_touch_little_of_a_long_history(spark, tmp_path, monkeypatch, kind, read, written):
     history = [hotspot(-120 + cell, acq_date=f"2024-10-{day}") for cell in range(20) for day in range(1, 31, 2)]
-    batch = [hotspot(acq_date="2024-10-27"), hotspot(-119, acq_date="2024-10-27", acq_time=1300), hotspot(-90, 30, "2024-10-28")]
+    batch = [hotspot(-120, 40, "2024-10-27"), hotspot(-119, 40, "2024-10-27", 1300), hotspot(-90, 30, "2024-10-28")]
     table, whole = (kind(spark, str(tmp_path / name)) for name in ("table", "whole"))
     table.apply(frame(spark, history, "hotspots"))
     whole.apply(frame(spark, history + batch, "hotspots"))
@@ -163,6 +166,6 @@ def test_compacting_and_expiring_change_no_row(spark, tmp_path):
     archive.compact()
     superseded = archive.stored.superseded()
     assert [folder.rpartition("=")[2] for folder in superseded] == ["2024-10-02"] * 2
-    assert not any(folder.partition("version")[2] in file for folder in superseded for file in archive.read().inputFiles())
+    assert not any(folder.partition("version")[2] in str(archive.read().inputFiles()) for folder in superseded)
     assert len(before) == 3 and "Exchange" not in physical_plan(archive.read())
     assert_same_rows(archive.read(), before)
