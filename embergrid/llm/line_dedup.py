@@ -12,13 +12,15 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.llm.batches import whole_text
-from embergrid.llm.similarity import FINGERPRINT, Scheme, fingerprint, group_texts
+from embergrid.llm.similarity import FINGERPRINT, Scheme, fingerprint, group_texts, numbered
 from embergrid.llm.steps import settle
 from embergrid.runtime import broadcast_if_small
 
 # Lines are cut into shingles as UTF-32, where finding a character does not mean scanning those before it.
 _CHAR_BYTES = 4
+_RANKS = 2**32
+# With so many shingles per value, 19 in 20 values have one of their own.
+_SIEVED = 3
 
 
 @dataclass(frozen=True)
@@ -34,20 +36,20 @@ class LineBands(Scheme):
     bands: int = 7
     band_values: int = 3
 
-    def sign(self, lines: DataFrame) -> DataFrame:
-        """Each distinct `text`'s fingerprint, `copies` and `signature`, an array with one hash per band.
+    def sign(self, documents: DataFrame) -> DataFrame:
+        """The distinct lines as stored items, each with a `signature` that has one hash per band.
 
-        Shingles become rows, because generated code folds those several times faster than array functions can.
-        They are aggregated where they arise and never shuffled.
+        Only low-ranking shingles become minima, so a sieve spares the work on the others. It is set by the length of
+        a line, and leaves too little of one that repeats itself; those few are read again without it.
         """
-        encoded = lines.select(*fingerprint("text"), F.encode("text", "UTF-32").alias("chars"))
-        starts = encoded.select("*", F.explode(self._starts(F.col("chars"))).alias("start"))
-        shingles = starts.withColumn("shingle", F.shiftright(self._shingle(F.col("chars"), F.col("start")), 32))
-        odd_factors = random.Random(0).sample(range(2**30 + 1, 2**31, 2), self.bands * self.band_values)
-        values = [F.min((F.col("shingle") * factor).bitwiseAND(2**32 - 1)) for factor in odd_factors]
-        signature = F.array([F.xxhash64(F.lit(band), *values[band :: self.bands]) for band in range(self.bands)])
-        copies = F.count_if(F.col("start") == 1)
-        return shingles.groupBy(FINGERPRINT).agg(copies.alias("copies"), signature.alias("signature"))
+        items, counted = settle(numbered(self._minima(_lines(documents), _SIEVED)), sparse=F.count_if("is_sparse"))
+        if not counted["sparse"]:
+            return items
+        sparse = broadcast_if_small(items.where("is_sparse").drop("signature"), counted["sparse"])
+        sources = documents.select("doc_id", "text", _text_hash()).join(sparse, "text_hash", "left_semi")
+        again = self._minima(_lines(sources).join(sparse, [*FINGERPRINT, "text_hash"], "left_semi"), _RANKS)
+        redone, _ = settle(again.select(*FINGERPRINT, "signature").join(sparse, FINGERPRINT))
+        return items.where("NOT is_sparse").unionByName(redone)
 
     def buckets(self, items: DataFrame) -> DataFrame:
         return items.select("item", F.explode("signature").alias("bucket"))
@@ -65,6 +67,37 @@ class LineBands(Scheme):
         # As a lambda's argument the line is encoded once; as a column it would be copied for every shingle.
         return F.transform(F.array(F.encode(content, "UTF-32")), hashes)[0]
 
+    def _minima(self, lines: DataFrame, sieved: int) -> DataFrame:
+        """Each distinct line's signature from about `sieved` shingles per value, and whether it `is_sparse` in them.
+
+        A shingle's hash gives it a rank and one of the values. A value is the lowest rank among its own shingles or,
+        if it has none, the first of the others in an order of its own (after Dahlgaard et al. 2017). Shingles become
+        rows, which generated code folds several times faster than array functions do, and are never shuffled.
+        """
+        count, chars, shingle = self.bands * self.band_values, F.col("chars"), F.col("shingle")
+        sieve = F.least(float(_RANKS * count * sieved * _CHAR_BYTES) / F.length(chars), F.lit(_RANKS))
+        shingles = (
+            lines.withColumn("chars", F.encode("text", "UTF-32"))
+            .withColumn("sieve", sieve.cast("bigint"))
+            .withColumn("start", F.explode(self._starts(chars)))
+            .withColumn("shingle", self._shingle(chars, F.col("start")))
+            .withColumn("rank", shingle.bitwiseAND(_RANKS - 1))
+            .where("rank < sieve OR start = 1")
+            .withColumn("owner", F.shiftright(F.shiftrightunsigned(shingle, 32) * count, 32))
+        )
+        values = [
+            F.expr(f"min(if(owner = {value}, rank, ((shingle ^ {mask}) << {2 * value % 44} >>> 1) | {_RANKS}))")
+            for value, mask in enumerate(random.Random(0).sample(range(2**62), count))
+        ]
+        borrowed = sum((value >= _RANKS).cast("int") for value in values)
+        bands = [F.xxhash64(F.lit(band), *values[band :: self.bands]) for band in range(self.bands)]
+        return shingles.groupBy(FINGERPRINT).agg(
+            F.count_if(F.col("start") == 1).alias("copies"),
+            F.array(bands).alias("signature"),
+            F.min("text_hash").alias("text_hash"),
+            ((F.min("sieve") < _RANKS) & (4 * borrowed > count)).alias("is_sparse"),
+        )
+
     def _starts(self, chars: Column) -> Column:
         last = F.length(chars) - (self.shingle_chars * _CHAR_BYTES - 1)
         return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(_CHAR_BYTES))
@@ -78,11 +111,7 @@ def find_repeated_lines(documents: DataFrame, bands: LineBands = LineBands()) ->
 
     A place has the `doc_id`, the `text_hash` of the document and the `line` number from 0.
     """
-    split = documents.select("doc_id", _text_hash(), F.split(whole_text(), "\n").alias("lines"))
-    lines = split.select("doc_id", "text_hash", F.posexplode_outer("lines").alias("line", "text"))
-    place = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "text_hash", "line").alias("place")
-    units = lines.where(F.col("text").rlike(r"\S")).select(place, F.trim("text").alias("text"))
-    return group_texts(units, bands.sign(units), bands).where("place <> first")
+    return group_texts(_lines(documents), bands.sign(documents), bands).where("place <> first")
 
 
 def remove_repeated_lines(documents: DataFrame, bands: LineBands = LineBands()) -> DataFrame:
@@ -102,12 +131,21 @@ def remove_repeated_lines(documents: DataFrame, bands: LineBands = LineBands())
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    shortened = F.transform(F.array(F.split(F.make_valid_utf8("row.text"), "\n")), remaining)[0]
+    shortened = F.transform(F.array(F.split("row.text", "\n")), remaining)[0]
     text = F.when(F.isnull("removed"), F.col("row.text")).otherwise(shortened)
     count = F.coalesce(F.array_size("removed"), F.lit(0)).cast("bigint")
     edited = F.col("row").withField("text", text).withField("n_removed_lines", count)
     return joined.select(edited.alias("row")).select("row.*")
 
 
+def _lines(documents: DataFrame) -> DataFrame:
+    """The `place`, `text` and fingerprint of each line that is not blank, and its document's `text_hash`."""
+    split = documents.select("doc_id", _text_hash(), F.split("text", "\n").alias("lines"))
+    lines = split.select("doc_id", "text_hash", F.posexplode_outer("lines").alias("line", "text"))
+    place = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "text_hash", "line").alias("place")
+    filled = lines.where((F.ascii("text") > ord(" ")) | F.col("text").rlike(r"\S"))
+    return filled.select(place, "text_hash", F.trim("text").alias("text")).select("*", *fingerprint("text"))
+
+
 def _text_hash() -> Column:
     return F.xxhash64("text").alias("text_hash")

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.llm.batches import Words, annotate, scrambled, whole_text
-from embergrid.llm.similarity import FINGERPRINT, Scheme, fingerprint, group_texts
-from embergrid.llm.steps import settle
+from embergrid.llm.similarity import FINGERPRINT, Scheme, fingerprint, group_texts, numbered
+from embergrid.llm.steps import fixed_tasks, settle
 from embergrid.runtime import broadcast_if_small
 
 VALUE_BITS = 12
@@ -67,7 +67,8 @@ class HammingIndex(Scheme):
         return annotate(documents, whole_text(), "n_shingles bigint, signature array<bigint>", signatures)
 
     def buckets(self, items: DataFrame) -> DataFrame:
-        chunks = items.select("item", F.posexplode("signature").alias("position", "chunk"))
+        spread = items.repartition(fixed_tasks(items), "item")
+        chunks = spread.select("item", F.posexplode("signature").alias("position", "chunk"))
         blanked = [F.xxhash64("position", F.lit(s), F.col("chunk").bitwiseOR(_VALUE_MASK << s)) for s in _SHIFTS]
         return chunks.select("item", F.explode(F.array(blanked)).alias("bucket"))
 
@@ -126,7 +127,8 @@ def _classify(documents: DataFrame, index: HammingIndex) -> DataFrame:
     signed, counted = settle(index.sign(texts).drop("text"))
     distinct = signed.where("n_shingles > 0").groupBy(*FINGERPRINT, "signature").agg(F.count("*").alias("copies"))
     place = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", *FINGERPRINT).alias("place")
-    grouped = group_texts(texts.select("text", place), distinct, index)
+    items, _ = settle(numbered(distinct))
+    grouped = group_texts(texts.select("text", place), items, index)
     lowest = grouped.selectExpr("place.hash", "place.checksum", "first.doc_id AS lowest").distinct()
     return (
         signed.join(broadcast_if_small(lowest, counted["rows"]), FINGERPRINT, "left")

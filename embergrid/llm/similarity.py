@@ -5,8 +5,10 @@ The groups are those that comparing all close signatures in every bucket would g
 1. Equal texts are one item, however many there are.
 2. Each item is compared with the pivot of each of its buckets, and the links are united. That settles nearly all
    of a group of near copies in linear time.
-3. Around each pivot, the items outside the largest component are compared with those of other components, in
-   blocks of bounded size. They are known by how they differ from the pivot, which for near copies is little.
+3. Around a pivot that still has several components, items with too many shingles that no other has are ruled out.
+   That settles texts which merely share a passage, again in linear time.
+4. Of the rest, those outside the largest component are compared with those of other components, in blocks of
+   bounded size. They are known by how they differ from the pivot, which for near copies is little.
 """
 
 from abc import ABC, abstractmethod
@@ -14,13 +16,15 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.llm.steps import settle
+from embergrid.llm.steps import fixed_tasks, settle
 from embergrid.llm.union_find import union_find
 from embergrid.runtime import broadcast_if_small
 
 FINGERPRINT = ["hash", "checksum"]
 
 _BLOCK_ITEMS = 256
+# With no more strays than this around a pivot, comparing them is cheaper than trying to rule them out.
+_FEW_STRAYS = 16
 
 
 def fingerprint(text: Column | str) -> list[Column]:
@@ -50,15 +54,20 @@ class Scheme(ABC):
         """An array with the 64-bit hashes of all shingles of a content."""
 
 
-def group_texts(units: DataFrame, signatures: DataFrame, scheme: Scheme) -> DataFrame:
+def numbered(distinct: DataFrame) -> DataFrame:
+    """Add an `item` number to distinct texts with their `copies`. The result must be stored before it is used.
+
+    The lowest item of a bucket is its pivot, and a text with many copies is the likeliest centre of its variants.
+    """
+    return distinct.selectExpr("*", "monotonically_increasing_id() - shiftleft(floor(log2(copies)), 56) AS item")
+
+
+def group_texts(units: DataFrame, items: DataFrame, scheme: Scheme) -> DataFrame:
     """The `place` of each unit that may have a partner, and the `first` place of those that links connect it to.
 
-    `units` has a `text` and a sortable `place`, and is read once. `signatures` has a row for each distinct text that
-    takes part, with its `FINGERPRINT`, its number of `copies` and its `signature`.
+    `units` has a `text` and a sortable `place`, and is read once. `items` has a `numbered` row for each distinct text
+    that takes part, with its `FINGERPRINT` and its `signature`.
     """
-    # The lowest item of a bucket is its pivot, and a text with many copies is the likeliest centre of its variants.
-    item = "monotonically_increasing_id() - shiftleft(floor(log2(copies)), 56) AS item"
-    items, _ = settle(signatures.selectExpr(*FINGERPRINT, "copies", "signature", item))
     members, counted = _bucket_members(scheme.buckets(items))
 
     compared = members.selectExpr("explode(array(pivot, item)) AS item", "true AS is_compared").distinct()
@@ -69,7 +78,7 @@ def group_texts(units: DataFrame, signatures: DataFrame, scheme: Scheme) -> Data
     found, _ = settle(found.selectExpr("item", "place", "if(is_compared, text, NULL) AS text"))
 
     texts = found.where("text IS NOT NULL").select("item", "text").distinct()
-    contents = scheme.with_content(texts).join(wanted, "item").select("item", "signature", "content")
+    contents, _ = settle(scheme.with_content(texts).join(wanted, "item").select("item", "signature", "content"))
     components = _components(_compare_with_pivots(members, contents, scheme), scheme)
 
     labelled = _with_component(found.select("item", "place"), components, counted["rows"])
@@ -86,7 +95,7 @@ def _bucket_members(buckets: DataFrame) -> tuple[DataFrame, dict]:
 
 
 def _compare_with_pivots(members: DataFrame, contents: DataFrame, scheme: Scheme) -> DataFrame:
-    """Each member's `size`, the `difference` of shingles that only it or its pivot has, and if they are `linked`."""
+    """Each member's `size`, the shingles it has `added` to its pivot's and `lost` of them, and if both are `linked`."""
     pairs = members.join(contents, "item").join(contents.toDF("pivot", "pivot_signature", "pivot_content"), "pivot")
     sets = pairs.select(
         "*", scheme.shingles(F.col("content")).alias("own"), scheme.shingles(F.col("pivot_content")).alias("other")
@@ -99,8 +108,7 @@ def _compare_with_pivots(members: DataFrame, contents: DataFrame, scheme: Scheme
     )
     similar = F.expr(f"100 * (size - size(added)) >= {scheme.percent} * (size + size(lost))")
     linked = similar & scheme.are_close(F.col("signature"), F.col("pivot_signature"))
-    difference = F.concat("added", "lost").alias("difference")
-    return parts.select("pivot", "item", "signature", "size", difference, linked.alias("linked"))
+    return parts.select("pivot", "item", "signature", "size", "added", "lost", linked.alias("linked"))
 
 
 def _components(comparisons: DataFrame, scheme: Scheme) -> DataFrame:
@@ -109,39 +117,64 @@ def _components(comparisons: DataFrame, scheme: Scheme) -> DataFrame:
     stars = union_find(members.where("linked").selectExpr("pivot AS a", "item AS b"))
     if not counted["unlinked"]:
         return stars
-    merged = union_find(_links_across(_with_component(members, stars, 2 * counted["rows"]), scheme))
+    undecided = _with_a_chance(_in_mixed_groups(_with_component(members, stars, 2 * counted["rows"])), scheme)
+    merged = union_find(_links_across(_in_mixed_groups(undecided), scheme))
     relabelled = _with_component(stars.toDF("vertex", "item"), merged, 2 * counted["rows"])
     return relabelled.select(merged.columns).union(merged).distinct()
 
 
-def _links_across(members: DataFrame, scheme: Scheme) -> DataFrame:
-    """The pairs of components `a` and `b` that have linked members around one pivot."""
+def _in_mixed_groups(members: DataFrame) -> DataFrame:
+    """The members around pivots with several components, with the `largest` and the number of `strays` outside it."""
     sizes = members.groupBy("pivot", "component").count().groupBy("pivot")
     mixed = sizes.agg(
         F.expr("max(struct(count, component)).component AS largest"),
-        F.expr(f"ceil((sum(count) - max(count)) / {_BLOCK_ITEMS}) AS stray_blocks"),
-        F.expr(f"ceil(sum(count) / {_BLOCK_ITEMS}) AS member_blocks"),
+        F.expr("sum(count) - max(count) AS strays"),
+        F.expr("sum(count) AS members"),
     )
-    mixed, counted = settle(mixed.where("stray_blocks > 0"))
-    members = members.join(broadcast_if_small(mixed, counted["rows"]), "pivot")
+    mixed, counted = settle(mixed.where("strays > 0"))
+    return members.drop("largest", "strays", "members").join(broadcast_if_small(mixed, counted["rows"]), "pivot")
+
+
+def _with_a_chance(members: DataFrame, scheme: Scheme) -> DataFrame:
+    """The members that could be linked to another, and how many `private` shingles each is known to have.
+
+    Two sets of sizes a and b are linked if they differ in at most (100 - percent) / (100 + percent) of a + b. What
+    only one member has uses up its part of that, and what remains is its slack.
+    """
+    crowds = members.where(F.col("strays") > _FEW_STRAYS).repartition(fixed_tasks(members), "pivot", "item")
+    holders = crowds.select("pivot", "item", F.explode("added").alias("shingle")).groupBy("pivot", "shingle")
+    sole = holders.agg(F.min("item").alias("item"), F.count("*").alias("holders")).where("holders = 1")
+    private, counted = settle(sole.groupBy("pivot", "item").agg(F.count("*").alias("private")))
+    weighed = members.join(broadcast_if_small(private, counted["rows"]), ["pivot", "item"], "left").fillna(0, "private")
+    weighed = weighed.selectExpr("*", f"{100 - scheme.percent} * size - {100 + scheme.percent} * private AS slack")
+    most, counted = settle(weighed.groupBy("pivot").agg(F.max("slack").alias("most_slack")))
+    return weighed.join(broadcast_if_small(most, counted["rows"]), "pivot").where("slack + most_slack >= 0")
+
+
+def _links_across(members: DataFrame, scheme: Scheme) -> DataFrame:
+    """The pairs of components `a` and `b` that have linked members around one pivot."""
     block = ["pivot", "stray_block", "member_block"]
-    # The work of a block is far more than its bytes suggest, so its partitions must not be coalesced.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def dealt(rows: DataFrame, side: str, other: str) -> DataFrame:
-        own_block = f"pmod(xxhash64(item), {side}_blocks) AS {side}_block"
-        met_blocks = f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block"
-        return rows.selectExpr("*", own_block, met_blocks).repartition(tasks, *block).alias(side)
+        own_block = f"pmod(xxhash64(item), ceil({side}s / {_BLOCK_ITEMS})) AS {side}_block"
+        met_blocks = f"explode(sequence(0, ({other}s - 1) DIV {_BLOCK_ITEMS})) AS {other}_block"
+        blocked = rows.selectExpr("*", "concat(added, lost) AS difference", own_block, met_blocks)
+        return blocked.repartition(fixed_tasks(rows), *block).alias(side)
+
+    def are_similar(in_both_differences: str) -> Column:
+        # Two sets differ in just those shingles in which only one of them differs from the pivot.
+        apart = f"bigint(size(stray.difference) + size(member.difference) - 2 * {in_both_differences})"
+        return F.expr(f"{100 + scheme.percent} * {apart} <= {100 - scheme.percent} * (stray.size + member.size)")
 
     strays, others = dealt(members.where("component <> largest"), "stray", "member"), dealt(members, "member", "stray")
-    pairs = strays.join(others.hint("merge"), block)
-    undecided = F.expr("member.component = member.largest OR member.component < stray.component")
-    # Two sets differ in just those shingles in which only one of them differs from the pivot.
-    both = "size(array_intersect(stray.difference, member.difference))"
-    apart = f"bigint(size(stray.difference) + size(member.difference) - 2 * {both})"
-    similar = F.expr(f"{100 + scheme.percent} * {apart} <= {100 - scheme.percent} * (stray.size + member.size)")
-    linked = F.when(undecided & scheme.are_close(F.col("stray.signature"), F.col("member.signature")), similar)
-    return pairs.where(linked).selectExpr("stray.component AS a", "member.component AS b").distinct()
+    worth_comparing = (
+        F.expr("member.component = member.largest OR member.component < stray.component")
+        & are_similar("least(size(stray.difference) - stray.private, size(member.difference) - member.private)")
+        & scheme.are_close(F.col("stray.signature"), F.col("member.signature"))
+    )
+    linked = F.when(worth_comparing, are_similar("size(array_intersect(stray.difference, member.difference))"))
+    pairs = strays.join(others.hint("merge"), block).where(linked)
+    return pairs.selectExpr("stray.component AS a", "member.component AS b").distinct()
 
 
 def _with_component(rows: DataFrame, components: DataFrame, at_most: int) -> DataFrame:

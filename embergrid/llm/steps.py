@@ -5,7 +5,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from embergrid.runtime import named, session_settings, store
+from embergrid.runtime import named, scratch_folder, session_settings
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -18,5 +18,17 @@ def settle(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str,
     """
     observation = Observation()
     with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
-        stored = store(rows.observe(observation, *named({"rows": F.count("*"), **measures})))
+        stored = _store(rows.observe(observation, *named({"rows": F.count("*"), **measures})))
     return stored, observation.get
+
+
+def fixed_tasks(rows: DataFrame) -> int:
+    """A number of partitions for steps that are far more work than their bytes, and so must not be coalesced."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _store(rows: DataFrame) -> DataFrame:
+    path = scratch_folder(rows.sparkSession, "table")
+    # These tables are mostly hashes, on which trying a dictionary is wasted work.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from embergrid.llm import queries, steps
@@ -15,16 +16,17 @@ def shingles(line: str) -> set:
     return {line[at : at + 10] for at in range(max(1, len(line) - 9)) if line.strip(" \t\v\f\r")}
 
 
-def by_brute_force(texts: list) -> list[tuple]:
+def by_brute_force(texts: list):
     lines = [(doc_id, line) for doc_id, text in enumerate(texts) for line in (text or "").split("\n")]
     firsts = components_of([shingles(line) for _, line in lines], 80)
-    kept = [[line for at, (owner, line) in enumerate(lines) if owner == i and firsts[at] == at] for i in range(len(texts))]
-    return [(i, text and "\n".join(kept[i]), (text or "").count("\n") + 1 - len(kept[i])) for i, text in enumerate(texts)]
+    for doc_id, text in enumerate(texts):
+        kept = [line for at, (owner, line) in enumerate(lines) if owner == doc_id and firsts[at] == at]
+        yield doc_id, text and "\n".join(kept), (text or "").count("\n") + 1 - len(kept)
 
 
 def test_texts_equal_brute_force_and_no_step_runs_python(spark, monkeypatch):
     plans = []
-    monkeypatch.setattr(steps, "store", lambda rows: plans.append(physical_plan(rows)) or store(rows))
+    monkeypatch.setattr(steps, "_store", lambda rows: plans.append(physical_plan(rows)) or store(rows))
     chooser, chain = random.Random(0), [prose(100, 60)]
     for step in range(12):
         chain.append(edited(chain[-1], step, 1))
@@ -39,17 +41,23 @@ def test_texts_equal_brute_force_and_no_step_runs_python(spark, monkeypatch):
         assert not any(name in plan for name in ("Python", "InArrow", "Pandas", "Cartesian", "NestedLoop"))
 
 
-def test_bands_find_nearly_all_pairs_at_the_threshold(spark):
+@pytest.mark.parametrize("change", ["shifted", "cut", "repeated"])
+def test_bands_find_nearly_all_pairs_at_the_threshold(spark, change):
     chooser, pairs = random.Random(0), []
-    for pair in range(2000):
-        # Lines of 9n shingles that are shifted by n share 8n of 10n.
-        shift = chooser.choice([2, 10, 40])
-        letters = "".join(chooser.choices("abcdefghijklmnop", k=10 * shift + 9))
-        pairs += [(pair, letters[:-shift]), (pair, letters[shift:])]
-    lines = frame(spark, pairs, "pair int, text string")
-    signed = lines.select("pair", *fingerprint("text")).join(LineBands().sign(lines), FINGERPRINT)
-    shared = signed.select("pair", F.explode("signature")).groupBy("pair", "col").count().where("count = 2")
-    assert shared.select("pair").distinct().count() >= 0.985 * 2000
+    for pair in range(3000):
+        # Each pair shares 8 in 10 of the shingles of these letters.
+        tenth = chooser.choice([4, 10, 40, 200])
+        letters = "".join(chooser.choices("abcdefghijklmnop", k=10 * tenth + 9))
+        lines = {
+            "shifted": (letters[:-tenth], letters[tenth:]),
+            "cut": (letters, letters[2 * tenth :]),
+            "repeated": (letters[9:] * 8, letters[9:][-1] + letters[9 : 8 * tenth + 17]),
+        }
+        pairs += [(pair, line) for line in lines[change]]
+    documents = frame(spark, pairs, DOCUMENT)
+    signed = documents.select("doc_id", *fingerprint("text")).join(LineBands().sign(documents), FINGERPRINT)
+    shared = signed.select("doc_id", F.explode("signature")).groupBy("doc_id", "col").count().where("count = 2")
+    assert shared.select("doc_id").distinct().count() >= 0.985 * 3000
 
 
 def test_null_and_repeated_ids_and_rows(spark):
@@ -67,3 +75,10 @@ def test_no_line_of_the_sample_corpus_is_left_twice(spark, data_dir):
     lines = [line for row in rows for line in row.text.split("\n") if line]
     assert len(rows) == spark.read.parquet(f"{data_dir}/documents.parquet").count()
     assert len(lines) == len(set(lines)) > 2 * sum(row.n_removed_lines for row in rows) > 0
+
+
+def test_malformed_bytes_are_compared_as_replacement_characters(spark):
+    # These bytes are made up to be no valid UTF-8.
+    documents = frame(spark, [(1, b"a\xffb"), (2, b"a\xfeb\nc")], "doc_id bigint, text binary")
+    result = remove_repeated_lines(documents.withColumn("text", F.col("text").cast("string")))
+    assert_same_rows(result.selectExpr("doc_id", "binary(text)"), [(1, b"a\xffb"), (2, b"c")])

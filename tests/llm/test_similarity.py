@@ -36,7 +36,8 @@ def test_a_crowded_bucket_gives_the_groups_of_all_its_pairs(spark, monkeypatch,
     sets += sets[:20]
     units = frame(spark, enumerate(" ".join(map(str, one)) for one in sets), "place bigint, text string")
     signatures = units.groupBy(*similarity.fingerprint("text")).agg(F.count("*").alias("copies"))
-    firsts = dict(similarity.group_texts(units, signatures.withColumn("signature", F.lit(0)), OneBucket()).collect())
+    items = runtime.store(similarity.numbered(signatures.withColumn("signature", F.lit(0))))
+    firsts = dict(similarity.group_texts(units, items, OneBucket()).collect())
     wanted = components_of(sets, 60)
     assert 40 < len(set(wanted)) < 180
     assert [firsts[place] for place in range(len(sets))] == wanted
