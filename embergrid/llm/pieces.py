@@ -1,11 +1,13 @@
 """Documents as runs of token ids that fit into one training sequence."""
 
+import struct
 from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -14,10 +16,11 @@ from embergrid.llm.batches import Words, python_values, running, text_slices, wh
 
 SEQUENCE_TOKENS = 2048
 
-# The characters of the words whose ids a task remembers, and the words that go to the tokenizer in one call.
+# The characters of the words whose ids a task remembers.
 _KNOWN_CHARS = 8_000_000
-_WORDS_PER_CALL = 256
-_SEPARATOR = "~"
+# The lower-case letters of Latin-1, and the marks that often follow a word.
+_PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_MARKS = '!"#$%&)*,.:;?'
 
 
 def cut_pieces(
@@ -57,43 +60,61 @@ def cut_pieces(
     return texts.mapInArrow(pieces, "doc_id bigint, piece int, start bigint, length bigint, token_ids binary")
 
 
+def _plain_forms(words: pa.Array) -> pa.Array:
+    """Words of Latin-1 letters in lower case, with any final marks set apart. Others stay as they are."""
+    is_plain = pc.match_substring_regex(words, f"^[A-ZÀ-ÖØ-Þ{_PLAIN_LETTERS}]+[{_MARKS}]*$")
+    lowered = pc.utf8_lower(words)
+    letters, marks = pc.ascii_rtrim(lowered, _MARKS), pc.utf8_ltrim(lowered, _PLAIN_LETTERS)
+    return pc.if_else(is_plain, pc.binary_join_element_wise(letters, marks, pa.scalar(" ", words.type)), words)
+
+
 class _WordEncoder:
+    """Encodes each distinct word once.
+
+    A tokenizer that folds case and sets punctuation apart gets words in that form, which makes many of them equal.
+    Those of plain letters then need no more preparation and go straight to its model.
+    """
+
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._separator = self._ids(_SEPARATOR)
+        self._model, prepare = self._tokenizer.model, self._tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = {ord(letter): prepare(letter)[0][0] for letter in _PLAIN_LETTERS}
+        in_parts = [*self._plain_ids("abé"), *self._ids(","), *self._plain_ids(_PLAIN_LETTERS), *self._ids(_MARKS)]
+        self._reads_plainly = self._ids(f"ABÉ, {_PLAIN_LETTERS}{_MARKS}") == in_parts
         self._known: dict[str, bytes] = {}
         self._known_chars = 0
 
     def check(self) -> None:
-        words = ["One", "word,", _SEPARATOR, "another"]
-        if len(self._separator) != 1 or self._ids(" ".join(words) + "\n") != sum(map(self._ids, words), []):
+        words = ["One", "word,", "and", "another"]
+        if self._ids(" ".join(words) + "\n") != sum(map(self._ids, words), []):
             raise ValueError("The tokenizer must encode each word by itself and drop the white space between words")
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where those of each text end."""
-        if self._known_chars > _KNOWN_CHARS:
-            self._known, self._known_chars = {}, 0
-        vocabulary = python_values(words.vocabulary)
-        new = [word for word in vocabulary if word not in self._known]
-        self._known_chars += sum(map(len, new))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(some, self._encode_words(some)))
-        by_word = pa.array([self._known[word] for word in vocabulary], pa.large_binary()).take(words.ids)
-        _, offsets, data = by_word.buffers()
+        parts = Words.of(_plain_forms(words.vocabulary) if self._reads_plainly else words.vocabulary)
+        by_word = pc.binary_join(pa.LargeListArray.from_arrays(parts.bounds, self._look_up(parts)), b"")
+        _, offsets, data = by_word.cast(pa.large_binary()).take(words.ids).buffers()
         ends = np.frombuffer(offsets, np.int64)[words.bounds[1:]] // 4
         return np.frombuffer(data, "<u4", ends[-1]), ends
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """A call costs more than a word, so words are sent together unless one of them yields the separator's id."""
-        ids = np.array(self._ids(f" {_SEPARATOR} ".join(words)), "<u4")
-        cuts = (4 * np.flatnonzero(ids == self._separator[0])).tolist()
-        if len(cuts) != len(words) - 1:
-            return [np.array(self._ids(word), "<u4").tobytes() for word in words]
-        data = ids.tobytes()
-        return [data[start + 4 : end] for start, end in pairwise([-4, *cuts, len(data)])]
+    def _look_up(self, words: Words) -> pa.Array:
+        if self._known_chars > _KNOWN_CHARS:
+            self._known, self._known_chars = {}, 0
+        known = self._known.get
+        ids = [known(word) or self._learn(word) for word in python_values(words.vocabulary)]
+        return pa.array(ids, pa.binary()).take(words.ids)
+
+    def _learn(self, word: str) -> bytes:
+        is_plain = self._reads_plainly and word and not word.strip(_PLAIN_LETTERS)
+        ids = self._plain_ids(word) if is_plain else self._ids(word)
+        self._known[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        self._known_chars += len(word)
+        return packed
+
+    def _plain_ids(self, word: str) -> list[int]:
+        return [token.id for token in self._model.tokenize(word if word.isascii() else word.translate(self._spelling))]
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return self._tokenizer.encode(text, add_special_tokens=False).ids

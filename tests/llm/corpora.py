@@ -39,7 +39,7 @@ ODD_TEXTS = [
     "12 345 !!! ~ a~ ~~",
     "no break em\u0085next\x1cunit\x00nul",
     "Ünïcödé İSTANBUL ΟΔΟΣ é ́x 日本語のテキスト 👩‍🔬🔥 it's we'll",
-    "before <|endoftext|> after<|startoftext|>",
+    "before <|endoftext|> after<|startoftext|> <|ENDOFTEXT|> H\u0331a. Élan, élan.,",
     "a\n\n\nb  c   \n d\r\n\r\na\n",
     "z" * 5000,
     prose(0, 30_000),
