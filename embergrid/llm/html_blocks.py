@@ -28,9 +28,10 @@ _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 _HEADER_NAMES = frozenset("head header masthead".split())
 _SURROUNDING_NAMES = frozenset(
     "ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs byline comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot footer form "
-    "gdpr login menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
-    "related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer "
+    "form gdpr login menu meta modal nav navbar navigation newsletter notice pager pagination popup promo rail "
+    "recommended related replies reply share sharing side sidebar signup social sponsor sponsored subscribe tags "
+    "toolbar topbar widget".split()
 )
 # A class such as "has-sidebar" or "tag-ads" describes an element without naming it.
 _DESCRIPTION = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
@@ -39,6 +40,9 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _CUT_OFF_MARKUP = re.compile(r"<[A-Za-z/!?]")
 
+# More prose than this beside a headline is an article and not a site's motto.
+_MOTTO_CHARS = 200
+
 
 class Block(NamedTuple):
     text: str
@@ -49,15 +53,20 @@ class Block(NamedTuple):
 
 @dataclass(eq=False)
 class _Part:
-    """An element that groups blocks. `prose` counts characters outside links, headings and surroundings."""
+    """An element that groups blocks. `prose` counts characters outside links, headings and surroundings.
+
+    Its paragraphs are its own blocks and those that its children hold one each of.
+    """
 
     parent: "_Part | None"
     names: frozenset[str]
     depth: int = 0
     has_headline: bool = False
     own_prose: int = 0
-    own_blocks: int = 0
+    paragraphs: int = 0
+    paragraph_prose: int = 0
     prose: int = 0
+    is_named_surroundings: bool = False
     place: str = UNKNOWN
 
 
@@ -80,7 +89,13 @@ def read_blocks(html: str) -> list[Block]:
         reader.close()
     reader.end_block()
     _place_parts(reader.parts)
-    return [block._replace(place=part.place) for block, part in reader.blocks]
+    blocks = [block._replace(place=part.place) for block, part in reader.blocks]
+    # The article's heading may stand just before the element that holds its text.
+    if start := next((at for at, block in enumerate(blocks) if block.place == ARTICLE), 0):
+        before, part = reader.blocks[start - 1]
+        if before.is_heading and not blocks[start].is_heading and not part.is_named_surroundings:
+            blocks[start - 1] = before._replace(place=ARTICLE)
+    return blocks
 
 
 class _Reader(HTMLParser):
@@ -130,7 +145,7 @@ class _Reader(HTMLParser):
             inside.part.has_headline |= inside.block == "h1"
             if not block.is_heading:
                 inside.part.own_prose += len(text) - self._link_chars
-                inside.part.own_blocks += 1
+                inside.part.paragraphs += 1
         self._text, self._link_chars = [], 0
 
     def _opened(self, tag: str, attributes: dict[str, str | None]) -> _Open:
@@ -157,11 +172,17 @@ def _place_parts(parts: list[_Part]) -> None:
         is_header = part.names & _HEADER_NAMES and not (in_named_article[part] and part.has_headline)
         if part.names & _SURROUNDING_NAMES or is_header:
             wraps_the_page = part.has_headline and 2 * part.prose > page.prose and not is_header
-            part.place = UNKNOWN if wraps_the_page else SURROUNDINGS
+            part.is_named_surroundings = not wraps_the_page
         elif not (named_article and part.has_headline and 4 * part.prose > page.prose):
-            part.place = part.parent.place
+            part.is_named_surroundings = part.parent.is_named_surroundings
+        part.place = SURROUNDINGS if part.is_named_surroundings else UNKNOWN
 
     _add_up(parts)
+    for part in reversed(inner):
+        part.paragraph_prose += part.own_prose
+        if part.paragraphs == 1 and part.prose == part.own_prose:
+            part.parent.paragraphs += 1
+            part.parent.paragraph_prose += part.prose
     ranks = {part: _article_rank(part, page) for part in inner if part.place == UNKNOWN}
     if best := max(filter(None, ranks.values()), default=None):
         page.place = SURROUNDINGS
@@ -182,6 +203,7 @@ def _article_rank(part: _Part, page: _Part) -> tuple | None:
     is_named = bool(part.names & _ARTICLE_NAMES) and not part.names & _HEADER_NAMES
     if is_named and (3 * part.prose >= page.prose or part.has_headline and "article" in part.names):
         return part.has_headline, True, part.depth
-    if part.own_blocks > 1 and (3 if part.has_headline else 1.5) * part.own_prose >= page.prose > 0:
+    enough = min(page.prose / 3, _MOTTO_CHARS) if part.has_headline else page.prose * 2 / 3
+    if part.paragraphs > 1 and part.paragraph_prose >= max(enough, part.prose / 2, 1):
         return part.has_headline, part.has_headline, part.depth
     return None

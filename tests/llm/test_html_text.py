@@ -19,6 +19,7 @@ MEDIUM = "It was the first of the fires in that valley, and it is not likely to
 KEYWORDS = "cheap flights hotels cars cruises deals coupons discounts bargains offers vouchers sales"
 MENU = "<ul><li><a href=/a>Home</a><li><a href=/b>World news</a></ul>"
 BODY = f"<h1>Title</h1><p>Short.<p>{LONG}</p><p>{KEYWORDS}</p><p>End."
+FRAGMENTS = "<p> </p> <div> </div> <article> <h1> <li> <br> <td> < > <! <![ <? &# ; x \n".split(" ")
 ARTICLE_BLOCKS = ["Title", "Short.", LONG, KEYWORDS, "End."]
 
 
@@ -52,6 +53,9 @@ def test_without_telling_markup_densities_and_neighbours_decide(paragraphs, kept
         f'<div class="page has-sidebar"><div class=post-body>{BODY}</div><div class=sidebar>{OTHER}</div></div>',
         f"<form id=page>{MENU}<div id=content>{BODY}</div><button>Send</button></form>",
         f"<div class=a1>{MENU}</div><div class=b2>{BODY}</div><div class=c3><p>{OTHER}</div>",
+        f"<div>{BODY}</div><div>{f'<div><p>A reader wrote:<p>{OTHER}</div>' * 9}</div>",
+        f"<div>{MENU}</div><div>{BODY.replace('</h1>', '</h1><div>')}</div></div><div>All rights reserved</div>",
+        f"<div>Call us</div><div><h1>Title</h1>{''.join(f'<div>{one}</div>' for one in ARTICLE_BLOCKS[1:])}</div>",
         f"<table><tr><td>{MENU}<td>{BODY}<td>All rights reserved</table>",
         f"<article>{BODY}<div class=ad>{OTHER}</div><form>{OTHER}</form><h2>Related</h2>{MENU}</article>",
         f"<article>{BODY.replace('<h1>Title</h1>', '<header><h1><a href=/>Title</a></h1></header>')}</article>",
@@ -68,7 +72,7 @@ def test_references_white_space_and_breaks():
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <article> <h1> <li> <br> <td> < > <! <![ <? &# ; x \n".split(" "))))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
     text = main_text("".join(parts))
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))
