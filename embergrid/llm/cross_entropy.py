@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.llm.batches import Words, places, running, sums, tally_keys, text_slices, whole_text
-from embergrid.llm.steps import settle
+from embergrid.llm.steps import heaviest, settle
 from embergrid.runtime import broadcast_if_small
 
 # Losses are whole numbers of these units per bit, so that their sums do not depend on the order of adding.
@@ -121,12 +121,7 @@ def _vocabulary(target: DataFrame, min_share: float) -> np.ndarray:
 
 def _most_frequent(bigrams: DataFrame, limit: int) -> list[np.ndarray]:
     """At most `limit` sorted bigrams, and their losses under each model followed by a 0 for all other bigrams."""
-    magnitude = F.floor(F.log2("count"))
-    held, lowest = 0, 64
-    for power, number in sorted(bigrams.where("count > 0").groupBy(magnitude).count().collect(), reverse=True):
-        if (held := held + number) <= limit:
-            lowest = power
-    table = bigrams.where(magnitude >= lowest).drop("count").toArrow().sort_by("bigram")
+    table = heaviest(bigrams, F.col("count"), limit).drop("count").toArrow().sort_by("bigram")
     return [table["bigram"].to_numpy(), *(np.append(table[model].to_numpy(), 0) for model in _MODELS)]
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.llm.batches import annotate, places, python_values, running, tally_keys, whole_text
+from embergrid.llm.steps import heaviest, settle
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 4096
@@ -80,7 +81,7 @@ def train_languages(documents: DataFrame, order: int = 3, max_nodes: int = 2_000
     """Count contexts of up to `order` bytes in the whole `text` of all rows with a `lang`.
 
     Rows without a language or a letter teach nothing, and repeated rows count each time. The model goes to every
-    task, so the trees are pruned to the `max_nodes` nodes that are most frequent within their language; a byte
+    task, so the trees are pruned to at most `max_nodes`, by their frequency within their language; a byte
     whose node was pruned is coded in a shorter context.
     """
     if not 0 <= order <= _MAX_ORDER:
@@ -100,17 +101,16 @@ def train_languages(documents: DataFrame, order: int = 3, max_nodes: int = 2_000
 
     suffixes = [F.col("key") % 256**length + 256**length for length in range(1, order + 2)]
     per_document = F.col("n") / F.lit(list(sizes.values()))[F.col("language").cast("int")]
-    nodes = (
+    nodes, _ = settle(
         tally_keys(labelled, labelled_grams)
         .groupBy("key")
         .agg(F.sum("n").alias("n"))
         .select(F.shiftright("key", _GRAM_BITS).alias("language"), F.explode(F.array(suffixes)).alias("node"), "n")
         .groupBy("language", "node")
         .agg(F.sum("n").alias("n"))
-        .orderBy(per_document.desc(), "node", "language")
-        .limit(max_nodes)
     )
-    language, node, count = (column.to_numpy() for column in nodes.toArrow().columns)
+    kept = heaviest(nodes, per_document, max_nodes).toArrow()
+    language, node, count = (column.to_numpy() for column in kept.columns)
     trees = {names[i].as_py(): ContextTree(node[language == i], count[language == i]) for i in np.unique(language)}
     return LanguageModel(trees, order)
 

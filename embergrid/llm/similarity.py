@@ -82,7 +82,7 @@ def group_texts(units: DataFrame, items: DataFrame, scheme: Scheme) -> DataFrame
     components = _components(_compare_with_pivots(members, contents, scheme), scheme)
 
     labelled = _with_component(found.select("item", "place"), components, counted["rows"])
-    firsts = labelled.groupBy("component").agg(F.min("place").alias("first"))
+    firsts, _ = settle(labelled.groupBy("component").agg(F.min("place").alias("first")))
     return labelled.join(broadcast_if_small(firsts, counted["rows"]), "component").select("place", "first")
 
 

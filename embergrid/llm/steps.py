@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 
 from embergrid.runtime import named, scratch_folder, session_settings
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # One text or bucket can dominate a join: split it even at the price of a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def settle(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Write `rows` to the shared folder, and return them with their number, `rows`, and the given aggregates.
 
     The table outlives any executor, so the shuffle files that led to it are released at once. A job then needs
-    local disk for its largest step only, not for the sum of its steps.
+    local disk for its largest step only, not for the sum of its steps. An aggregate is also settled before it is
+    joined back to its rows, because only then can Spark split a hot key of that join.
     """
     observation = Observation()
-    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with session_settings(rows.sparkSession, _STEP_SETTINGS):
         stored = _store(rows.observe(observation, *named({"rows": F.count("*"), **measures})))
     return stored, observation.get
 
@@ -27,6 +32,16 @@ def fixed_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def heaviest(rows: DataFrame, weight: Column, limit: int) -> DataFrame:
+    """The rows whose positive `weight` reaches the lowest power of two that no more than `limit` of them reach."""
+    magnitude = F.floor(F.log2(weight))
+    held, lowest = 0, None
+    for power, number in sorted(rows.where(weight > 0).groupBy(magnitude).count().collect(), reverse=True):
+        if (held := held + number) <= limit:
+            lowest = power
+    return rows.where(magnitude >= lowest)
+
+
 def _store(rows: DataFrame) -> DataFrame:
     path = scratch_folder(rows.sparkSession, "table")
     # These tables are mostly hashes, on which trying a dictionary is wasted work.

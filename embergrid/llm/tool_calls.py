@@ -45,7 +45,7 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Data
     events, _ = settle(_events(messages, schemas))
     keyed = events.where("call_id IS NOT NULL").withColumn("key", F.struct("conv_id", "call_id"))
     firsts = [F.expr(f"min(place) FILTER (WHERE kind = '{kind}') AS first_{kind}") for kind in ("call", "result")]
-    links = keyed.groupBy("key").agg(*firsts).hint("shuffle_hash")
+    links = settle(keyed.groupBy("key").agg(*firsts))[0].hint("shuffle_hash")
 
     needs = keyed.select(F.col("key").alias("asking"), "conv_id", "place", F.explode("needs").alias("call_id"))
     needed = needs.withColumn("key", F.struct("conv_id", "call_id")).join(links, "key", "left")
