@@ -44,7 +44,8 @@ def test_results_replace_their_namesakes_and_are_computed_once(spark):
     def sizes(slices):
         return ([[len(text) for text in texts.to_pylist()]] for texts in slices)
 
-    annotated = batches.annotate(with_clashing_columns(spark, odd_documents()), batches.whole_text(), "SCORE int", sizes)
+    documents = with_clashing_columns(spark, odd_documents())
+    annotated = batches.annotate(documents, batches.whole_text(), "SCORE int", sizes)
     assert set(annotated.columns) == {"doc_id", "text", "odd.name", "SCORE", *CLASHING} - {"score"}
     assert all(row.SCORE == len(row.text or "") and row.row == "mine" for row in annotated.collect())
     assert physical_plan(annotated.where("SCORE > 0")).count("ArrowEvalPython") == 1

@@ -24,7 +24,7 @@ def plain_code_length(training: list[str], text: str, order: int) -> float:
     """Method C with exclusions, byte by byte."""
 
     def positions(written: str):
-        data = b" " * order + b"".join(word + b" " for word in re.findall(rb"[a-z\x80-\xff]+", written.lower().encode()))
+        data = b" " * order + b" ".join(re.findall(rb"[a-z\x80-\xff]+", written.lower().encode())) + b" "
         return [(data[at - order : at], data[at]) for at in range(order, len(data))]
 
     followers, bits = defaultdict(Counter), 0.0

@@ -4,7 +4,13 @@ import re
 from pyspark.sql import functions as F
 
 from embergrid.llm import queries
-from embergrid.llm.near_duplicates import CHUNK_VALUES, VALUE_BITS, HammingIndex, drop_near_duplicates, find_near_duplicates
+from embergrid.llm.near_duplicates import (
+    CHUNK_VALUES,
+    VALUE_BITS,
+    HammingIndex,
+    drop_near_duplicates,
+    find_near_duplicates,
+)
 from tests.llm.corpora import DOCUMENT, ODD_TEXTS, components_of, edited, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
@@ -23,7 +29,8 @@ def test_groups_equal_brute_force(spark):
     base, chain = prose(3, 120), [prose(4, 150)]
     for step in range(25):
         chain.append(edited(chain[-1], step, 3))
-    numbers = [" ".join(map(str, range(start, start + 4 + size))) for start, size in [(0, 3), (0, 4), (50, 74), (50, 99)]]
+    # One pair shares exactly three of four shingles, and one just less.
+    numbers = [" ".join(map(str, range(at, at + 4 + size))) for at, size in [(0, 3), (0, 4), (50, 74), (50, 99)]]
     texts = [*ODD_TEXTS, None, "", *numbers, *chain, *(edited(base, seed, seed % 7) for seed in range(150))]
     texts += [base.upper().replace(" ", "\n\t"), "É b", "é b", edited(ODD_TEXTS[-1], 0, 100)]
     random.Random(0).shuffle(texts)

@@ -41,7 +41,8 @@ def conversations(*chats: list[tuple]) -> list[tuple]:
 
 def test_a_chat_worked_out_by_hand(spark):
     asking = {"content": "Let me see.", "tool_calls": [call("a", arguments='{"place": "\\u00c9vora", "days": 2.0}')]}
-    rows = conversations([("user", 'Is it "hot"?'), result("a", {"z": 1, "heat": 41.5}), ("assistant", json.dumps(asking))])
+    logged_early = result("a", {"z": 1, "heat": 41.5})
+    rows = conversations([("user", 'Is it "hot"?'), logged_early, ("assistant", json.dumps(asking))])
     [record] = format_chats(with_clashing_columns(spark, rows + rows, MESSAGE), TOOLS).collect()
     assert record.chat == (
         '{"messages":[{"content":"Is it \\"hot\\"?","role":"user"},{"content":"Let me see.","role":"assistant"},'
@@ -82,7 +83,8 @@ def test_each_fault_is_named_and_nothing_is_dropped(spark):
 def test_null_columns_and_an_empty_table(spark):
     rows = [(None, None, None, None), (None, 1, *calling(call("a"))), (None, None, *result("a"))]
     records = format_chats(frame(spark, rows, MESSAGE), TOOLS).orderBy("part").collect()
-    assert [(row.conv_id, row.part, row.n_entries, row.valid) for row in records] == [(None, None, 1, True), (None, 0, 2, True)]
+    assert [(row.conv_id, row.part, row.n_entries) for row in records] == [(None, None, 1), (None, 0, 2)]
+    assert all(row.valid for row in records)
     assert records[0].chat == '{"messages":[{"content":null,"role":null}]}'
     assert format_chats(frame(spark, [], MESSAGE), TOOLS).collect() == []
 
@@ -101,7 +103,8 @@ def test_a_huge_conversation_is_shared_between_bounded_records(spark):
         ('{"place": "x", "days": 7e0, "figures": ["wind", 1.0]}', []),
         ('{"days": null, "hour": 1}', ["$.place: required", "$.hour: unexpected"]),
         ('{"place": "", "days": true}', ["$.days: type", "$.place: minLength"]),
-        ('{"place": "x", "days": 8, "figures": [1, 1, true]}', ["$.days: maximum", "$.figures: maxItems", "$.figures[2]: enum"]),
+        ('{"place": "x", "days": 8}', ["$.days: maximum"]),
+        ('{"place": "x", "figures": [1, 1, true]}', ["$.figures: maxItems", "$.figures[2]: enum"]),
     ],
 )
 def test_schema_violations(arguments, faults):

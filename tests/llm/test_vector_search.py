@@ -64,8 +64,9 @@ def test_pruning_prefers_edges_in_new_directions():
 
 def test_odd_vectors_ties_and_few_candidates(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
-    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, -5.0]), (2, [9.0, 9.0]), (1, [-(2.0**100), 0.0])]
-    table = with_clashing_columns(spark, [*rows, (4, [1.0]), (None, [1.0, 1.0]), *enumerate(unusable, 5)], VECTOR)
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, -5.0]), (2, [9.0, 9.0])]
+    rows += [(1, [-(2.0**100), 0.0]), (4, [1.0]), (None, [1.0, 1.0]), *enumerate(unusable, 5)]
+    table = with_clashing_columns(spark, rows, VECTOR)
     found = nearest_neighbors(build_index(table), table.where("vec_id = 0 OR vec_id > 3"))
     assert_same_rows(found, [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -(2.0**100))])
 
