@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 # Working arrays are a multiple of the text they stand for, so Spark's batches are cut to about this size.
 SLICE_BYTES = 2**21
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # The keys that a task counts by itself before it hands its counts on.
 _TALLY_KEYS = 2**20
 
@@ -32,9 +34,17 @@ def slice_bounds(values: pa.Array) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(values)])
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches, cut by the size of their `text`."""
-    return (batch[rows] for batch in batches for rows in slice_bounds(batch["text"]))
+def map_slices(
+    rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """`mapInArrow` over slices of `rows`, cut by the size of their `text`."""
+
+    def transformed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from transform(batch[part] for batch in batches for part in slice_bounds(batch["text"]))
+        _release_memory()
+
+    _bound_batches(rows)
+    return rows.mapInArrow(transformed, schema)
 
 
 def annotate(
@@ -51,7 +61,9 @@ def annotate(
         for columns in compute(batch[part] for batch in batches for part in slice_bounds(batch)):
             arrays = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
             yield pa.StructArray.from_arrays(arrays, fields=fields)
+        _release_memory()
 
+    _bound_batches(rows)
     # The optimizer would copy a deterministic function into every filter on its results and run it again there.
     once = F.arrow_udf(annotations, schema).asNondeterministic()
     held = f"results_{uuid.uuid4().hex}"
@@ -68,9 +80,9 @@ def tally_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray])
         distinct, starts = np.unique(keys[order], return_index=True)
         return distinct, sums(counts[order], np.append(starts, len(keys)))
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for batch in text_slices(batches):
+        for batch in slices:
             held.append(np.unique(keys_of(batch), return_counts=True))
             if sum(len(keys) for keys, _ in held) > 2 * _TALLY_KEYS:
                 held = [merged(held)]
@@ -79,7 +91,19 @@ def tally_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray])
         if held:
             yield pa.record_batch(list(merged(held)), ["key", "n"])
 
-    return rows.mapInArrow(tally, "key bigint, n bigint")
+    return map_slices(rows, tally, "key bigint, n bigint")
+
+
+def _bound_batches(rows: DataFrame) -> None:
+    """Unless the session has a limit of its own, lower Spark's, whose 64 MB are buffered several times per task."""
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, "4m")
+
+
+def _release_memory() -> None:
+    """A Python worker outlives its task, and would otherwise hold on to all the memory it ever used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def running(values: np.ndarray) -> np.ndarray:

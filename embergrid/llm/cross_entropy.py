@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.llm.batches import Words, places, running, sums, tally_keys, text_slices, whole_text
+from embergrid.llm.batches import Words, map_slices, places, running, sums, tally_keys, whole_text
 from embergrid.llm.steps import heaviest, settle
 from embergrid.runtime import broadcast_if_small
 
@@ -55,9 +55,9 @@ def score_against_target(
     vocabulary = models.vocabulary
     frequent = documents.sparkSession.sparkContext.broadcast(_most_frequent(models.bigrams, broadcast_bigrams))
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_up(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, *losses = frequent.value
-        for batch in text_slices(batches):
+        for batch in slices:
             bigrams, bounds = _bigrams(batch["text"], vocabulary)
             distinct, kinds = np.unique(bigrams, return_inverse=True)
             found = places(known, distinct)[kinds]
@@ -67,7 +67,7 @@ def score_against_target(
             yield pa.record_batch(columns, ["doc_id", "n_tokens", *_MODELS, "rare"])
 
     schema = "doc_id bigint, n_tokens bigint, target bigint, background bigint, rare array<bigint>"
-    partial = documents.select(F.col("doc_id").cast("bigint"), whole_text()).mapInArrow(look_up, schema)
+    partial = map_slices(documents.select(F.col("doc_id").cast("bigint"), whole_text()), look_up, schema)
     partial, _ = settle(partial.withColumn("row", F.monotonically_increasing_id()))
     rare = partial.select("row", F.explode("rare").alias("bigram")).join(models.bigrams, "bigram")
     rest = rare.groupBy("row").agg(*(F.sum(model).alias(f"rare_{model}") for model in _MODELS))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from embergrid.llm.batches import Words, python_values, running, text_slices, whole_text
+from embergrid.llm.batches import Words, map_slices, python_values, running, whole_text
 
 SEQUENCE_TOKENS = 2048
 
@@ -37,9 +37,9 @@ def cut_pieces(
     definition = Path(tokenizer_path).read_text("utf-8")
     _WordEncoder(definition).check()
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _WordEncoder(definition)
-        for batch in text_slices(batches):
+        for batch in slices:
             ids, ends = encoder.encode(Words.of(batch["text"]))
             ids, sizes = np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1
             counts = -(-sizes // capacity)
@@ -57,7 +57,7 @@ def cut_pieces(
             )
 
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text())
-    return texts.mapInArrow(pieces, "doc_id bigint, piece int, start bigint, length bigint, token_ids binary")
+    return map_slices(texts, pieces, "doc_id bigint, piece int, start bigint, length bigint, token_ids binary")
 
 
 def _plain_forms(words: pa.Array) -> pa.Array:

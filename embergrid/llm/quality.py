@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from embergrid.llm.batches import Words, annotate, python_values, scrambled, sums, text_slices, whole_text
+from embergrid.llm.batches import Words, annotate, map_slices, python_values, scrambled, sums, whole_text
 
 _WINDOW_WORDS = 8
 
@@ -122,8 +122,8 @@ def profile_rules(
     Reading stops once `sample_slices` slices of the sample have been tried, whatever the size of the table.
     """
 
-    def trials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+    def trials(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices:
             rejected, seconds = [], []
             for rule in rules:
                 start = time.thread_time()
@@ -132,7 +132,7 @@ def profile_rules(
             yield pa.record_batch({"rejected": [rejected], "seconds": [seconds]})
 
     sample = documents.sample(sample_share, seed=0).select(whole_text())
-    tried = sample.mapInArrow(trials, "rejected array<bigint>, seconds array<double>").take(sample_slices)
+    tried = map_slices(sample, trials, "rejected array<bigint>, seconds array<double>").take(sample_slices)
     profiles = [
         Profile(rule, sum(trial.rejected[i] for trial in tried), sum(trial.seconds[i] for trial in tried))
         for i, rule in enumerate(rules)

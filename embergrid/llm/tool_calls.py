@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.llm.batches import text_slices
+from embergrid.llm.batches import map_slices
 from embergrid.llm.json_values import canonical, parse, require_supported, violations
 from embergrid.llm.steps import settle
 from embergrid.runtime import broadcast_if_small
@@ -101,8 +101,8 @@ def _events(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
     for schema in schemas.values():
         require_supported(schema)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+    def read(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices:
             pairs = zip(batch["role"].to_pylist(), batch["text"].to_pylist())
             events = pa.array([list(_read_message(*pair, schemas)) for pair in pairs], pa.list_(_EVENT))
             yield batch.select(["conv_id", "turn", "origin"]).append_column("events", events)
@@ -110,7 +110,7 @@ def _events(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
     typed = messages.selectExpr("bigint(conv_id)", "bigint(turn)", "make_valid_utf8(role)", "make_valid_utf8(text)")
     distinct = typed.toDF("conv_id", "turn", "role", "text").distinct()
     hashed = distinct.withColumn("origin", F.xxhash64(F.isnull("role"), "role", "text"))
-    parsed = hashed.mapInArrow(read, f"conv_id bigint, turn bigint, origin bigint, events {_EVENTS}")
+    parsed = map_slices(hashed, read, f"conv_id bigint, turn bigint, origin bigint, events {_EVENTS}")
     events = parsed.select("conv_id", "turn", "origin", F.posexplode("events").alias("position", "event"))
     return events.selectExpr("conv_id", "struct(turn, origin, 2 * position AS step) AS place", "event.*")
 
