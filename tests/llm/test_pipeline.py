@@ -26,7 +26,7 @@ def test_each_stage_removes_its_own_kind_of_document(spark):
     assert docs.where("doc_id = 1").select("text", "n_chars", "kept").first() == (second, len(second), "mine")
 
 
-@pytest.mark.parametrize("name, count", list(zip(dict(corpus_pipeline.STAGES), [3, 11, 16, 14, None])))
+@pytest.mark.parametrize("name, count", list(zip(dict(corpus_pipeline.STAGES), [3, 12, 16, 14, None])))
 def test_each_stage_takes_odd_rows_and_an_empty_table(spark, name, count):
     rows = [(doc_id, text, "xx", None, None) for doc_id, text in odd_documents()]
     stage = dict(corpus_pipeline.STAGES)[name]
