@@ -12,8 +12,8 @@ import numpy as np
 
 # A search starts from the first points: half are the longest vectors, and half a random choice.
 _ENTRY_POINTS = 64
-# Batches hold about so many vector components, which bounds the working arrays whatever the dimension.
-_BATCH_COMPONENTS = 2**14
+# Batches hold about so many vector components, which keeps the working arrays in the processor's cache.
+_BATCH_COMPONENTS = 2**12
 _PRUNED_CANDIDATES = 128
 # While the graph is walked in single precision, lengths count as within this factor of the median.
 _LENGTH_RANGE = 1e8
@@ -99,22 +99,22 @@ def _beam_search(points: np.ndarray, edges: np.ndarray, probes: np.ndarray, widt
     """
     none, rows = len(points) - 1, np.arange(len(probes))
     vacant = 0x7FFFFFFF << 32 | none << 1 | 1
-    beam = np.full((len(probes), width), vacant)
-    seen = np.zeros((len(probes), none + 1), bool)
-    seen[:, none] = True
+    beam = np.full((len(probes), width + max(entries, edges.shape[1])), vacant)
+    unseen, own_marks = np.tile(np.arange(none + 1) != none, len(probes)), rows[:, None] * (none + 1)
     offered = np.tile(np.arange(entries), (len(probes), 1))
     while True:
-        fresh = ~seen[rows[:, None], offered]
-        seen[rows[:, None], offered] = True
-        bits = _costs(points, offered, probes).view(np.int32)
-        sortable = np.where(bits < 0, bits ^ 0x7FFFFFFF, bits).astype(np.int64)
-        beam = np.sort(np.hstack([beam, np.where(fresh, sortable << 32 | offered << 1, vacant)]))[:, :width]
-        place = (beam & 1).argmin(axis=1)
+        fresh = unseen.take(marks := own_marks + offered)
+        unseen.put(marks, False)
+        bits = _costs(points, offered * fresh, probes).view(np.int32)
+        sortable = (bits ^ (bits >> 31 & 0x7FFFFFFF)).astype(np.int64)
+        beam[:, -offered.shape[1] :] = np.where(fresh, sortable << 32 | offered << 1, vacant)
+        beam.sort()
+        place = (beam[:, :width] & 1).argmin(axis=1)
         current = np.where(beam[rows, place] & 1, vacant, beam[rows, place])
         if (current == vacant).all():
-            return (beam & 0xFFFFFFFF) >> 1
+            return (beam[:, :width] & 0xFFFFFFFF) >> 1
         beam[rows, place] |= 1
-        offered = edges[(current & 0xFFFFFFFF) >> 1]
+        offered = edges.take((current & 0xFFFFFFFF) >> 1, axis=0)
 
 
 def _link_back(points: np.ndarray, edges: np.ndarray, new: np.ndarray, settings: GraphSettings) -> None:
