@@ -7,7 +7,6 @@ before it. A table of these last tokens holds the encoding of every prefix, and
 
 import base64
 import math
-import os
 import struct
 from collections.abc import Iterator
 from pathlib import Path
