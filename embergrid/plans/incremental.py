@@ -1,6 +1,6 @@
 """Lasting tables that are kept current load by load, from batches or from a stream.
 
-Each load is merged into just the dates it touches. The stored table is the only state, so a row may be
+Each load writes to just the dates it touches. The stored table is the only state, so a row may be
 arbitrarily late and nothing accumulates in memory.
 """
 

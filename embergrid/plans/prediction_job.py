@@ -39,7 +39,7 @@ def run(
     """Predict from the landed `hotspots` and overwrite the outputs `predictions` and `daily_features`.
 
     Weather is read from the output `weather_region_daily`. `refresh_weather` first rewrites it for this
-    run's grid, which spares the weather job its own passes over the hotspots. With `write_intermediates`
+    run's grid, and if it finds no forecast the run has no weather. With `write_intermediates`
     the placed hotspots and the four grid tables are written too, and scoring reads them back.
     """
     with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):

@@ -1,7 +1,5 @@
 """Writing over the very CSV folder that the rows were read from, such that a stop at any point loses none."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from embergrid.sources import storage
