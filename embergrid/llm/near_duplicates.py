@@ -40,6 +40,8 @@ class HammingIndex(Scheme):
     shingle_words: int = 5
     percent: int = 75
     chunks: int = 28
+    # The distance of two signatures already spares most hopeless comparisons.
+    few_strays = 256
 
     def __post_init__(self):
         if not 60 < self.percent <= 100:

@@ -5,7 +5,7 @@ The groups are those that comparing all close signatures in every bucket would g
 1. Equal texts are one item, however many there are.
 2. Each item is compared with the pivot of each of its buckets, and the links are united. That settles nearly all
    of a group of near copies in linear time.
-3. Around a pivot that still has several components, items with too many shingles that no other has are ruled out.
+3. Where many items stray from a pivot's largest component, those with too many shingles of their own are ruled out.
    That settles texts which merely share a passage, again in linear time.
 4. Of the rest, those outside the largest component are compared with those of other components, in blocks of
    bounded size. They are known by how they differ from the pivot, which for near copies is little.
@@ -23,8 +23,7 @@ from embergrid.runtime import broadcast_if_small
 FINGERPRINT = ["hash", "checksum"]
 
 _BLOCK_ITEMS = 256
-# With no more strays than this around a pivot, comparing them is cheaper than trying to rule them out.
-_FEW_STRAYS = 16
+_MEMBER = ["pivot", "item"]
 
 
 def fingerprint(text: Column | str) -> list[Column]:
@@ -36,6 +35,8 @@ class Scheme(ABC):
     """How texts are bucketed and compared. They are linked if they share `percent` of all their shingles."""
 
     percent: int
+    # With no more strays than this around a pivot, comparing them is cheaper than trying to rule them out.
+    few_strays = 16
 
     @abstractmethod
     def buckets(self, items: DataFrame) -> DataFrame:
@@ -112,18 +113,25 @@ def _compare_with_pivots(members: DataFrame, contents: DataFrame, scheme: Scheme
 
 
 def _components(comparisons: DataFrame, scheme: Scheme) -> DataFrame:
-    """The `component` of every `vertex` that is a linked item."""
+    """The `component` of every `vertex` that is a linked item.
+
+    Which members are still undecided is worked out on narrow tables; only those get their shingles back.
+    """
     members, counted = settle(comparisons, unlinked=F.count_if(~F.col("linked")))
-    stars = union_find(members.where("linked").selectExpr("pivot AS a", "item AS b"))
+    stars, vertices = union_find(members.where("linked").selectExpr("pivot AS a", "item AS b")), 2 * counted["rows"]
     if not counted["unlinked"]:
         return stars
-    undecided = _with_a_chance(_in_mixed_groups(_with_component(members, stars, 2 * counted["rows"])), scheme)
-    merged = union_find(_links_across(_in_mixed_groups(undecided), scheme))
-    relabelled = _with_component(stars.toDF("vertex", "item"), merged, 2 * counted["rows"])
+    narrow = _with_component(members.selectExpr(*_MEMBER, "size", "0L AS private"), stars, vertices)
+    undecided, counted = _in_mixed_groups(narrow)
+    if (counted["most_strays"] or 0) > scheme.few_strays:
+        undecided, counted = _in_mixed_groups(_with_a_chance(undecided, counted["rows"], members, scheme))
+    contenders = members.drop("size").join(broadcast_if_small(undecided, counted["rows"]), _MEMBER)
+    merged = union_find(_links_across(contenders, scheme))
+    relabelled = _with_component(stars.toDF("vertex", "item"), merged, vertices)
     return relabelled.select(merged.columns).union(merged).distinct()
 
 
-def _in_mixed_groups(members: DataFrame) -> DataFrame:
+def _in_mixed_groups(members: DataFrame) -> tuple[DataFrame, dict]:
     """The members around pivots with several components, with the `largest` and the number of `strays` outside it."""
     sizes = members.groupBy("pivot", "component").count().groupBy("pivot")
     mixed = sizes.agg(
@@ -132,23 +140,25 @@ def _in_mixed_groups(members: DataFrame) -> DataFrame:
         F.expr("sum(count) AS members"),
     )
     mixed, counted = settle(mixed.where("strays > 0"))
-    return members.drop("largest", "strays", "members").join(broadcast_if_small(mixed, counted["rows"]), "pivot")
+    return settle(members.join(broadcast_if_small(mixed, counted["rows"]), "pivot"), most_strays=F.max("strays"))
 
 
-def _with_a_chance(members: DataFrame, scheme: Scheme) -> DataFrame:
-    """The members that could be linked to another, and how many `private` shingles each is known to have.
+def _with_a_chance(undecided: DataFrame, count: int, members: DataFrame, scheme: Scheme) -> DataFrame:
+    """Those of the `count` undecided members that could be linked to another, with their known `private` shingles.
 
     Two sets of sizes a and b are linked if they differ in at most (100 - percent) / (100 + percent) of a + b. What
     only one member has uses up its part of that, and what remains is its slack.
     """
-    crowds = members.where(F.col("strays") > _FEW_STRAYS).repartition(fixed_tasks(members), "pivot", "item")
-    holders = crowds.select("pivot", "item", F.explode("added").alias("shingle")).groupBy("pivot", "shingle")
+    crowded = broadcast_if_small(undecided.where(F.col("strays") > scheme.few_strays), count)
+    crowds = members.join(crowded, _MEMBER, "left_semi").repartition(fixed_tasks(members), *_MEMBER)
+    holders = crowds.select(*_MEMBER, F.explode("added").alias("shingle")).groupBy("pivot", "shingle")
     sole = holders.agg(F.min("item").alias("item"), F.count("*").alias("holders")).where("holders = 1")
-    private, counted = settle(sole.groupBy("pivot", "item").agg(F.count("*").alias("private")))
-    weighed = members.join(broadcast_if_small(private, counted["rows"]), ["pivot", "item"], "left").fillna(0, "private")
-    weighed = weighed.selectExpr("*", f"{100 - scheme.percent} * size - {100 + scheme.percent} * private AS slack")
-    most, counted = settle(weighed.groupBy("pivot").agg(F.max("slack").alias("most_slack")))
-    return weighed.join(broadcast_if_small(most, counted["rows"]), "pivot").where("slack + most_slack >= 0")
+    private = broadcast_if_small(sole.groupBy(_MEMBER).agg(F.count("*").alias("private")), count)
+    weighed, _ = settle(undecided.drop("private").join(private, _MEMBER, "left").fillna(0, "private"))
+    slack = F.expr(f"{100 - scheme.percent} * size - {100 + scheme.percent} * private")
+    most, counted = settle(weighed.groupBy("pivot").agg(F.max(slack).alias("most_slack")))
+    hopeful = weighed.join(broadcast_if_small(most, counted["rows"]), "pivot").where(slack + F.col("most_slack") >= 0)
+    return settle(hopeful.select(*_MEMBER, "size", "private", "component"))[0]
 
 
 def _links_across(members: DataFrame, scheme: Scheme) -> DataFrame:
