@@ -2,12 +2,10 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# Where a block lies: in the article, in the page around it, or on a page whose markup tells neither.
-ARTICLE, SURROUNDINGS, UNKNOWN = "article", "surroundings", "unknown"
+from embergrid.llm.page_layout import ADVERT_NAMES, SURROUNDING_NAMES, Block, Part, place_blocks
 
 # HTML elements by what they do to the text.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -22,17 +20,8 @@ _NOT_TEXT = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 _ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
+_ADVERT_SLOTS = frozenset("ins span".split())
 
-# Element names, and words in a class, id or role, by which authors name the parts of a page.
-_ARTICLE_NAMES = frozenset("article content entry main post story".split())
-_HEADER_NAMES = frozenset("head header masthead".split())
-_SURROUNDING_NAMES = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs byline comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer "
-    "form gdpr login menu meta modal nav navbar navigation newsletter notice pager pagination popup promo rail "
-    "recommended related replies reply share sharing side sidebar signup social sponsor sponsored subscribe tags "
-    "toolbar topbar widget".split()
-)
 # A class such as "has-sidebar" or "tag-ads" describes an element without naming it.
 _DESCRIPTION = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -40,41 +29,12 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _CUT_OFF_MARKUP = re.compile(r"<[A-Za-z/!?]")
 
-# More prose than this beside a headline is an article and not a site's motto.
-_MOTTO_CHARS = 200
-
-
-class Block(NamedTuple):
-    text: str
-    link_density: float
-    is_heading: bool
-    place: str
-
-
-@dataclass(eq=False)
-class _Part:
-    """An element that groups blocks. `prose` counts characters outside links, headings and surroundings.
-
-    Its paragraphs are its own blocks and those that its children hold one each of.
-    """
-
-    parent: "_Part | None"
-    names: frozenset[str]
-    depth: int = 0
-    has_headline: bool = False
-    own_prose: int = 0
-    paragraphs: int = 0
-    paragraph_prose: int = 0
-    prose: int = 0
-    is_named_surroundings: bool = False
-    place: str = UNKNOWN
-
 
 class _Open(NamedTuple):
     """An element that has not ended yet, with what holds for the text inside it."""
 
     tag: str
-    part: _Part
+    part: Part
     block: str = ""
     hidden: bool = False
     in_link: bool = False
@@ -88,21 +48,15 @@ def read_blocks(html: str) -> list[Block]:
     if not _CUT_OFF_MARKUP.match(reader.rawdata):
         reader.close()
     reader.end_block()
-    _place_parts(reader.parts)
-    blocks = [block._replace(place=part.place) for block, part in reader.blocks]
-    # The article's heading may stand just before the element that holds its text.
-    if start := next((at for at, block in enumerate(blocks) if block.place == ARTICLE), 0):
-        before, part = reader.blocks[start - 1]
-        if before.is_heading and not blocks[start].is_heading and not part.is_named_surroundings:
-            blocks[start - 1] = before._replace(place=ARTICLE)
-    return blocks
+    return place_blocks(reader.blocks, reader.holders, reader.parts)
 
 
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.parts = [_Part(None, frozenset())]
-        self.blocks: list[tuple[Block, _Part]] = []
+        self.parts = [Part()]
+        self.blocks: list[Block] = []
+        self.holders: list[Part] = []
         self._open, self._open_tags = [_Open("", self.parts[0])], Counter()
         self._text: list[str] = []
         self._link_chars, self._after_break = 0, False
@@ -140,70 +94,31 @@ class _Reader(HTMLParser):
     def end_block(self) -> None:
         if text := " ".join("".join(self._text).split()):
             inside = self._open[-1]
-            block = Block(text, self._link_chars / len(text), inside.block in _HEADINGS, UNKNOWN)
-            self.blocks.append((block, inside.part))
-            inside.part.has_headline |= inside.block == "h1"
-            if not block.is_heading:
-                inside.part.own_prose += len(text) - self._link_chars
-                inside.part.paragraphs += 1
+            block = Block(text, self._link_chars / len(text), inside.block in _HEADINGS)
+            self.blocks.append(block)
+            self.holders.append(inside.part)
+            inside.part.add(block, len(text) - self._link_chars, inside.block == "h1")
         self._text, self._link_chars = [], 0
 
     def _opened(self, tag: str, attributes: dict[str, str | None]) -> _Open:
         _, part, block, hidden, in_link = self._open[-1]
         names = frozenset()
         if attributes:
-            given = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-            names = frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIPTION.sub("", given))))
-            hidden |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-        if tag in _CONTAINERS or tag in _BLOCKS and names & _SURROUNDING_NAMES:
-            self.parts.append(part := _Part(part, names | {tag}, part.depth + 1))
+            names = _given_names(tag, attributes)
+            hidden = hidden or _is_hidden(attributes) or tag in _ADVERT_SLOTS and bool(names & ADVERT_NAMES)
+        if tag in _CONTAINERS or tag in _BLOCKS and names & SURROUNDING_NAMES:
+            self.parts.append(part := Part(part, tag, attributes.get("class") or "", names | {tag}, part.depth + 1))
         is_link = tag == "a" and "href" in attributes
         return _Open(tag, part, tag if tag in _BLOCKS else block, hidden or tag in _NOT_TEXT, in_link or is_link)
 
 
-def _place_parts(parts: list[_Part]) -> None:
-    """Give each part its place. Parts come in page order, so each follows its parent."""
-    page, inner = parts[0], parts[1:]
-    _add_up(parts)
-    in_named_article = {page: False}
-    for part in inner:
-        named_article = bool(part.names & _ARTICLE_NAMES)
-        in_named_article[part] = named_article or in_named_article[part.parent]
-        is_header = part.names & _HEADER_NAMES and not (in_named_article[part] and part.has_headline)
-        if part.names & _SURROUNDING_NAMES or is_header:
-            wraps_the_page = part.has_headline and 2 * part.prose > page.prose and not is_header
-            part.is_named_surroundings = not wraps_the_page
-        elif not (named_article and part.has_headline and 4 * part.prose > page.prose):
-            part.is_named_surroundings = part.parent.is_named_surroundings
-        part.place = SURROUNDINGS if part.is_named_surroundings else UNKNOWN
-
-    _add_up(parts)
-    for part in reversed(inner):
-        part.paragraph_prose += part.own_prose
-        if part.paragraphs == 1 and part.prose == part.own_prose:
-            part.parent.paragraphs += 1
-            part.parent.paragraph_prose += part.prose
-    ranks = {part: _article_rank(part, page) for part in inner if part.place == UNKNOWN}
-    if best := max(filter(None, ranks.values()), default=None):
-        page.place = SURROUNDINGS
-        for part in ranks:
-            part.place = ARTICLE if ranks[part] == best else part.parent.place
-
-
-def _add_up(parts: list[_Part]) -> None:
-    for part in parts:
-        part.prose = 0 if part.place == SURROUNDINGS else part.own_prose
-    for part in reversed(parts[1:]):
-        part.parent.prose += part.prose
-        part.parent.has_headline |= part.has_headline
-
-
-def _article_rank(part: _Part, page: _Part) -> tuple | None:
-    """How surely a part is the article, if it can be: best the innermost that has the headline and is named so."""
-    is_named = bool(part.names & _ARTICLE_NAMES) and not part.names & _HEADER_NAMES
-    if is_named and (3 * part.prose >= page.prose or part.has_headline and "article" in part.names):
-        return part.has_headline, True, part.depth
-    enough = min(page.prose / 3, _MOTTO_CHARS) if part.has_headline else page.prose * 2 / 3
-    if part.paragraphs > 1 and part.paragraph_prose >= max(enough, part.prose / 2, 1):
-        return part.has_headline, part.has_headline, part.depth
-    return None
+def _given_names(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
+    """The words that name an element. A heading's id only repeats its text, and a label counts only as a whole."""
+    naming = ("class", "role", "itemprop") if tag in _HEADINGS else ("class", "id", "role", "itemprop")
+    words = _NAME_WORD.findall(_DESCRIPTION.sub("", " ".join(attributes.get(name) or "" for name in naming)))
+    return frozenset(map(str.lower, [*words, attributes.get("aria-label") or ""]))
+
+
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    by_style = _HIDING_STYLE.search(attributes.get("style") or "")
+    return "hidden" in attributes or attributes.get("aria-hidden") == "true" or bool(by_style)

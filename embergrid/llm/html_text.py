@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from embergrid.llm.batches import annotate, python_values, whole_text
-from embergrid.llm.html_blocks import ARTICLE, SURROUNDINGS, Block, read_blocks
+from embergrid.llm.html_blocks import read_blocks
+from embergrid.llm.page_layout import ARTICLE, SURROUNDINGS, Block
 
 GOOD, NEARLY_GOOD, SHORT, BAD = "good", "nearly good", "short", "bad"
 

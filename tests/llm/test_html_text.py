@@ -21,6 +21,8 @@ MENU = "<ul><li><a href=/a>Home</a><li><a href=/b>World news</a></ul>"
 BODY = f"<h1>Title</h1><p>Short.<p>{LONG}</p><p>{KEYWORDS}</p><p>End."
 FRAGMENTS = "<p> </p> <div> </div> <article> <h1> <li> <br> <td> < > <! <![ <? &# ; x \n".split(" ")
 ARTICLE_BLOCKS = ["Title", "Short.", LONG, KEYWORDS, "End."]
+TEXT = f"<p>{LONG}<p>{OTHER}</p>"
+THREAD = f"<div><b>ann</b> wrote:<p>{MEDIUM}</p><a href=#reply>Reply</a></div>" * 20
 
 
 def blocks(page: str) -> list[str]:
@@ -66,6 +68,51 @@ def test_the_whole_article_and_nothing_else(page):
     assert blocks(page) == ARTICLE_BLOCKS
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article><section><h1>Title</h1>{TEXT}</section><section>{TEXT}</section></article>",
+        f"<article><header><h1>Title</h1>{TEXT}</header><div>{TEXT}</div></article>",
+        f"<main><div class=intro><h1>Title</h1>{TEXT}</div><div class=ad>{TEXT}</div><div>{TEXT}</div></main>",
+        f"{MENU}<div><div><h1>Title</h1>{TEXT}</div><div><a href=/x>Buy now</a></div><div>{TEXT}</div></div>",
+        f"<div><div><h1>Title</h1>{TEXT * 2}</div><div><h3>About us</h3>{TEXT}</div></div>",
+        f"<div><div>{MENU}</div><div><h1>Title</h1>{TEXT * 2}</div><div>{TEXT}</div></div>",
+    ],
+)
+def test_an_article_in_several_parts_is_whole_and_takes_in_no_neighbour(page):
+    assert blocks(page) == ["Title", LONG, OTHER, LONG, OTHER]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div><h1>Title</h1><div class=byline>By Ann</div><div class=entry-content>{TEXT}</div></div>",
+        f"<header><h1>Site</h1></header><article><header><h2>Title</h2></header>{TEXT}</article>",
+        f"<main><header><h1>Site</h1><p>Our motto</header><article><h2>Title</h2>{TEXT}</article></main>",
+        f"<main><div id=logo><h1>Site</h1></div><div class=post><h2>Title</h2>{TEXT}</div><div>{MEDIUM}</div></main>",
+        f"<div class=sidebar-left><div class=post><h2>Title</h2>{TEXT}</div><div class=sidebar>{MEDIUM}</div></div>",
+        f"<form><div class=menu>{MENU}</div><div><h2>Title</h2>{TEXT}</div></form>",
+        f"<article><h2 id=side-effects>Title</h2>{TEXT}</article>",
+        f"<article><h1>Title</h1><ins class=ad-slot>{MEDIUM}</ins><span class=sponsored>Buy</span>{TEXT}</article>",
+        f"<article><h1>Title</h1>{TEXT}<div aria-label=Advertisement>{MEDIUM}</div><p aria-hidden=true>x</article>",
+        f"<div><h1>Title</h1>{TEXT}<h3>What you think</h3>{THREAD}</div>",
+        f"<article><h2>Title</h2>{TEXT}</article><div>{THREAD}</div>",
+        f"<main><h1>Title</h1>{TEXT}<div><h3>Comments (2)</h3>{TEXT}</div><ol class=commentlist><li>Yes</ol></main>",
+    ],
+)
+def test_the_title_stays_while_frames_adverts_and_comments_go(page):
+    assert blocks(page) == ["Title", LONG, OTHER]
+
+
+def test_a_heading_beyond_the_menu_is_no_title():
+    assert blocks(f"<h1>Site</h1><nav>{MENU}</nav><article>{TEXT}</article>") == [LONG, OTHER]
+
+
+@pytest.mark.parametrize("page", [f"<footer>{TEXT}</footer>", f"<div id=comments><div class=comment>{TEXT}", THREAD])
+def test_a_page_of_surroundings_has_no_text(page):
+    assert main_text(page) == ""
+
+
 def test_references_white_space_and_breaks():
     page = "<article><p> a&amp;b &lt;i&gt;\n\t&#233;&nbsp;&#x1F525; wi<b>ld</b><br>fire <br> <br>next</article>"
     assert blocks(page) == ["a&b <i> é 🔥 wild fire", "next"]
