@@ -102,8 +102,8 @@ def land(folder: Path, **tables: Iterable) -> str:
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(sql).to_arrow_table()
 
 
@@ -115,7 +115,11 @@ def expected(data_dir: str, name: str) -> list[dict]:
 def assert_matches_sql(spark: SparkSession, data_dir: str, name: str, result: DataFrame | None = None) -> None:
     """The query `name`, or another `result`, has the columns and rows of that DuckDB statement."""
     result = catalog()[name](spark, data_dir) if result is None else result
-    wanted = run_sql(data_dir, expected_sql(name))
+    assert_matches_statement(result, data_dir, expected_sql(name))
+
+
+def assert_matches_statement(result: DataFrame, data_dir: str, sql: str) -> None:
+    wanted = run_sql(data_dir, sql)
     assert result.columns == wanted.column_names
     assert_same_rows(result, zip(*wanted.to_pydict().values()))
 
