@@ -1,6 +1,7 @@
 """The corpus operators on the landed tables, each a function of a session and the folder of those tables."""
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,11 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def expected_sql(name: str) -> str:
+    """The DuckDB statement beside this module that states the result of the query `name` by brute force."""
+    return Path(__file__).with_name(f"{name}.sql").read_text("utf-8")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     extracted = html_text.extract_main_text(read_documents(spark, data_dir, "pages"))
