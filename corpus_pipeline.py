@@ -5,12 +5,16 @@ Nulls, repeated rows and extra columns are treated as its operator describes, an
 stages but the last return the columns that they were given.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embergrid.llm import language, line_dedup, near_duplicates, packing, pieces, quality
 from embergrid.llm.queries import WORD_TOKENIZER, tokenizer_file
-from embergrid.llm.steps import settle
+from embergrid.llm.steps import write_result
+from embergrid.runtime import scratch_folder
+from embergrid.sources.storage import Journal, qualified
 from embergrid.sources.tables import read_documents
 
 MIN_LANGUAGE_SCORE = 0.65
@@ -63,11 +67,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` table, each written as Parquet to the shared folder and read again."""
-    docs = read_documents(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs, _ = settle(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the `documents` table, each written as Parquet under `work_dir` and read again.
+
+    By default that is a new folder within the shared one. Given the folder of an earlier run, the job continues after
+    the last stage which that run finished, so documents that have changed since need a new folder.
+    """
+    work_dir, source = work_dir or scratch_folder(spark, "corpus"), qualified(spark, sf_dir)
+    journal = Journal(spark, f"{work_dir}/_stages")
+    if journal.state.get("source", source) != source:
+        raise ValueError(f"{work_dir} belongs to a run on {journal.state['source']}")
+    docs, finished = read_documents(spark, sf_dir, "documents"), journal.state.get("finished", {})
+    for name, stage in STAGES:
+        if name not in finished:
+            # Each attempt has its own folder, so what a stopped one left is neither read nor in the way.
+            finished[name] = f"{name}-{uuid.uuid4().hex[:12]}"
+            write_result(stage(spark, docs, sf_dir), f"{work_dir}/{finished[name]}")
+            journal.record(source=source, finished=finished)
+        docs = spark.read.parquet(f"{work_dir}/{finished[name]}")
     return docs
 
 

@@ -27,6 +27,12 @@ def settle(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str,
     return stored, observation.get
 
 
+def write_result(rows: DataFrame, path: str) -> None:
+    """Write a job's last step as Parquet to the new folder `path`, splitting hot keys as `settle` does."""
+    with session_settings(rows.sparkSession, _STEP_SETTINGS):
+        rows.write.parquet(path)
+
+
 def fixed_tasks(rows: DataFrame) -> int:
     """A number of partitions for steps that are far more work than their bytes, and so must not be coalesced."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

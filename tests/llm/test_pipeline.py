@@ -39,6 +39,25 @@ def test_without_any_language_label_all_documents_stay(spark):
     assert corpus_pipeline.filter_language(spark, frame(spark, [(1, "some words")], DOCUMENTS), "").count() == 1
 
 
+def test_a_stopped_run_continues_after_its_last_finished_stage(spark, small_dir, data_dir, tmp_path, monkeypatch):
+    def stage(condition: str):
+        return lambda spark, docs, sf_dir: docs.where(condition)
+
+    failing = stage("isnull(raise_error('stopped'))")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage("doc_id < 5")), ("second", failing)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", failing), ("second", stage("doc_id > 2"))])
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, small_dir, str(tmp_path)).collect()) == [3, 4]
+    with pytest.raises(ValueError, match="belongs to a run on"):
+        corpus_pipeline.run(spark, data_dir, str(tmp_path))
+
+
+def test_a_corpus_without_documents_gives_no_pieces(spark, tmp_path):
+    frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
 def test_the_sample_corpus_keeps_its_good_documents_and_no_junk(spark, data_dir):
     packed = corpus_pipeline.run(spark, data_dir).where("piece = 0")
     labelled = spark.read.parquet(f"{data_dir}/labels.parquet").join(packed, "doc_id", "left")
