@@ -1,64 +1,74 @@
 """Scoring documents by how much better a target model predicts them than a background one (Moore and Lewis 2010).
 
 Both are bigram models with one vocabulary and the same smoothing, and the background counts are scaled to the size
-of the target, so that a difference in loss comes from the texts and not from the models. Every bigram of both
-corpora is counted and kept. The most frequent ones are looked up in a broadcast table; the others are joined, and
-none of those is frequent enough to make a hot key.
+of the target, so that a difference in loss comes from the texts and not from the models. The vocabulary and the
+bigrams of both corpora are whole tables. Their most frequent entries are looked up in a broadcast; the others are
+joined, so what is broadcast changes no figure.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embergrid.llm.batches import Words, map_slices, places, running, sums, tally_keys, whole_text
-from embergrid.llm.steps import heaviest, settle
-from embergrid.runtime import broadcast_if_small
+from embergrid.llm.steps import heaviest, settle, write_result
+from embergrid.runtime import broadcast_if_small, scratch_folder, scratch_scope
 
 # Losses are whole numbers of these units per bit, so that their sums do not depend on the order of adding.
 _PER_BIT = 2**24
 _MODELS = ("target", "background")
-# Beside the words of the vocabulary there is a token for each last byte of other words, and the end mark.
+# Before the words of the vocabulary there is a token for each last byte of other words, and the end mark.
+_END_MARK = 256
 _FURTHER_TOKENS = 257
+# Rare bigrams are joined in so many parts, one after the other, so that local disk holds the shuffle of only one.
+_JOIN_PARTS = 4
 
 
-class MatchedModels(NamedTuple):
-    """The sorted hashes of the `vocabulary`, and each `bigram` with its background `count` and its two losses."""
+class Vocabulary(NamedTuple):
+    """The hash, `key`, and the `token` of `size` words. The `head` has both for the most frequent, sorted by hash."""
 
-    vocabulary: np.ndarray
-    bigrams: DataFrame
+    words: DataFrame
+    size: int
+    head: Broadcast
 
 
 def score_against_target(
     documents: DataFrame,
     target: DataFrame,
-    min_word_share: float = 1e-5,
+    min_word_share: float = 0.0,
     smoothing: float = 500.0,
     broadcast_bigrams: int = 1_000_000,
+    broadcast_words: int = 1_000_000,
 ) -> DataFrame:
     """For each row: `doc_id`, `n_tokens`, `target_loss` and `background_loss` in bits per token, and `score`.
 
     The score is the first loss minus the second: the lower, the more the whole `text` is like those of `target`,
-    compared with all of `documents`. Tokens are its lower-case words and an end mark. Words that occur once in the
-    target or make up less than `min_word_share` of it are known by their last byte only. One occurrence of each
-    bigram, and `smoothing` further cases, are shared out by the frequencies of single tokens, so that a model gains
-    little from having seen the very document it scores.
+    compared with all of `documents`. Tokens are its lower-case words and an end mark. Every word that the target
+    has twice is a token of its own, unless a `min_word_share` of the target is asked for as well; other words are
+    known by their last byte. One occurrence of each bigram, and `smoothing` further cases, are shared out by the
+    frequencies of single tokens, so that a model gains little from having seen the very document it scores.
 
     A null or empty text has no tokens and null figures. Under an empty target every score is 0. Repeated rows count
     each time and get the same figures, ids are passed on as they are, and other columns are not read.
     """
-    models = _train(documents, target, min_word_share, smoothing)
-    vocabulary = models.vocabulary
-    frequent = documents.sparkSession.sparkContext.broadcast(_most_frequent(models.bigrams, broadcast_bigrams))
+    target = target.select(whole_text())
+    vocabulary = _vocabulary(target, min_word_share, broadcast_words)
+    head, tokens = vocabulary.head, vocabulary.size + _FURTHER_TOKENS
+    documents = _with_rare_words(documents.select(F.col("doc_id").cast("bigint"), whole_text()), vocabulary)
+    models = _train(documents, _with_rare_words(target, vocabulary), vocabulary, smoothing)
+    frequent = documents.sparkSession.sparkContext.broadcast(_most_frequent(models, broadcast_bigrams))
 
     def look_up(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, *losses = frequent.value
         for batch in slices:
-            bigrams, bounds = _bigrams(batch["text"], vocabulary)
+            bigrams, bounds = _bigrams(batch, head.value, tokens)
             distinct, kinds = np.unique(bigrams, return_inverse=True)
             found = places(known, distinct)[kinds]
             is_rare = found == len(known)
@@ -67,26 +77,37 @@ def score_against_target(
             yield pa.record_batch(columns, ["doc_id", "n_tokens", *_MODELS, "rare"])
 
     schema = "doc_id bigint, n_tokens bigint, target bigint, background bigint, rare array<bigint>"
-    partial = map_slices(documents.select(F.col("doc_id").cast("bigint"), whole_text()), look_up, schema)
+    partial = map_slices(documents, look_up, schema)
     partial, _ = settle(partial.withColumn("row", F.monotonically_increasing_id()))
-    rare = partial.select("row", F.explode("rare").alias("bigram")).join(models.bigrams, "bigram")
-    rest = rare.groupBy("row").agg(*(F.sum(model).alias(f"rare_{model}") for model in _MODELS))
+    rest = _rare_losses(partial, models)
     losses = [f"try_divide({m} + coalesce(rare_{m}, 0), n_tokens * {_PER_BIT}) AS {m}_loss" for m in _MODELS]
     scored = partial.drop("rare").join(rest, "row", "left").selectExpr("doc_id", "n_tokens", *losses)
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _train(background: DataFrame, target: DataFrame, min_word_share: float, smoothing: float) -> MatchedModels:
-    vocabulary = _vocabulary(target, min_word_share)
-    tokens = len(vocabulary) + _FURTHER_TOKENS
+def _train(background: DataFrame, target: DataFrame, vocabulary: Vocabulary, smoothing: float) -> DataFrame:
+    """Each `bigram` with its background `count` and its two losses, stored in place of the counts behind them."""
+    spark = background.sparkSession
+    path = scratch_folder(spark, "table")
+    with scratch_scope(spark):
+        losses = _losses(background, target, vocabulary, smoothing)
+        write_result(losses, path)
+    return spark.read.schema(losses.schema).parquet(path)
+
+
+def _losses(background: DataFrame, target: DataFrame, vocabulary: Vocabulary, smoothing: float) -> DataFrame:
+    head, tokens = vocabulary.head, vocabulary.size + _FURTHER_TOKENS
+    if tokens**2 > 2**63:
+        raise ValueError(f"The bigrams of {vocabulary.size} words cannot be numbered in 64 bits")
 
     def tallies(texts: DataFrame) -> DataFrame:
-        return tally_keys(texts.select(whole_text()), lambda batch: _bigrams(batch["text"], vocabulary)[0])
+        return tally_keys(texts.drop("doc_id"), lambda batch: _bigrams(batch, head.value, tokens)[0])
 
     in_target = tallies(target).selectExpr("key AS bigram", "n AS target", "0L AS background")
     in_background = tallies(background).selectExpr("key AS bigram", "0L AS target", "n AS background")
     added = [F.sum(model).alias(model) for model in _MODELS]
-    counts = in_target.unionByName(in_background).groupBy("bigram").agg(*added)
+    # Each task has summed its own counts, so summing them again before the shuffle would only take memory.
+    counts = in_target.unionByName(in_background).repartition("bigram").groupBy("bigram").agg(*added)
     counts, sizes = settle(counts, **{model: F.coalesce(F.sum(model), F.lit(0)) for model in _MODELS})
     counts = counts.selectExpr("*", f"bigram DIV {tokens} AS previous_token", f"bigram % {tokens} AS next_token")
 
@@ -103,20 +124,64 @@ def _train(background: DataFrame, target: DataFrame, min_word_share: float, smoo
         chance = (own + (shared + smoothing) * alone) / (scale * F.col(f"previous.{model}") + smoothing)
         return F.rint(-F.log2(chance) * _PER_BIT).cast("bigint").alias(model)
 
-    return MatchedModels(vocabulary, counts.select("bigram", F.col("background").alias("count"), *map(loss, _MODELS)))
+    return counts.select("bigram", F.col("background").alias("count"), *map(loss, _MODELS))
 
 
-def _vocabulary(target: DataFrame, min_share: float) -> np.ndarray:
-    """The hashes of the frequent words, of which there can be no more than 1 / `min_share`."""
+def _vocabulary(target: DataFrame, min_share: float, head_limit: int) -> Vocabulary:
+    """The repeated words of `target`, numbered without gaps, with at most `head_limit` of them in the head."""
 
     def hashes(batch: pa.RecordBatch) -> np.ndarray:
         words = Words.of(pc.utf8_lower(batch["text"]))
         return words.vocabulary_hashes().view(np.int64)[words.ids]
 
-    counts = tally_keys(target.select(whole_text()), hashes).groupBy("key").agg(F.sum("n").alias("n"))
+    counts = tally_keys(target, hashes).groupBy("key").agg(F.sum("n").alias("n"))
     counts, total = settle(counts, words=F.sum("n"))
-    frequent = counts.where(F.col("n") >= max(2, min_share * (total["words"] or 0)))
-    return np.sort(frequent.select("key").toArrow()["key"].to_numpy())
+    repeated = counts.where(F.col("n") >= max(2, min_share * (total["words"] or 0)))
+    marked = repeated.selectExpr("*", "spark_partition_id() AS part", "monotonically_increasing_id() AS id")
+    words, counted = settle(marked)
+
+    # Ids are consecutive within a partition, so one row for each partition is enough to close the gaps.
+    parts = words.groupBy("part").agg(F.count("*").alias("size"), F.max("id").alias("last"))
+    shift = F.sum("size").over(Window.orderBy("part")) - F.col("last") + (_FURTHER_TOKENS - 1)
+    words = words.join(F.broadcast(parts.select("part", shift.alias("shift"))), "part")
+    words = words.selectExpr("key", "id + shift AS token", "n")
+
+    table = heaviest(words, F.col("n"), head_limit).drop("n").toArrow().sort_by("key")
+    head = target.sparkSession.sparkContext.broadcast((table["key"].to_numpy(), table["token"].to_numpy()))
+    return Vocabulary(words.drop("n"), counted["rows"], head)
+
+
+def _with_rare_words(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add `rare_words`, the entries of the vocabulary that each `text` needs beyond the head, unless that has all."""
+    head = vocabulary.head
+    if len(head.value[0]) == vocabulary.size:
+        return texts
+
+    def beyond_head(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, _ = head.value
+        for batch in slices:
+            words = Words.of(pc.utf8_lower(batch["text"]))
+            hashes = words.vocabulary_hashes().view(np.int64)
+            is_missing = (places(known, hashes) == len(known))[words.ids]
+            owners, ids = np.divmod(np.unique((words.owners() * len(hashes) + words.ids)[is_missing]), len(hashes))
+            yield pa.record_batch([batch["text_hash"].take(owners), hashes[ids]], ["text_hash", "key"])
+
+    # Texts that share a hash merely get each other's entries as well.
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    wanted = map_slices(texts.select("text_hash", "text"), beyond_head, "text_hash bigint, key bigint")
+    entries = wanted.join(broadcast_if_small(vocabulary.words, vocabulary.size), "key").groupBy("text_hash")
+    found, _ = settle(entries.agg(F.collect_set(F.struct("key", "token")).alias("rare_words")))
+    return settle(texts.join(found.hint("merge"), "text_hash", "left").drop("text_hash"))[0]
+
+
+def _rare_losses(partial: DataFrame, models: DataFrame) -> DataFrame:
+    """Each `row` with the total loss of its `rare` bigrams under each model."""
+    rare, totals = partial.select("row", F.explode("rare").alias("bigram")), []
+    for part in range(_JOIN_PARTS):
+        in_part = F.pmod(F.xxhash64("bigram"), F.lit(_JOIN_PARTS)) == part
+        joined = rare.where(in_part).join(models.where(in_part), "bigram")
+        totals.append(settle(joined.groupBy("row").agg(*(F.sum(model).alias(model) for model in _MODELS)))[0])
+    return reduce(DataFrame.union, totals).groupBy("row").agg(*(F.sum(m).alias(f"rare_{m}") for m in _MODELS))
 
 
 def _most_frequent(bigrams: DataFrame, limit: int) -> list[np.ndarray]:
@@ -125,11 +190,19 @@ def _most_frequent(bigrams: DataFrame, limit: int) -> list[np.ndarray]:
     return [table["bigram"].to_numpy(), *(np.append(table[model].to_numpy(), 0) for model in _MODELS)]
 
 
-def _bigrams(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each token with the one before it as one number, and the bounds between texts."""
-    words = Words.of(pc.utf8_lower(texts))
-    end_mark, filled = len(vocabulary) + _FURTHER_TOKENS - 1, words.counts() > 0
-    tokens = places(vocabulary, words.vocabulary_hashes().view(np.int64))
-    tokens += (tokens == len(vocabulary)) * words.last_bytes()
-    tokens = np.insert(tokens[words.ids], words.bounds[1:][filled], end_mark)
-    return np.roll(tokens, 1) * (end_mark + 1) + tokens, running(words.counts() + filled)
+def _bigrams(batch: pa.RecordBatch, head: tuple[np.ndarray, np.ndarray], base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each token with the one before it as one number in the given `base`, and the bounds between texts."""
+    words = Words.of(pc.utf8_lower(batch["text"]))
+    hashes, tokens = words.vocabulary_hashes().view(np.int64), words.last_bytes().astype(np.int64)
+    lookups = [head]
+    if "rare_words" in batch.schema.names:
+        rare = batch["rare_words"].flatten()
+        keys, firsts = np.unique(rare.field("key").to_numpy(), return_index=True)
+        lookups.append((keys, rare.field("token").to_numpy()[firsts]))
+    for keys, own_tokens in lookups:
+        found = places(keys, hashes)
+        is_known = found < len(keys)
+        tokens[is_known] = own_tokens[found[is_known]]
+    filled = words.counts() > 0
+    tokens = np.insert(tokens[words.ids], words.bounds[1:][filled], _END_MARK)
+    return np.roll(tokens, 1) * base + tokens, running(words.counts() + filled)

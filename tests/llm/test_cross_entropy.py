@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from embergrid.llm import queries
 from embergrid.llm.cross_entropy import score_against_target
+from embergrid.runtime import session_settings
 from tests.llm.corpora import DOCUMENT, odd_documents, prose, with_clashing_columns
 from tests.support import frame
 
@@ -51,6 +52,27 @@ def test_losses_equal_brute_force_whatever_is_broadcast(spark, broadcast_bigrams
         assert tuple(row) == pytest.approx(want, abs=1e-6)
 
 
+@pytest.mark.parametrize("broadcast_words", [0, 20])
+def test_words_beyond_the_broadcast_keep_their_own_tokens(spark, broadcast_words):
+    documents, target = odd_documents() + TARGET[:3], [*TARGET, (None, None)]
+    tables = with_clashing_columns(spark, documents), with_clashing_columns(spark, target)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        scored = score_against_target(*tables, broadcast_words=broadcast_words).drop("score").collect()
+    losses = plain_losses([text for _, text in documents], [text for _, text in target], 0, 500.0)
+    wanted = [(doc_id, *figures) for (doc_id, _), figures in zip(documents, losses)]
+    for row, want in zip(*(sorted(rows, key=lambda row: repr(row[:2])) for rows in (scored, wanted)), strict=True):
+        assert tuple(row) == pytest.approx(want, abs=1e-6)
+
+
+def test_a_word_seen_twice_is_known_however_large_the_target(spark):
+    texts, target = ["ember", "amber"], ["ba de " * 150_000, "ember", "ember"]
+    tables = (frame(spark, list(enumerate(rows)), DOCUMENT) for rows in (texts, target))
+    seen, unseen = sorted(score_against_target(*tables).collect())
+    assert seen.score < unseen.score
+    for row, want in zip((seen, unseen), plain_losses(texts, target, 0, 500.0), strict=True):
+        assert row[1:4] == pytest.approx(want, abs=1e-6)
+
+
 def test_unseen_prose_in_the_target_language_scores_lowest(spark, data_dir):
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     scored = score_against_target(documents, documents.where("lang = 'de' AND doc_id % 2 = 0"))
