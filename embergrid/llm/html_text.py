@@ -2,7 +2,7 @@
 
 The first pass judges each block alone, by its link density, length and stop-word density; less is asked of a
 block that the markup puts in the article. The second lets the blocks that are too short to judge inherit from
-their nearest decided neighbours.
+their nearest decided neighbours. Both judge every block that is not page furniture, in the article or outside it.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from embergrid.llm.batches import annotate, python_values, whole_text
 from embergrid.llm.html_blocks import read_blocks
-from embergrid.llm.page_layout import ARTICLE, SURROUNDINGS, Block
+from embergrid.llm.page_layout import ARTICLE, INSERT, SURROUNDINGS, Block
 
 GOOD, NEARLY_GOOD, SHORT, BAD = "good", "nearly good", "short", "bad"
 
@@ -57,9 +57,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks = read_blocks(html)
-    # An advert between two paragraphs of the article says nothing about them.
-    blocks = [block for block in blocks if block.place == ARTICLE] or blocks
+    blocks = _without_inserts(read_blocks(html))
     kept = inherit_labels(blocks, [classify(block, rules) for block in blocks])
     return "\n\n".join(block.text for block, keep in zip(blocks, kept) if keep)
 
@@ -68,41 +66,60 @@ def classify(block: Block, rules: BlockRules) -> str:
     """The label of a block on its own."""
     in_article = block.place == ARTICLE
     most_links = rules.max_article_link_density if in_article else rules.max_link_density
-    if block.place == SURROUNDINGS or block.link_density > most_links and not (in_article and block.is_heading):
+    if block.place in (SURROUNDINGS, INSERT):
+        return BAD
+    if block.link_density > most_links and not (in_article and block.is_heading):
         return BAD
     if len(block.text) < rules.short_length:
         return BAD if block.link_density and not in_article else SHORT
     words = block.text.lower().split()
     stop_density = sum(word.rstrip(".,;:!?") in rules.stop_words for word in words) / len(words)
-    if stop_density >= rules.high_stop_density and (in_article or len(block.text) >= rules.long_length):
+    if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
         return GOOD
-    return NEARLY_GOOD if in_article or stop_density >= rules.low_stop_density else BAD
+    if stop_density >= rules.low_stop_density:
+        return GOOD if in_article else NEARLY_GOOD
+    return SHORT if block.is_heading else NEARLY_GOOD if in_article else BAD
 
 
 def inherit_labels(blocks: list[Block], labels: list[str]) -> list[bool]:
     """Whether each block is kept, once the undecided ones have taken after their nearest decided neighbours.
 
-    A nearly good block needs one good neighbour, or a page without any good block. A short one then needs two, or
-    one if it lies in the article, whose ends count as good. A heading shares the fate of what it introduces.
+    A nearly good block needs one good neighbour, unless its article, or else its page, has no good block at all. A
+    short one then needs two, or one if it lies in the article, whose ends count as good. A heading shares the fate
+    of what it introduces.
     """
-    in_article = any(block.place == ARTICLE for block in blocks)
-    edge = GOOD if in_article else BAD
-    lenient = in_article or GOOD not in labels
-    labels = [
-        label if label != NEARLY_GOOD else GOOD if lenient or GOOD in around else BAD
-        for label, around in zip(labels, _decided_neighbors(labels, edge))
-    ]
-    kept = []
-    for block, label, (before, after) in zip(blocks, labels, _decided_neighbors(labels, edge)):
-        if label != SHORT:
-            kept.append(label == GOOD)
-        elif block.is_heading:
-            kept.append(after == GOOD or in_article and not any(kept))
+    inside = [at for at, block in enumerate(blocks) if block.place == ARTICLE]
+    lenient_inside, lenient_outside = all(labels[at] != GOOD for at in inside), GOOD not in labels
+    labels = list(labels)
+    for at, around in enumerate(_decided_neighbors(labels, BAD)):
+        if labels[at] == NEARLY_GOOD:
+            lenient = lenient_inside if blocks[at].place == ARTICLE else lenient_outside
+            labels[at] = GOOD if lenient or GOOD in around else BAD
+    within = dict(zip(inside, _decided_neighbors([labels[at] for at in inside], GOOD)))
+    kept, has_begun = [], False
+    for at, around in enumerate(_decided_neighbors(labels, BAD)):
+        before, after = within.get(at, around)
+        if labels[at] != SHORT:
+            kept.append(labels[at] == GOOD)
+        elif blocks[at].is_heading:
+            kept.append(after == GOOD or at in within and not has_begun)
         else:
-            kept.append(GOOD in (before, after) if in_article else before == after == GOOD)
+            kept.append(GOOD in (before, after) if at in within else before == after == GOOD)
+        has_begun |= kept[at] and at in within
     return kept
 
 
+def _without_inserts(blocks: list[Block]) -> list[Block]:
+    """Leave out adverts, credits and any furniture amid the article, which say nothing about their neighbours."""
+    inside = [at for at, block in enumerate(blocks) if block.place == ARTICLE]
+    amid = range(inside[0], inside[-1]) if inside else ()
+    return [
+        block
+        for at, block in enumerate(blocks)
+        if not (block.place == INSERT or block.place == SURROUNDINGS and at in amid)
+    ]
+
+
 def _decided_neighbors(labels: list[str], edge: str) -> Iterator[tuple[str, str]]:
     """The nearest good or bad label before and after each block; `edge` where there is none."""
 

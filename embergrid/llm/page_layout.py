@@ -7,11 +7,12 @@ from dataclasses import dataclass
 from itertools import takewhile
 from typing import NamedTuple
 
-# Where a block lies: in the article, in the page around it, or on a page whose markup tells neither.
-ARTICLE, SURROUNDINGS, UNKNOWN = "article", "surroundings", "unknown"
+# Where a block lies: in the article, in the furniture around it, in an advert or credit, or where nothing tells.
+ARTICLE, SURROUNDINGS, INSERT, UNKNOWN = "article", "surroundings", "insert", "unknown"
 
 # Element names, and words in a class, id or role, by which authors name the parts of a page.
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
+_WHOLE_ARTICLE_NAMES = frozenset("article post".split())
 _HEADER_NAMES = frozenset("head header masthead".split())
 _COMMENT_NAMES = frozenset("comment commentlist comments discussion disqus replies reply respond".split())
 _CREDIT_NAMES = frozenset("bio byline meta share sharing social tags".split())
@@ -23,11 +24,13 @@ _FURNITURE_NAMES = frozenset(
     "dialog disclaimer foot footer form gdpr login logo menu modal nav navbar navigation newsletter notice pager "
     "pagination popup rail recommended related side sidebar signup subscribe toolbar topbar widget".split()
 )
-SURROUNDING_NAMES = _COMMENT_NAMES | _CREDIT_NAMES | ADVERT_NAMES | _FURNITURE_NAMES
+_INSERT_NAMES = _CREDIT_NAMES | ADVERT_NAMES
+SURROUNDING_NAMES = _COMMENT_NAMES | _INSERT_NAMES | _FURNITURE_NAMES
 
 # How reader comments are headed, and how each one names its author, in English, German, French and Spanish.
 _COMMENTS_HEADING = re.compile(r"[\d ]*(readers?'? )?(comments|kommentare|commentaires|comentarios)[\d ():]*", re.I)
 _AUTHOR_LINE = re.compile(r".{1,60} (says|said|writes|wrote|ago|sagt|schrieb|dit|écrit|dice|escribió) ?:?")
+_ABOUT_HEADING = re.compile(r"about us|über uns|à propos de nous|sobre nosotros", re.I)
 
 # More prose than this beside a headline is an article and not a site's motto.
 _MOTTO_CHARS = 200
@@ -88,11 +91,15 @@ def place_blocks(blocks: list[Block], holders: list[Part], parts: list[Part]) ->
     _name_comments(parts[1:])
     _set_surroundings_aside(parts)
     if article := _article_parts(parts):
-        parts[0].place = SURROUNDINGS
-        for part in parts:
+        boxes = _mastheads(parts, article) | _side_boxes(parts, article)
+        for part in parts[1:]:
             if part.place == UNKNOWN:
-                part.place = ARTICLE if part in article else part.parent.place
-    places = [holder.place for holder in holders]
+                if part in article or part.parent.place == ARTICLE:
+                    part.place = ARTICLE
+                elif part in boxes or part.parent in boxes:
+                    part.place = SURROUNDINGS
+                    boxes.add(part)
+    places = [INSERT if frozenset() < holder.set_aside_as <= _INSERT_NAMES else holder.place for holder in holders]
     if ARTICLE in places:
         _move_end_headings(blocks, holders, places)
     return [block._replace(place=place) for block, place in zip(blocks, places)]
@@ -180,6 +187,35 @@ def _continues(part: Part, core: Part) -> bool:
     return is_running_text and (is_alike or bool((part.names | frame.names) & _ARTICLE_NAMES))
 
 
+def _mastheads(parts: list[Part], article: set[Part]) -> set[Part]:
+    """The headers with no more than a motto. Outside a marked article that has its own title, they name the site."""
+    if not any(part.names & _WHOLE_ARTICLE_NAMES and part.opening.is_heading for part in article):
+        return set()
+    frames = {frame for part in article for frame in part.outwards()}
+    return {part for part in parts if part.names & _HEADER_NAMES and part.prose < _MOTTO_CHARS} - frames
+
+
+def _side_boxes(parts: list[Part], article: set[Part]) -> set[Part]:
+    """Furniture that the markup doesn't name: smaller siblings that follow an article with its own title.
+
+    That takes a further sign: the article is marked as one, a menu shares the row, or the box is about the site.
+    """
+    boxes, titled, rows_with_menu = set(), {}, set()
+    for part in parts[1:]:
+        if part in article:
+            if part.opening.is_heading:
+                titled[part.parent] = part
+        elif core := titled.get(part.parent):
+            is_about = part.opening.is_heading and _ABOUT_HEADING.fullmatch(part.opening.text)
+            is_apart = core.names & _WHOLE_ARTICLE_NAMES or part.parent in rows_with_menu
+            may_continue = part.tag == "section" or part.names & _ARTICLE_NAMES
+            if part.prose < core.prose and (is_about or is_apart and not may_continue):
+                boxes.add(part)
+        elif part.place == UNKNOWN and part.opening.link_density and not part.prose:
+            rows_with_menu.add(part.parent)
+    return boxes
+
+
 def _move_end_headings(blocks: list[Block], holders: list[Part], places: list[str]) -> None:
     """Take in a title that only credits part from the article, and give up a last heading that leads out of it."""
     first, last = places.index(ARTICLE), len(places) - 1 - places[::-1].index(ARTICLE)
@@ -187,4 +223,4 @@ def _move_end_headings(blocks: list[Block], holders: list[Part], places: list[st
     if blocks[title].is_heading and not blocks[first].is_heading and not holders[title].set_aside_as:
         places[title] = ARTICLE
     if first < last < len(blocks) - 1 and blocks[last].is_heading and holders[last] in holders[last + 1].outwards():
-        places[last] = SURROUNDINGS
+        places[last] = UNKNOWN

@@ -104,6 +104,27 @@ def test_the_title_stays_while_frames_adverts_and_comments_go(page):
     assert blocks(page) == ["Title", LONG, OTHER]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<h1>Title</h1><p>{OTHER}</p><div class=content>{TEXT}</div>",
+        f"<nav>{MENU}</nav><h1>Title</h1><div class=byline>By Ann</div><p>{OTHER}</p><article>{TEXT}</article>",
+        f"<div class=content><h1>Title</h1><p>{OTHER}<p>{LONG}</div><p>{OTHER}</p><footer>{LONG}</footer>",
+        f"<nav>{MENU}</nav><div><h1>Title</h1><p>{OTHER}<p>{LONG}</div><div><p>{OTHER}</div>",
+        f"<article><h1>Title</h1><p>{OTHER}<p>{LONG}</article><section><p>{OTHER}<p>{KEYWORDS}</section>",
+    ],
+    ids=["lead", "lead after a byline", "last paragraph", "second box", "further section"],
+)
+def test_good_blocks_outside_the_container_stay(page):
+    assert blocks(page) == ["Title", OTHER, LONG, OTHER]
+
+
+@pytest.mark.parametrize("paragraph, kept", [(MEDIUM, [MEDIUM]), (KEYWORDS, [])])
+def test_stop_words_decide_between_link_lists_in_the_article(paragraph, kept):
+    page = f"<article><h1>Title</h1><p>{LONG}</p>{MENU}<p>{paragraph}</p>{MENU}<p>{OTHER}</article>"
+    assert blocks(page) == ["Title", LONG, *kept, OTHER]
+
+
 def test_a_heading_beyond_the_menu_is_no_title():
     assert blocks(f"<h1>Site</h1><nav>{MENU}</nav><article>{TEXT}</article>") == [LONG, OTHER]
 
