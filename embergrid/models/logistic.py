@@ -2,9 +2,11 @@
 
 Spark ML's `LogisticRegression` scales each input by its standard deviation. When one cell has millions of hotspots,
 that squeezes all others together and it stops well short of the best weights. The binomial generalised linear
-model takes Newton steps, which don't depend on scale.
+model doesn't depend on scale, but always takes whole steps: once one of them puts such a cell on the wrong side, the
+weights run away. So Spark ML's weighted least squares proposes each step, and it is shortened where it overshoots.
 """
 
+import math
 from itertools import combinations
 
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -15,8 +17,12 @@ from embergrid.models.examples import NotConvergedError, vector
 
 MOST_STEPS = 60
 
-# Next to a huge input a step is tiny long before the fit is done.
-_LEAST_STEP = 1e-12
+# Next to a huge input a step gains less than this long before the fit is done, so that alone doesn't end it.
+_LEAST_GAIN = 1e-10
+# Losses this close differ only by rounding.
+_SAME_LOSS = 1e-13
+# Keeps the step that an example asks for finite, however certain the model is of it.
+_LEAST_VARIANCE = 1e-30
 # A fit is done when its errors, weighted by any one input, cancel to within this share.
 _IMBALANCE = 1e-3
 
@@ -24,16 +30,23 @@ _IMBALANCE = 1e-3
 def fit_logistic(examples: DataFrame, inputs: list[str], label: str, most_steps: int = MOST_STEPS) -> list[float]:
     """The weights of `inputs`, then the intercept, with the least log loss on the 0/1 `label`.
 
-    An input that is constant or repeats an earlier one gets the weight 0. Each step takes one pass over `examples`,
-    which should be stored. Raises `NotConvergedError` rather than return weights that could still be bettered.
+    An input that is constant or repeats an earlier one gets the weight 0. Each step takes two or more passes over
+    `examples`, which should be stored. Raises `NotConvergedError` rather than return weights that could still be
+    bettered.
     """
     used = _informative(examples, inputs)
-    rows = examples.select(*used, vector(used or ["1"]).alias("features"), F.col(label).alias("label"))
-    settings = {"family": "binomial", "fitIntercept": bool(used), "maxIter": most_steps, "tol": _LEAST_STEP}
-    model = GeneralizedLinearRegression(**settings).fit(rows)
-    _require_balanced(model.transform(rows).withColumn("error", F.col("label") - F.col("prediction")), used)
-    weights = dict(zip(used or [None], model.coefficients.tolist()))
-    return [*(weights.get(name, 0.0) for name in inputs), weights.get(None, model.intercept)]
+    rows = examples.select(*used, F.col(label).alias("label"))
+    weights, loss = dict.fromkeys([*used, "1"], 0.0), math.log(2)
+    for steps_left in reversed(range(most_steps)):
+        step = _proposed_step(_with_errors(rows, weights), used)
+        loss_before = loss
+        length, loss = _best_length(rows, weights, step)
+        weights = {name: weight + length * step[name] for name, weight in weights.items()}
+        if steps_left and loss_before - loss > _LEAST_GAIN:
+            continue
+        if not _unsettled(_with_errors(rows, weights), used):
+            return [weights.get(name, 0.0) for name in [*inputs, "1"]]
+    raise NotConvergedError(f"The fit has not converged for {', '.join(_unsettled(_with_errors(rows, weights), used))}")
 
 
 def _informative(examples: DataFrame, inputs: list[str]) -> list[str]:
@@ -44,7 +57,39 @@ def _informative(examples: DataFrame, inputs: list[str]) -> list[str]:
     return [name for name in inputs if name not in redundant]
 
 
-def _require_balanced(errors: DataFrame, inputs: list[str]) -> None:
+def _margin(weights: dict[str, float]) -> str:
+    """The log odds that `weights` give to an example's own label."""
+    return f"(2 * label - 1) * ({' + '.join(f'{weight!r}D * {name}' for name, weight in weights.items())})"
+
+
+def _with_errors(rows: DataFrame, weights: dict[str, float]) -> DataFrame:
+    return rows.selectExpr("*", f"(2 * label - 1) / (1 + exp({_margin(weights)})) AS error")
+
+
+def _proposed_step(errors: DataFrame, inputs: list[str]) -> dict[str, float]:
+    """The change of weights that would cancel the errors if chances followed it in a straight line."""
+    variance = F.expr(f"greatest(abs(error) * (1 - abs(error)), {_LEAST_VARIANCE}D)")
+    wanted = errors.select(
+        vector(inputs or ["1"]).alias("features"), (F.col("error") / variance).alias("label"), variance.alias("weight")
+    )
+    model = GeneralizedLinearRegression(family="gaussian", weightCol="weight").fit(wanted)
+    return {**dict(zip(inputs, model.coefficients.tolist())), "1": model.intercept}
+
+
+def _best_length(rows: DataFrame, weights: dict[str, float], step: dict[str, float]) -> tuple[float, float]:
+    """The share of `step`, among 1, 1/2, 1/4 and so on, that leaves the least mean log loss, and that loss."""
+    moves = rows.selectExpr(f"{_margin(weights)} AS margin", f"{_margin(step)} AS change")
+    for halved in range(0, 60, 5):
+        lengths = [0.5 ** (halved + more) for more in range(6)]
+        margins = [f"(margin + {length}D * change)" for length in lengths]
+        [losses] = moves.selectExpr(*(f"avg(greatest(-{at}, 0) + log1p(exp(-abs({at}))))" for at in margins)).collect()
+        length, loss = next(tried for tried in zip(lengths, losses) if tried[1] <= min(losses) + _SAME_LOSS)
+        if length > lengths[-1]:
+            break
+    return length, loss
+
+
+def _unsettled(errors: DataFrame, inputs: list[str]) -> list[str]:
     """At the least loss its slope along every input is zero, or next to no error is left along that input."""
     slopes = [
         f"abs(sum(error * {name})) <= {_IMBALANCE} * sum(abs(error * {name})) "
@@ -52,5 +97,4 @@ def _require_balanced(errors: DataFrame, inputs: list[str]) -> None:
         for name in [*inputs, "1"]
     ]
     [balanced] = errors.selectExpr(*slopes).collect()
-    if unsettled := [name for name, holds in zip([*inputs, "the intercept"], balanced) if not holds]:
-        raise NotConvergedError(f"The fit has not converged for {', '.join(unsettled)}")
+    return [name for name, holds in zip([*inputs, "the intercept"], balanced) if not holds]

@@ -73,6 +73,21 @@ def test_a_cell_with_a_billion_hotspots_does_not_stall_the_fit(spark):
     assert log_loss(inputs, labels, np.array([count + twin, intercept])) < least_log_loss(inputs, labels) + 1e-6
 
 
+@pytest.mark.parametrize("seed, hotspots", [(0, 1e4), (1, 1e9)])
+def test_big_fires_unlike_all_other_cells_do_not_derail_the_fit(spark, seed, hotspots):
+    chance = np.random.default_rng(seed)
+    counts = chance.geometric(0.1, 2000)
+    small = np.stack([counts, chance.binomial(counts, 0.1), chance.binomial(counts, 0.8)], axis=1)
+    burns = chance.random(2000) < 1 / (1 + np.exp(1 - small @ [0.3, -1, 0]))
+    big = hotspots * chance.uniform(0.2, 1, (20, 1)) * chance.uniform([1, 0.4, 0.7], [1, 0.5, 0.9], (20, 3))
+    inputs, labels = np.c_[np.r_[small, big], np.ones(2020)], np.r_[burns, np.ones(20)]
+    rows = np.c_[inputs[:, :3], labels].tolist()
+    examples = frame(spark, rows, "count double, high double, sure double, label double")
+    weights = np.array(fit_logistic(examples, ["count", "high", "sure"], "label"))
+    scaled = inputs / inputs.max(axis=0)
+    assert log_loss(inputs, labels, weights) < least_log_loss(scaled, labels) + 1e-6
+
+
 def test_separable_examples_get_finite_weights(spark):
     weights = np.array(fit_logistic(frame(spark, [(1, 0), (2, 0), (3, 1)], "x double, label int"), ["x"], "label"))
     assert log_loss(np.array([[1, 1], [2, 1], [3, 1]]), np.array([0, 0, 1]), weights) < 1e-6
