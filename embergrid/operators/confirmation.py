@@ -1,32 +1,40 @@
 """Which other sensors saw fire close to a detection, without comparing all detections of a big fire.
 
-One nearby detection per sensor is proof enough. Each sensor's detections are summed up in small boxes of
-space and time, each with its bounds and one member as a witness. A detection meets only the boxes around it:
-a close witness confirms it, and distant bounds rule a box out. The few cases left open descend into smaller
-boxes until these have so few members that all can be compared.
+One nearby detection per sensor is proof enough. Space and time are cut into blocks, and each detection visits
+the blocks that it can reach. A block with a bounded number of visits is settled on the spot, after one shuffle.
+
+In crowded blocks each sensor's detections are summed up in small boxes of space and time, each with its bounds and
+one member as a witness. A detection meets only the boxes around it: a close witness confirms it, and distant bounds
+rule a box out. The few cases left open descend into smaller boxes until these have so few members that all can be
+compared.
 """
 
 import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embergrid.functions.geo import EARTH_RADIUS_KM, within_km
 from embergrid.operators.cleaning import DETECTION
 from embergrid.operators.skew import salted_join
-from embergrid.runtime import broadcast_if_small, materialize, materialize_measured, store
+from embergrid.runtime import broadcast_if_small, materialize_measured, store
 
 # A box with at most this many members is searched member by member.
 FEW = 256
+# A block is crowded if it has more visits than so many such boxes have members.
+_BOXES_PER_BLOCK = 16
 
 # A top box is 1/128 degree by 64 minutes; each level cuts all three axes in four.
 _BOXES_PER_DEGREE = 128
 _BOX_MINUTES = 64
 _LEVELS = 16
 
-_PROBE = ("id", "latitude", "longitude", "minute")
+_PROBE = ("latitude", "longitude", "minute")
+_WITNESS = ("witness_lat", "witness_lon", "witness_minute")
+_BOUNDS = ("west", "east", "south", "north", "first_minute", "last_minute", "lon_reach")
+_MINUTE = "timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01', timestamp) AS minute"
 
 
 @dataclass(frozen=True)
@@ -41,48 +49,122 @@ class Closeness:
         """The distance as degrees of latitude, with a margin for arithmetic error."""
         return math.degrees(self.km / EARTH_RADIUS_KM) * (1 + 1e-9) + 1e-12
 
-    def holds_for_witness(self) -> Column:
-        lat, other_lat = F.col("latitude"), F.col("witness_lat")
-        in_time = F.expr(f"abs(minute - witness_minute) <= {self.minutes}")
-        return in_time & within_km(lat - other_lat, F.expr("longitude - witness_lon"), lat, other_lat, self.km)
-
-    def may_hold_in_box(self) -> Column:
-        lat_gap = F.expr("greatest(south - latitude, latitude - north, 0)")
-        lon_gap = F.expr("greatest(west - longitude, longitude - east, 0)")
-        in_time = F.expr(f"minute BETWEEN first_minute - {self.minutes} AND last_minute + {self.minutes}")
-        in_reach = (lat_gap <= self.degrees) & (lon_gap <= F.col("lon_reach"))
-        poleward = F.expr("greatest(abs(south), abs(north))")
-        return in_time & in_reach & within_km(lat_gap, lon_gap, F.col("latitude"), poleward, self.km * (1 + 1e-9))
+    @property
+    def part_sizes(self) -> dict[str, float]:
+        """A quarter of a block along each axis. Blocks are large enough that most detections visit one or two."""
+        degrees = 2 * max(self.degrees, 1 / _BOXES_PER_DEGREE)
+        return {"longitude": 1.5 * degrees, "latitude": degrees, "minute": 4.0 * max(self.minutes, _BOX_MINUTES)}
+
+    def lon_reach(self, latitude: Column) -> Column:
+        """How many degrees of longitude the distance spans around a point at `latitude`."""
+        sine = math.sin(math.radians(self.degrees)) / F.abs(F.cos(F.radians(latitude)))
+        return F.when(sine < 1, F.degrees(F.asin(sine))).otherwise(180.0)
+
+    def reaches(self, other_lat: Column, other_lon: Column) -> Column:
+        lat = F.col("latitude")
+        in_band = F.abs(lat - other_lat) <= self.degrees
+        return in_band & within_km(lat - other_lat, F.col("longitude") - other_lon, lat, other_lat, self.km)
+
+    def holds_for_witness(self, box: Column) -> Column:
+        in_time = F.abs(F.col("minute") - box.witness_minute) <= self.minutes
+        return in_time & self.reaches(box.witness_lat, box.witness_lon)
+
+    def may_hold_in_box(self, box: Column) -> Column:
+        lat, lon = F.col("latitude"), F.col("longitude")
+        lat_gap = F.greatest(box.south - lat, lat - box.north, F.lit(0))
+        lon_gap = F.greatest(box.west - lon, lon - box.east, F.lit(0))
+        in_time = F.col("minute").between(box.first_minute - self.minutes, box.last_minute + self.minutes)
+        in_reach = (lat_gap <= self.degrees) & (lon_gap <= box.lon_reach)
+        poleward = F.greatest(F.abs(box.south), F.abs(box.north))
+        return in_time & in_reach & within_km(lat_gap, lon_gap, lat, poleward, self.km * (1 + 1e-9))
 
 
 def confirmations(hotspots: DataFrame, close: Closeness = Closeness(), few: int = FEW) -> DataFrame:
     """Each distinct detection with the number of other sources that have one `close` to it."""
-    minute = "timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01', timestamp) AS minute"
-    distinct = hotspots.select(*DETECTION).distinct()
-    detections = store(distinct.selectExpr("*", "monotonically_increasing_id() AS id", minute))
+    detections = store(hotspots.select(*DETECTION))
+    visits = _visits(detections, close)
+    sizes = visits.groupBy("block").count()
+    crowded, measured = materialize_measured(
+        sizes.where(f"count > {few * _BOXES_PER_BLOCK}").select("block"), blocks=F.count("*")
+    )
+    crowded = broadcast_if_small(crowded, measured["blocks"])
+    counts = _count_in_blocks(visits.join(crowded, "block", "left_anti"), close)
+    if measured["blocks"]:
+        counts = counts.unionByName(_count_by_boxes(visits.join(crowded, "block", "left_semi"), close, few))
+    sources = "int(coalesce(count, 0)) AS confirming_sources"
+    return counts.selectExpr("source_api", "latitude", "longitude", "timestamp", sources)
+
+
+def _visits(detections: DataFrame, close: Closeness) -> DataFrame:
+    """Each detection with every `block` in which it could confirm another, its own included."""
+    reach = {"longitude": close.lon_reach(F.col("latitude")), "latitude": close.degrees, "minute": close.minutes}
+    visits = detections.selectExpr("*", _MINUTE)
+    for axis, size in close.part_sizes.items():
+        first, last = (_block_index(F.col(axis) + side * reach[axis], size) for side in (-1, 1))
+        visits = visits.withColumn(f"block_{axis}", F.explode_outer(F.sequence(first, last)))
+    return visits.select(F.xxhash64(*[f"block_{axis}" for axis in close.part_sizes]).alias("block"), *DETECTION)
+
+
+def _block_index(position: Column, part_size: float) -> Column:
+    return F.shiftright(F.floor(position / part_size), 2)
+
+
+def _is_at_home(close: Closeness) -> Column:
+    """Whether a visit is to the detection's own block. Should two blocks share a hash they act as one."""
+    return F.col("block") == F.xxhash64(*[_block_index(F.col(axis), size) for axis, size in close.part_sizes.items()])
+
+
+def _count_in_blocks(visits: DataFrame, close: Closeness) -> DataFrame:
+    """The distinct detections at home in the visited blocks, each with the `count` of sources that confirm it.
+
+    A scan is what one source saw at one time. Only other sources' scans close in time are searched, to the first hit.
+    """
+    # Adding zero makes -0.0 and 0.0 one place.
+    places = F.expr("collect_set(struct(latitude + 0 AS latitude, longitude + 0 AS longitude)) AS places")
+    scans = visits.repartition("block").groupBy("block", "source_api", "timestamp").agg(places).selectExpr("*", _MINUTE)
+    in_block = F.collect_list(F.struct("source_api", "minute", "places")).over(Window.partitionBy("block"))
+
+    def is_candidate(scan: Column) -> Column:
+        return (F.abs(scan.minute - F.col("minute")) <= close.minutes) & (scan.source_api != F.col("source_api"))
+
+    def confirms(scan: Column) -> Column:
+        return F.exists(scan.places, lambda place: close.reaches(place.latitude, place.longitude))
+
+    asking = scans.withColumn("candidates", in_block).withColumn("candidates", F.filter("candidates", is_candidate))
+    detections = asking.selectExpr("*", "inline(places)").where(_is_at_home(close))
+    sources = F.array_distinct(F.filter("candidates", confirms).source_api)
+    return detections.select(*DETECTION, F.size(sources).alias("count"))
+
+
+def _count_by_boxes(visits: DataFrame, close: Closeness, few: int) -> DataFrame:
+    """`_count_in_blocks` for blocks of any size, whose detections are shared between tasks."""
+    distinct = visits.selectExpr("*", _MINUTE).groupBy(*DETECTION).agg(F.bool_or(_is_at_home(close)).alias("at_home"))
+    detections = store(distinct.selectExpr("*", "monotonically_increasing_id() AS id", _MINUTE))
+    asking = detections.where("at_home")
 
     confirmed = []
-    meetings = _meet_top_boxes(detections, close, few)
+    meetings = _meet_top_boxes(asking, _summarize(_as_witnesses(detections, 0), close), close)
     for level in range(_LEVELS + 1):
-        verdicts, still_open = materialize_measured(
-            _weigh(meetings, close), fullest=F.expr("max(IF(confirmed, 0, fullest))")
-        )
+        verdicts = store(_weigh(meetings, close))
+        [(doubts, fullest)] = verdicts.selectExpr("inline(open_boxes)").agg(F.count("*"), F.max("members")).collect()
         confirmed.append(verdicts.where("confirmed").select("id", "other"))
-        undecided = verdicts.where("NOT confirmed").selectExpr(*_PROBE, "other", "explode(open_boxes) AS box")
-        members = _as_witnesses(detections, level)
-        if (still_open["fullest"] or 0) <= few or level == _LEVELS:
+        if not doubts:
+            break
+        undecided = verdicts.selectExpr("id", "probe.*", "other", "explode(open_boxes.box) AS box")
+        if level:
+            # Below the top a detection meets a source once per open box, and one of them may have settled it.
+            undecided = undecided.join(confirmed[-1], ["id", "other"], "left_anti")
+        open_boxes = broadcast_if_small(undecided.select("other", "box"), doubts)
+        members = _as_witnesses(detections, level).join(open_boxes, ["other", "box"], "left_semi")
+        if fullest <= few or level == _LEVELS:
             pairs = salted_join(undecided, members, ["other", "box"])
-            confirmed.append(pairs.where(close.holds_for_witness()).select("id", "other").distinct())
+            confirmed.append(pairs.where(close.holds_for_witness(F.struct(*_WITNESS))).select("id", "other").distinct())
             break
-        open_boxes = undecided.select("other", "box").distinct()
-        inside = members.join(open_boxes, ["other", "box"]).withColumnRenamed("box", "parent")
-        boxes = _summarize(inside.withColumn("box", _box(level + 1)), close, "parent")
-        children = salted_join(undecided.withColumnRenamed("box", "parent"), boxes, ["other", "parent"])
-        meetings = children.where(close.may_hold_in_box())
+        boxes = _summarize(members.withColumnRenamed("box", "key").withColumn("box", _box(level + 1)), close, "key")
+        meetings = salted_join(undecided.withColumnRenamed("box", "key"), _bundle(boxes), ["other", "key"])
 
-    counts = reduce(DataFrame.union, confirmed).groupBy("id").count()
-    sources = "int(coalesce(count, 0)) AS confirming_sources"
-    return detections.join(counts, "id", "left").selectExpr("source_api", "latitude", "longitude", "timestamp", sources)
+    counts = reduce(DataFrame.union, confirmed).repartition("id").distinct().groupBy("id").count()
+    return asking.join(counts, "id", "left").select(*DETECTION, "count")
 
 
 def _as_witnesses(detections: DataFrame, level: int) -> DataFrame:
@@ -112,62 +194,63 @@ def _summarize(witnesses: DataFrame, close: Closeness, *keep: Column | str) -> D
         F.expr("max(witness_lat) AS north"),
         F.expr("min(witness_minute) AS first_minute"),
         F.expr("max(witness_minute) AS last_minute"),
-        *[F.min_by(name, "witness_id").alias(name) for name in ("witness_lat", "witness_lon", "witness_minute")],
+        *[F.min_by(name, "witness_id").alias(name) for name in _WITNESS],
     )
-    sine = math.sin(math.radians(close.degrees)) / F.expr("abs(cos(radians(greatest(abs(south), abs(north)))))")
-    return boxes.withColumn("lon_reach", F.when(sine < 1, F.degrees(F.asin(sine))).otherwise(180.0))
+    return boxes.withColumn("lon_reach", close.lon_reach(F.expr("greatest(abs(south), abs(north))")))
 
 
-def _meet_top_boxes(detections: DataFrame, close: Closeness, few: int) -> DataFrame:
+def _meet_top_boxes(detections: DataFrame, boxes: DataFrame, close: Closeness) -> DataFrame:
     """Join detections to the boxes of other sources through blocks; a box visits each block it can reach.
 
-    A block with more than `few` detections is cut in four along each axis and by source, so that in a dense fire a
-    detection meets only the other sources' boxes right around it.
+    A block is cut in four along each axis and by source, so that in a dense fire a detection meets only the other
+    sources' boxes right around it.
     """
-    degrees = max(close.degrees, 1 / _BOXES_PER_DEGREE)
-    minutes = 2.0 * max(close.minutes, _BOX_MINUTES)
-    axes = {
-        "x": ("longitude", "west - lon_reach", "east + lon_reach", 1.5 * degrees),
-        "y": ("latitude", f"south - {close.degrees}D", f"north + {close.degrees}D", degrees),
-        "t": ("minute", f"first_minute - {close.minutes}", f"last_minute + {close.minutes}", minutes),
+    reach = {
+        "longitude": ("west - lon_reach", "east + lon_reach"),
+        "latitude": (f"south - {close.degrees}D", f"north + {close.degrees}D"),
+        "minute": (f"first_minute - {close.minutes}", f"last_minute + {close.minutes}"),
     }
-    boxes = _summarize(_as_witnesses(detections, 0), close)
-    for axis, (position, low, high, size) in axes.items():
-        own, first, last = (f"floor(({value}) / {size}D)" for value in (position, low, high))
+    for axis, size in close.part_sizes.items():
+        own, first, last = (f"floor(({value}) / {size}D)" for value in (axis, *reach[axis]))
         detections = detections.selectExpr("*", f"{own} AS part_{axis}", f"{own} >> 2 AS block_{axis}")
-        boxes = boxes.selectExpr("*", f"{first} AS first_{axis}", f"{last} AS last_{axis}")
-        boxes = boxes.selectExpr("*", f"explode(sequence(first_{axis} >> 2, last_{axis} >> 2)) AS block_{axis}")
-
-    block, part = ([f"{kind}_{axis}" for axis in axes] for kind in ("block", "part"))
-    sizes = detections.groupBy(block).count()
-    crowded, measured = materialize_measured(sizes.where(f"count > {few}").select(block), blocks=F.count("*"))
-    inside = detections.join(broadcast_if_small(crowded, measured["blocks"]), block).select(*block, "source_api")
-    sources = materialize(inside.distinct().groupBy(block).agg(F.collect_list("source_api").alias("sources")))
-    sources = broadcast_if_small(sources, measured["blocks"])
-    detections, boxes = (rows.join(sources, block, "left") for rows in (detections, boxes))
-
-    boxes = boxes.selectExpr("*", "explode(coalesce(array_remove(sources, other), array(NULL))) AS asking")
-    for axis in axes:
-        parts = f"sequence(greatest(first_{axis}, 4 * block_{axis}), least(last_{axis}, 4 * block_{axis} + 3))"
-        boxes = boxes.selectExpr("*", f"explode_outer(IF(sources IS NULL, NULL, {parts})) AS part_{axis}")
+        boxes = boxes.selectExpr("*", f"{first} AS first_part_{axis}", f"{last} AS last_part_{axis}")
+        blocks = f"sequence(first_part_{axis} >> 2, last_part_{axis} >> 2)"
+        boxes = boxes.selectExpr("*", f"explode({blocks}) AS block_{axis}")
+
+    block, part = ([f"{kind}_{axis}" for axis in reach] for kind in ("block", "part"))
+    present = detections.select(*block, "source_api").distinct()
+    sources, measured = materialize_measured(
+        present.groupBy(block).agg(F.collect_list("source_api").alias("sources")), blocks=F.count("*")
+    )
+    boxes = boxes.join(broadcast_if_small(sources, measured["blocks"]), block)
+    boxes = boxes.selectExpr("*", "explode(array_remove(sources, other)) AS asking")
+    for axis in reach:
+        first, last = f"greatest(first_part_{axis}, 4 * block_{axis})", f"least(last_part_{axis}, 4 * block_{axis} + 3)"
+        boxes = boxes.selectExpr("*", f"explode(sequence({first}, {last})) AS part_{axis}")
 
     def keyed(rows: DataFrame, source: str) -> DataFrame:
-        key = F.when(F.isnull("sources"), F.xxhash64(*block)).otherwise(F.xxhash64(*part, source))
-        return rows.withColumn("key", key).drop(*block, *part, "sources")
+        return rows.withColumn("key", F.xxhash64(*part, source)).drop(*block, *part)
 
-    meetings = salted_join(keyed(detections, "source_api"), keyed(boxes, "asking"), ["key"])
-    # Comparing names costs more than comparing bounds, so it comes last.
-    return meetings.where(close.may_hold_in_box() & F.expr("source_api <> other"))
+    meetings = salted_join(keyed(detections, "source_api"), _bundle(keyed(boxes, "asking")), ["key"])
+    return meetings.where("source_api <> other")
+
+
+def _bundle(boxes: DataFrame) -> DataFrame:
+    """A source's `boxes` under each `key` as one row. The space and time that a key stands for bound their number."""
+    return boxes.groupBy("key", "other").agg(
+        F.collect_list(F.struct("box", "members", *_BOUNDS, *_WITNESS)).alias("boxes")
+    )
 
 
 def _weigh(meetings: DataFrame, close: Closeness) -> DataFrame:
-    """Per detection and other source: whether a witness confirms it, and the few boxes that still might."""
-    return (
-        meetings.withColumn("confirms", close.holds_for_witness())
-        .groupBy(*_PROBE, "other")
-        .agg(
-            F.expr("bool_or(confirms) AS confirmed"),
-            F.expr("collect_list(IF(confirms OR members = 1, NULL, box)) AS open_boxes"),
-            F.expr("max(members) AS fullest"),
-        )
+    """Per detection and bundle it meets: whether a witness confirms it, or else the few boxes that still might."""
+    weighed = meetings.withColumn("confirmed", F.exists("boxes", close.holds_for_witness))
+    open_boxes = F.filter("boxes", lambda box: (box.members > 1) & close.may_hold_in_box(box))
+    in_doubt = ~F.col("confirmed")
+    return weighed.select(
+        "id",
+        "other",
+        "confirmed",
+        F.when(in_doubt, F.struct(*_PROBE)).alias("probe"),
+        F.when(in_doubt, F.transform(open_boxes, lambda box: box.dropFields(*_BOUNDS, *_WITNESS))).alias("open_boxes"),
     )

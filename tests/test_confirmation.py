@@ -1,11 +1,14 @@
 import random
+import re
 from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 
+from embergrid import runtime
+from embergrid.operators import confirmation
 from embergrid.operators.confirmation import Closeness, confirmations
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, physical_plan
 
 SCHEMA = "source_api string, latitude double, longitude double, timestamp timestamp_ntz"
 MIDNIGHT = datetime(2024, 10, 2)
@@ -39,3 +42,32 @@ def test_sixty_minutes_confirm_and_sixty_one_do_not(spark):
     rows = [(source, 40.0, -120.0, MIDNIGHT + timedelta(minutes=at)) for source, at in minutes.items()]
     found = confirmations(frame(spark, rows, SCHEMA)).select("source_api", "confirming_sources")
     assert_same_rows(found, [("a", 1), ("b", 1), ("c", 0)])
+
+
+def plans_run(spark, monkeypatch, rows: list[tuple]) -> str:
+    """The plans of the confirmations and of all that is stored for them, once their rows have proved right."""
+    plans = []
+    for module, name in ((confirmation, "store"), (runtime, "materialize")):
+        keep = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda table, keep=keep: plans.append(physical_plan(table)) or keep(table))
+    with runtime.session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        found = confirmations(frame(spark, rows + rows[::7], SCHEMA))
+        plans.append(physical_plan(found))
+        assert_same_rows(found, by_brute_force(rows, Closeness()))
+    return "\n".join(plans)
+
+
+def fire(detections: int, degrees: float) -> list[tuple]:
+    chance = random.Random(detections)
+    times = [MIDNIGHT + timedelta(minutes=chance.randint(-70, 70)) for _ in range(detections)]
+    return [(chance.choice("abc"), chance.gauss(40.02, degrees), chance.gauss(-120.03, degrees), at) for at in times]
+
+
+def test_scattered_detections_are_only_shuffled_to_their_blocks(spark, monkeypatch):
+    plans = plans_run(spark, monkeypatch, fire(1000, 0.1))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plans) == ["block", "block"]
+
+
+def test_a_dense_fire_among_scattered_ones_is_weighed_without_sorting_each_detections_boxes(spark, monkeypatch):
+    plans = plans_run(spark, monkeypatch, fire(6000, 0.01) + fire(1000, 0.1))
+    assert "open_boxes" in plans and not re.search(r"(ObjectHash|Sort)Aggregate\(keys?=\[id#", plans)
