@@ -25,6 +25,8 @@ from embergrid.runtime import broadcast_if_small, materialize_measured, store
 FEW = 256
 # A block is crowded if it has more visits than so many such boxes have members.
 _BOXES_PER_BLOCK = 16
+# A task sorts so many visits in a few hundred megabytes.
+VISITS_PER_TASK = 450_000
 
 # A top box is 1/128 degree by 64 minutes; each level cuts all three axes in four.
 _BOXES_PER_DEGREE = 128
@@ -88,7 +90,10 @@ def confirmations(hotspots: DataFrame, close: Closeness = Closeness(), few: int
         sizes.where(f"count > {few * _BOXES_PER_BLOCK}").select("block"), blocks=F.count("*")
     )
     crowded = broadcast_if_small(crowded, measured["blocks"])
-    counts = _count_in_blocks(visits.join(crowded, "block", "left_anti"), close)
+    # Adaptive execution never splits the partitions of an aggregate, so a fixed number of them would come to spill.
+    cores = hotspots.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(visits.count() / VISITS_PER_TASK))
+    counts = _count_in_blocks(visits.join(crowded, "block", "left_anti"), close, tasks)
     if measured["blocks"]:
         counts = counts.unionByName(_count_by_boxes(visits.join(crowded, "block", "left_semi"), close, few))
     sources = "int(coalesce(count, 0)) AS confirming_sources"
@@ -114,14 +119,15 @@ def _is_at_home(close: Closeness) -> Column:
     return F.col("block") == F.xxhash64(*[_block_index(F.col(axis), size) for axis, size in close.part_sizes.items()])
 
 
-def _count_in_blocks(visits: DataFrame, close: Closeness) -> DataFrame:
+def _count_in_blocks(visits: DataFrame, close: Closeness, tasks: int) -> DataFrame:
     """The distinct detections at home in the visited blocks, each with the `count` of sources that confirm it.
 
     A scan is what one source saw at one time. Only other sources' scans close in time are searched, to the first hit.
     """
     # Adding zero makes -0.0 and 0.0 one place.
     places = F.expr("collect_set(struct(latitude + 0 AS latitude, longitude + 0 AS longitude)) AS places")
-    scans = visits.repartition("block").groupBy("block", "source_api", "timestamp").agg(places).selectExpr("*", _MINUTE)
+    by_block = visits.repartition(tasks, "block")
+    scans = by_block.groupBy("block", "source_api", "timestamp").agg(places).selectExpr("*", _MINUTE)
     in_block = F.collect_list(F.struct("source_api", "minute", "places")).over(Window.partitionBy("block"))
 
     def is_candidate(scan: Column) -> Column:

@@ -1,9 +1,11 @@
 import random
 import re
+from collections import Counter
 from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from embergrid import runtime
 from embergrid.operators import confirmation
@@ -71,3 +73,12 @@ def test_scattered_detections_are_only_shuffled_to_their_blocks(spark, monkeypat
 def test_a_dense_fire_among_scattered_ones_is_weighed_without_sorting_each_detections_boxes(spark, monkeypatch):
     plans = plans_run(spark, monkeypatch, fire(6000, 0.01) + fire(1000, 0.1))
     assert "open_boxes" in plans and not re.search(r"(ObjectHash|Sort)Aggregate\(keys?=\[id#", plans)
+
+
+@pytest.mark.parametrize("detections", [500, 3000])
+def test_more_detections_are_settled_by_more_tasks_instead_of_larger_ones(spark, monkeypatch, detections):
+    monkeypatch.setattr(confirmation, "VISITS_PER_TASK", 50)
+    rows = fire(detections, 0.5)
+    found = confirmations(frame(spark, rows, SCHEMA)).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in found], by_brute_force(rows, Closeness()))
+    assert max(Counter(row.task for row in found).values()) <= 100
